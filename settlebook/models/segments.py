@@ -26,17 +26,19 @@ def user_behaviour_clusters(
     """
     metrics = ["user_id", "frequency", "monetary", "recency_days"]
     users = checkpoint(user_metrics(transactions, as_of).select(metrics))
+    one_cluster = users.withColumn("cluster_no", F.lit(0))
     if users.isEmpty():
-        return users.withColumn("cluster_no", F.lit(0))
+        return one_cluster
 
     spend = F.greatest("monetary", F.lit(0))
     point = F.array(F.col("recency_days").cast("double"), F.log("frequency"), F.log1p(spend))
     points = users.withColumn("point", array_to_vector(point))
-    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    scaled = scaler.fit(points).transform(points)
-    fits = [
-        partial(KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50, predictionCol="cluster_no").fit, scaled)
-        for seed in range(starts)
-    ]
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
+    if not any(scaler.std):
+        return one_cluster
+
+    scaled = scaler.transform(points)
+    k_means = KMeans(k=clusters, tol=0.01, maxIter=50, predictionCol="cluster_no")
+    fits = [partial(k_means.fit, scaled, {k_means.seed: seed}) for seed in range(starts)]
     best = min(side_by_side(users.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).select(*metrics, "cluster_no")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.numbers import whole_quotient
 from settlebook.functions.times import clock_seconds, duration, slot_number
 from settlebook.scaling.ordering import BLOCK, range_blocks
-from settlebook.scaling.skew import crowded
+from settlebook.scaling.skew import find_crowding
 
 # A slice of time is this many windows long, so about 2 in 48 rows are lent to a neighbouring one.
 _WINDOWS_PER_SLICE = 48
@@ -38,12 +38,12 @@ def with_neighbours(
     sliced = rows.withColumn(_SLICE, F.explode_outer(reach))
     group, order = [*keys, _SLICE], [time, tiebreak]
 
-    is_crowded = crowded(rows.withColumn(_SLICE, home), group)
-    if is_crowded is None:
+    crowding = find_crowding(rows.withColumn(_SLICE, home), group)
+    if crowding is None:
         linked = _link_by_window(sliced, group, order)
     else:
-        linked = _link_by_window(sliced.where(~is_crowded), group, order).unionByName(
-            _link_by_range(sliced.where(is_crowded), group, order)
+        linked = _link_by_window(sliced.where(~crowding.test), group, order).unionByName(
+            _link_by_range(sliced.where(crowding.test), group, order)
         )
 
     window, previous, following = duration(window_s), F.col("previous"), F.col("next")

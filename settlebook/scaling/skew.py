@@ -5,7 +5,9 @@ What is found here only decides how rows are spread over tasks. No result depend
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +21,19 @@ _SAMPLE_HITS = 50
 _HEAVIEST_KEYS = 2_000
 # No table with a key per row stores a row in less; a smaller input is not worth probing.
 _LEAST_ROW_BYTES = 8
+# Salts land on tasks at random, so it takes several to a task for an even load.
+_SALTS_PER_TASK = 8
 _SALT = "_salt"
 
 
+@dataclass(frozen=True)
+class Crowding:
+    """A ``test`` for the rows of crowded keys, and how many tasks the heaviest key would fill."""
+
+    test: Column
+    tasks: int
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which costs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -32,8 +44,10 @@ def rows_per_key(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
 
 
-def crowded(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Column | None:
-    """A test for the keys that hold about ``max_rows`` rows or more; None if there are none.
+def find_crowding(
+    rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
+) -> Crowding | None:
+    """Look for keys that hold about ``max_rows`` rows or more; None if there are none.
 
     The probe reads only the key columns and shuffles a small sample of them.
     """
@@ -54,7 +68,8 @@ def crowded(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -
     if not heaviest:
         return None
     values = [row.key for row in heaviest if row.key is not None]
-    return F.when(key.isNull(), len(values) < len(heaviest)).otherwise(key.isin(values))
+    test = F.when(key.isNull(), len(values) < len(heaviest)).otherwise(key.isin(values))
+    return Crowding(test, math.ceil(heaviest[0]["count"] / fraction / max_rows))
 
 
 def spread_join(
@@ -75,11 +90,12 @@ def spread_join(
     if how not in ("left", "left_anti"):
         for key in keys:
             rows = rows.where(F.col(key).isNotNull())
-    is_crowded = crowded(rows, keys, max_rows)
-    if is_crowded is None:
+    crowding = find_crowding(rows, keys, max_rows)
+    if crowding is None:
         return rows.join(others, list(keys), how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_crowded, salts = crowding.test, _SALTS_PER_TASK * min(crowding.tasks, partitions)
     # The content parts distinct rows and the input partition parts exact copies.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_crowded, salts - 1).otherwise(0)))

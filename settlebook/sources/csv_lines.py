@@ -14,11 +14,16 @@ from settlebook.functions.rules import first_match
 from settlebook.schema import Table
 
 
+def source_file_name() -> Column:
+    """The name of the file that a row was read from. Spark reports it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the text files at ``path``. Large files are read in parallel splits."""
     split = ["file_path", "file_block_start"]
     lines = spark.read.text(path).select(
-        "_metadata.file_name",
+        source_file_name().alias("file_name"),
         *[f"_metadata.{name}" for name in split],
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),

@@ -10,7 +10,7 @@ from settlebook.functions.numbers import MONEY, money_total
 from settlebook.operators.quality import exclusion_reason
 from settlebook.schema import TIME, TRANSACTIONS
 from settlebook.sources.commits import AppendTable
-from settlebook.sources.csv_lines import parse_lines
+from settlebook.sources.csv_lines import parse_lines, source_file_name
 from settlebook.sources.reports import side_by_side
 from settlebook.sources.scratch import cached
 from settlebook.streaming.history import History
@@ -72,7 +72,7 @@ def stream_lines(
     spark: SparkSession, landing_dir: str, file_name: Column | None = None, **options: str
 ) -> DataFrame:
     """``(file_name, line_text)`` of the files that land in a folder, with file source ``options``."""
-    name = F.col("_metadata.file_name") if file_name is None else file_name
+    name = source_file_name() if file_name is None else file_name
     files = spark.readStream.options(recursiveFileLookup="true", **options).text(landing_dir)
     return files.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
