@@ -14,6 +14,8 @@ from settlebook.schema import AMOUNT, TIME
 # A field as in RFC 4180. Possessive repeats keep matching linear, whatever the line's length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# A field of a sound line with its comma, capturing what lies inside any quotes.
+_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,"]*+)"?+,'
 
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -21,16 +23,14 @@ _TIME = r"\A(?!0000)[0-9]{4}(?:-[0-9]{2}){2} [0-9]{2}(?::[0-9]{2}){2}(?:\.[0-9]{
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line; null if its quoting is broken."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.transform(written, _unquote)
-    )
+    """The fields of a line, to be read with ``field_value``; null if its quoting is broken."""
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), contents)
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_value(field: Column) -> Column:
+    """A field with its doubled quotes made single; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def is_integer(text: Column) -> Column:

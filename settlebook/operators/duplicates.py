@@ -15,6 +15,7 @@ from settlebook.functions.rules import DUPLICATE_WINDOW_S
 from settlebook.functions.times import duration, in_seconds, slot_number
 from settlebook.operators.records import with_payment_facts
 from settlebook.scaling.neighbours import with_neighbours
+from settlebook.scaling.ordering import sorted_once
 from settlebook.scaling.skew import rows_per_key, spread_join
 from settlebook.sources.scratch import checkpoint
 
@@ -77,13 +78,16 @@ def suspected_duplicates(transactions: DataFrame, window_s: int = DUPLICATE_WIND
             F.round(gap).cast("int").alias("seconds_apart"),
             F.lit("Suspected Duplicate").alias("flag"),
         )
-        .orderBy(F.asc_nulls_last("user_id"), "created_at", "transaction_id")
+        .transform(sorted_once, F.asc_nulls_last("user_id"), "created_at", "transaction_id")
     )
 
 
-def suspected_duplicate_count(duplicates: DataFrame) -> DataFrame:
-    """The size of a ``suspected_duplicates`` report."""
-    return duplicates.agg(F.count("*").alias("suspected_duplicates"))
+def suspected_duplicate_count(
+    transactions: DataFrame, window_s: int = DUPLICATE_WINDOW_S
+) -> DataFrame:
+    """The number of ``suspected_duplicates``."""
+    repeats = F.count_if(is_repeat()).alias("suspected_duplicates")
+    return with_repeats(transactions, window_s).agg(repeats)
 
 
 def duplicate_pairs(transactions: DataFrame, window_s: int = DUPLICATE_WINDOW_S) -> DataFrame:
@@ -118,7 +122,7 @@ def duplicate_pairs(transactions: DataFrame, window_s: int = DUPLICATE_WINDOW_S)
         original["created_at"].alias("original_time"),
         duplicate["created_at"].alias("duplicate_time"),
         ratio(gap, F.lit(60), minute_digits + 2, 2).alias("minutes_apart"),
-    ).orderBy(*CHARGE, "original_txn")
+    ).transform(sorted_once, *CHARGE, "original_txn")
 
 
 def duplicate_charge_clusters(

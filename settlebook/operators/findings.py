@@ -8,32 +8,37 @@ from pyspark.sql import functions as F
 from settlebook.functions import rules
 from settlebook.functions.numbers import MONEY, exact_mean, money_total, or_zero, percent
 from settlebook.functions.times import in_seconds
-from settlebook.operators.duplicates import suspected_duplicate_count, suspected_duplicates
+from settlebook.operators.duplicates import suspected_duplicate_count
 from settlebook.operators.records import settlement_records
 from settlebook.schema import STATUSES
 
 
 def dataset_overview(transactions: DataFrame) -> DataFrame:
     """The log in one row: size, status mix, volume, date range and distinct users, apps and banks."""
-    total = F.count("*")
+    # Several distinct counts in one aggregate would copy every row, so apps and banks group first.
+    cells = transactions.groupBy("upi_app", "bank", "status").agg(
+        F.count("*").alias("rows"),
+        F.sum("amount").alias("volume"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+    )
+    total = or_zero(F.sum("rows"))
     status_mix = []
     for status in STATUSES:
-        count = F.count_if(F.col("status") == status)
+        count = or_zero(F.sum(F.when(F.col("status") == status, F.col("rows"))))
         status_mix += [
             count.alias(f"{status.lower()}_count"),
             percent(count, total, places=1).alias(f"{status.lower()}_pct"),
         ]
-    totals = transactions.agg(
+    return cells.agg(
         total.alias("total_transactions"),
         *status_mix,
-        money_total("amount").alias("total_volume_inr"),
-        F.to_date(F.min("created_at")).alias("first_date"),
-        F.to_date(F.max("created_at")).alias("last_date"),
-    )
-    # Several distinct counts in one aggregate would copy every row; each reads its own column here.
-    counted = {"unique_users": "user_id", "unique_apps": "upi_app", "unique_banks": "bank"}
-    return totals.withColumns(
-        {name: transactions.agg(F.count_distinct(of)).scalar() for name, of in counted.items()}
+        money_total("volume").alias("total_volume_inr"),
+        F.to_date(F.min("first_at")).alias("first_date"),
+        F.to_date(F.max("last_at")).alias("last_date"),
+        transactions.agg(F.count_distinct("user_id")).scalar().alias("unique_users"),
+        F.count_distinct("upi_app").alias("unique_apps"),
+        F.count_distinct("bank").alias("unique_banks"),
     )
 
 
@@ -44,9 +49,9 @@ def failed_volume(transactions: DataFrame) -> DataFrame:
     )
 
 
-def missing_payment_exposure(missing: DataFrame) -> DataFrame:
-    """The number and amount of the transactions in a ``missing_payments`` report."""
-    return missing.agg(
+def missing_payment_exposure(unpaid: DataFrame) -> DataFrame:
+    """The number and amount of successful transactions among the unpaid ones."""
+    return unpaid.where(rules.succeeded()).agg(
         F.count("*").alias("missing_count"), money_total("amount").alias("amount_at_risk_inr")
     )
 
@@ -105,7 +110,7 @@ def exposure_summary(transactions: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _duplicates(transactions: DataFrame) -> Column:
-    return suspected_duplicate_count(suspected_duplicates(transactions)).scalar()
+    return suspected_duplicate_count(transactions).scalar()
 
 
 def _money_at_stake() -> list[Column]:

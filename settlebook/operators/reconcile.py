@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from settlebook.functions import rules
 from settlebook.functions.numbers import exact_mean, money_total, or_zero, percent
 from settlebook.functions.times import in_seconds
+from settlebook.scaling.ordering import sorted_once
 
 
 def reconciliation_report(records: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def reconciliation_report(records: DataFrame) -> DataFrame:
         "created_at",
         "processed_at",
         rules.reconciliation_status(rules.REPORT_WORDING),
-    ).orderBy("reconciliation_status", F.asc_nulls_last("created_at"))
+    ).transform(sorted_once, "reconciliation_status", F.asc_nulls_last("created_at"))
 
 
 def reconciliation_compact(records: DataFrame) -> DataFrame:
@@ -77,13 +78,13 @@ def missing_payments(unpaid: DataFrame) -> DataFrame:
             "created_at",
             F.lit(rules.MISSING_PAYMENT).alias("issue_type"),
         )
-        .orderBy(F.desc_nulls_first("amount"))
+        .transform(sorted_once, F.desc_nulls_first("amount"))
     )
 
 
-def missing_payment_count(missing: DataFrame) -> DataFrame:
-    """The size of a ``missing_payments`` report."""
-    return missing.agg(F.count("*").alias("missing_payment_count"))
+def missing_payment_count(unpaid: DataFrame) -> DataFrame:
+    """The number of ``missing_payments``."""
+    return unpaid.where(rules.succeeded()).agg(F.count("*").alias("missing_payment_count"))
 
 
 def amount_mismatches(pairs: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def amount_mismatches(pairs: DataFrame) -> DataFrame:
             "bank",
             "created_at",
         )
-        .orderBy(F.abs("variance").desc())
+        .transform(sorted_once, F.abs("variance").desc())
     )
 
 
@@ -133,7 +134,7 @@ def status_conflicts(pairs: DataFrame) -> DataFrame:
             "processed_at",
             F.lit(rules.CONFLICT_ALERT).alias("alert_level"),
         )
-        .orderBy(F.desc_nulls_first("amount"))
+        .transform(sorted_once, F.desc_nulls_first("amount"))
     )
 
 
@@ -151,7 +152,7 @@ def processing_delays(
         rules.delay_category(moderate_s, high_s).alias("delay_category"),
         "upi_app",
         "bank",
-    ).orderBy(F.desc_nulls_first("processing_seconds"))
+    ).transform(sorted_once, F.desc_nulls_first("processing_seconds"))
 
 
 def processing_time_by_app(pairs: DataFrame) -> DataFrame:

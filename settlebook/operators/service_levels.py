@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions import rules
-from settlebook.functions.numbers import money_total, or_zero, percent
+from settlebook.functions.numbers import money_total, percent
 from settlebook.functions.times import duration, hour_start, in_seconds, month_start, slot_number
 from settlebook.operators.failures import failure_breakdown
-from settlebook.operators.records import settled_pairs, with_payment_facts
+from settlebook.operators.records import settlement_records, with_payment_facts
 from settlebook.scaling.ordering import exact_percentile
 from settlebook.sources.scratch import checkpoint
 
@@ -23,22 +23,23 @@ def bank_sla_scorecard(transactions: DataFrame, payments: DataFrame) -> DataFram
     """
     card = ["bank", "month_start"]
     monthly = transactions.withColumn("month_start", month_start(F.col("created_at")))
-    outcomes = failure_breakdown(
-        with_payment_facts(monthly, payments),
-        *card,
-        missing_payments=F.count_if(rules.payment_missing()),
-    )
-    gaps = checkpoint(
-        settled_pairs(monthly, payments.where(F.col("processed_at").isNotNull()))
+    seconds, count = F.col("seconds"), F.col("count")
+    histogram = checkpoint(
+        settlement_records(monthly, payments)
         .groupBy(*card, in_seconds(rules.settlement_gap()).alias("seconds"))
-        .count()
+        .agg(
+            F.count("processed_at").alias("count"),
+            F.count_if(rules.payment_missing()).alias("missing"),
+        )
     )
-    seconds, count = F.col("seconds"), F.col("count")
-    timings = gaps.groupBy(card).agg(
+    outcomes = failure_breakdown(monthly, *card)
+    timings = histogram.groupBy(card).agg(
+        F.sum("missing").alias("missing_payments"),
         F.sum(count).alias("timed"),
         F.sum(F.when(seconds <= rules.MODERATE_DELAY_S, count).otherwise(0)).alias("prompt"),
-        F.sum(F.when(seconds > rules.HIGH_DELAY_S, count)).alias("slow"),
+        F.sum(F.when(seconds > rules.HIGH_DELAY_S, count).otherwise(0)).alias("high_delays"),
     )
+    tails = exact_percentile(histogram.where(seconds.isNotNull()), card, "seconds", 95)
 
     def keyed(rows: DataFrame) -> DataFrame:
         # Structs are equal even where their fields are null, so the null bank joins too.
@@ -47,16 +48,16 @@ def bank_sla_scorecard(transactions: DataFrame, payments: DataFrame) -> DataFram
     worst_first = Window.partitionBy("card.month_start").orderBy(F.desc("failure_rate_pct"))
     return (
         keyed(outcomes)
-        .join(keyed(timings), "card", "left")
-        .join(keyed(exact_percentile(gaps, card, "seconds", 95)), "card", "left")
+        .join(keyed(timings), "card")
+        .join(keyed(tails), "card", "left")
         .select(
             "card.*",
             F.col("total").alias("total_txns"),
             "failure_rate_pct",
             "missing_payments",
-            or_zero("timed").alias("timed_payments"),
+            F.col("timed").alias("timed_payments"),
             percent(F.col("prompt"), F.col("timed")).alias("within_sla_pct"),
-            or_zero("slow").alias("high_delays"),
+            "high_delays",
             seconds.alias("p95_seconds"),
             F.rank().over(worst_first).alias("failure_rank"),
         )

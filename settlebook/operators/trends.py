@@ -118,10 +118,10 @@ def failure_spike_days(
     )
 
 
-def approx_active_users(transactions: DataFrame, days: int = 30, precision: int = 14) -> DataFrame:
+def approx_active_users(transactions: DataFrame, days: int = 30, precision: int = 13) -> DataFrame:
     """Estimated daily and trailing active users, and how many of the latter met a failure.
 
-    Each day is one HyperLogLog sketch of ``2 ** precision`` cells (0.8% standard error at 14), and
+    Each day is one HyperLogLog sketch of ``2 ** precision`` cells (1.2% standard error at 13), and
     the trailing figures merge sketches, so no user id is ever shuffled.
     """
     # Hashed first because the sketch skips empty text.

@@ -9,7 +9,7 @@ from settlebook.functions.numbers import money_total
 from settlebook.functions.times import month_start
 from settlebook.operators.constraints import conform, reject_orphans, rejection_reason, stack
 from settlebook.operators.quality import is_clean, latest_versions
-from settlebook.scaling.skew import estimated_bytes, spread_join
+from settlebook.scaling.skew import spread_join
 from settlebook.schema import PAYMENTS, TRANSACTIONS, Table
 from settlebook.sources.csv_files import read_csv, write_csv
 from settlebook.sources.csv_inference import with_inferred_types
@@ -26,7 +26,7 @@ def load_tables(transaction_lines: DataFrame, payment_lines: DataFrame, folder:
     the rows stored, the lines rejected and the stored amount per table.
     """
     spark = transaction_lines.sparkSession
-    warehouse, buckets = Warehouse(spark, folder), buckets_for(estimated_bytes(transaction_lines))
+    warehouse, buckets = Warehouse(spark, folder), buckets_for(transaction_lines)
 
     def store(table: Table, checked: DataFrame) -> DataFrame:
         judged = _reject_repeated_keys(checked, table)
@@ -100,7 +100,7 @@ def load_unchecked(
 def store_tables(transactions: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
     """Replace both tables of the warehouse, and return their control totals by month and status."""
     spark = transactions.sparkSession
-    warehouse, buckets = Warehouse(spark, folder), buckets_for(estimated_bytes(transactions))
+    warehouse, buckets = Warehouse(spark, folder), buckets_for(transactions)
 
     def store(table: Table, rows: DataFrame) -> DataFrame:
         month = month_start(F.col(table.time)).alias("month_start")

@@ -12,7 +12,7 @@ from settlebook.functions.numbers import or_zero
 from settlebook.operators import cohorts, duplicates, failures, quality, reconcile, trends, users
 from settlebook.operators.constraints import stack
 from settlebook.operators.records import settled_pairs, settlement_records
-from settlebook.sources.reports import write_reports
+from settlebook.sources.reports import replace_table, write_reports
 from settlebook.sources.scratch import spill
 
 CLEAN_VIEW = "v_clean_transactions"
@@ -39,20 +39,18 @@ def run_audit(raw: DataFrame, folder: str, view: str = CLEAN_VIEW) -> DataFrame:
 
 
 def run_reconciliation(transactions: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
-    """Write all fourteen reconciliation reports and return the summary by class.
-
-    The tables are joined once, and counts are taken from the reports that they describe.
-    """
+    """Write all fourteen reconciliation reports from one join; return the summary by class."""
     spark = transactions.sparkSession
     reported = transactions.drop("sender_upi", "receiver_upi", "currency", "category", "device_type")
     records = spill(settlement_records(reported, payments.drop("payment_id")))
-    pairs = records.where("has_payment")
+    pairs, unpaid = records.where("has_payment"), records.where("NOT has_payment")
     reports = {
         "reconciliation_report": lambda: reconcile.reconciliation_report(records),
         "suspected_duplicates": lambda: duplicates.suspected_duplicates(transactions),
         "processing_delays": lambda: reconcile.processing_delays(pairs),
         "amount_mismatches": lambda: reconcile.amount_mismatches(pairs),
-        "missing_payments": lambda: reconcile.missing_payments(records.where(~F.col("has_payment"))),
+        "missing_payments": lambda: reconcile.missing_payments(unpaid),
+        "missing_payment_count": lambda: reconcile.missing_payment_count(unpaid),
         "failed_transactions": lambda: failures.failed_transactions(transactions),
         "reconciliation_summary": lambda: reconcile.reconciliation_summary(records),
         "mismatch_totals": lambda: reconcile.mismatch_totals(pairs),
@@ -62,12 +60,8 @@ def run_reconciliation(transactions: DataFrame, payments: DataFrame, folder: str
         "failure_rate_by_bank": lambda: failures.failure_rate_by_bank(transactions),
     }
     written = write_reports(spark, folder, reports)
-    missing, repeats = written["missing_payments"], written["suspected_duplicates"]
-    counts = {
-        "missing_payment_count": lambda: reconcile.missing_payment_count(missing),
-        "suspected_duplicate_count": lambda: duplicates.suspected_duplicate_count(repeats),
-    }
-    write_reports(spark, folder, counts)
+    repeats = written["suspected_duplicates"].agg(F.count("*").alias("suspected_duplicates"))
+    replace_table(repeats, folder, "suspected_duplicate_count")
     return written["reconciliation_summary"].orderBy(F.desc("record_count"))
 
 

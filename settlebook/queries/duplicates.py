@@ -15,7 +15,7 @@ def suspected_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspected_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions repeat a user's amount within five minutes."""
-    return duplicates.suspected_duplicate_count(suspected_duplicates(spark, data_dir))
+    return duplicates.suspected_duplicate_count(transactions(spark, data_dir))
 
 
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.operators import findings
-from settlebook.operators.reconcile import missing_payments
 from settlebook.operators.records import settled_pairs, settlement_records, unpaid
 from settlebook.sources.inputs import books, transactions
 
@@ -22,7 +21,7 @@ def failed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_payment_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and amount of successful transactions that were never settled."""
-    return findings.missing_payment_exposure(missing_payments(unpaid(*books(spark, data_dir))))
+    return findings.missing_payment_exposure(unpaid(*books(spark, data_dir)))
 
 
 def processing_time_overall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def missing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_payment_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many successful transactions were never settled."""
-    return reconcile.missing_payment_count(missing_payments(spark, data_dir))
+    return reconcile.missing_payment_count(unpaid(*books(spark, data_dir)))
 
 
 def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact ranks, running totals and quantiles without a window that holds all rows."""
+"""Sorts, exact ranks, running totals and quantiles without a window that holds all rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,15 @@ from settlebook.sources.scratch import checkpoint
 BLOCK = "_block"
 
 
+def sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` for rows that come from a join or window.
+
+    A global sort first runs its input to sample it. A shuffle in between keeps those rows, so that
+    the costly stage before it runs only once.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the order into even, consecutive blocks, at most one per shuffle partition.
 

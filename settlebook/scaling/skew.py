@@ -96,7 +96,8 @@ def spread_join(
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_crowded, salts = crowding.test, _SALTS_PER_TASK * min(crowding.tasks, partitions)
-    # The content parts distinct rows and the input partition parts exact copies.
+    # Content separates distinct rows, the input partition separates exact copies, and unlike a
+    # random number both are the same when a lost task is run again.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_crowded, salts - 1).otherwise(0)))
     salted = rows.withColumns({_SALT: F.when(is_crowded, salt).otherwise(0), "_met": F.lit(True)})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.functions.csv_fields import is_integer, is_number, to_time
+from settlebook.functions.csv_fields import field_value, is_integer, is_number, to_time
 from settlebook.functions.rules import first_match
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import TEXT, TIME, Table
@@ -38,7 +38,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """
     headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line_text").alias("header"))
     names = F.split("header", ",")
-    value = F.nullif(F.col("value"), F.lit(""))
+    value = field_value(F.col("value"))
     line = F.col("line_text")
     evidence = (
         with_fields(spread_join(lines, headers, ["file_name"]))

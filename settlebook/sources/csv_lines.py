@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.csv_fields import split_fields, to_amount, to_time
+from settlebook.functions.csv_fields import field_value, split_fields, to_amount, to_time
 from settlebook.functions.rules import first_match
 from settlebook.schema import Table
 
@@ -65,7 +65,7 @@ def well_formed_fields(lines: DataFrame, table: Table) -> DataFrame:
 
 def _judged(lines: DataFrame, table: Table) -> DataFrame:
     fields = F.col("_fields")
-    texts = {name: F.nullif(F.get(fields, n), F.lit("")) for n, name in enumerate(table.columns)}
+    texts = {name: field_value(F.get(fields, n)) for n, name in enumerate(table.columns)}
     typed = F.struct(
         to_amount(F.col(table.amount)).alias("_amount"), to_time(F.col(table.time)).alias("_time")
     )
@@ -86,7 +86,7 @@ def _judged(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_fields``, the line's unquoted fields, or null if its quoting is broken."""
+    """Add ``_fields``, the line split into fields, or null if its quoting is broken."""
     # Filters are not pushed through a generator, so later ones cannot each split the line again.
     return lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
 

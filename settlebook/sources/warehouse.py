@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.times import month_start
+from settlebook.scaling.skew import estimated_bytes
 from settlebook.schema import PAYMENTS, STATUSES, TRANSACTIONS, Table
 from settlebook.sources import files
 
-BYTES_PER_BUCKET = 256 << 20
+SMALL_BUCKET_BYTES = 8 << 20
+LARGE_BUCKET_BYTES = 256 << 20
 MAX_BUCKETS = 32_768
 
 _OTHER_STATUS = "OTHER"
@@ -28,9 +30,12 @@ _BUCKETS_MARKER = "_buckets_"
 _SORT_COLUMN = {TRANSACTIONS.name: "user_id", PAYMENTS.name: "transaction_id"}
 
 
-def buckets_for(table_bytes: int) -> int:
-    """A bucket count for transactions of about that size."""
-    return min(MAX_BUCKETS, max(2, table_bytes // BYTES_PER_BUCKET))
+def buckets_for(transactions: DataFrame) -> int:
+    """A bucket count that keeps the cores busy in joins without making the files tiny."""
+    size = estimated_bytes(transactions)
+    cores = transactions.sparkSession.sparkContext.defaultParallelism
+    wanted = max(size // LARGE_BUCKET_BYTES, min(cores, size // SMALL_BUCKET_BYTES))
+    return min(max(1, wanted), MAX_BUCKETS)
 
 
 class Warehouse:

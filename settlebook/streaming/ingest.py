@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from settlebook.functions.numbers import MONEY, money_total
 from settlebook.operators.quality import exclusion_reason
+from settlebook.scaling.skew import spread_join
 from settlebook.schema import TIME, TRANSACTIONS
 from settlebook.sources.commits import AppendTable
 from settlebook.sources.csv_lines import parse_lines, source_file_name
@@ -37,7 +38,8 @@ class CleanIngest(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         content, reason = TRANSACTIONS.columns, F.col("reason")
         valid = batch.where(reason.isNull()).drop("reason")
-        known = self.clean.near(valid, 0, batch_id)
+        ids = valid.select(TRANSACTIONS.key).distinct()
+        known = spread_join(self.clean.near(valid, 0, batch_id), ids, ids.columns, "left_semi")
         is_new, arrived = F.min("arrived") == 1, F.sum("arrived")
         versions = (
             valid.withColumn("arrived", F.lit(1))

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from settlebook.functions.csv_fields import split_fields
+from settlebook.functions.csv_fields import field_value, split_fields
 from settlebook.operators.constraints import conform
 from settlebook.schema import PAYMENTS, TRANSACTIONS
 from settlebook.sources.csv_files import read_csv, read_csv_text, write_csv
@@ -32,7 +32,9 @@ def test_fields_are_read_back_as_the_standard_library_wrote_them(spark):
     written = io.StringIO()
     csv.writer(written, lineterminator="\n").writerows(records)
     lines = export(spark, *written.getvalue().split("\n")[:-1])
-    assert column(lines.select(split_fields(F.col("line_text")).alias("f")), "f") == records
+    values = F.transform(split_fields(F.col("line_text")), field_value).alias("values")
+    expected = [[text or None for text in record] for record in records]
+    assert column(lines.select(values), "values") == expected
 
 
 def test_the_first_fault_of_a_line_names_its_error(spark):
