@@ -122,5 +122,5 @@ def reconciliation_status(
 def delay_category(moderate_s: float = MODERATE_DELAY_S, high_s: float = HIGH_DELAY_S) -> Column:
     """The grade of a record's settlement gap. Unknown and negative gaps are 'Normal'."""
     gap = settlement_gap()
-    grades = [(gap > duration(high_s), "High Delay"), (gap > duration(moderate_s), "Moderate Delay")]
-    return first_match(grades, "Normal")
+    limits = {"High Delay": high_s, "Moderate Delay": moderate_s}
+    return first_match(((gap > duration(limit), name) for name, limit in limits.items()), "Normal")

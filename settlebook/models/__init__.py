@@ -1 +1 @@
-"""Learned views of the log: failure odds and risk, settlement delay, load, segments and outliers."""
+"""Models of failure odds and risk, settlement delay, load, segments and outliers."""

@@ -126,7 +126,10 @@ def _minimise(
     raise RuntimeError(f"the fit did not converge in {_MAX_STEPS} steps")
 
 
-def _derivatives(design: DataFrame, weights: np.ndarray, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
+def _derivatives(
+    design: DataFrame, weights: np.ndarray, loss: Loss
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and Hessian of the mean loss, from one aggregate."""
     literal = F.lit(weights)
     score = F.aggregate("active", F.lit(0.0), lambda total, position: total + literal[position])
     slope, curvature = loss.derivatives(F.col("score"), F.col("outcome"))

@@ -30,7 +30,9 @@ def settlement_delay(
         settlement_records(transactions, payments)
         .groupBy("transaction_id", "created_at", "bank", "upi_app")
         .agg(settled_at.alias("processed_at"))
-    ).withColumns({"hour": hour_label(F.col("created_at")), "seconds": in_seconds(settlement_gap())})
+        .withColumn("hour", hour_label(F.col("created_at")))
+        .withColumn("seconds", in_seconds(settlement_gap()))
+    )
 
     cutoff = local_time(train_before)
     # Steps of a tenth on the log scale keep the number of cells independent of the number of rows.

@@ -31,7 +31,7 @@ def unusual_transaction_scores(
 
     A score is null where there is nothing to measure. ``unusual_score`` is the length of the vector
     of all four, and ``is_unusual`` marks those from ``threshold`` up. Every user is credited with
-    ``prior_rows`` transactions of the population, which is all there is to judge a newcomer by.
+    ``prior_rows`` transactions of the population, which are all that a newcomer is held to.
     """
     measured = spill(_measure(transactions, payments))
     moments = {}
@@ -41,7 +41,8 @@ def unusual_transaction_scores(
         moments[f"{trait}_squares"] = F.sum(value * value)
     by_setting = checkpoint(
         measured.groupBy("user_id", "setting").agg(
-            F.count("*").alias("in_setting"), *[value.alias(name) for name, value in moments.items()]
+            F.count("*").alias("in_setting"),
+            *[moment.alias(name) for name, moment in moments.items()],
         )
     )
     population = by_setting.agg(*[F.sum(name).alias(name) for name in moments]).first()

@@ -40,5 +40,6 @@ def user_behaviour_clusters(
     scaled = scaler.transform(points)
     k_means = KMeans(k=clusters, tol=0.01, maxIter=50, predictionCol="cluster_no")
     fits = [partial(k_means.fit, scaled, {k_means.seed: seed}) for seed in range(starts)]
-    best = min(side_by_side(users.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    models = side_by_side(users.sparkSession, *fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).select(*metrics, "cluster_no")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from settlebook.functions.numbers import or_zero
@@ -25,10 +25,10 @@ def hourly_load_forecast(
 ) -> DataFrame:
     """Forecast each clock hour from ``start`` to before ``end``, beside what really happened.
 
-    Only the ``history_days`` before ``start`` are learned from. Traffic is the recent level, carried
-    forward along the long-run trend, times a factor each for the hour, the weekday and the day of
-    the month. Failures follow from the hour's usual rate. After the first aggregate there is one row
-    per hour, however large the log is.
+    Only the ``history_days`` before ``start`` are learned from. Traffic is the recent level,
+    carried forward along the long-run trend, times a factor each for the hour, the weekday and the
+    day of the month. Failures follow from the hour's usual rate. After the first aggregate there is
+    one row per hour, however large the log is.
     """
     first, hour = local_time(start), F.col("hour_start")
     created_at = F.col("created_at")
@@ -50,17 +50,18 @@ def hourly_load_forecast(
         in_season = F.avg(traffic).over(Window.partitionBy(season))
         return F.coalesce(F.try_divide(in_season, F.avg(traffic).over(everything)), F.lit(1.0))
 
-    def share(part: str, whole: str, where: Column, over: Window) -> Column:
+    def share(part: str, whole: str, where: Column, over: WindowSpec) -> Column:
         sums = [F.sum(F.when(where, F.col(name))).over(over) for name in (part, whole)]
         return or_zero(F.try_divide(*sums))
 
+    seasonal = factor(F.hour(hour)) * factor(F.weekday(hour)) * factor(F.day(hour))
     # A trend read from under three months would mostly be the monthly cycle.
     has_trend = F.min(day).over(everything) <= -3 * level_days
     trend = F.when(has_trend, F.regr_slope(traffic, day).over(everything)).otherwise(0.0)
     level = share("total", "seasonal", recent, everything) + trend * (day + level_days / 2)
     failure_rate = share("failed", "total", past, Window.partitionBy(F.hour(hour)))
     return (
-        hours.withColumn("seasonal", factor(F.hour(hour)) * factor(F.weekday(hour)) * factor(F.day(hour)))
+        hours.withColumn("seasonal", seasonal)
         .withColumn("forecast_txns", F.greatest(level, F.lit(0.0)) * F.col("seasonal"))
         .withColumn("forecast_failed", F.col("forecast_txns") * failure_rate)
         .where(~past)

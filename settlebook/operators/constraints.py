@@ -28,7 +28,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 def row_counts(**tables: DataFrame) -> DataFrame:
     """``(tbl, row_count)`` for each named table, to verify a load."""
-    return stack(**{name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
+    count = F.count("*").alias("row_count")
+    return stack(**{name: rows.agg(count) for name, rows in tables.items()})
 
 
 def stack(**results: DataFrame) -> DataFrame:
@@ -92,13 +93,13 @@ def check_type_bounds(rows: DataFrame, table: Table) -> DataFrame:
 def rejection_reason(table: Table) -> Column:
     """The first single-row constraint that a row breaks; null for a sound row."""
     required = [field.name for field in table.fields if field.required]
-    return first_match(
-        [
-            *[(F.col(name).isNull(), f"missing_{name}") for name in required],
-            *[(_out_of_bounds(field), f"oversized_{field.name}") for field in _bounded_fields(table)],
-            (_unknown_status(table), "unknown_status"),
-        ]
-    )
+    bounded = _bounded_fields(table)
+    faults = [
+        *[(F.col(name).isNull(), f"missing_{name}") for name in required],
+        *[(_out_of_bounds(field), f"oversized_{field.name}") for field in bounded],
+        (_unknown_status(table), "unknown_status"),
+    ]
+    return first_match(faults)
 
 
 def reject_orphans(payments: DataFrame, transaction_ids: DataFrame) -> DataFrame:

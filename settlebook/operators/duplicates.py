@@ -157,7 +157,7 @@ def duplicate_charge_clusters(
 def retry_rate_by_delay(
     transactions: DataFrame, payments: DataFrame, window_s: int = DUPLICATE_WINDOW_S
 ) -> DataFrame:
-    """How often a transaction is paid again, by its status and the wait for its first settlement."""
+    """How often a transaction is paid again, by status and the wait for its first settlement."""
     charges = with_payment_facts(
         with_repeats(transactions, window_s, "status"), payments, processed_at=F.min("processed_at")
     )

@@ -169,9 +169,10 @@ def app_failure_drilldown(
 ) -> DataFrame:
     """Per app and segment, the failures beyond those expected at the other apps' rate there."""
     segment = Window.partitionBy("dimension", "segment")
-    peers = {f"peer_{name}": F.sum(name).over(segment) - F.col(name) for name in ("total", "failed")}
+    counts = ("total", "failed")
+    peers = {f"peer_{name}": F.sum(name).over(segment) - F.col(name) for name in counts}
     # Products of two counts outgrow a bigint.
-    total, failures = (F.col(name).cast("decimal(17,0)") for name in ("total", "failed"))
+    total, failures = (F.col(name).cast("decimal(17,0)") for name in counts)
     excess = failures * F.col("peer_total") - total * F.col("peer_failed")
     segments = by_dimension(transactions, dimensions, "upi_app", "status")
     return (

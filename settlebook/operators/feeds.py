@@ -24,7 +24,8 @@ def late_payments(payments: DataFrame, payment_feed: DataFrame) -> DataFrame:
         "payment_status",
         F.round("processed_amount", 2).alias("processed_amount"),
     )
-    return spread_join(offered, payments.select("payment_id"), ["payment_id"], "left_anti").distinct()
+    loaded = payments.select("payment_id")
+    return spread_join(offered, loaded, ["payment_id"], "left_anti").distinct()
 
 
 def late_settlement_restatement(
@@ -32,10 +33,8 @@ def late_settlement_restatement(
 ) -> DataFrame:
     """The class totals of the loaded log before and after the feed's late settlements."""
     late = spill(late_payments(payments, payment_feed).drop("payment_id"))
-    known = (
-        payments.select(*late.columns, F.lit(True).alias("before"))
-        .unionByName(late.withColumn("before", F.lit(False)))
-    )
+    loaded = payments.select(*late.columns, F.lit(True).alias("before"))
+    known = loaded.unionByName(late.withColumn("before", F.lit(False)))
     charges = transactions.select("transaction_id", "amount", "status")
     # A late payment adds a record, and withdraws the unpaid record if there was one.
     paid = settled_pairs(charges, known).withColumns(
@@ -100,7 +99,9 @@ def two_way_feed_reconciliation(transaction_feed: DataFrame, payment_feed: DataF
     )
 
 
-def _record_totals(charges: DataFrame, settlements: DataFrame, on: list[str], how: str) -> DataFrame:
+def _record_totals(
+    charges: DataFrame, settlements: DataFrame, on: list[str], how: str
+) -> DataFrame:
     """The number and sums of the records that agree ``on`` some columns, by pair of statuses."""
 
     def groups(rows: DataFrame, side: str, *by: Column | str) -> DataFrame:
@@ -109,7 +110,8 @@ def _record_totals(charges: DataFrame, settlements: DataFrame, on: list[str], ho
         )
 
     priced = F.col("amount").isNotNull().alias("priced")
-    left, right = groups(charges, "txn", "status"), groups(settlements, "pay", "payment_status", priced)
+    left = groups(charges, "txn", "status")
+    right = groups(settlements, "pay", "payment_status", priced)
     txn_rows, pay_rows = F.coalesce("txn_rows", F.lit(1)), F.coalesce("pay_rows", F.lit(1))
     return left.join(right, on, how).select(
         "status",

@@ -14,7 +14,7 @@ from settlebook.schema import STATUSES
 
 
 def dataset_overview(transactions: DataFrame) -> DataFrame:
-    """The log in one row: size, status mix, volume, date range and distinct users, apps and banks."""
+    """The log in one row: size, status mix, volume, dates, and distinct users, apps and banks."""
     # Several distinct counts in one aggregate would copy every row, so apps and banks group first.
     cells = transactions.groupBy("upi_app", "bank", "status").agg(
         F.count("*").alias("rows"),

@@ -80,7 +80,7 @@ def clean_status_distribution(raw: DataFrame) -> DataFrame:
 
 
 def quality_summary(raw: DataFrame) -> DataFrame:
-    """What cleaning excludes, from one scan. The two causes may overlap and are not the only ones."""
+    """What cleaning excludes, from one scan. The two causes may overlap, and there are others."""
     total, clean = F.count("*"), F.count_if(is_clean())
     return raw.agg(
         total.alias("total_raw"),

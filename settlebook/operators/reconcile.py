@@ -172,7 +172,8 @@ def daily_mart(records: DataFrame) -> DataFrame:
     cell = ["txn_date", "upi_app", "bank", "reconciliation_status"]
     # Records leave the join grouped by transaction, so this step needs no shuffle of its own.
     per_transaction = (
-        records.select("*", F.to_date("created_at").alias("txn_date"), rules.reconciliation_status())
+        records.select("*", rules.reconciliation_status())
+        .withColumn("txn_date", F.to_date("created_at"))
         .groupBy("transaction_id", *cell)
         .agg(
             F.count("*").alias("records"),

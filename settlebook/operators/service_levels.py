@@ -67,7 +67,7 @@ def bank_sla_scorecard(transactions: DataFrame, payments: DataFrame) -> DataFram
 def approx_delay_percentiles(pairs: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """Median and tail settlement times per app, per bank and overall.
 
-    Quantile sketches, with a rank error of ``1 / accuracy``, are all that is shuffled after the join.
+    After the join only quantile sketches are shuffled. Their rank error is ``1 / accuracy``.
     """
     percents = (50, 95, 99)
     gaps = pairs.where(F.col("processed_at").isNotNull()).select(

@@ -5,7 +5,7 @@ The unpartitioned windows here run over one row per day or month, however large
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from settlebook.functions.numbers import money_total, percent, ratio
@@ -22,7 +22,7 @@ def _txn_date() -> Column:
     return F.to_date("created_at").alias("txn_date")
 
 
-def _by_date():
+def _by_date() -> WindowSpec:
     return Window.orderBy(F.asc_nulls_last("txn_date"))
 
 

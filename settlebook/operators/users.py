@@ -89,9 +89,8 @@ def approx_rfm_scores(
         score: F.coalesce(F.col(name).cast("double"), F.lit(float("inf")))
         for score, name in SCORES.items()
     }
-    limits = users.agg(
-        *[F.percentile_approx(value, shares, accuracy).alias(score) for score, value in values.items()]
-    ).first()
+    sketches = [F.percentile_approx(value, shares, accuracy) for value in values.values()]
+    limits = dict(zip(values, users.agg(*sketches).first()))
     scores = {
         score: sum(((value > limit).cast("int") for limit in limits[score] or []), F.lit(1))
         for score, value in values.items()

@@ -78,7 +78,10 @@ def manual_review_queue(
     is_mismatch = F.col("issue") == rules.AMOUNT_MISMATCH
     at_risk = F.when(is_mismatch, _largest_difference()).otherwise(F.col("amount"))
     urgency = Window.partitionBy("bank").orderBy(
-        F.col("issue") != rules.STATUS_CONFLICT, F.desc("at_risk_inr"), "created_at", "transaction_id"
+        F.desc(F.col("issue") == rules.STATUS_CONFLICT),
+        F.desc("at_risk_inr"),
+        "created_at",
+        "transaction_id",
     )
     return (
         _with_payment_extremes(transactions, payments)

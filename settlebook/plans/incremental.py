@@ -14,7 +14,7 @@ from settlebook.operators.records import KEY, settled_pairs, settlement_records,
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import AMOUNT, PAYMENTS, TIME
 from settlebook.sources.commits import AppendTable, KeyedTable
-from settlebook.sources.scratch import spill
+from settlebook.sources.scratch import Scratch
 
 RECORD_DDL = (
     f"transaction_id string, payment_id string, amount {AMOUNT}, processed_amount {AMOUNT},"
@@ -26,7 +26,7 @@ _TICK = timedelta(microseconds=1)
 class IncrementalReconciliation:
     """The classified records of everything before the last cutoff.
 
-    A run is one commit, numbered by its cutoff, so its records and its cutoff are stored in a single
+    A run is one commit, numbered by its cutoff, so its records and its cutoff are stored in one
     step. Rows must be in the source tables by the time that a cutoff passes them.
     """
 
@@ -48,22 +48,25 @@ class IncrementalReconciliation:
         since = self.last_cutoff()
         if since is not None and cutoff <= since:
             return
+        transactions = transactions.select(KEY, "amount", "status", "created_at")
         new = transactions.where(_timed("created_at", since, cutoff))
         offered = payments.where(_timed("processed_at", since, cutoff) & F.col(KEY).isNotNull())
         offered = offered.unionByName(self._waiting.read(self.records.commits()[-1:]))
         changed, withdrawn = settlement_records(new, offered), None
         waiting = spread_join(offered, new.select(KEY), [KEY], "left_anti")
 
-        if since is not None:
-            # Most payments settle a transaction of their own run. Only the rest search the past.
-            waiting = spill(waiting)
-            late = spill(settled_pairs(transactions.where(_timed("created_at", None, since)), waiting))
-            withdrawn = unpaid_record_keys(late)
-            changed = changed.unionByName(late.withColumn("has_payment", F.lit(True)))
-            waiting = spread_join(waiting, withdrawn.select(KEY), [KEY], "left_anti")
-
-        self._waiting.append(waiting, _commit_of(cutoff))
-        self.records.upsert(changed.select("*", reconciliation_status()), _commit_of(cutoff), withdrawn)
+        with Scratch(transactions.sparkSession) as scratch:
+            if since is not None:
+                # Most payments settle a transaction of the same run; only the rest look back.
+                waiting = scratch.spill(waiting)
+                earlier = transactions.where(_timed("created_at", None, since))
+                late = scratch.spill(settled_pairs(earlier, waiting))
+                withdrawn = unpaid_record_keys(late)
+                changed = changed.unionByName(late.withColumn("has_payment", F.lit(True)))
+                waiting = spread_join(waiting, withdrawn.select(KEY), [KEY], "left_anti")
+            commit = _commit_of(cutoff)
+            self._waiting.append(waiting, commit)
+            self.records.upsert(changed.select("*", reconciliation_status()), commit, withdrawn)
 
     def totals(self, cutoff: datetime = datetime.max) -> DataFrame:
         """The class totals as they stood after the run with that cutoff, by default the latest."""

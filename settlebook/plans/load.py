@@ -9,13 +9,14 @@ from settlebook.functions.numbers import money_total
 from settlebook.functions.times import month_start
 from settlebook.operators.constraints import conform, reject_orphans, rejection_reason, stack
 from settlebook.operators.quality import is_clean, latest_versions
+from settlebook.scaling.concurrency import side_by_side
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import PAYMENTS, TRANSACTIONS, Table
 from settlebook.sources.csv_files import read_csv, write_csv
 from settlebook.sources.csv_inference import with_inferred_types
 from settlebook.sources.csv_lines import parse_lines, well_formed_fields
-from settlebook.sources.reports import replace_table, side_by_side, write_reports
-from settlebook.sources.scratch import spill
+from settlebook.sources.reports import replace_table
+from settlebook.sources.scratch import Scratch
 from settlebook.sources.warehouse import Warehouse, buckets_for
 
 
@@ -25,57 +26,54 @@ def load_tables(transaction_lines: DataFrame, payment_lines: DataFrame, folder:
     Every other data line goes to ``quarantine/<table>`` with its file, number and reason. Returns
     the rows stored, the lines rejected and the stored amount per table.
     """
-    spark = transaction_lines.sparkSession
+    spark, reason = transaction_lines.sparkSession, F.col("reason")
     warehouse, buckets = Warehouse(spark, folder), buckets_for(transaction_lines)
 
     def store(table: Table, checked: DataFrame) -> DataFrame:
-        judged = _reject_repeated_keys(checked, table)
-        reason = F.col("reason")
-        rejects = judged.where(reason.isNotNull()).select("file_name", "line_no", "line_text", reason)
+        checked = _reject_repeats(checked, scratch.spill(_first_of_repeats(checked, table)), table)
+        rejected = checked.where(reason.isNotNull()).select(*transaction_lines.columns, reason)
         stored, quarantined = side_by_side(
             spark,
-            [
-                lambda: warehouse.replace(table, judged.where(reason.isNull()), buckets),
-                lambda: replace_table(rejects, f"{folder}/quarantine", table.name),
-            ],
+            lambda: warehouse.replace(table, checked.where(reason.isNull()), buckets),
+            lambda: replace_table(rejected, f"{folder}/quarantine", table.name),
         )
-        totals = stored.agg(F.count("*").alias("row_count"), money_total(table.amount).alias("total"))
-        return totals.select(
-            "row_count",
+        return stored.agg(
+            F.count("*").alias("row_count"),
             quarantined.agg(F.count("*")).scalar().alias("rejected_count"),
-            F.col("total").alias("total_amount"),
+            money_total(table.amount).alias("total_amount"),
         )
 
-    transactions, payment_rows = side_by_side(
-        spark,
-        [
-            lambda: store(TRANSACTIONS, _checked(transaction_lines, TRANSACTIONS)),
-            lambda: _checked(payment_lines, PAYMENTS),
-        ],
-    )
-    payments = store(PAYMENTS, spill(reject_orphans(payment_rows, warehouse.read(TRANSACTIONS))))
-    return stack(transactions=transactions, payments=payments)
+    with Scratch(spark) as scratch:
+        transactions, payments = side_by_side(
+            spark,
+            lambda: scratch.spill(_check_lines(transaction_lines, TRANSACTIONS)),
+            lambda: scratch.spill(_check_lines(payment_lines, PAYMENTS)),
+        )
+        transaction_counts = store(TRANSACTIONS, transactions)
+        payments = scratch.spill(reject_orphans(payments, warehouse.read(TRANSACTIONS)))
+        return stack(transactions=transaction_counts, payments=store(PAYMENTS, payments))
 
 
-def _checked(lines: DataFrame, table: Table) -> DataFrame:
-    """The lines, parsed once, with the ``reason`` to reject each on its own account."""
+def _check_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """The parsed lines, with the ``reason`` to reject each on its own account."""
     reason = F.coalesce("error", rejection_reason(table))
-    return spill(parse_lines(lines, table).withColumn("reason", reason).drop("error"))
+    return parse_lines(lines, table).withColumn("reason", reason).drop("error")
 
 
-def _reject_repeated_keys(checked: DataFrame, table: Table) -> DataFrame:
-    """Of the sound lines that share a key, reject all but the first by file name and line."""
-    place = F.struct("file_name", "line_no")
-    firsts = (
+def _first_of_repeats(checked: DataFrame, table: Table) -> DataFrame:
+    """For each key on several sound lines, the first of them by file name and line number."""
+    return (
         checked.where(F.col("reason").isNull())
         .groupBy(table.key)
-        .agg(F.min(place).alias("first_place"), F.count("*").alias("lines"))
+        .agg(F.min(F.struct("file_name", "line_no")).alias("first"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
     )
-    repeated = F.when(place != F.col("first_place"), "repeated_key")
-    return spread_join(checked, spill(firsts), [table.key], "left").withColumn(
-        "reason", F.coalesce("reason", repeated)
-    )
+
+
+def _reject_repeats(checked: DataFrame, firsts: DataFrame, table: Table) -> DataFrame:
+    repeated = F.when(F.struct("file_name", "line_no") != F.col("first"), "repeated_key")
+    joined = spread_join(checked, firsts, [table.key], "left")
+    return joined.withColumn("reason", F.coalesce("reason", repeated))
 
 
 def load_unchecked(
@@ -83,18 +81,15 @@ def load_unchecked(
 ) -> tuple[DataFrame, DataFrame]:
     """The quick start: store every well-formed line under inferred types, with no constraints."""
 
-    def typed(lines: DataFrame, table: Table) -> DataFrame:
-        return conform(with_inferred_types(well_formed_fields(lines, table), table), table)
+    def store(table: Table, lines: DataFrame) -> DataFrame:
+        inferred = with_inferred_types(well_formed_fields(lines, table), table)
+        return replace_table(conform(inferred, table), folder, table.name)
 
-    stored = write_reports(
+    return side_by_side(
         transaction_lines.sparkSession,
-        folder,
-        {
-            TRANSACTIONS.name: lambda: typed(transaction_lines, TRANSACTIONS),
-            PAYMENTS.name: lambda: typed(payment_lines, PAYMENTS),
-        },
+        lambda: store(TRANSACTIONS, transaction_lines),
+        lambda: store(PAYMENTS, payment_lines),
     )
-    return stored[TRANSACTIONS.name], stored[PAYMENTS.name]
 
 
 def store_tables(transactions: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
@@ -115,7 +110,7 @@ def store_tables(transactions: DataFrame, payments: DataFrame, folder: str) -> D
         )
 
     of_transactions, of_payments = side_by_side(
-        spark, [lambda: store(TRANSACTIONS, transactions), lambda: store(PAYMENTS, payments)]
+        spark, lambda: store(TRANSACTIONS, transactions), lambda: store(PAYMENTS, payments)
     )
     return stack(transactions=of_transactions, payments=of_payments)
 
@@ -131,6 +126,6 @@ def export_cleaned_transactions(feed: DataFrame, folder: str) -> DataFrame:
         identified & is_clean() & rejection_reason(TRANSACTIONS).isNull()
     )
     precedence = ["received_at", "status", "amount", "created_at", "user_id"]
-    path = f"{folder}/cleaned_transactions"
-    write_csv(conform(latest_versions(loadable, TRANSACTIONS.key, precedence), TRANSACTIONS), path)
+    winners = conform(latest_versions(loadable, TRANSACTIONS.key, precedence), TRANSACTIONS)
+    path = write_csv(winners, folder, "cleaned_transactions")
     return read_csv(feed.sparkSession, path, TRANSACTIONS, multiline=True)

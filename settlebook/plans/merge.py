@@ -9,7 +9,7 @@ from settlebook.operators.constraints import conform, reject_orphans, rejection_
 from settlebook.operators.quality import latest_versions
 from settlebook.schema import Table
 from settlebook.sources.commits import AppendTable, KeyedTable
-from settlebook.sources.scratch import spill
+from settlebook.sources.scratch import Scratch
 
 INITIAL_LOAD = 0
 
@@ -41,17 +41,17 @@ class MergedTable:
             return
         table, reason = self.table, F.col("reason")
         checked = feed.withColumn("reason", rejection_reason(table))
-        if transactions is not None:
-            checked = spill(reject_orphans(checked, transactions.select("transaction_id").distinct()))
-        precedence = ["received_at", table.status, table.amount, table.time]
-        sound = checked.where(reason.isNull()).withColumn(table.amount, F.round(table.amount, 2))
-        winners = latest_versions(sound.drop("reason"), table.key, precedence)
-        self.quarantine.append(checked.where(reason.isNotNull()), delivery)
-        self.rows.upsert(conform(winners, table), delivery)
+        with Scratch(feed.sparkSession) as scratch:
+            if transactions is not None:
+                known_ids = transactions.select("transaction_id").distinct()
+                checked = scratch.spill(reject_orphans(checked, known_ids))
+            self.quarantine.append(checked.where(reason.isNotNull()), delivery)
+            self.rows.upsert(self._winners(checked.where(reason.isNull()).drop("reason")), delivery)
 
     def actions(self, delivery: int) -> DataFrame:
         """The table after a delivery, with what that did to each row: inserted, updated or kept."""
-        old, new = self.rows.read(delivery - 1).alias("old"), self.rows.written_by(delivery).alias("new")
+        old = self.rows.read(delivery - 1).alias("old")
+        new = self.rows.written_by(delivery).alias("new")
         old_key, new_key = F.col(f"old.{self.table.key}"), F.col(f"new.{self.table.key}")
         kept = new_key.isNull()
         values = [
@@ -60,3 +60,9 @@ class MergedTable:
         ]
         action = F.when(kept, "kept").when(old_key.isNull(), "inserted").otherwise("updated")
         return old.join(new, old_key == new_key, "full").select(*values, action.alias("action"))
+
+    def _winners(self, sound: DataFrame) -> DataFrame:
+        table = self.table
+        precedence = ["received_at", table.status, table.amount, table.time]
+        rounded = sound.withColumn(table.amount, F.round(table.amount, 2))
+        return conform(latest_versions(rounded, table.key, precedence), table)

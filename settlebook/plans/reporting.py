@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -13,7 +14,7 @@ from settlebook.operators import cohorts, duplicates, failures, quality, reconci
 from settlebook.operators.constraints import stack
 from settlebook.operators.records import settled_pairs, settlement_records
 from settlebook.sources.reports import replace_table, write_reports
-from settlebook.sources.scratch import spill
+from settlebook.sources.scratch import Scratch
 
 CLEAN_VIEW = "v_clean_transactions"
 
@@ -40,11 +41,21 @@ def run_audit(raw: DataFrame, folder: str, view: str = CLEAN_VIEW) -> DataFrame:
 
 def run_reconciliation(transactions: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
     """Write all fourteen reconciliation reports from one join; return the summary by class."""
+    reported = transactions.select(*quality.KEY_COLUMNS, "upi_app", "bank", "city")
     spark = transactions.sparkSession
-    reported = transactions.drop("sender_upi", "receiver_upi", "currency", "category", "device_type")
-    records = spill(settlement_records(reported, payments.drop("payment_id")))
+    with Scratch(spark) as scratch:
+        records = scratch.spill(settlement_records(reported, payments.drop("payment_id")))
+        written = write_reports(spark, folder, _reconciliation_reports(transactions, records))
+    repeats = written["suspected_duplicates"].agg(F.count("*").alias("suspected_duplicates"))
+    replace_table(repeats, folder, "suspected_duplicate_count")
+    return written["reconciliation_summary"].orderBy(F.desc("record_count"))
+
+
+def _reconciliation_reports(
+    transactions: DataFrame, records: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
     pairs, unpaid = records.where("has_payment"), records.where("NOT has_payment")
-    reports = {
+    return {
         "reconciliation_report": lambda: reconcile.reconciliation_report(records),
         "suspected_duplicates": lambda: duplicates.suspected_duplicates(transactions),
         "processing_delays": lambda: reconcile.processing_delays(pairs),
@@ -59,10 +70,6 @@ def run_reconciliation(transactions: DataFrame, payments: DataFrame, folder: str
         "failure_rate_by_app": lambda: failures.failure_rate_by_app(transactions),
         "failure_rate_by_bank": lambda: failures.failure_rate_by_bank(transactions),
     }
-    written = write_reports(spark, folder, reports)
-    repeats = written["suspected_duplicates"].agg(F.count("*").alias("suspected_duplicates"))
-    replace_table(repeats, folder, "suspected_duplicate_count")
-    return written["reconciliation_summary"].orderBy(F.desc("record_count"))
 
 
 def run_failure_analysis(

@@ -21,7 +21,10 @@ def _rates(total: str = "total", failed: str = "failed") -> str:
 
 def _segments(*dimensions: str) -> str:
     with_hour = "(SELECT *, strftime(created_at, '%H') AS hour FROM gateway_txns)"
-    parts = [f"SELECT *, '{name}' AS dimension, {name} AS segment FROM {with_hour}" for name in dimensions]
+    parts = [
+        f"SELECT *, '{name}' AS dimension, {name} AS segment FROM {with_hour}"
+        for name in dimensions
+    ]
     return f"({' UNION ALL '.join(parts)})"
 
 
@@ -89,7 +92,8 @@ WITH rates AS (
     FROM gateway_txns GROUP BY ALL)
 SELECT rates.*, (rates.failure_rate_pct - usual.failure_rate_pct)::DECIMAL(5,2) AS excess_points
 FROM rates
-LEFT JOIN rates AS usual ON usual.bank IS NOT DISTINCT FROM rates.bank AND usual.time_window = 'other'"""
+LEFT JOIN rates AS usual
+    ON usual.bank IS NOT DISTINCT FROM rates.bank AND usual.time_window = 'other'"""
 
 APP_FAILURE_DRILLDOWN = f"""
 WITH cells AS (
@@ -103,7 +107,8 @@ WITH cells AS (
         PARTITION BY dimension, segment
         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
 SELECT *,
-       {quotient("failed * peer_total - total * peer_failed", "peer_total", 18, 2)} AS excess_failures
+       {quotient("failed * peer_total - total * peer_failed", "peer_total", 18, 2)}
+           AS excess_failures
 FROM compared"""
 
 FAILURE_CUBE = f"""

@@ -92,7 +92,7 @@ def export_cleaned_transactions(
 def merge_transaction_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 1
 ) -> DataFrame:
-    """Upsert the transaction feed into a stored copy of the log, and show what became of each row."""
+    """Upsert the transaction feed into a stored copy of the log, with the action per row."""
     stored = MergedTable(spark, output_dir or new_folder(spark, "merge"), TRANSACTIONS)
     stored.seed(inputs.transactions(spark, data_dir))
     stored.merge(inputs.transaction_feed(spark, data_dir), delivery)

@@ -20,6 +20,7 @@ def _time(text: str) -> str:
 def _parsed(lines: str, columns: str, amount: str, time: str, fields: str = "fields") -> str:
     names = columns.replace(",", " ").split()
     typed = {amount: "number", time: "moment"}
+    values = [f"if(error IS NULL, {typed.get(name, name)}, NULL) AS {name}" for name in names]
     return f"""(
         WITH split AS (
             SELECT *, {_FIELDS} AS fields FROM {lines}
@@ -28,7 +29,7 @@ def _parsed(lines: str, columns: str, amount: str, time: str, fields: str = "fie
             SELECT file_name, line_no, {fields} AS f,
                    {", ".join(f"f[{n}] AS {name}" for n, name in enumerate(names, 1))}
             FROM split
-        ), judged AS (
+        ), checked AS (
             SELECT *, {_time(time)} AS moment,
                    if(regexp_full_match({amount}, '{_NUMBER}'),
                       try_cast(round(try_cast(
@@ -40,13 +41,12 @@ def _parsed(lines: str, columns: str, amount: str, time: str, fields: str = "fie
                         WHEN {time} IS NOT NULL AND moment IS NULL THEN 'bad_time' END AS error
             FROM named
         )
-        SELECT file_name, line_no,
-               {", ".join(f"if(error IS NULL, {typed.get(n, n)}, NULL) AS {n}" for n in names)}, error
-        FROM judged)"""
+        SELECT file_name, line_no, {", ".join(values)}, error FROM checked)"""
 
 
-_TRANSACTION_COLUMNS = """transaction_id, user_id, sender_upi, receiver_upi, amount, currency, status,
-    upi_app, bank, category, created_at, device_type, city"""
+_TRANSACTION_COLUMNS = """
+    transaction_id, user_id, sender_upi, receiver_upi, amount, currency, status, upi_app, bank,
+    category, created_at, device_type, city"""
 _PAYMENT_COLUMNS = "payment_id, transaction_id, processed_amount, payment_status, processed_at"
 
 _PARSED_TRANSACTIONS = _parsed(
@@ -56,7 +56,9 @@ _PARSED_TRANSACTIONS = _parsed(
     "created_at",
     "if(len(fields) = 12, fields[:5] || ['INR'] || fields[6:], fields)",
 )
-_PARSED_PAYMENTS = _parsed("payment_csv_lines", _PAYMENT_COLUMNS, "processed_amount", "processed_at")
+_PARSED_PAYMENTS = _parsed(
+    "payment_csv_lines", _PAYMENT_COLUMNS, "processed_amount", "processed_at"
+)
 
 _SOUND_TRANSACTION = f"""
     transaction_id IS NOT NULL AND user_id IS NOT NULL AND created_at IS NOT NULL
@@ -92,7 +94,8 @@ FROM raw_payments"""
 
 LOAD_ROW_COUNTS = """
 SELECT unnest(['transactions', 'payments']) AS tbl,
-       unnest([(SELECT count(*) FROM gateway_txns), (SELECT count(*) FROM payments)]) AS row_count"""
+       unnest([(SELECT count(*) FROM gateway_txns), (SELECT count(*) FROM payments)])
+           AS row_count"""
 
 TABLE_REPLACE = "SELECT * FROM payments"
 

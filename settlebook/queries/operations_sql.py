@@ -110,8 +110,8 @@ SELECT outcomes.*, coalesce(timed, 0) AS timed_payments,
        (rank() OVER (PARTITION BY outcomes.month_start ORDER BY failure_rate_pct DESC))::INTEGER
            AS failure_rank
 FROM outcomes
-LEFT JOIN timings
-    ON timings.bank IS NOT DISTINCT FROM outcomes.bank AND timings.month_start = outcomes.month_start"""
+LEFT JOIN timings ON timings.bank IS NOT DISTINCT FROM outcomes.bank
+    AND timings.month_start = outcomes.month_start"""
 
 SETTLEMENT_OUTAGE_WINDOWS = f"""
 WITH bad AS (
@@ -122,6 +122,7 @@ WITH bad AS (
 ), runs AS (
     SELECT *, {rows_where("opens NOT IN (SELECT closes FROM bad)")} OVER (ORDER BY opens) AS run
     FROM bad)
-SELECT min(opens) AS window_start, max(closes) AS window_end, sum(successes)::BIGINT AS success_txns,
-       sum(missing)::BIGINT AS missing_count, {money("risk")} AS amount_at_risk_inr
+SELECT min(opens) AS window_start, max(closes) AS window_end,
+       sum(successes)::BIGINT AS success_txns, sum(missing)::BIGINT AS missing_count,
+       {money("risk")} AS amount_at_risk_inr
 FROM runs GROUP BY run"""

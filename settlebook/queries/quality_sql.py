@@ -13,7 +13,8 @@ SELECT tbl, record_id AS key_value, if(record_id IS NULL, 'null_key', 'repeated_
 FROM {_BOTH_FEEDS} GROUP BY tbl, record_id HAVING record_id IS NULL OR row_count > 1"""
 
 CHECK_REQUIRED_COLUMNS = " UNION ALL ".join(
-    f"SELECT transaction_id, received_at, '{name}' AS column_name FROM raw_txns WHERE {name} IS NULL"
+    f"SELECT transaction_id, received_at, '{name}' AS column_name"
+    f" FROM raw_txns WHERE {name} IS NULL"
     for name in ("user_id", "amount", "created_at")
 )
 

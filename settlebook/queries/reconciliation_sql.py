@@ -74,7 +74,8 @@ SELECT upi_app, {quotient("sum(gap)", "count(gap)", 18, 2)} AS avg_processing_se
 FROM (SELECT *, {GAP} AS gap FROM {PAIRS}) GROUP BY ALL"""
 
 _ROUNDED_FEED = """(
-    SELECT payment_id, transaction_id, round(processed_amount, 2) AS processed_amount, payment_status
+    SELECT payment_id, transaction_id, round(processed_amount, 2) AS processed_amount,
+           payment_status
     FROM raw_payments)"""
 _WITH_LATE_PAYMENTS = f"""(
     SELECT * EXCLUDE (processed_at) FROM payments

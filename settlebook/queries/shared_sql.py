@@ -53,7 +53,9 @@ def record_class(pending: str = "Pending — No Record", conflict: str = "Status
         END"""
 
 
-def records(transactions: str = "gateway_txns", payments: str = "payments", how: str = "LEFT") -> str:
+def records(
+    transactions: str = "gateway_txns", payments: str = "payments", how: str = "LEFT"
+) -> str:
     marked = f"(SELECT *, true AS paid FROM {payments})"
     return f"(SELECT * FROM {transactions} {how} JOIN {marked} USING (transaction_id))"
 
@@ -75,13 +77,13 @@ GAP = seconds("created_at", "processed_at")
 
 RECORDS = records()
 PAIRS = records(how="INNER")
-MISSING = f"(SELECT * FROM gateway_txns ANTI JOIN payments USING (transaction_id) WHERE {IS_SUCCESS})"
+MISSING = f"(FROM gateway_txns ANTI JOIN payments USING (transaction_id) WHERE {IS_SUCCESS})"
 MISMATCHES = f"(SELECT * FROM {PAIRS} WHERE amount <> processed_amount)"
 CONFLICTS = f"(SELECT * FROM {PAIRS} WHERE {IS_SUCCESS} AND payment_status = 'FAILED')"
 
 SEQUENCED = """(
-    SELECT *, lag(created_at) OVER charge AS before_at, lag(transaction_id) OVER charge AS before_id,
-           lead(created_at) OVER charge AS after_at
+    SELECT *, lag(created_at) OVER charge AS before_at, lead(created_at) OVER charge AS after_at,
+           lag(transaction_id) OVER charge AS before_id
     FROM gateway_txns
     WINDOW charge AS (PARTITION BY user_id, amount ORDER BY created_at, transaction_id))"""
 IS_REPEAT = "coalesce(created_at < before_at + INTERVAL 300 SECOND, false)"

@@ -7,13 +7,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.sources.inputs import stream_table
+from settlebook.schema import TRANSACTIONS
+from settlebook.sources.inputs import stream_lines, stream_table
 from settlebook.sources.scratch import new_folder
-from settlebook.streaming.ingest import CleanIngest
+from settlebook.streaming.ingest import CleanIngest, CsvIngest
 from settlebook.streaming.monitoring import DuplicateFlags, HourlyFailureRates
 from settlebook.streaming.settlement import ConflictAlerts, LiveReconciliation, SettlementTimeouts
 
 
+def ingest_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the CSV files that have landed in ``transactions/``, and give a load record per file."""
+    job = CsvIngest(spark, output_dir or new_folder(spark, "csv-ingest"))
+    return job.catch_up(stream_lines(spark, f"{data_dir}/{TRANSACTIONS.name}"))
+
+
 def stream_clean_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

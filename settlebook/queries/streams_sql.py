@@ -17,7 +17,7 @@ from settlebook.queries.shared_sql import (
 )
 
 STREAM_CLEAN_INGEST = f"""
-WITH judged AS (
+WITH sorted_out AS (
     SELECT *,
            CASE WHEN transaction_id IS NULL THEN 'null_id'
                 WHEN coalesce(amount, 0) <= 0 THEN 'bad_amount'
@@ -30,7 +30,7 @@ WITH judged AS (
                      upi_app, bank, category, created_at, device_type, city))
 SELECT created_at::DATE AS txn_date, outcome, count(*) AS row_count,
        sum(amount)::DECIMAL(28,4) AS total_amount
-FROM judged GROUP BY ALL"""
+FROM sorted_out GROUP BY ALL"""
 
 STREAM_DUPLICATE_FLAGS = f"""
 SELECT transaction_id, user_id, amount, created_at, before_id AS prev_txn,
@@ -58,6 +58,7 @@ SELECT payment_id, transaction_id, user_id, amount, upi_app, bank, created_at, p
 FROM {CONFLICTS}"""
 
 STREAM_SETTLEMENT_TIMEOUTS = f"""
-SELECT transaction_id, amount, upi_app, bank, created_at, created_at + INTERVAL 60 SECOND AS deadline
+SELECT transaction_id, amount, upi_app, bank, created_at,
+       created_at + INTERVAL 60 SECOND AS deadline
 FROM gateway_txns ANTI JOIN (FROM {PAIRS} WHERE {GAP} <= 60) USING (transaction_id)
 WHERE {IS_SUCCESS}"""

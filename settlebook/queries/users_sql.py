@@ -55,7 +55,8 @@ APPROX_COHORT_RETENTION = f"""
 SELECT cohort_month, months AS months_since_first, cohort_size, active_users,
        {percentage("active_users", "cohort_size")} AS retention_pct
 FROM (
-    SELECT cohort_month, months, count(DISTINCT user_id) AS active_users FROM {_ACTIVITY} GROUP BY ALL)
+    SELECT cohort_month, months, count(DISTINCT user_id) AS active_users
+    FROM {_ACTIVITY} GROUP BY ALL)
 JOIN (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM {_ACTIVITY} GROUP BY ALL)
 USING (cohort_month)"""
 

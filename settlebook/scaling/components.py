@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.scaling.skew import spread_join
-from settlebook.sources.scratch import spill
+from settlebook.sources.scratch import Scratch, spill
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(links):
-        links = spill(_small_star(spill(_large_star(links))))
+        with Scratch(edges.sparkSession) as scratch:
+            links = spill(_small_star(scratch.spill(_large_star(links))))
     return links
 
 

@@ -1,0 +1,21 @@
+"""Independent Spark jobs submitted together."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+_JOBS_AT_ONCE = 8
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> tuple[Result, ...]:
+    """Run the jobs at once, so that the tail of one does not leave the cluster idle."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return tuple(job.result() for job in running)

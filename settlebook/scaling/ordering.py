@@ -35,11 +35,8 @@ def with_running_totals(
     """Add, under each name of ``terms``, that term's sum up to and including the row."""
     blocks = range_blocks(rows, order)
     earlier_blocks = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocks.groupBy(BLOCK)
-        .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-        .select(BLOCK, F.array(*[F.sum(name).over(earlier_blocks) for name in terms]).alias("_sums"))
-    )
+    earlier_sums = [F.sum(F.sum(term)).over(earlier_blocks) for term in terms.values()]
+    carried = blocks.groupBy(BLOCK).agg(F.array(*earlier_sums).alias("_sums"))
     so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {
         name: F.sum(term).over(so_far) + F.zeroifnull(F.col("_sums")[index])
@@ -110,26 +107,25 @@ def _rows_at(
 def exact_percentile(counts: DataFrame, groups: Sequence[str], value: str, pct: int) -> DataFrame:
     """Per group, the smallest ``value`` that at least ``pct`` percent of the values do not exceed.
 
-    ``counts`` has one row per group and decimal value, with its ``count``. A histogram of whole
-    units finds the unit that holds the answer, and only that unit's values are then ordered. Both
-    windows are bounded by the range and scale of the values, not by the number of rows.
+    ``counts`` has one row per group and decimal value, with its ``count``. A histogram whose bins
+    are 0.1% wide finds the bin that holds the answer, and only that bin's values are then ordered.
+    Both windows are bounded by the range and scale of the values, not by the number of rows.
     """
-    counts = counts.select(
-        F.struct(*groups).alias("_group"), F.floor(value).alias("_unit"), value, "count"
-    )
+    log_bin = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1000)
+    counts = counts.select(F.struct(*groups).alias("_group"), log_bin.alias("_bin"), value, "count")
     group = Window.partitionBy("_group")
-    through = F.sum("count").over(group.orderBy("_unit"))
+    through = F.sum("count").over(group.orderBy("_bin"))
     # Ranks are scaled by 100 to stay whole numbers.
     still_needed = F.sum("count").over(group) * pct - (through - F.col("count")) * 100
-    deciding_units = (
-        counts.groupBy("_group", "_unit")
+    deciding_bins = (
+        counts.groupBy("_group", "_bin")
         .agg(F.sum("count").alias("count"))
         .withColumn("_needed", still_needed)
         .where(F.col("_needed").between(1, F.col("count") * 100))
         .drop("count")
     )
     return (
-        counts.join(deciding_units, ["_group", "_unit"])
+        counts.join(deciding_bins, ["_group", "_bin"])
         .withColumn("_reached", F.sum("count").over(group.orderBy(value)) * 100)
         .where(F.col("_reached") >= F.col("_needed"))
         .groupBy("_group")

@@ -44,8 +44,8 @@ class AppendTable:
         """Add the rows unless the commit is finished already, and return that commit as stored."""
         if not self.has(commit):
             typed = [F.col(field.name).cast(field.dataType) for field in self.schema[:-1]]
-            writer = rows.select(typed).write.mode("overwrite").partitionBy(*self.partition_by)
-            writer.option("partitionOverwriteMode", "static").parquet(self._folder(commit))
+            path = files.vacant_path(self.spark, self.path, f"{COMMIT}={commit}")
+            rows.select(typed).write.partitionBy(*self.partition_by).parquet(path)
             files.touch(self.spark, self._marker(commit))
         return self.read([commit])
 
@@ -87,7 +87,7 @@ class KeyedTable:
         return self._changes.has(commit)
 
     def upsert(self, rows: DataFrame, commit: int, removed: DataFrame | None = None) -> None:
-        """Store ``rows`` under their keys and drop the keys in ``removed``. No key may occur twice."""
+        """Store ``rows`` by key and drop the keys in ``removed``. No key may occur twice."""
         if self.has(commit):
             return
         if any(later > commit for later in self.commits()):
@@ -116,7 +116,8 @@ class KeyedTable:
         if len(later) > 1:
             newest = F.max(COMMIT).over(Window.partitionBy(*self.keys))
             changes = changes.withColumn("_newest", newest).where(F.col(COMMIT) == F.col("_newest"))
-        return base.join(changed, same_key, "left_anti").union(_present(changes).select(base.columns))
+        untouched = base.join(changed, same_key, "left_anti")
+        return untouched.union(_present(changes).select(base.columns))
 
     def written_by(self, commit: int) -> DataFrame:
         """The rows that one commit replaced or added."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.schema import Table
+from settlebook.sources.files import vacant_path
 
 # RFC 4180 with a header, and with text kept exactly as it is.
 _DIALECT = {
@@ -15,10 +16,11 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the export at ``path`` with one file per partition, each with a header."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+    """Replace the folder's export ``name`` with files that each have a header; return its path."""
+    path = vacant_path(rows.sparkSession, folder, name)
+    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, multiline: bool = False) -> DataFrame:

@@ -27,7 +27,8 @@ def inferred_type(text: Column) -> Column:
         0,
     )
     all_fit = F.bit_and(fits)
-    return first_match(((all_fit.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()), TEXT)
+    types = [(all_fit.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
+    return first_match(types, TEXT)
 
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
@@ -36,10 +37,8 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     A file whose layout has drifted shows other columns, and a damaged column shows as 'string'.
     Only soundly quoted lines with as many fields as there are names count as evidence.
     """
-    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line_text").alias("header"))
-    names = F.split("header", ",")
-    value = field_value(F.col("value"))
-    line = F.col("line_text")
+    line, names, value = F.col("line_text"), F.split("header", ","), field_value(F.col("value"))
+    headers = lines.where(F.col("line_no") == 1).select("file_name", line.alias("header"))
     evidence = (
         with_fields(spread_join(lines, headers, ["file_name"]))
         .where((line != "") & (line != F.col("header")) & (F.size("_fields") == F.size(names)))

@@ -1,7 +1,7 @@
 """Damaged CSV exports, read line by line so that every fault has a file and a line number.
 
 ``lines`` are frames of ``(file_name, line_no, line_text)``. A line is one record, and a header may
-stand anywhere, so lines are judged independently and a huge file is no different from many small.
+stand anywhere, so lines are read independently and a huge file is no different from many small.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def is_data_line(table: Table) -> Column:
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The data lines with the table's typed columns, which are all null where there is an ``error``.
+    """The data lines with the table's typed columns, all null where there is an ``error``.
 
     The error is the first of 'bad_fields', 'bad_amount' and 'bad_time' that applies. Constraints
     are not checked here.
@@ -55,15 +55,15 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     typed = {table.amount: F.col("_amount"), table.time: F.col("_time")}
     readable = F.col("error").isNull()
     values = [F.when(readable, typed.get(name, F.col(name))).alias(name) for name in table.columns]
-    return _judged(lines, table).select(*lines.columns, *values, "error")
+    return _examined(lines, table).select(*lines.columns, *values, "error")
 
 
 def well_formed_fields(lines: DataFrame, table: Table) -> DataFrame:
     """The table's columns, still as text, of the data lines without an error."""
-    return _judged(lines, table).where(F.col("error").isNull()).select(table.columns)
+    return _examined(lines, table).where(F.col("error").isNull()).select(table.columns)
 
 
-def _judged(lines: DataFrame, table: Table) -> DataFrame:
+def _examined(lines: DataFrame, table: Table) -> DataFrame:
     fields = F.col("_fields")
     texts = {name: field_value(F.get(fields, n)) for n, name in enumerate(table.columns)}
     typed = F.struct(

@@ -1,23 +1,36 @@
-"""Small control files on whatever file system Spark is configured to reach."""
+"""Folders and marker files on whatever file system Spark is configured to reach."""
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, sorted; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -25,11 +38,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be seen half written."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its file system's scheme."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+def vacant_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``folder/name``, free to be written.
+
+    An earlier version is kept under ``folder/_superseded/<time>``, which readers skip. Figures that
+    were once reported thus stay on record, and a mistaken output folder destroys nothing.
+    """
+    path = f"{folder}/{name}"
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        version = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        _, kept = locate(spark, f"{folder}/{SUPERSEDED}/{version}/{name}")
+        file_system.mkdirs(kept.getParent())
+        if not file_system.rename(location, kept):
+            raise OSError(f"cannot set aside the earlier {path}")
+    return path

@@ -5,10 +5,11 @@ The CSV exports may also lie there as they were delivered, in ``transactions/``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlebook.schema import PAYMENTS, TRANSACTIONS, Table
-from settlebook.sources.csv_lines import read_lines
+from settlebook.sources.csv_lines import read_lines, source_file_name
 from settlebook.sources.files import is_file, names_in
 
 LINES_DDL = "file_name string, line_no bigint, line_text string"
@@ -22,22 +23,33 @@ SCHEMAS = {
     "payment_csv_lines": LINES_DDL,
 }
 
+# A backlog is taken in bounded batches, and no file is skipped for its age: by default Spark
+# ignores one that is dated a week before the newest.
+_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 << 30, "maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares a job to discover it."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
-) -> DataFrame:
-    """Read a table as a stream of its files, so that a backlog is taken in bounded batches."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream of its files."""
     path = f"{data_dir}/{name}.parquet"
     if is_file(spark, path):
         # A file stream wants a folder or a pattern; this pattern matches only the one file.
         path = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS).parquet(path)
+
+
+def stream_lines(spark: SparkSession, folder: str, file_name: Column | None = None) -> DataFrame:
+    """``(file_name, line_text)`` of the text files that land anywhere under a folder.
+
+    Pass ``file_name`` where an export is not a single file but, say, a folder of parts.
+    """
+    name = source_file_name() if file_name is None else file_name
+    lines = spark.readStream.options(**_STREAM_OPTIONS).text(folder, recursiveFileLookup=True)
+    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:

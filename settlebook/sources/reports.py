@@ -2,46 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Result = TypeVar("Result")
-
-_JOBS_AT_ONCE = 8
+from settlebook.scaling.concurrency import side_by_side
+from settlebook.sources.files import vacant_path
 
 
 def replace_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store the rows as the table ``name`` of the folder, and return them as stored."""
-    path = f"{folder}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    spark = rows.sparkSession
+    path = vacant_path(spark, folder, name)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that an earlier run stored in the folder."""
     return spark.read.parquet(f"{folder}/{name}")
 
 
 def write_reports(
-    spark: SparkSession, folder: str, reports: dict[str, Callable[[], DataFrame]]
+    spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
     """Build and store independent reports side by side, and return them as stored."""
 
     def write(name: str) -> DataFrame:
         return replace_table(reports[name](), folder, name)
 
-    return dict(zip(reports, side_by_side(spark, [partial(write, name) for name in reports])))
-
-
-def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit Spark jobs together, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+    return dict(zip(reports, side_by_side(spark, *[partial(write, name) for name in reports])))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlebook.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,16 +39,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def spill(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune columns and joins see the true size."""
-    path = new_folder(rows.sparkSession, "spill")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the writes inside the block. Lost partitions are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    return Scratch(rows.sparkSession).spill(rows)
+
+
+class Scratch:
+    """A new folder for one job's intermediate tables. Leaving its ``with`` block removes it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def spill(self, rows: DataFrame) -> DataFrame:
+        """Write the rows once and return them as written."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, own_folder = locate(self._spark, self._folder)
+        file_system.delete(own_folder, True)

@@ -39,12 +39,15 @@ def buckets_for(transactions: DataFrame) -> int:
 
 
 class Warehouse:
-    """Both tables under one folder, registered in the session's catalog as ``<prefix>_<table>``."""
+    """Both tables under one folder. Buckets need a catalog, so they are registered there too."""
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
-        self.prefix = prefix or f"settlebook_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
+
+    def catalog_name(self, table: Table) -> str:
+        """The table's name in SQL. It is derived from the folder and so clashes with no other."""
+        return f"settlebook_{table.name}_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
 
     def replace(self, table: Table, rows: DataFrame, buckets: int) -> DataFrame:
         """Drop and recreate a table. Give both tables the same number of buckets."""
@@ -55,26 +58,28 @@ class Warehouse:
             "status_group": F.when(status.isin(*STATUSES), status).otherwise(_OTHER_STATUS),
         }
         bucket = F.pmod(F.hash("transaction_id"), F.lit(buckets))
+        path = files.vacant_path(self.spark, self.folder, table.name)
+        # The table is external, so this drops only its entry in the catalog.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
         (
             rows.select(table.columns)
             .withColumns({**folders, "bucket": bucket})
             # One writer per file, and several where a single id or the null ids fill a bucket.
             .hint("rebalance", *folders, "bucket")
             .drop("bucket")
-            .write.mode("overwrite")
-            .partitionBy(*folders)
+            .write.partitionBy(*folders)
             .bucketBy(buckets, "transaction_id")
             .sortBy(_SORT_COLUMN[table.name])
-            .saveAsTable(self._name(table), format="parquet", path=self._path(table))
+            .saveAsTable(self.catalog_name(table), format="parquet", path=path)
         )
-        files.touch(self.spark, f"{self._path(table)}/{_BUCKETS_MARKER}{buckets}")
+        files.touch(self.spark, f"{path}/{_BUCKETS_MARKER}{buckets}")
         return self.read(table)
 
     def read(self, table: Table, month: date | None = None, status: str | None = None) -> DataFrame:
         """A stored table, or only the folders of one month or status."""
-        if not self.spark.catalog.tableExists(self._name(table)):
+        if not self.spark.catalog.tableExists(self.catalog_name(table)):
             self._register(table)
-        rows = self.spark.table(self._name(table))
+        rows = self.spark.table(self.catalog_name(table))
         if month is not None:
             rows = rows.where(F.col("month_start") == month.replace(day=1))
         if status is not None:
@@ -89,16 +94,14 @@ class Warehouse:
         if not markers:
             raise FileNotFoundError(f"no complete table at {self._path(table)}")
         self.spark.sql(
-            f"CREATE TABLE {self._name(table)} ({table.ddl}, month_start date, status_group string)"
+            f"CREATE TABLE {self.catalog_name(table)}"
+            f" ({table.ddl}, month_start date, status_group string)"
             " USING parquet PARTITIONED BY (month_start, status_group)"
             f" CLUSTERED BY (transaction_id) SORTED BY ({_SORT_COLUMN[table.name]})"
             f" INTO {int(markers[0].removeprefix(_BUCKETS_MARKER))} BUCKETS LOCATION {{path}}",
             path=self._path(table),
         )
-        self.spark.catalog.recoverPartitions(self._name(table))
-
-    def _name(self, table: Table) -> str:
-        return f"{self.prefix}_{table.name}"
+        self.spark.catalog.recoverPartitions(self.catalog_name(table))
 
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}"

@@ -53,9 +53,9 @@ class History:
             .agg((F.min(time) - reach).cast("string"), (F.max(time) + reach).cast("string"))
             .collect()
         )
-        wanted = []
+        folder, wanted = F.col(_MONTH), []
         for month, first, last in spans:
             start, end = F.lit(first).cast(TIME), F.lit(last).cast(TIME)
-            months = F.col(_MONTH).between(month_start(start), month_start(end))
-            wanted.append(F.col(_MONTH).isNull() if month is None else months & time.between(start, end))
+            inside = folder.between(month_start(start), month_start(end)) & time.between(start, end)
+            wanted.append(folder.isNull() if month is None else inside)
         return earlier.where(reduce(or_, wanted, F.lit(False))).drop(_MONTH)

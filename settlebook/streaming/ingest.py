@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from settlebook.functions.numbers import MONEY, money_total
 from settlebook.operators.quality import exclusion_reason
+from settlebook.scaling.concurrency import side_by_side
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import TIME, TRANSACTIONS
 from settlebook.sources.commits import AppendTable
-from settlebook.sources.csv_lines import parse_lines, source_file_name
-from settlebook.sources.reports import side_by_side
-from settlebook.sources.scratch import cached
+from settlebook.sources.csv_lines import parse_lines
+from settlebook.sources.scratch import Scratch
 from settlebook.streaming.history import History
 from settlebook.streaming.job import StreamJob
 
@@ -36,51 +36,48 @@ class CleanIngest(StreamJob):
         return feed.withColumn("reason", exclusion_reason()).writeStream.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        content, reason = TRANSACTIONS.columns, F.col("reason")
-        valid = batch.where(reason.isNull()).drop("reason")
+        valid = batch.where(F.col("reason").isNull()).drop("reason")
+        invalid = batch.where(F.col("reason").isNotNull()).withColumn("copies", F.lit(1))
+        with Scratch(self.spark) as scratch:
+            versions = scratch.spill(self._distinct_versions(valid, batch_id))
+            repeats = versions.where(F.col("copies") > 0).withColumn("reason", F.lit("repeat"))
+            refused = invalid.unionByName(repeats.drop("is_new"))
+            side_by_side(
+                self.spark,
+                lambda: self.clean.add(versions.where("is_new"), batch_id),
+                lambda: self.quarantine.append(refused, batch_id),
+            )
+
+    def _distinct_versions(self, valid: DataFrame, batch_id: int) -> DataFrame:
+        """One row per content: whether it ``is_new``, and how many ``copies`` of it are repeats."""
         ids = valid.select(TRANSACTIONS.key).distinct()
         known = spread_join(self.clean.near(valid, 0, batch_id), ids, ids.columns, "left_semi")
-        is_new, arrived = F.min("arrived") == 1, F.sum("arrived")
-        versions = (
-            valid.withColumn("arrived", F.lit(1))
-            .unionByName(known.withColumn("arrived", F.lit(0)))
-            .groupBy(content)
+        arrived = F.col("arrived")
+        is_new = F.bool_and(arrived)
+        return (
+            valid.withColumn("arrived", F.lit(True))
+            .unionByName(known.withColumn("arrived", F.lit(False)))
+            .groupBy(TRANSACTIONS.columns)
             .agg(
-                F.min(F.when(F.col("arrived") == 1, F.col("received_at"))).alias("received_at"),
+                F.min(F.when(arrived, F.col("received_at"))).alias("received_at"),
                 is_new.alias("is_new"),
-                (arrived - is_new.cast("int")).alias("copies"),
+                (F.count_if(arrived) - is_new.cast("int")).alias("copies"),
             )
         )
-        invalid = batch.where(reason.isNotNull()).withColumn("copies", F.lit(1))
-        with cached(versions):
-            repeats = versions.where(F.col("copies") > 0).withColumn("reason", F.lit("repeat"))
-            self.clean.add(versions.where("is_new"), batch_id)
-            self.quarantine.append(invalid.unionByName(repeats.drop("is_new")), batch_id)
 
     def result(self) -> DataFrame:
         """Rows and amounts per creation date and outcome, which account for the whole feed."""
         accepted = self.clean.read().withColumns({"reason": F.lit("accepted"), "copies": F.lit(1)})
+        total = F.sum(F.col("amount") * F.col("copies")).cast("decimal(28,4)")
         return (
             accepted.unionByName(self.quarantine.read())
             .groupBy(F.to_date("created_at").alias("txn_date"), F.col("reason").alias("outcome"))
-            .agg(
-                F.sum("copies").alias("row_count"),
-                F.sum(F.col("amount") * F.col("copies")).cast("decimal(28,4)").alias("total_amount"),
-            )
+            .agg(F.sum("copies").alias("row_count"), total.alias("total_amount"))
         )
 
 
-def stream_lines(
-    spark: SparkSession, landing_dir: str, file_name: Column | None = None, **options: str
-) -> DataFrame:
-    """``(file_name, line_text)`` of the files that land in a folder, with file source ``options``."""
-    name = source_file_name() if file_name is None else file_name
-    files = spark.readStream.options(recursiveFileLookup="true", **options).text(landing_dir)
-    return files.select(name.alias("file_name"), F.col("value").alias("line_text"))
-
-
 class CsvIngest(StreamJob):
-    """Loads each arriving export once: typed ``transactions``, a ``quarantine`` and a load record."""
+    """Loads each arriving export once, into typed ``transactions`` and a ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -101,29 +98,29 @@ class CsvIngest(StreamJob):
         return lines.writeStream.foreachBatch(self.process)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        readable = F.col("error").isNull()
-        with cached(parse_lines(lines, TRANSACTIONS)) as parsed:
-            loaded, malformed = side_by_side(
+        readable = F.col("readable")
+        parsed = (
+            parse_lines(lines, TRANSACTIONS)
+            .withColumn("readable", F.col("error").isNull())
+            .withColumn("line_text", F.when(~readable, F.col("line_text")))
+        )
+        with Scratch(self.spark) as scratch:
+            parsed = scratch.spill(parsed)
+            # The bare names give a record to files without any data line.
+            seen = parsed.unionByName(lines.select("file_name"), allowMissingColumns=True)
+            loads = seen.groupBy("file_name").agg(
+                F.count_if(readable).alias("loaded_lines"),
+                F.count_if(~readable).alias("malformed_lines"),
+                money_total("amount").alias("total_amount"),
+                F.min("created_at").alias("first_created_at"),
+                F.max("created_at").alias("last_created_at"),
+            )
+            side_by_side(
                 self.spark,
-                [
-                    lambda: self.transactions.append(parsed.where(readable), batch_id),
-                    lambda: self.quarantine.append(parsed.where(~readable), batch_id),
-                ],
+                lambda: self.transactions.append(parsed.where(readable), batch_id),
+                lambda: self.quarantine.append(parsed.where(~readable), batch_id),
             )
-        # The names alone give a record to files without any data line.
-        seen = (
-            loaded.withColumn("loaded", F.lit(True))
-            .unionByName(malformed, allowMissingColumns=True)
-            .unionByName(lines.select("file_name"), allowMissingColumns=True)
-        )
-        loads = seen.groupBy("file_name").agg(
-            F.count("loaded").alias("loaded_lines"),
-            F.count("error").alias("malformed_lines"),
-            money_total("amount").alias("total_amount"),
-            F.min("created_at").alias("first_created_at"),
-            F.max("created_at").alias("last_created_at"),
-        )
-        self._loads.append(loads, batch_id)
+            self._loads.append(loads, batch_id)
 
     def result(self) -> DataFrame:
         """The load record of each export, summed if its parts came in several batches."""

@@ -11,16 +11,10 @@ from pyspark.sql.types import StructType
 
 from settlebook.functions import rules
 from settlebook.functions.times import duration
-from settlebook.operators.records import (
-    KEY,
-    settled_pairs,
-    unpaid,
-    unpaid_record_keys,
-    with_payment_facts,
-)
+from settlebook.operators.records import KEY, settled_pairs, unpaid, unpaid_record_keys
 from settlebook.schema import AMOUNT, PAYMENTS, TIME
 from settlebook.sources.commits import AppendTable, KeyedTable
-from settlebook.sources.scratch import spill
+from settlebook.sources.scratch import Scratch
 from settlebook.streaming.history import History
 from settlebook.streaming.job import StreamJob
 
@@ -84,17 +78,18 @@ class LiveReconciliation(_TwoSidedJob):
         old_charges, old_payments = _sides(self._arrivals.near(arrived, self.tolerance_s, batch_id))
         fresh = settled_pairs(new_charges, new_payments.union(old_payments))
         late = settled_pairs(old_charges, new_payments)
-        matches = spill(
-            fresh.withColumn("is_late", F.lit(False))
-            .unionByName(late.withColumn("is_late", F.lit(True)))
-            .where(F.abs(rules.settlement_gap()) <= duration(self.tolerance_s))
-            .withColumn("has_payment", F.lit(True))
-        )
-        still_unpaid = unpaid(new_charges, matches).withColumn("has_payment", F.lit(False))
-        records = matches.unionByName(still_unpaid, allowMissingColumns=True).select(
-            "*", rules.variance().alias("variance"), rules.reconciliation_status()
+        candidates = fresh.withColumn("is_late", F.lit(False)).unionByName(
+            late.withColumn("is_late", F.lit(True))
         )
-        self.records.upsert(records, batch_id, unpaid_record_keys(matches.where("is_late")))
+        is_close = F.abs(rules.settlement_gap()) <= duration(self.tolerance_s)
+        with Scratch(self.spark) as scratch:
+            matches = scratch.spill(candidates.where(is_close).drop("upi_app", "bank"))
+            records = (
+                matches.unionByName(unpaid(new_charges, matches), allowMissingColumns=True)
+                .withColumn("has_payment", F.col("is_late").isNotNull())
+                .select("*", rules.variance().alias("variance"), rules.reconciliation_status())
+            )
+            self.records.upsert(records, batch_id, unpaid_record_keys(matches.where("is_late")))
 
     def result(self) -> DataFrame:
         return self.records.read()
@@ -136,7 +131,7 @@ class SettlementTimeouts(_TwoSidedJob):
         due = new_charges.where(rules.succeeded()).withColumn(
             "deadline", F.col("created_at") + duration(self.limit_s)
         )
-        raised = with_payment_facts(due, offered, processed_at=F.min("processed_at")).where(~in_time)
+        raised = due.join(_earliest(offered), KEY, "left").where(~in_time)
         cleared = None
         if self.alerts.commits():
             first = new_payments.agg(F.min("processed_at").cast("string")).first()[0]
@@ -169,8 +164,8 @@ class ConflictAlerts(StreamJob):
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     _DDL = (
-        f"payment_id string, transaction_id string, user_id string, amount {AMOUNT}, upi_app string,"
-        f" bank string, created_at {TIME}, processed_at {TIME}, alert_level string"
+        f"payment_id string, transaction_id string, user_id string, amount {AMOUNT},"
+        f" upi_app string, bank string, created_at {TIME}, processed_at {TIME}, alert_level string"
     )
 
     def writer(self, transactions: DataFrame, payments: DataFrame) -> DataStreamWriter:

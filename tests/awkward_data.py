@@ -64,7 +64,8 @@ def awkward_tables(seed, size=400):
 
 
 def _transaction(draw, transaction_id):
-    user = draw.choice(["busy", "busy", "Busy", "", f"u{draw.randrange(40)}", f"v{draw.randrange(9)}"])
+    rare, regular = f"u{draw.randrange(40)}", f"v{draw.randrange(9)}"
+    user = draw.choice(["busy", "busy", "Busy", "", rare, regular])
     names = ("receiver_upi", "upi_app", "bank", "category", "device_type", "city")
     return txn(
         transaction_id,
@@ -116,7 +117,8 @@ def _with_repeats(draw, rows, table):
 
 def _feed(draw, rows, table):
     arrivals = [None, *MOMENTS[-2:]]
-    return [{**row, "received_at": draw.choice(arrivals)} for row in _with_repeats(draw, rows, table)]
+    sent = _with_repeats(draw, rows, table)
+    return [{**row, "received_at": draw.choice(arrivals)} for row in sent]
 
 
 def _exports(draw, rows, table):

@@ -81,17 +81,18 @@ def test_inference_changes_neither_ids_nor_amounts(spark, tmp_path):
     header = ",".join(PAYMENTS.columns)
     (tmp_path / "p.csv").write_text(f"{header}\n007,1.50,0.004{'9' * 30},,2024-03-10 02:30:00\n")
     inferred = with_inferred_types(read_csv_text(spark, str(tmp_path)), PAYMENTS)
-    assert [kind for _, kind in inferred.dtypes][2:] == ["decimal(38,18)", "string", "timestamp_ntz"]
+    types = [kind for _, kind in inferred.dtypes]
+    assert types == ["string", "string", "decimal(38,18)", "string", "timestamp_ntz"]
     row = conform(inferred, PAYMENTS).first()
     assert tuple(row) == ("007", "1.50", 0, None, datetime(2024, 3, 10, 2, 30))
 
 
 def test_awkward_values_survive_an_export(spark, tmp_path):
-    texts = [" a ", "a,b", '"', '""', 'a\\"', "\\", "#a", "é𝒳", "a\nb", "a\r\nb", "a\rb", "\t", "null"]
+    texts = [" a ", "a,b", '"', '""', 'a\\"', "\\", "#a", "é𝒳", "null"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\t"]
     times = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime(1582, 10, 10)]
     rows = log(spark, [txn(text, time, city=text) for text in texts for time in times])
-    path = str(tmp_path / "export")
-    write_csv(rows, path)
+    path = write_csv(rows, str(tmp_path), "export")
     assert bag(read_csv(spark, path, TRANSACTIONS, multiline=True)) == bag(rows)
 
 
@@ -102,7 +103,7 @@ def test_the_typed_reader_fails_on_an_unreadable_line(spark, tmp_path):
 
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
-    files = {"large": ["" if n % 7 == 0 else f"line {n}" for n in range(2000)], "a+b 100%é": ["only"]}
+    files = {"large": [f"line {n}" if n % 7 else "" for n in range(2000)], "a+b 100%é": ["only"]}
     for name, lines in files.items():
         (tmp_path / f"{name}.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):

@@ -70,4 +70,5 @@ def test_long_chains_are_replayed_as_a_loop_would(spark, fan_in):
             rows.append(txn(f"{draw.random():.12f}", clock, user_id=user))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         blocked = idempotency_key_replay(log(spark, rows), fan_in=fan_in)
-        assert bag(blocked.select("transaction_id", "accepted_txn")) == bag(replay_in_order(rows, 300))
+        found = bag(blocked.select("transaction_id", "accepted_txn"))
+    assert found == bag(replay_in_order(rows, 300))

@@ -32,15 +32,15 @@ from tests.support import (
 TIME = "2024-01-07 12:00:00"
 
 
-def transaction_line(transaction_id, amount="100", status="SUCCESS", user="u"):
+def txn_line(transaction_id, amount="100", status="SUCCESS", user="u"):
     return f"{transaction_id},{user},,,{amount},{status},,,,{TIME},,"
 
 
 def test_rejected_lines_are_quarantined_with_place_and_reason(spark, tmp_path):
     # The faults in these lines are made up for the test.
     transactions = lines_of(
-        b=[transaction_line("t1", "2"), transaction_line("t2", user=""), "cut"],
-        a=[transaction_line("t1", status="Done"), transaction_line("t1"), transaction_line("t" * 51)],
+        b=[txn_line("t1", "2"), txn_line("t2", user=""), "cut"],
+        a=[txn_line("t1", status="Done"), txn_line("t1"), txn_line("t" * 51)],
     )
     payments = lines_of(p=["p1,t2,1,,", "p1,t1,5,,", "p2,,7,,", "p2,,7,,"])
     exports = [frame(spark, "txn_csv_lines", lines) for lines in (transactions, payments)]
@@ -64,7 +64,7 @@ def test_rejected_lines_are_quarantined_with_place_and_reason(spark, tmp_path):
 def test_a_rerun_replaces_every_report(spark, sample_dir, awkward_dir, tmp_path, run, reports):
     for data_dir in (sample_dir, awkward_dir):
         jobs()[run](spark, data_dir, str(tmp_path))
-    names = [path.name for path in tmp_path.iterdir()]
+    names = [path.name for path in tmp_path.glob("[!_]*")]
     assert len(names) == reports
     for name in names:
         stored = read_report(spark, str(tmp_path), name)
@@ -81,7 +81,7 @@ def test_the_audit_writes_its_reports_and_publishes_the_clean_view(spark, tmp_pa
 
 def test_a_stopped_run_from_csv_files_resumes_at_the_unfinished_stage(spark, tmp_path, monkeypatch):
     exports = {
-        TRANSACTIONS: [transaction_line("paid"), transaction_line("lost", "5")],
+        TRANSACTIONS: [txn_line("paid"), txn_line("lost", "5")],
         PAYMENTS: [f"p,paid,100,SUCCESS,{TIME}"],
     }
     for table, lines in exports.items():
@@ -124,8 +124,9 @@ def test_rerunning_a_day_replaces_that_day_only(spark, tmp_path):
 
 
 def test_the_mart_is_read_by_date_range(spark, tmp_path):
-    days = [datetime(2024, 1, 30), datetime(2024, 1, 31), datetime(2024, 2, 1), datetime(2024, 2, 2)]
-    daily.write_mart(log(spark, [txn(str(d), d) for d in days]), settlements(spark, []), str(tmp_path))
+    days = [(1, 30), (1, 31), (2, 1), (2, 2)]
+    charges = log(spark, [txn(str(day), datetime(2024, *day)) for day in days])
+    daily.write_mart(charges, settlements(spark, []), str(tmp_path))
     first, last = date(2024, 1, 31), date(2024, 2, 1)
     mart = daily.read_mart(spark, str(tmp_path), first, last)
     assert sorted(column(mart, "txn_date")) == [first, last]

@@ -19,12 +19,12 @@ def closest_first(data_dir):
     for row in pq.read_table(f"{data_dir}/gateway_txns.parquet").to_pylist():
         if row["status"] == "SUCCESS" and row["transaction_id"] not in named:
             unpaid[row["amount"]].append(row)
-    candidates = [
-        (paid["processed_at"] - row["created_at"], paid["payment_id"], row["transaction_id"], row["amount"])
-        for paid in payments
-        if paid["transaction_id"] is None and paid["processed_at"]
-        for row in unpaid[paid["processed_amount"]]
-    ]
+    candidates = []
+    for paid in payments:
+        if paid["transaction_id"] is None and paid["processed_at"]:
+            for row in unpaid[paid["processed_amount"]]:
+                gap = paid["processed_at"] - row["created_at"]
+                candidates.append((gap, paid["payment_id"], row["transaction_id"], row["amount"]))
     used_payments, used_transactions = set(), set()
     for gap, payment_id, transaction_id, amount in sorted(candidates):
         free = payment_id not in used_payments and transaction_id not in used_transactions

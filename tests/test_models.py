@@ -69,16 +69,18 @@ class TestHeldOutQuality:
                        min(if(processed_at >= created_at, processed_at, NULL)) AS processed_at
                 FROM {RECORDS} GROUP BY 1, 2)"""
         result = predictions.settlement_delay_model(spark, data_dir)
-        later = f"SELECT transaction_id, seconds FROM ({delays}) WHERE created_at >= '{TRAIN_BEFORE}'"
-        assert bag(result.drop("predicted_seconds")) == bag(run_sql(data_dir, later)[1])
+        later = f"({delays}) WHERE created_at >= '{TRAIN_BEFORE}'"
+        _, actual = run_sql(data_dir, f"SELECT transaction_id, seconds FROM {later}")
+        assert bag(result.drop("predicted_seconds")) == bag(actual)
 
         earlier = table_of(data_dir, f"FROM ({delays}) WHERE processed_at < '{TRAIN_BEFORE}'")
         scored = result.dropna().toPandas()
+        observed, median = scored.actual_seconds.astype(float), float(earlier.seconds.median())
 
         def error(predicted):
-            return np.abs(np.log1p(scored.actual_seconds.astype(float)) - np.log1p(predicted)).mean()
+            return np.abs(np.log1p(observed) - np.log1p(predicted)).mean()
 
-        assert error(scored.predicted_seconds) <= 0.97 * error(earlier.seconds.astype(float).median())
+        assert error(scored.predicted_seconds) <= 0.97 * error(median)
 
     def test_hourly_load(self, spark, data_dir):
         hours = predictions.hourly_load_forecast(spark, data_dir).toPandas()
@@ -116,10 +118,11 @@ def test_predictions_do_not_depend_on_the_outcomes_that_they_predict(spark, samp
     risks = [failure.failure_risk(rows, TRAIN_BEFORE) for rows in (charges, altered)]
     assert bag(risks[0].drop("is_failed")) == bag(risks[1].drop("is_failed"))
     loads = [
-        traffic.hourly_load_forecast(rows, FORECAST_FROM, AS_OF).drop("actual_txns", "actual_failed")
+        traffic.hourly_load_forecast(rows, FORECAST_FROM, AS_OF)
         for rows in (charges, charges.where(~in_january))
     ]
-    assert bag(loads[0]) == bag(loads[1])
+    actuals = ("actual_txns", "actual_failed")
+    assert bag(loads[0].drop(*actuals)) == bag(loads[1].drop(*actuals))
 
 
 def test_the_same_transaction_is_unusual_for_one_user_and_usual_for_another(spark):
@@ -137,7 +140,8 @@ def test_the_same_transaction_is_unusual_for_one_user_and_usual_for_another(spar
     settle("halved", "lavish", 52_000, 403, share=0.5)
     scores = outliers.unusual_transaction_scores(log(spark, charges), settlements(spark, paid))
     assert scores.count() == len(charges)
-    assert set(column(scores.where("is_unusual"), "transaction_id")) == {"splurge", "stuck", "halved"}
+    flagged = column(scores.where("is_unusual"), "transaction_id")
+    assert sorted(flagged) == ["halved", "splurge", "stuck"]
 
 
 OUTPUTS = {
@@ -151,7 +155,7 @@ OUTPUTS = {
 
 
 @pytest.mark.parametrize("model", OUTPUTS)
-def test_outputs_are_finite_with_odd_little_or_no_data(spark, model, awkward_dir, empty_dir, tmp_path):
+def test_outputs_are_finite_on_scant_or_odd_data(spark, model, awkward_dir, empty_dir, tmp_path):
     rows = [txn("a", FORECAST_FROM), txn("b", FORECAST_FROM, 5, user_id="other")]
     tiny = [write_tables(tmp_path / str(size), gateway_txns=rows[:size]) for size in (1, 2)]
     for data_dir in (awkward_dir, *tiny, empty_dir):

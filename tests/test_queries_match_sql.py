@@ -5,7 +5,7 @@ import pytest
 from settlebook.cli import jobs
 from tests.support import CROWDED, assert_matches_sql, configured, statement_of
 
-# These are estimates, models or a greedy matching, and have tests of their own.
+# Estimates, models, the greedy matching and the reader of loose files have tests of their own.
 WITHOUT_SQL = {
     "adjusted_failure_odds",
     "approx_active_users",
@@ -13,6 +13,7 @@ WITHOUT_SQL = {
     "approx_rfm_scores",
     "failure_risk_model",
     "hourly_load_forecast",
+    "ingest_csv_files",
     "match_unreferenced_payments",
     "settlement_delay_model",
     "unusual_transaction_scores",

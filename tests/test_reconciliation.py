@@ -56,10 +56,9 @@ def test_the_first_matching_rule_classifies_a_record(spark):
 
 
 def test_the_compact_report_has_no_pending_class(spark):
-    records = settlement_records(*books_of(spark, [("PENDING", []), ("SUCCESS", [(100, "FAILED")])]))
-    classes = mapping(
-        reconcile.reconciliation_compact(records), "transaction_id", "reconciliation_status"
-    )
+    books = books_of(spark, [("PENDING", []), ("SUCCESS", [(100, "FAILED")])])
+    report = reconcile.reconciliation_compact(settlement_records(*books))
+    classes = mapping(report, "transaction_id", "reconciliation_status")
     assert classes == {"0": "Valid", "1": "Status Conflict"}
 
 
@@ -71,7 +70,13 @@ def test_conflicts_include_those_classed_as_mismatches(spark):
 def test_delays_are_graded_before_they_are_rounded(spark):
     delays = reconcile.processing_delays(pairs_with_gaps(spark, [-1, 30, 30.001, 60.001, None]))
     assert bag(delays.select("processing_seconds", "delay_category")) == bag(
-        [(-1, "Normal"), (30, "Normal"), (30, "Moderate Delay"), (60, "High Delay"), (None, "Normal")]
+        [
+            (-1, "Normal"),
+            (30, "Normal"),
+            (30, "Moderate Delay"),
+            (60, "High Delay"),
+            (None, "Normal"),
+        ]
     )
 
 

@@ -94,9 +94,8 @@ def test_percentiles_are_exact(spark, pct):
 def test_neighbours_of_a_busy_key_equal_lag_and_lead(spark, instants):
     draw = random.Random(instants)
     users = ["busy", "busy", "busy", None, "quiet"]
-    rows = [
-        txn(f"t{n}", draw.randrange(instants) * 100, user_id=draw.choice(users)) for n in range(3000)
-    ]
+    times = [draw.randrange(instants) * 100 for _ in range(3000)]
+    rows = [txn(f"t{n}", when, user_id=draw.choice(users)) for n, when in enumerate(times)]
     charges = log(spark, rows).select("transaction_id", "user_id", "created_at")
     time, place = F.col("created_at"), F.struct("created_at", "transaction_id")
     in_order = Window.partitionBy("user_id").orderBy(place)

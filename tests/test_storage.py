@@ -10,19 +10,24 @@ from settlebook.plans.load import store_tables
 from settlebook.schema import PAYMENTS, TRANSACTIONS
 from settlebook.sources import inputs
 from settlebook.sources.commits import AppendTable, KeyedTable
-from settlebook.sources.scratch import checkpoint_folder
+from settlebook.sources.files import SUPERSEDED, is_file
+from settlebook.sources.reports import replace_table
+from settlebook.sources.scratch import Scratch, checkpoint_folder, spill
 from settlebook.sources.warehouse import Warehouse
 from tests.support import bag, column, configured, final_plan, mapping
 
 
 @pytest.fixture(scope="module")
 def warehouse(spark, awkward_dir, tmp_path_factory):
-    """Tables stored twice, then opened under other names as a new session would open them."""
+    """Tables stored twice, then opened as a new session would open them."""
     folder = str(tmp_path_factory.mktemp("stored") / "it's here")
     transactions, payments = inputs.books(spark, awkward_dir)
     store_tables(transactions.limit(3), payments.limit(3), folder)
-    store_tables(transactions, payments, folder)
-    return Warehouse(spark, folder, prefix="reopened")
+    stored = Warehouse(spark, folder)
+    for table, rows in [(TRANSACTIONS, transactions), (PAYMENTS, payments)]:
+        stored.replace(table, rows, buckets=3)
+        spark.sql(f"DROP TABLE {stored.catalog_name(table)}")
+    return stored
 
 
 def test_stored_tables_hold_exactly_the_last_input(spark, warehouse, awkward_dir):
@@ -31,8 +36,9 @@ def test_stored_tables_hold_exactly_the_last_input(spark, warehouse, awkward_dir
 
 
 def test_stored_tables_join_without_a_shuffle(spark, warehouse):
+    books = warehouse.read(TRANSACTIONS), warehouse.read(PAYMENTS)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = final_plan(settlement_records(warehouse.read(TRANSACTIONS), warehouse.read(PAYMENTS)))
+        plan = final_plan(settlement_records(*books))
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan
 
@@ -50,6 +56,22 @@ def test_a_table_that_was_never_finished_cannot_be_opened(spark, tmp_path):
         Warehouse(spark, str(tmp_path)).read(PAYMENTS)
 
 
+def test_a_replaced_table_is_kept_out_of_sight(spark, tmp_path):
+    replace_table(spark.range(1), str(tmp_path), "report")
+    assert column(replace_table(spark.range(5, 6), str(tmp_path), "report"), "id") == [5]
+    (earlier,) = tmp_path.glob(f"{SUPERSEDED}/*/report")
+    assert column(spark.read.parquet(str(earlier)), "id") == [0]
+
+
+def test_scratch_space_removes_its_own_tables_and_no_others(spark):
+    lasting = spill(spark.range(3))
+    with Scratch(spark) as scratch:
+        passing = scratch.spill(spark.range(3)).inputFiles()
+        assert all(is_file(spark, path) for path in passing)
+    assert not any(is_file(spark, path) for path in passing)
+    assert lasting.count() == 3
+
+
 def test_a_commit_counts_once_and_only_when_finished(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(1), 0)

@@ -1,5 +1,6 @@
 """Streams end at the batch answer, whatever the order of arrival and wherever they are stopped."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -8,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from settlebook.queries import streams
 from settlebook.sources.commits import KeyedTable
-from settlebook.streaming.ingest import CsvIngest, stream_lines
+from settlebook.sources.inputs import stream_table
+from settlebook.streaming.ingest import CsvIngest
+from settlebook.streaming.settlement import ConflictAlerts
 from tests.awkward_data import awkward_tables
 from tests.support import (
     arrow_table,
@@ -32,7 +35,8 @@ def deliver(folder, **tables):
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+        pq.write_table(arrow_table(name, rows), table / "_arriving")
+        (table / "_arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def forget_last_batch(output):
@@ -93,20 +97,38 @@ def test_only_a_payment_processed_in_time_prevents_or_clears_an_alert(spark, tmp
     assert alerts(gateway_txns=[txn("prepaid")]) == ["b"]
 
 
-def test_each_landed_file_is_loaded_once(spark, tmp_path):
-    landing, output = tmp_path / "landing", tmp_path / "output"
+def test_each_landed_file_is_loaded_once_however_old_its_date(spark, tmp_path):
+    landing, output = tmp_path / "transactions", tmp_path / "output"
     landing.mkdir()
     # The cut line is made up for the test.
     line = "t,u,,,1.005,SUCCESS,,,,2024-01-07 12:00:00,,"
     (landing / "first one.csv").write_text(f"transaction_id,user_id\n{line}\n\n{line}\nt,u\n")
-    CsvIngest(spark, str(output)).catch_up(stream_lines(spark, str(landing)))
+    streams.ingest_csv_files(spark, str(tmp_path), str(output))
     forget_last_batch(output)
     (landing / "second.csv").write_text("transaction_id,user_id\n")
+    os.utime(landing / "second.csv", (YEAR, YEAR))
 
-    job = CsvIngest(spark, str(output))
-    loads = job.catch_up(stream_lines(spark, str(landing)))
+    loads = streams.ingest_csv_files(spark, str(tmp_path), str(output))
     assert bag(loads.drop("total_amount")) == bag(
         [("first one.csv", 2, 1, at(0), at(0)), ("second.csv", 0, 0, None, None)]
     )
-    assert column(job.transactions.read(), "currency") == ["INR", "INR"]
-    assert job.quarantine.read().collect() == [("first one.csv", "t,u", "bad_fields")]
+    stored = CsvIngest(spark, str(output))
+    assert column(stored.transactions.read(), "currency") == ["INR", "INR"]
+    assert stored.quarantine.read().collect() == [("first one.csv", "t,u", "bad_fields")]
+
+
+def test_a_running_query_alerts_on_new_files_and_keeps_its_settings_to_itself(spark, tmp_path):
+    deliver(tmp_path, gateway_txns=[], payments=[payment("p", "t", None, status="FAILED")])
+    job = ConflictAlerts(spark, str(tmp_path / "output"))
+    sources = [stream_table(spark, str(tmp_path), name) for name in ("gateway_txns", "payments")]
+    query = job.start(*sources, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert job.result().isEmpty()
+        deliver(tmp_path, gateway_txns=[txn("t", -YEAR)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(job.result(), "payment_id") == ["p"]
+    assert "RocksDB" in (tmp_path / "output/checkpoint/offsets/0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in job.settings)
