@@ -15,11 +15,14 @@ from settlebook.operators.failures import amount_band
 
 ODDS_DIMENSIONS = ("upi_app", "bank", "device_type", "hour")
 RISK_DIMENSIONS = (*ODDS_DIMENSIONS, "amount_band")
-RIDGE = 0.0005
+ODDS_RIDGE = 0.0005
+# The risk model's penalty is worth this many rows, so it holds back a model of few rows most.
+RISK_PRIOR_ROWS = 10
+_LEAST_RIDGE = 1e-6
 
 
 def adjusted_failure_odds(
-    transactions: DataFrame, dimensions: Sequence[str] = ODDS_DIMENSIONS, ridge: float = RIDGE
+    transactions: DataFrame, dimensions: Sequence[str] = ODDS_DIMENSIONS, ridge: float = ODDS_RIDGE
 ) -> DataFrame:
     """Each segment's odds ratio of failure with the other dimensions held equal.
 
@@ -46,7 +49,8 @@ def failure_risk(transactions: DataFrame, train_before: datetime) -> DataFrame:
     featured = _with_features(transactions)
     training = F.col("created_at") < local_time(train_before)
     cells = count_cells(featured.where(training), RISK_DIMENSIONS, _is_failed())
-    model = fit_additive(cells, LOG_LOSS, RIDGE, tolerance=1e-2)
+    rows = cells.agg(F.sum("count")).first()[0] or 1
+    model = fit_additive(cells, LOG_LOSS, max(RISK_PRIOR_ROWS / rows, _LEAST_RIDGE), tolerance=1e-2)
     return featured.where(~training).select(
         "transaction_id",
         _is_failed().alias("is_failed"),

@@ -26,19 +26,16 @@ def user_behaviour_clusters(
     """
     metrics = ["user_id", "frequency", "monetary", "recency_days"]
     users = checkpoint(user_metrics(transactions, as_of).select(metrics))
-    one_cluster = users.withColumn("cluster_no", F.lit(0))
     if users.isEmpty():
-        return one_cluster
+        return users.withColumn("cluster_no", F.lit(0))
 
     spend = F.greatest("monetary", F.lit(0))
     point = F.array(F.col("recency_days").cast("double"), F.log("frequency"), F.log1p(spend))
     points = users.withColumn("point", array_to_vector(point))
-    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
-    if not any(scaler.std):
-        return one_cluster
-
-    scaled = scaler.transform(points)
-    k_means = KMeans(k=clusters, tol=0.01, maxIter=50, predictionCol="cluster_no")
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
+    scaled = scaler.fit(points).transform(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, tol=0.01, maxIter=50, solver="row", predictionCol="cluster_no")
     fits = [partial(k_means.fit, scaled, {k_means.seed: seed}) for seed in range(starts)]
     models = side_by_side(users.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)

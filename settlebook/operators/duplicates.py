@@ -6,6 +6,8 @@ window does not. Charges of one user and amount are ordered by time, then by tra
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,15 @@ from settlebook.functions.rules import DUPLICATE_WINDOW_S
 from settlebook.functions.times import duration, in_seconds, slot_number
 from settlebook.operators.records import with_payment_facts
 from settlebook.scaling.neighbours import with_neighbours
-from settlebook.scaling.ordering import sorted_once
+from settlebook.scaling.ordering import spread_sort
 from settlebook.scaling.skew import rows_per_key, spread_join
 from settlebook.sources.scratch import checkpoint
 
 CHARGE = ["user_id", "amount"]
 
+# Pairs stream out of a join unsorted, so a task can make many for each row that it could hold.
+_PAIRS_PER_ROW = 100
+
 
 def with_repeats(transactions: DataFrame, window_s: int, *carried: str) -> DataFrame:
     """Id, user, amount, time and ``carried``, with the ``previous`` and ``next`` close charge."""
@@ -78,7 +83,7 @@ def suspected_duplicates(transactions: DataFrame, window_s: int = DUPLICATE_WIND
             F.round(gap).cast("int").alias("seconds_apart"),
             F.lit("Suspected Duplicate").alias("flag"),
         )
-        .transform(sorted_once, F.asc_nulls_last("user_id"), "created_at", "transaction_id")
+        .transform(spread_sort, F.asc_nulls_last("user_id"), "created_at")
     )
 
 
@@ -93,26 +98,15 @@ def suspected_duplicate_count(
 def duplicate_pairs(transactions: DataFrame, window_s: int = DUPLICATE_WINDOW_S) -> DataFrame:
     """Every two close charges. The smaller id is the original, so minutes can be negative.
 
-    A charge meets only those of its own and the next slot, which keeps the work in proportion to
-    the pairs returned, and a burst is spread over tasks by the pairs it will produce. A burst of n
-    charges has n² / 2 pairs all the same; ``duplicate_charge_clusters`` reports it in one row.
+    A burst of n charges has n² / 2 pairs; ``duplicate_charge_clusters`` reports it in one row.
     """
     identified = transactions.dropna(subset=["transaction_id", *CHARGE])
-    charges = checkpoint(chained_charges(identified, window_s))
-    charge, slot = F.struct("transaction_id", "created_at"), F.col("slot")
-    later = charges.select(*CHARGE, slot, charge.alias("one"))
-    earlier = charges.select(
-        *CHARGE, F.posexplode(F.array(slot, slot + 1)).alias("lent", "slot"), charge.alias("other")
-    )
-    one, other = F.col("one"), F.col("other")
-    # Ten times the square root makes a hundred pairs for each row that a key may otherwise hold.
-    burst = 10 * int(rows_per_key(charges) ** 0.5)
-    pairs = spread_join(later, earlier, [*CHARGE, "slot"], max_rows=burst).where(
-        ((F.col("lent") == 1) | (one < other))
-        & (one["transaction_id"] != other["transaction_id"])
-        & (one["created_at"] - other["created_at"] < duration(window_s))
-    )
-    original, duplicate = F.least(one, other), F.greatest(one, other)
+    charges = chained_charges(identified, window_s)
+    # An unchecked feed can hold any number of copies of a row. They are paired as one.
+    pairs = _close_pairs(checkpoint(charges.groupBy(charges.columns).count()), window_s)
+    for side in ("one", "other"):
+        pairs = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(f"{side}.count"))))
+    original, duplicate = F.least("one", "other"), F.greatest("one", "other")
     gap = in_seconds(duplicate["created_at"] - original["created_at"])
     minute_digits = max(3, len(str(window_s // 60 + 1)))
     return pairs.select(
@@ -122,7 +116,27 @@ def duplicate_pairs(transactions: DataFrame, window_s: int = DUPLICATE_WINDOW_S)
         original["created_at"].alias("original_time"),
         duplicate["created_at"].alias("duplicate_time"),
         ratio(gap, F.lit(60), minute_digits + 2, 2).alias("minutes_apart"),
-    ).transform(sorted_once, *CHARGE, "original_txn")
+    ).transform(spread_sort, *CHARGE)
+
+
+def _close_pairs(charges: DataFrame, window_s: int) -> DataFrame:
+    """Each pair of charges with different ids within the window once, as ``one`` and ``other``.
+
+    A charge meets only those of its own and the next slot, which keeps the work in proportion to
+    the pairs returned, and a burst is spread over tasks by the pairs that it will produce.
+    """
+    charge, slot = F.struct("transaction_id", "created_at", "count"), F.col("slot")
+    later = charges.select(*CHARGE, slot, charge.alias("one"))
+    earlier = charges.select(
+        *CHARGE, F.posexplode(F.array(slot, slot + 1)).alias("lent", "slot"), charge.alias("other")
+    )
+    one, other = F.col("one"), F.col("other")
+    burst = math.isqrt(rows_per_key(charges) * _PAIRS_PER_ROW)
+    return spread_join(later, earlier, [*CHARGE, "slot"], max_rows=burst).where(
+        ((F.col("lent") == 1) | (one < other))
+        & (one["transaction_id"] != other["transaction_id"])
+        & (one["created_at"] - other["created_at"] < duration(window_s))
+    )
 
 
 def duplicate_charge_clusters(

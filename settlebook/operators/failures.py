@@ -51,7 +51,7 @@ def failed_transactions(transactions: DataFrame) -> DataFrame:
         transactions.where(failed())
         .select("transaction_id", "user_id", "amount", "upi_app", "bank", "city", "created_at")
         .withColumn("failure_hour", F.hour("created_at"))
-        .orderBy(F.asc_nulls_last("created_at"))
+        .orderBy(F.asc_nulls_last("created_at"), "transaction_id")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from settlebook.functions import rules
 from settlebook.functions.numbers import money_total, or_zero
 from settlebook.operators.quality import clean_transactions
-from settlebook.operators.records import settled_pairs, with_payment_facts
+from settlebook.operators.records import KEY, settlement_records, unpaid
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import FAILED
 from settlebook.sources.scratch import spill
@@ -20,7 +20,7 @@ def late_payments(payments: DataFrame, payment_feed: DataFrame) -> DataFrame:
     """The distinct settlements of the feed whose payment id is not loaded yet."""
     offered = payment_feed.where(F.col("payment_id").isNotNull()).select(
         "payment_id",
-        "transaction_id",
+        KEY,
         "payment_status",
         F.round("processed_amount", 2).alias("processed_amount"),
     )
@@ -33,33 +33,24 @@ def late_settlement_restatement(
 ) -> DataFrame:
     """The class totals of the loaded log before and after the feed's late settlements."""
     late = spill(late_payments(payments, payment_feed).drop("payment_id"))
-    loaded = payments.select(*late.columns, F.lit(True).alias("before"))
-    known = loaded.unionByName(late.withColumn("before", F.lit(False)))
-    charges = transactions.select("transaction_id", "amount", "status")
-    # A late payment adds a record, and withdraws the unpaid record if there was one.
-    paid = settled_pairs(charges, known).withColumns(
-        {"has_payment": F.lit(True), "after": F.lit(True)}
+    # A transaction whose only payments are late had an unpaid record before. A stand-in for that
+    # record lets one join serve for both moments.
+    stand_ins = spill(unpaid(late.select(KEY).distinct(), payments))
+    entries = (
+        payments.select(*late.columns, F.lit("loaded").alias("entry"))
+        .unionByName(late.withColumn("entry", F.lit("late")))
+        .unionByName(stand_ins.withColumn("entry", F.lit("stand-in")), allowMissingColumns=True)
     )
-    unpaid_before = (
-        with_payment_facts(charges, known, paid_before=F.bool_or("before"))
-        .where(~F.col("paid_before").eqNullSafe(True))
-        .select(
-            *charges.columns,
-            F.lit(False).alias("has_payment"),
-            F.lit(True).alias("before"),
-            F.col("paid_before").isNull().alias("after"),
-        )
-    )
-    moments = ("before", "after")
+    before, after = (~F.col("entry").eqNullSafe(absent) for absent in ("late", "stand-in"))
     return (
-        paid.unionByName(unpaid_before, allowMissingColumns=True)
+        settlement_records(transactions, entries)
+        .withColumn("has_payment", F.col("has_payment") & after)
         .groupBy(rules.reconciliation_status())
         .agg(
-            *[F.count_if(moment).alias(f"records_{moment}") for moment in moments],
-            *[
-                or_zero(money_total("amount", F.col(moment))).alias(f"amount_{moment}_inr")
-                for moment in moments
-            ],
+            F.count_if(before).alias("records_before"),
+            F.count_if(after).alias("records_after"),
+            or_zero(money_total("amount", before)).alias("amount_before_inr"),
+            or_zero(money_total("amount", after)).alias("amount_after_inr"),
         )
     )
 
@@ -71,16 +62,14 @@ def two_way_feed_reconciliation(transaction_feed: DataFrame, payment_feed: DataF
     They are counted from the sizes and sums of the two groups and never formed: all records with
     two amounts are first booked as mismatches, and those whose amounts agree are then moved out.
     """
-    charges = clean_transactions(transaction_feed).select("transaction_id", "status", "amount")
+    charges = clean_transactions(transaction_feed).select(KEY, "status", "amount")
     # The rules only ask whether a payment's status is null, FAILED or anything else.
     kind = F.when(rules.payment_failed(), FAILED).when(F.col("payment_status").isNotNull(), "OTHER")
     settlements = payment_feed.select(
-        "transaction_id",
-        kind.alias("payment_status"),
-        F.round("processed_amount", 2).alias("amount"),
+        KEY, kind.alias("payment_status"), F.round("processed_amount", 2).alias("amount")
     )
-    every = _record_totals(charges, settlements, ["transaction_id"], "full")
-    agreeing = _record_totals(charges, settlements, ["transaction_id", "amount"], "inner")
+    every = _record_totals(charges, settlements, [KEY], "full")
+    agreeing = _record_totals(charges, settlements, [KEY, "amount"], "inner")
     sign = F.col("sign")
     booked = every.withColumns({"sign": F.lit(1), "differ": F.col("priced")})
     moved = agreeing.withColumn("sign", F.explode(F.lit([-1, 1]))).withColumn("differ", sign < 0)

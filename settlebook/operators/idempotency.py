@@ -25,7 +25,7 @@ from settlebook.functions.numbers import whole_quotient
 from settlebook.functions.rules import DUPLICATE_WINDOW_S
 from settlebook.functions.times import duration, in_seconds
 from settlebook.operators.duplicates import CHARGE, chain_slots, chained_charges
-from settlebook.scaling.skew import spread_join
+from settlebook.scaling.skew import rows_per_key, spread_join
 from settlebook.sources.scratch import checkpoint, spill
 
 _MICROS = 1_000_000
@@ -33,19 +33,16 @@ _BLOCK = [*CHARGE, "chain", "block"]
 
 
 def idempotency_key_replay(
-    transactions: DataFrame, window_s: int = DUPLICATE_WINDOW_S, fan_in: int = 64
+    transactions: DataFrame, window_s: int = DUPLICATE_WINDOW_S
 ) -> DataFrame:
-    """The transactions that the keys would have blocked, each with the one that held the key.
-
-    No task is given more of one chain than the distinct instants of ``fan_in`` windows.
-    """
-    if fan_in < 2:
-        raise ValueError("fan_in must be at least 2")
+    """The transactions that the keys would have blocked, each with the one that held the key."""
     charges = spill(chained_charges(transactions, window_s, "status"))
     steps = checkpoint(_steps(charges, window_s))
-    longest = steps.agg(F.max("at")).first()[0] or 0
+    longest, densest = steps.agg(F.max("at"), F.max("slot_rows")).first()
+    # A block is as many windows long as a task can hold of the densest one.
+    fan_in = max(2, rows_per_key(steps) // (densest or 1))
     window = window_s * _MICROS
-    accepted = _replay(steps, window, window * fan_in, fan_in, longest)
+    accepted = _replay(steps, window, window * fan_in, fan_in, longest or 0)
 
     # Accepted charges are a window apart, so each slot is covered by two of them at most.
     slot = F.col("slot")
@@ -76,8 +73,8 @@ def _steps(charges: DataFrame, window_s: int) -> DataFrame:
     instants = charges.groupBy(*CHARGE, "slot", "created_at").agg(
         F.min("transaction_id").alias("transaction_id")
     )
-    chains = chain_slots(charges, window_s).select(
-        *CHARGE, "slot", F.col("chain.created_at").alias("chain")
+    chains = chain_slots(charges, window_s, slot_rows=F.count("*")).select(
+        *CHARGE, "slot", "slot_rows", F.col("chain.created_at").alias("chain")
     )
     at = (in_seconds(F.col("created_at") - F.col("chain")) * _MICROS).cast("bigint")
     return spread_join(instants, chains, [*CHARGE, "slot"]).withColumns(
@@ -127,7 +124,10 @@ def _walk(blocks: DataFrame) -> DataFrame:
     def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_until = 0
         for batch in batches:
-            opens, at, until = (batch[name].to_numpy(False).tolist() for name in columns)
+            opens, at, until = (
+                batch[name].to_numpy(zero_copy_only=False).tolist()
+                for name in ("opens", "at", "until")
+            )
             taken = []
             for index in range(batch.num_rows):
                 if opens[index] or at[index] >= held_until:
@@ -135,7 +135,6 @@ def _walk(blocks: DataFrame) -> DataFrame:
                     taken.append(index)
             yield batch.take(pa.array(taken, pa.int64()))
 
-    columns = ("opens", "at", "until")
     in_order = Window.partitionBy(_BLOCK).orderBy("at")
     ordered = blocks.withColumn("opens", F.row_number().over(in_order) == 1)
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.numbers import exact_mean
 from settlebook.functions.rules import first_match
+from settlebook.scaling.ordering import spread_sort
 from settlebook.schema import STATUSES, TIME, TRANSACTIONS
 
 KEY_COLUMNS = ("transaction_id", "user_id", "amount", "status", "created_at")
@@ -64,7 +65,7 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
         raw.groupBy("transaction_id")
         .agg(F.count("*").alias("dup_count"))
         .where(F.col("dup_count") > 1)
-        .orderBy(F.desc("dup_count"))
+        .transform(spread_sort, F.desc("dup_count"))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from settlebook.functions import rules
 from settlebook.functions.numbers import exact_mean, money_total, or_zero, percent
 from settlebook.functions.times import in_seconds
-from settlebook.scaling.ordering import sorted_once
+from settlebook.scaling.ordering import spread_sort
 
 
 def reconciliation_report(records: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def reconciliation_report(records: DataFrame) -> DataFrame:
         "created_at",
         "processed_at",
         rules.reconciliation_status(rules.REPORT_WORDING),
-    ).transform(sorted_once, "reconciliation_status", F.asc_nulls_last("created_at"))
+    ).transform(spread_sort, "reconciliation_status", F.asc_nulls_last("created_at"))
 
 
 def reconciliation_compact(records: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def missing_payments(unpaid: DataFrame) -> DataFrame:
             "created_at",
             F.lit(rules.MISSING_PAYMENT).alias("issue_type"),
         )
-        .transform(sorted_once, F.desc_nulls_first("amount"))
+        .transform(spread_sort, F.desc_nulls_first("amount"))
     )
 
 
@@ -106,7 +106,7 @@ def amount_mismatches(pairs: DataFrame) -> DataFrame:
             "bank",
             "created_at",
         )
-        .transform(sorted_once, F.abs("variance").desc())
+        .transform(spread_sort, F.abs("variance").desc())
     )
 
 
@@ -134,7 +134,7 @@ def status_conflicts(pairs: DataFrame) -> DataFrame:
             "processed_at",
             F.lit(rules.CONFLICT_ALERT).alias("alert_level"),
         )
-        .transform(sorted_once, F.desc_nulls_first("amount"))
+        .transform(spread_sort, F.desc_nulls_first("amount"))
     )
 
 
@@ -152,7 +152,7 @@ def processing_delays(
         rules.delay_category(moderate_s, high_s).alias("delay_category"),
         "upi_app",
         "bank",
-    ).transform(sorted_once, F.desc_nulls_first("processing_seconds"))
+    ).transform(spread_sort, F.desc_nulls_first("processing_seconds"))
 
 
 def processing_time_by_app(pairs: DataFrame) -> DataFrame:

@@ -92,10 +92,12 @@ def load_unchecked(
     )
 
 
-def store_tables(transactions: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
+def store_tables(
+    transactions: DataFrame, payments: DataFrame, folder: str, buckets: int | None = None
+) -> DataFrame:
     """Replace both tables of the warehouse, and return their control totals by month and status."""
     spark = transactions.sparkSession
-    warehouse, buckets = Warehouse(spark, folder), buckets_for(transactions)
+    warehouse, buckets = Warehouse(spark, folder), buckets or buckets_for(transactions)
 
     def store(table: Table, rows: DataFrame) -> DataFrame:
         month = month_start(F.col(table.time)).alias("month_start")

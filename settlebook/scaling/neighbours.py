@@ -42,8 +42,8 @@ def with_neighbours(
     if crowding is None:
         linked = _link_by_window(sliced, group, order)
     else:
-        linked = _link_by_window(sliced.where(~crowding.test), group, order).unionByName(
-            _link_by_range(sliced.where(crowding.test), group, order)
+        linked = _link_by_window(sliced.where(crowding == 0), group, order).unionByName(
+            _link_by_range(sliced.where(crowding > 0), group, order)
         )
 
     window, previous, following = duration(window_s), F.col("previous"), F.col("next")

@@ -12,13 +12,14 @@ from settlebook.sources.scratch import checkpoint
 BLOCK = "_block"
 
 
-def sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """``orderBy`` for rows that come from a join or window.
+def spread_sort(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` for a large result of a join, window or aggregate.
 
-    A global sort first runs its input to sample it. A shuffle in between keeps those rows, so that
-    the costly stage before it runs only once.
+    A plain global sort runs its input twice, first to sample it, and gives all ties to one task.
+    Here a shuffle keeps the input for both passes, and ties stay apart by their task of origin.
     """
-    return rows.hint("rebalance").orderBy(*order)
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.hint("rebalance", "_origin").orderBy(*order, "_origin").drop("_origin")
 
 
 def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

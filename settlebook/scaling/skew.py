@@ -6,12 +6,14 @@ What is found here only decides how rows are spread over tasks. No result depend
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.functions.rules import first_match
+
 ROWS_PER_KEY_SETTING = "spark.settlebook.maxRowsPerKey"
 DEFAULT_ROWS_PER_KEY = 500_000
 
@@ -26,17 +28,13 @@ _SALTS_PER_TASK = 8
 _SALT = "_salt"
 
 
-@dataclass(frozen=True)
-class Crowding:
-    """A ``test`` for the rows of crowded keys, and how many tasks the heaviest key would fill."""
-
-    test: Column
-    tasks: int
-
-
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, which costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """About how large a frame is, from the optimizer's statistics and so without a job."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    scanned = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    # The optimizer takes a join to be as large as the product of its sides.
+    return min(scanned, int(plan.stats().sizeInBytes()))
 
 
 def rows_per_key(rows: DataFrame) -> int:
@@ -46,30 +44,42 @@ def rows_per_key(rows: DataFrame) -> int:
 
 def find_crowding(
     rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
-) -> Crowding | None:
-    """Look for keys that hold about ``max_rows`` rows or more; None if there are none.
+) -> Column | None:
+    """The tasks that each row's key deserves, or 0 if it holds under about ``max_rows`` rows.
 
-    The probe reads only the key columns and shuffles a small sample of them.
+    None means that no key is crowded. The crowded keys share the shuffle partitions by weight, so
+    the tasks of all keys together are bounded however large the data is. The probe reads only the
+    key columns and shuffles a small sample of them.
     """
     max_rows = max_rows or rows_per_key(rows)
     if estimated_bytes(rows) < max_rows * _LEAST_ROW_BYTES:
         return None
     key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    fraction = min(1.0, _SAMPLE_HITS / max_rows)
-    heaviest = (
+    hits_at_limit = min(max_rows, _SAMPLE_HITS)
+    heaviest = dict(
         rows.select(*keys)
-        .sample(fraction, seed=0)
+        .sample(hits_at_limit / max_rows, seed=0)
         .groupBy(key.alias("key"))
         .count()
-        .where(F.col("count") >= max_rows * fraction)
+        .where(F.col("count") >= hits_at_limit)
         .orderBy(F.desc("count"))
         .take(_HEAVIEST_KEYS)
     )
     if not heaviest:
         return None
-    values = [row.key for row in heaviest if row.key is not None]
-    test = F.when(key.isNull(), len(values) < len(heaviest)).otherwise(key.isin(values))
-    return Crowding(test, math.ceil(heaviest[0]["count"] / fraction / max_rows))
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hits_per_task = max(hits_at_limit, sum(heaviest.values()) / partitions)
+    # Rounding up to powers of two leaves a row only a few set lookups.
+    tiers = defaultdict(list)
+    for value, hits in heaviest.items():
+        tiers[2 ** max(0, math.ceil(math.log2(hits / hits_per_task)))].append(value)
+    return first_match(((_is_among(key, values), tasks) for tasks, values in tiers.items()), 0)
+
+
+def _is_among(key: Column, values: list[object]) -> Column:
+    present = [value for value in values if value is not None]
+    return F.when(key.isNull(), None in values).otherwise(key.isin(present))
 
 
 def spread_join(
@@ -79,7 +89,7 @@ def spread_join(
     how: str = "inner",
     max_rows: int | None = None,
 ) -> DataFrame:
-    """``rows.join(others, keys, how)`` with the crowded keys of ``rows`` salted over all tasks.
+    """``rows.join(others, keys, how)`` with the crowded keys of ``rows`` salted over many tasks.
 
     ``how`` is 'inner', 'left', 'left_semi', 'left_anti' or, on a single key, 'right'. Adaptive
     execution cannot stand in for this: it splits neither the optional side of an outer join, nor
@@ -90,19 +100,18 @@ def spread_join(
     if how not in ("left", "left_anti"):
         for key in keys:
             rows = rows.where(F.col(key).isNotNull())
-    crowding = find_crowding(rows, keys, max_rows)
-    if crowding is None:
+    tasks = find_crowding(rows, keys, max_rows)
+    if tasks is None:
         return rows.join(others, list(keys), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_crowded, salts = crowding.test, _SALTS_PER_TASK * min(crowding.tasks, partitions)
+    salts = F.greatest(tasks * _SALTS_PER_TASK, F.lit(1))
     # Content separates distinct rows, the input partition separates exact copies, and unlike a
     # random number both are the same when a lost task is run again.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_crowded, salts - 1).otherwise(0)))
-    salted = rows.withColumns({_SALT: F.when(is_crowded, salt).otherwise(0), "_met": F.lit(True)})
-    joined = salted.join(others.withColumn(_SALT, every_salt), [*keys, _SALT], how)
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    salted = rows.withColumns({_SALT: salt, "_met": F.lit(True)})
+    copies = others.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = salted.join(copies, [*keys, _SALT], how)
     if how == "right":
         # A crowded key certainly has partners, so a copy that met none is only a spare.
-        joined = joined.where(F.col("_met").isNotNull() | ~is_crowded)
+        joined = joined.where(F.col("_met").isNotNull() | (tasks == 0))
     return joined.drop(_SALT, "_met")

@@ -10,6 +10,7 @@ from settlebook.functions.rules import first_match
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import TEXT, TIME, Table
 from settlebook.sources.csv_lines import with_fields
+from settlebook.sources.scratch import spill
 
 # One bit per type, narrowest first. A column has the first type that all its values fit.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
@@ -38,7 +39,8 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     Only soundly quoted lines with as many fields as there are names count as evidence.
     """
     line, names, value = F.col("line_text"), F.split("header", ","), field_value(F.col("value"))
-    headers = lines.where(F.col("line_no") == 1).select("file_name", line.alias("header"))
+    # Stored, the headers have a known size, and lines need no shuffle as long as that is small.
+    headers = spill(lines.where(F.col("line_no") == 1).select("file_name", line.alias("header")))
     evidence = (
         with_fields(spread_join(lines, headers, ["file_name"]))
         .where((line != "") & (line != F.col("header")) & (F.size("_fields") == F.size(names)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.csv_fields import field_value, split_fields, to_amount, to_time
 from settlebook.functions.rules import first_match
 from settlebook.schema import Table
+from settlebook.sources.scratch import spill
 
 
 def source_file_name() -> Column:
@@ -22,12 +23,14 @@ def source_file_name() -> Column:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the text files at ``path``. Large files are read in parallel splits."""
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
+    scan = spark.read.text(path).select(
         source_file_name().alias("file_name"),
         *[f"_metadata.{name}" for name in split],
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    # Serial numbers depend on how the files were split, so they are drawn only once.
+    lines = spill(scan)
     earlier_splits = (
         Window.partitionBy("file_path")
         .orderBy("file_block_start")
@@ -35,7 +38,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines_before = F.zeroifnull(F.sum(F.count("*")).over(earlier_splits))
     shifts = lines.groupBy(split).agg((lines_before + 1 - F.min("serial")).alias("shift"))
-    return lines.join(shifts, split).select(
+    return lines.join(spill(shifts), split).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
 

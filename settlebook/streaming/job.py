@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Keeps one job's settings from a job that another thread starts at the same moment.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query whose tables and checkpoint lie in ``folder``.
@@ -15,7 +21,7 @@ class StreamJob(ABC):
     """
 
     # Session settings for this query alone. A query copies the session when it starts.
-    settings: dict[str, str] = {}
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -34,14 +40,15 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         conf = self.spark.conf
-        unset = [name for name in self.settings if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, self.settings[name])
-            return writer.trigger(**trigger).start()
-        finally:
-            for name in unset:
-                conf.unset(name)
+        with _STARTING:
+            unset = [name for name in self.settings if conf.get(name, None) is None]
+            try:
+                for name in unset:
+                    conf.set(name, self.settings[name])
+                return writer.trigger(**trigger).start()
+            finally:
+                for name in unset:
+                    conf.unset(name)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""

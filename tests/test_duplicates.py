@@ -2,12 +2,14 @@
 
 import random
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
 from settlebook.operators import duplicates
 from settlebook.operators.idempotency import idempotency_key_replay
-from tests.support import bag, configured, log, mapping, payment, settlements, txn
+from settlebook.scaling.skew import ROWS_PER_KEY_SETTING
+from tests.support import CROWDED, bag, configured, log, mapping, payment, settlements, txn
 
 
 def test_the_window_is_tested_before_the_gap_is_rounded(spark):
@@ -28,6 +30,19 @@ def test_unchecked_rows_pair_only_with_another_id_of_a_known_user(spark):
     assert pairs.collect() == [("a", "b")] * 2
 
 
+def test_copies_of_one_row_are_never_compared_with_each_other(spark):
+    copies = log(spark, [txn("a")] * 200_000 + [txn("b", 1)])
+    assert duplicates.duplicate_pairs(copies).count() == 200_000
+
+
+def test_a_burst_that_is_spread_over_tasks_gives_each_pair_once(spark):
+    ids = [f"{n:03}" for n in range(120)]
+    burst = log(spark, [txn(name, int(name) - 60) for name in ids])
+    with configured(spark, CROWDED):
+        pairs = duplicates.duplicate_pairs(burst).select("original_txn", "duplicate_txn")
+        assert bag(pairs) == bag(combinations(ids, 2))
+
+
 def test_a_chain_outlasts_the_window_and_only_settled_attempts_are_charges(spark):
     charges = [txn("a", 0), txn("b", 299), txn("c", 598), txn("d", 897, status="FAILED")]
     paid = [payment("1", "a"), payment("2", "a"), payment("3", "c"), payment("4", "d")]
@@ -53,9 +68,9 @@ def test_a_blocked_charge_does_not_prolong_the_key(spark):
     assert mapping(blocked, "transaction_id", "seconds_after") == {"b": 200}
 
 
-@pytest.mark.parametrize("fan_in", [5, 64])
-def test_long_chains_are_replayed_as_a_loop_would(spark, fan_in):
-    draw = random.Random(fan_in)
+@pytest.mark.parametrize("rows_per_task", [100, 500_000])
+def test_long_chains_are_replayed_as_a_loop_would(spark, rows_per_task):
+    draw = random.Random(rows_per_task)
     gaps_by_user = {
         "steady": [70],
         "dense": [0, 0, 0.000001, 1, 20, 150],
@@ -68,7 +83,11 @@ def test_long_chains_are_replayed_as_a_loop_would(spark, fan_in):
         for _ in range(700):
             clock += draw.choice(gaps)
             rows.append(txn(f"{draw.random():.12f}", clock, user_id=user))
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
-        blocked = idempotency_key_replay(log(spark, rows), fan_in=fan_in)
+    settings = {
+        ROWS_PER_KEY_SETTING: rows_per_task,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 17,
+    }
+    with configured(spark, settings):
+        blocked = idempotency_key_replay(log(spark, rows))
         found = bag(blocked.select("transaction_id", "accepted_txn"))
     assert found == bag(replay_in_order(rows, 300))

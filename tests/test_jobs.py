@@ -11,7 +11,9 @@ from settlebook.plans.merge import MergedTable
 from settlebook.schema import PAYMENTS, TRANSACTIONS
 from settlebook.sources import inputs
 from settlebook.sources.commits import KeyedTable
+from settlebook.sources.csv_lines import read_lines
 from settlebook.sources.reports import read_report
+from settlebook.sources.warehouse import Warehouse
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -58,6 +60,15 @@ def test_rejected_lines_are_quarantined_with_place_and_reason(spark, tmp_path):
     ]
 
 
+def test_the_load_accepts_every_line_of_the_cleaned_export(spark, awkward_dir, tmp_path):
+    feed = inputs.transaction_feed(spark, awkward_dir)
+    exported = load.export_cleaned_transactions(feed, str(tmp_path))
+    lines = read_lines(spark, str(tmp_path / "cleaned_transactions"))
+    counts = load.load_tables(lines, frame(spark, "payment_csv_lines", []), str(tmp_path))
+    assert column(counts, "rejected_count") == [0, 0]
+    assert bag(Warehouse(spark, str(tmp_path)).read(TRANSACTIONS)) == bag(exported)
+
+
 @pytest.mark.parametrize(
     ("run", "reports"), [("reconciliation_run", 14), ("failure_analysis_run", 10)]
 )

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from settlebook.cli import jobs
@@ -20,26 +22,26 @@ WITHOUT_SQL = {
     "user_behaviour_clusters",
 }
 
-every_job = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in jobs().items() if name not in WITHOUT_SQL]
-)
-
-
-def check(spark, job, data_dir):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one data folder, run several at a time to use all cores.
 
-@every_job
-def test_on_sample_data(spark, job, sample_dir):
-    check(spark, job, sample_dir)
+    The awkward data is run with every path for crowded keys switched on.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
 
-@every_job
-def test_on_awkward_data_with_crowded_keys(spark, job, awkward_dir):
-    with configured(spark, CROWDED):
-        check(spark, job, awkward_dir)
+    with configured(spark, CROWDED if request.param == "awkward_dir" else {}):
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(compare, jobs()[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, job, empty_dir):
-    check(spark, job, empty_dir)
+@pytest.mark.parametrize("name", [name for name in jobs() if name not in WITHOUT_SQL])
+def test_a_job_returns_the_rows_of_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -10,8 +10,18 @@ from pyspark.sql import functions as F
 from settlebook.functions.times import duration
 from settlebook.scaling.components import connected_components
 from settlebook.scaling.neighbours import with_neighbours
-from settlebook.scaling.ordering import exact_percentile, with_running_totals, with_tiles
-from settlebook.scaling.skew import ROWS_PER_KEY_SETTING, find_crowding, spread_join
+from settlebook.scaling.ordering import (
+    exact_percentile,
+    spread_sort,
+    with_running_totals,
+    with_tiles,
+)
+from settlebook.scaling.skew import (
+    ROWS_PER_KEY_SETTING,
+    estimated_bytes,
+    find_crowding,
+    spread_join,
+)
 from tests.support import CROWDED, bag, column, configured, log, mapping, txn
 
 
@@ -34,10 +44,30 @@ def skewed(spark):
 
 
 def test_the_probe_finds_the_crowded_keys_and_only_those(skewed):
-    assert skewed.where(find_crowding(skewed, ["key"]).test).count() == 2000
+    assert skewed.where(find_crowding(skewed, ["key"]) > 0).count() == 2000
     assert find_crowding(skewed, ["id"]) is None
 
 
+def test_crowded_keys_share_the_partitions_by_weight(spark):
+    rows = spark.range(1_000_000).select(F.greatest(F.col("id") % 20, F.lit(9)).alias("key"))
+    tasks = rows.distinct().withColumn("tasks", find_crowding(rows, ["key"]))
+    shares = mapping(tasks, "key", "tasks")
+    assert 4 <= shares.pop(9) <= 8
+    assert set(shares.values()) == {1}
+
+
+def test_a_join_is_not_estimated_at_the_product_of_its_sides(spark):
+    left, right = spark.range(1000), spark.range(2000)
+    assert estimated_bytes(left.join(right, "id")) == estimated_bytes(left) + estimated_bytes(right)
+
+
+def test_a_spread_sort_orders_rows_without_gathering_their_ties(spark):
+    rows = spark.range(0, 4000, numPartitions=8).select((F.col("id") % 10 > 0).alias("tied"))
+    ordered = spread_sort(rows, "tied").withColumn("task", F.spark_partition_id()).collect()
+    assert [row.tied for row in ordered] == [False] * 400 + [True] * 3600
+    assert max(bag([row.task] for row in ordered).values()) < 4000 / 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_a_spread_join_equals_the_plain_join(spark, skewed, how):
     keys = [0, 0, 1500, 9999, None]
