@@ -23,7 +23,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
 

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.sources.files import locate
+from settlebook.cluster.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

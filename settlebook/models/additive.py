@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.sources.scratch import checkpoint
+from settlebook.cluster.scratch import checkpoint
 
 # Dimensions are apps, banks and the like. More segments than this means that an id was passed.
 MAX_SEGMENTS = 2_000

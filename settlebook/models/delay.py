@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import spill
 from settlebook.functions.rules import settlement_gap
 from settlebook.functions.times import hour_label, in_seconds, local_time
 from settlebook.models.additive import ROBUST_LOSS, count_cells, fit_additive
 from settlebook.operators.records import settlement_records
-from settlebook.sources.scratch import spill
 
 DIMENSIONS = ("bank", "upi_app", "hour")
 RIDGE = 0.0005

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import checkpoint, spill
 from settlebook.functions.numbers import or_zero
 from settlebook.functions.rules import payment_succeeded, settlement_gap
 from settlebook.functions.times import in_seconds
 from settlebook.operators.records import with_payment_facts
 from settlebook.scaling.skew import spread_join
-from settlebook.sources.scratch import checkpoint, spill
 
 # The measured traits, each with the least deviation that still counts as a spread.
 _TRAITS = {"amount": 0.1, "delay": 0.1, "settled_share": 0.02}

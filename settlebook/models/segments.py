@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import checkpoint
 from settlebook.operators.users import user_metrics
 from settlebook.sources.reports import side_by_side
-from settlebook.sources.scratch import checkpoint
 
 
 def user_behaviour_clusters(

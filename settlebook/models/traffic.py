@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import checkpoint
 from settlebook.functions.numbers import or_zero
 from settlebook.functions.times import clock_seconds, duration, hour_start, local_time
 from settlebook.operators.failures import failure_breakdown
-from settlebook.sources.scratch import checkpoint
 
 _HOUR_S = 3_600
 _DAY_S = 86_400

@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import checkpoint
 from settlebook.functions import rules
 from settlebook.functions.numbers import MONEY, percent, ratio
 from settlebook.functions.rules import DUPLICATE_WINDOW_S
@@ -19,7 +20,6 @@ from settlebook.operators.records import with_payment_facts
 from settlebook.scaling.neighbours import with_neighbours
 from settlebook.scaling.ordering import spread_sort
 from settlebook.scaling.skew import rows_per_key, spread_join
-from settlebook.sources.scratch import checkpoint
 
 CHARGE = ["user_id", "amount"]
 

@@ -5,8 +5,7 @@ A failure rate is the FAILED share of all rows, so pending and null statuses cou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +18,17 @@ from settlebook.functions.times import hour_label
 PEAK_HOURS = {"Morning Peak": (7, 10), "Afternoon Peak": (12, 14), "Evening Peak": (19, 22)}
 RUSH_HOURS = {"morning": (8, 9), "evening": (20, 21)}
 
-# The upper edges of the amount bands, in rupees. An edge belongs to the band above it.
-AMOUNT_BAND_EDGES = (1_000, 5_000, 10_000, 50_000)
+# The amount bands with their upper edges in rupees. An edge belongs to the band above it.
+AMOUNT_BANDS = {
+    "< ₹1,000": 1_000,
+    "₹1,000 – ₹5,000": 5_000,
+    "₹5,000 – ₹10,000": 10_000,
+    "₹10,000 – ₹50,000": 50_000,
+    "> ₹50,000": None,
+}
+
+# Weekday names are padded to the length of the longest.
+DAY_NAME_WIDTH = 9
 
 
 def failure_breakdown(
@@ -101,10 +109,10 @@ def failure_rate_by_hour(transactions: DataFrame) -> DataFrame:
 
 
 def failure_rate_by_weekday(transactions: DataFrame) -> DataFrame:
-    """The rate per weekday from Sunday, which is 0. Names are padded to one width."""
+    """The rate per weekday from Sunday, which is 0."""
     number = (F.dayofweek("created_at") - 1).alias("dow_number")
     # Naming one date of each group spares formatting every row.
-    name = F.rpad(F.date_format(F.min(F.to_date("created_at")), "EEEE"), len("Wednesday"), " ")
+    name = F.rpad(F.date_format(F.min(F.to_date("created_at")), "EEEE"), DAY_NAME_WIDTH, " ")
     return (
         failure_breakdown(transactions, number, day_name=name)
         .select("day_name", "dow_number", "total", "failed", "failure_rate_pct")
@@ -112,24 +120,20 @@ def failure_rate_by_weekday(transactions: DataFrame) -> DataFrame:
     )
 
 
-def amount_band(edges: Sequence[int] = AMOUNT_BAND_EDGES) -> Column:
-    """The number of the amount's band, from 0. A null amount falls in the top band."""
+def amount_band(bands: Mapping[str, int | None] = AMOUNT_BANDS) -> Column:
+    """The number of the amount's band, from 0. The last band has no edge and takes nulls too."""
+    *edges, _ = bands.values()
     return first_match(((F.col("amount") < edge, n) for n, edge in enumerate(edges)), len(edges))
 
 
 def failure_by_amount_band(
-    transactions: DataFrame, edges: Sequence[int] = AMOUNT_BAND_EDGES
+    transactions: DataFrame, bands: Mapping[str, int | None] = AMOUNT_BANDS
 ) -> DataFrame:
     """The rate and the failed volume by size of payment, smallest band first."""
-    labels = [
-        f"< ₹{edges[0]:,}",
-        *[f"₹{low:,} – ₹{high:,}" for low, high in pairwise(edges)],
-        f"> ₹{edges[-1]:,}",
-    ]
     volume = money_total("amount", failed())
     return (
-        failure_breakdown(transactions, amount_band(edges).alias("band"), failed_volume_inr=volume)
-        .select(F.lit(labels)[F.col("band")].alias("amount_bucket"), "*")
+        failure_breakdown(transactions, amount_band(bands).alias("band"), failed_volume_inr=volume)
+        .select(F.lit(list(bands))[F.col("band")].alias("amount_bucket"), "*")
         .withColumnRenamed("total", "total_txns")
         .orderBy("band")
         .drop("band")

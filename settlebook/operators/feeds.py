@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import spill
 from settlebook.functions import rules
 from settlebook.functions.numbers import money_total, or_zero
 from settlebook.operators.quality import clean_transactions
 from settlebook.operators.records import KEY, settlement_records, unpaid
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import FAILED
-from settlebook.sources.scratch import spill
 
 UNMATCHED_PAYMENT = "Unmatched Payment"
 

@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import checkpoint, spill
 from settlebook.functions.numbers import whole_quotient
 from settlebook.functions.rules import DUPLICATE_WINDOW_S
 from settlebook.functions.times import duration, in_seconds
 from settlebook.operators.duplicates import CHARGE, chain_slots, chained_charges
 from settlebook.scaling.skew import rows_per_key, spread_join
-from settlebook.sources.scratch import checkpoint, spill
 
 _MICROS = 1_000_000
 _BLOCK = [*CHARGE, "chain", "block"]

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import checkpoint
 from settlebook.functions import rules
 from settlebook.functions.numbers import money_total, percent
 from settlebook.functions.times import duration, hour_start, in_seconds, month_start, slot_number
 from settlebook.operators.failures import failure_breakdown
 from settlebook.operators.records import settlement_records, with_payment_facts
 from settlebook.scaling.ordering import exact_percentile
-from settlebook.sources.scratch import checkpoint
 
 _HOUR_S = 3_600
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import checkpoint, spill
 from settlebook.functions.numbers import exact_mean, money_total
 from settlebook.functions.rules import first_match, succeeded
 from settlebook.functions.times import in_whole_days, local_time
@@ -14,7 +15,6 @@ from settlebook.operators.failures import failure_breakdown
 from settlebook.scaling.components import connected_components
 from settlebook.scaling.ordering import with_tiles
 from settlebook.scaling.skew import spread_join
-from settlebook.sources.scratch import checkpoint, spill
 
 TILES = 5
 SCORES = {

@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlebook.cluster import files
 from settlebook.plans import reporting
 from settlebook.plans.load import load_tables
 from settlebook.schema import PAYMENTS, TRANSACTIONS
-from settlebook.sources import files, inputs
+from settlebook.sources import inputs
 from settlebook.sources.reports import read_report, replace_table
 from settlebook.sources.warehouse import Warehouse
 

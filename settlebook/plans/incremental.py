@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import Scratch
 from settlebook.functions.rules import reconciliation_status
 from settlebook.functions.times import local_time
 from settlebook.operators.reconcile import class_totals
@@ -14,13 +15,15 @@ from settlebook.operators.records import KEY, settled_pairs, settlement_records,
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import AMOUNT, PAYMENTS, TIME
 from settlebook.sources.commits import AppendTable, KeyedTable
-from settlebook.sources.scratch import Scratch
 
 RECORD_DDL = (
     f"transaction_id string, payment_id string, amount {AMOUNT}, processed_amount {AMOUNT},"
     f" created_at {TIME}, reconciliation_status string"
 )
-_TICK = timedelta(microseconds=1)
+
+# The cutoff that closes the books: it takes all that is left, including payments without a time.
+CLOSING = datetime(9999, 12, 31)
+_COMMIT_FORMAT = "%Y%m%d%H%M%S"
 
 
 class IncrementalReconciliation:
@@ -37,15 +40,14 @@ class IncrementalReconciliation:
     def last_cutoff(self) -> datetime | None:
         """The cutoff of the last finished run, if there was one."""
         commits = self.records.commits()
-        return datetime.min + commits[-1] * _TICK if commits else None
+        return datetime.strptime(f"{commits[-1]:014}", _COMMIT_FORMAT) if commits else None
 
     def run(self, transactions: DataFrame, payments: DataFrame, cutoff: datetime) -> None:
         """Take in the rows timed from the last cutoff to just before this one.
 
-        A cutoff that has been passed already does nothing. ``datetime.max`` closes the books: it
-        takes all that is left, including payments without a time.
+        Cutoffs count in whole seconds, and one that has been passed already does nothing.
         """
-        since = self.last_cutoff()
+        since, cutoff = self.last_cutoff(), cutoff.replace(microsecond=0)
         if since is not None and cutoff <= since:
             return
         transactions = transactions.select(KEY, "amount", "status", "created_at")
@@ -74,12 +76,12 @@ class IncrementalReconciliation:
 
 
 def _commit_of(cutoff: datetime) -> int:
-    return (cutoff - datetime.min) // _TICK
+    return int(cutoff.strftime(_COMMIT_FORMAT))
 
 
 def _timed(column: str, since: datetime | None, cutoff: datetime) -> Column:
     time = F.col(column)
     begun = F.lit(True) if since is None else time >= local_time(since)
-    if cutoff == datetime.max:
+    if cutoff >= CLOSING:
         return begun | time.isNull()
     return begun & (time < local_time(cutoff))

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.cluster.concurrency import side_by_side
+from settlebook.cluster.scratch import Scratch
 from settlebook.functions.numbers import money_total
 from settlebook.functions.times import month_start
 from settlebook.operators.constraints import conform, reject_orphans, rejection_reason, stack
 from settlebook.operators.quality import is_clean, latest_versions
-from settlebook.scaling.concurrency import side_by_side
-from settlebook.scaling.skew import spread_join
+from settlebook.scaling.skew import find_crowding, spread_join
 from settlebook.schema import PAYMENTS, TRANSACTIONS, Table
 from settlebook.sources.csv_files import read_csv, write_csv
 from settlebook.sources.csv_inference import with_inferred_types
 from settlebook.sources.csv_lines import parse_lines, well_formed_fields
 from settlebook.sources.reports import replace_table
-from settlebook.sources.scratch import Scratch
 from settlebook.sources.warehouse import Warehouse, buckets_for
 
 
@@ -101,12 +101,16 @@ def store_tables(
 
     def store(table: Table, rows: DataFrame) -> DataFrame:
         month = month_start(F.col(table.time)).alias("month_start")
+        ids = F.col("transaction_id")
+        if find_crowding(rows, ["transaction_id"]) is not None:
+            # Spark would count bucket by bucket, and one task would get all of a crowded id.
+            ids = ids.cast("binary")
         return (
             warehouse.replace(table, rows, buckets)
             .groupBy(month, F.col(table.status).alias("status"))
             .agg(
                 F.count("*").alias("row_count"),
-                F.count_distinct("transaction_id").alias("distinct_transactions"),
+                F.count_distinct(ids).alias("distinct_transactions"),
                 money_total(table.amount).alias("total_amount"),
             )
         )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import Scratch
 from settlebook.operators.constraints import conform, reject_orphans, rejection_reason
 from settlebook.operators.quality import latest_versions
 from settlebook.schema import Table
 from settlebook.sources.commits import AppendTable, KeyedTable
-from settlebook.sources.scratch import Scratch
 
 INITIAL_LOAD = 0
 

@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import Scratch
 from settlebook.functions.numbers import or_zero
 from settlebook.operators import cohorts, duplicates, failures, quality, reconcile, trends, users
 from settlebook.operators.constraints import stack
 from settlebook.operators.records import settled_pairs, settlement_records
 from settlebook.sources.reports import replace_table, write_reports
-from settlebook.sources.scratch import Scratch
 
 CLEAN_VIEW = "v_clean_transactions"
 

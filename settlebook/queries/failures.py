@@ -6,11 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlebook.cluster.scratch import new_folder
 from settlebook.operators import failures, trends
 from settlebook.plans.reporting import run_failure_analysis
 from settlebook.queries.period import AS_OF
 from settlebook.sources.inputs import books, transactions
-from settlebook.sources.scratch import new_folder
 
 
 def failed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

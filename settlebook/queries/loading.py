@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlebook.cluster.scratch import new_folder
 from settlebook.operators.constraints import conform, row_counts, stack
 from settlebook.operators.reconcile import reconciliation_compact
 from settlebook.operators.records import settlement_records
@@ -14,7 +15,6 @@ from settlebook.sources import inputs
 from settlebook.sources.csv_inference import infer_file_schemas
 from settlebook.sources.csv_lines import parse_lines
 from settlebook.sources.reports import replace_table
-from settlebook.sources.scratch import new_folder
 
 
 def transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlebook.cluster.scratch import new_folder
 from settlebook.operators import matching, service_levels, worklists
 from settlebook.operators.records import settled_pairs
 from settlebook.plans.daily import rewrite_anomaly_day, write_anomaly_flags
 from settlebook.queries.period import AS_OF
 from settlebook.sources.inputs import books
-from settlebook.sources.scratch import new_folder
 
 
 def daily_anomaly_flags(

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from settlebook.plans.incremental import CLOSING
+
 # The moment at which recency and the age of open items are measured.
 AS_OF = datetime(2025, 2, 1)
 
@@ -10,4 +12,4 @@ TRAIN_BEFORE = datetime(2024, 11, 1)
 FORECAST_FROM = datetime(2025, 1, 1)
 
 # Two monthly reconciliation runs and the one that closes the books.
-RUN_CUTOFFS = (datetime(2024, 12, 1), datetime(2025, 1, 1), datetime.max)
+RUN_CUTOFFS = (datetime(2024, 12, 1), datetime(2025, 1, 1), CLOSING)

@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlebook.cluster.scratch import new_folder
 from settlebook.operators import constraints, quality
 from settlebook.plans.reporting import run_audit
 from settlebook.schema import PAYMENTS, TRANSACTIONS, Table
 from settlebook.sources.inputs import known_transaction_ids, payment_feed, transaction_feed
-from settlebook.sources.scratch import new_folder
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import new_folder
 from settlebook.operators import feeds, reconcile
 from settlebook.operators.records import settled_pairs, settlement_records, unpaid
 from settlebook.plans.daily import write_mart
@@ -17,7 +18,6 @@ from settlebook.plans.incremental import IncrementalReconciliation
 from settlebook.plans.reporting import run_reconciliation
 from settlebook.queries.period import AS_OF, RUN_CUTOFFS
 from settlebook.sources.inputs import books, payment_feed, transaction_feed
-from settlebook.sources.scratch import new_folder
 
 
 def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:

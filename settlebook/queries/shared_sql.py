@@ -5,6 +5,9 @@ they check it independently. DuckDB divides in doubles; quotients are taken in w
 """
 
 VALID_STATUSES = "('SUCCESS', 'FAILED', 'PENDING')"
+IS_SUCCESS = "status = 'SUCCESS'"
+IS_FAILED = "status = 'FAILED'"
+IS_PENDING = "status = 'PENDING'"
 
 
 def rows_where(condition: str) -> str:
@@ -38,19 +41,12 @@ def whole_days(start: str, end: str) -> str:
 def record_class(pending: str = "Pending — No Record", conflict: str = "Status Conflict") -> str:
     """The class of a row of a transaction and its optional payment, whose presence is ``paid``."""
     return f"""
-        CASE
-            WHEN amount <> processed_amount THEN 'Amount Mismatch'
-            ELSE coalesce(
-                CASE status
-                    WHEN 'FAILED' THEN 'Failed Transaction'
-                    WHEN 'PENDING' THEN if(payment_status IS NULL, '{pending}', NULL)
-                    WHEN 'SUCCESS' THEN if(
-                        paid IS NULL,
-                        'Missing Payment',
-                        if(payment_status = 'FAILED', '{conflict}', NULL))
-                END,
-                'Valid')
-        END"""
+        CASE WHEN {IS_SUCCESS} AND paid IS NULL THEN 'Missing Payment'
+             WHEN amount <> processed_amount THEN 'Amount Mismatch'
+             WHEN {IS_FAILED} THEN 'Failed Transaction'
+             WHEN {IS_PENDING} AND payment_status IS NULL THEN '{pending}'
+             WHEN {IS_SUCCESS} AND payment_status = 'FAILED' THEN '{conflict}'
+             ELSE 'Valid' END"""
 
 
 def records(
@@ -68,9 +64,6 @@ def class_totals(of_records: str) -> str:
 
 
 AS_OF = "TIMESTAMP '2025-02-01'"
-IS_FAILED = "status = 'FAILED'"
-IS_SUCCESS = "status = 'SUCCESS'"
-IS_PENDING = "status = 'PENDING'"
 FAILURES = rows_where(IS_FAILED)
 FAILURE_RATE = percentage(FAILURES, "count(*)")
 GAP = seconds("created_at", "processed_at")

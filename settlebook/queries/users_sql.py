@@ -23,11 +23,11 @@ def _quintile(measure: str) -> str:
 
 
 RFM_USER_SCORES = f"""
-SELECT *, 6 + frequency_score + monetary_score - recency_score AS rfm_total,
-       CASE WHEN recency_score > 3 THEN 'At Risk'
-            WHEN frequency_score < 3 THEN 'New User'
-            WHEN recency_score = 3 OR frequency_score = 3 OR monetary_score <= 3 THEN 'Loyal User'
-            ELSE 'Champion' END AS user_segment
+SELECT *, 6 - recency_score + frequency_score + monetary_score AS rfm_total,
+       CASE WHEN recency_score <= 2 AND least(frequency_score, monetary_score) >= 4 THEN 'Champion'
+            WHEN recency_score <= 3 AND frequency_score >= 3 THEN 'Loyal User'
+            WHEN recency_score <= 3 THEN 'New User'
+            ELSE 'At Risk' END AS user_segment
 FROM (
     SELECT *, {_quintile("recency_days")} AS recency_score,
            {_quintile("frequency")} AS frequency_score, {_quintile("monetary")} AS monetary_score

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import Scratch, spill
 from settlebook.scaling.skew import spread_join
-from settlebook.sources.scratch import Scratch, spill
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.numbers import whole_quotient
-from settlebook.functions.times import clock_seconds, duration, slot_number
+from settlebook.functions.times import clock_seconds, duration
 from settlebook.scaling.ordering import BLOCK, range_blocks
 from settlebook.scaling.skew import find_crowding
 
@@ -30,15 +30,16 @@ def with_neighbours(
     such as a batch of debits at one instant, is cut further by range.
     """
     width = window_s * _WINDOWS_PER_SLICE
-    clock = clock_seconds(F.col(time))
+    clock, elapsed, lent = clock_seconds(F.col(time)), F.col("_elapsed"), F.col("_lent")
+    placed = rows.withColumns({_SLICE: whole_quotient(clock, width), "_elapsed": clock % width})
     reach = F.sequence(
-        whole_quotient(clock - window_s, width), whole_quotient(clock + window_s, width)
+        F.when(elapsed < window_s, -1).otherwise(0),
+        F.when(elapsed >= width - window_s, 1).otherwise(0),
     )
-    home = slot_number(F.col(time), width)
-    sliced = rows.withColumn(_SLICE, F.explode_outer(reach))
+    sliced = placed.withColumn("_lent", F.explode(reach)).withColumn(_SLICE, F.col(_SLICE) + lent)
     group, order = [*keys, _SLICE], [time, tiebreak]
 
-    crowding = find_crowding(rows.withColumn(_SLICE, home), group)
+    crowding = find_crowding(placed, group)
     if crowding is None:
         linked = _link_by_window(sliced, group, order)
     else:
@@ -47,7 +48,7 @@ def with_neighbours(
         )
 
     window, previous, following = duration(window_s), F.col("previous"), F.col("next")
-    return linked.where(F.col(_SLICE).eqNullSafe(home)).select(
+    return linked.where(lent == 0).select(
         *rows.columns,
         F.when(F.col(time) - previous[time] < window, previous).alias("previous"),
         F.when(following[time] - F.col(time) < window, following).alias("next"),
@@ -55,7 +56,8 @@ def with_neighbours(
 
 
 def _link_by_window(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    in_order = Window.partitionBy(*group).orderBy(*order)
+    # Spark sorts by a prefix of the first column, which for a hash nearly always decides.
+    in_order = Window.partitionBy(F.hash(*group), *group).orderBy(*order)
     place = F.struct(*order)
     return rows.withColumns(
         {"previous": F.lag(place).over(in_order), "next": F.lead(place).over(in_order)}

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from settlebook.sources.scratch import checkpoint
+from settlebook.cluster.scratch import checkpoint
 
 BLOCK = "_block"
 

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV exports, stored tables and shared scratch space."""
+"""Reading and writing: input tables, CSV exports, reports and stored tables."""

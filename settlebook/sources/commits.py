@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from settlebook.sources import files
+from settlebook.cluster import files
 
 COMMIT = "commit"
 _MARKER = "_COMMITTED"
@@ -38,8 +38,14 @@ class AppendTable:
         return sorted(number for number in self._finished if before is None or number < before)
 
     def has(self, commit: int) -> bool:
+        """Whether the commit is finished."""
         return commit in self._finished or files.is_file(self.spark, self._marker(commit))
 
+    def partitions(self, commit: int) -> list[str]:
+        """The values that a commit has in the first partition column."""
+        names = files.names_in(self.spark, self._folder(commit))
+        return [name.partition("=")[2] for name in names if "=" in name]
+
     def append(self, rows: DataFrame, commit: int) -> DataFrame:
         """Add the rows unless the commit is finished already, and return that commit as stored."""
         if not self.has(commit):
@@ -81,9 +87,11 @@ class KeyedTable:
         self._snapshots = AppendTable(spark, f"{path}/snapshots", ddl)
 
     def commits(self) -> list[int]:
+        """The numbers of the finished commits, ascending."""
         return self._changes.commits()
 
     def has(self, commit: int) -> bool:
+        """Whether the commit is finished."""
         return self._changes.has(commit)
 
     def upsert(self, rows: DataFrame, commit: int, removed: DataFrame | None = None) -> None:
@@ -119,9 +127,9 @@ class KeyedTable:
         untouched = base.join(changed, same_key, "left_anti")
         return untouched.union(_present(changes).select(base.columns))
 
-    def written_by(self, commit: int) -> DataFrame:
-        """The rows that one commit replaced or added."""
-        return _present(self._changes.read([commit]))
+    def written_by(self, *commits: int) -> DataFrame:
+        """The rows that the commits stored, whether or not they were replaced or removed later."""
+        return _present(self._changes.read(commits))
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, so that readers skip all changes made so far."""

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlebook.cluster.files import vacant_path
 from settlebook.schema import Table
-from settlebook.sources.files import vacant_path
 
 # RFC 4180 with a header, and with text kept exactly as it is.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then swallow.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

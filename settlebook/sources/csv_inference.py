@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import spill
 from settlebook.functions.csv_fields import field_value, is_integer, is_number, to_time
 from settlebook.functions.rules import first_match
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import TEXT, TIME, Table
 from settlebook.sources.csv_lines import with_fields
-from settlebook.sources.scratch import spill
 
 # One bit per type, narrowest first. A column has the first type that all its values fit.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}

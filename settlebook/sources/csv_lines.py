@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import spill
 from settlebook.functions.csv_fields import field_value, split_fields, to_amount, to_time
 from settlebook.functions.rules import first_match
 from settlebook.schema import Table
-from settlebook.sources.scratch import spill
+
+# By default Spark would also end a line at a stray carriage return inside a field.
+LINE_END = "\n"
 
 
 def source_file_name() -> Column:
@@ -20,14 +23,20 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+def source_line() -> Column:
+    """A line of text that was split at ``LINE_END`` only, less the return of a CRLF ending."""
+    line = F.col("value")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the text files at ``path``. Large files are read in parallel splits."""
     split = ["file_path", "file_block_start"]
-    scan = spark.read.text(path).select(
+    scan = spark.read.text(path, lineSep=LINE_END).select(
         source_file_name().alias("file_name"),
         *[f"_metadata.{name}" for name in split],
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+        source_line().alias("line_text"),
     )
     # Serial numbers depend on how the files were split, so they are drawn only once.
     lines = spill(scan)

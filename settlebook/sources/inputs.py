@@ -6,11 +6,10 @@ The CSV exports may also lie there as they were delivered, in ``transactions/``
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from settlebook.cluster.files import exists, is_file
 from settlebook.schema import PAYMENTS, TRANSACTIONS, Table
-from settlebook.sources.csv_lines import read_lines, source_file_name
-from settlebook.sources.files import is_file, names_in
+from settlebook.sources.csv_lines import LINE_END, read_lines, source_file_name, source_line
 
 LINES_DDL = "file_name string, line_no bigint, line_text string"
 
@@ -48,8 +47,9 @@ def stream_lines(spark: SparkSession, folder: str, file_name: Column | None = No
     Pass ``file_name`` where an export is not a single file but, say, a folder of parts.
     """
     name = source_file_name() if file_name is None else file_name
-    lines = spark.readStream.options(**_STREAM_OPTIONS).text(folder, recursiveFileLookup=True)
-    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    reader = spark.readStream.options(**_STREAM_OPTIONS)
+    lines = reader.text(folder, lineSep=LINE_END, recursiveFileLookup=True)
+    return lines.select(name.alias("file_name"), source_line().alias("line_text"))
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,6 @@ def export_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def _lines(spark: SparkSession, data_dir: str, table: Table, name: str) -> DataFrame:
-    if f"{name}.parquet" in names_in(spark, data_dir):
+    if exists(spark, f"{data_dir}/{name}.parquet"):
         return read_table(spark, data_dir, name)
     return read_lines(spark, f"{data_dir}/{table.name}")

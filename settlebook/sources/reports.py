@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.scaling.concurrency import side_by_side
-from settlebook.sources.files import vacant_path
+from settlebook.cluster.concurrency import side_by_side
+from settlebook.cluster.files import vacant_path
 
 
 def replace_table(

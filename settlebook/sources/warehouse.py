@@ -16,10 +16,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.cluster import files
 from settlebook.functions.times import month_start
 from settlebook.scaling.skew import estimated_bytes
 from settlebook.schema import PAYMENTS, STATUSES, TRANSACTIONS, Table
-from settlebook.sources import files
 
 SMALL_BUCKET_BYTES = 8 << 20
 LARGE_BUCKET_BYTES = 256 << 20

@@ -8,54 +8,82 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.times import duration, month_start
 from settlebook.schema import TIME
 from settlebook.sources.commits import AppendTable
 
-_MONTH = "month_start"
+_MONTH = "month"
+_NO_MONTH = 0
+
+
+class _Span(NamedTuple):
+    """A stretch of time and the months of its ends. Without times, the rows that have none."""
+
+    first_month: int
+    last_month: int
+    first: str | None
+    last: str | None
+
+
+def _month_of(time: Column) -> Column:
+    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(_NO_MONTH))
 
 
 class History:
     """An append-only table in folders by the month of ``time``, sorted by it within files."""
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, time: str):
-        self.time = time
-        self._table = AppendTable(spark, path, f"{ddl}, {_MONTH} date", partition_by=[_MONTH])
+        self.time = F.col(time)
+        self._table = AppendTable(spark, path, f"{ddl}, {_MONTH} int", partition_by=[_MONTH])
+        self._months_by_commit: dict[int, list[int]] = {}
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows exactly once, and return them as stored."""
         laid_out = (
-            rows.withColumn(_MONTH, month_start(F.col(self.time)))
+            rows.withColumn(_MONTH, _month_of(self.time))
             .hint("rebalance", _MONTH)
             .sortWithinPartitions(_MONTH, self.time)
         )
         return self._table.append(laid_out, batch_id).drop(_MONTH)
 
     def read(self) -> DataFrame:
+        """The rows of all finished batches."""
         return self._table.read().drop(_MONTH)
 
     def near(self, rows: DataFrame, reach_s: int, before_batch: int) -> DataFrame:
         """At least those rows of earlier batches that lie within ``reach_s`` of one of ``rows``.
 
-        Rows without a time are near each other.
+        Rows without a time are near each other. The bounds reach the scan as literals, so that it
+        skips commits, folders and row groups.
         """
         commits = self._table.commits(before_batch)
-        earlier, time, reach = self._table.read(commits), F.col(self.time), duration(reach_s)
-        if not commits:
-            return earlier.drop(_MONTH)
-        # One span per month touched. Literal bounds let the scan skip folders and row groups.
-        spans = (
-            rows.groupBy(month_start(time))
-            .agg((F.min(time) - reach).cast("string"), (F.max(time) + reach).cast("string"))
-            .collect()
+        spans = self._spans(rows, reach_s) if commits else []
+        touched = [commit for commit in commits if self._overlaps(commit, spans)]
+        wanted = reduce(or_, map(self._within, spans), F.lit(False))
+        return self._table.read(touched).where(wanted).drop(_MONTH)
+
+    def _spans(self, rows: DataFrame, reach_s: int) -> list[_Span]:
+        """One span around the rows of each calendar month."""
+        ends = [F.min(self.time) - duration(reach_s), F.max(self.time) + duration(reach_s)]
+        spans = rows.groupBy(month_start(self.time).alias(_MONTH)).agg(
+            *map(_month_of, ends), *[end.cast("string") for end in ends]
         )
-        folder, wanted = F.col(_MONTH), []
-        for month, first, last in spans:
-            start, end = F.lit(first).cast(TIME), F.lit(last).cast(TIME)
-            inside = folder.between(month_start(start), month_start(end)) & time.between(start, end)
-            wanted.append(folder.isNull() if month is None else inside)
-        return earlier.where(reduce(or_, wanted, F.lit(False))).drop(_MONTH)
+        return [_Span(*row) for row in spans.drop(_MONTH).collect()]
+
+    def _overlaps(self, commit: int, spans: list[_Span]) -> bool:
+        if commit not in self._months_by_commit:
+            self._months_by_commit[commit] = list(map(int, self._table.partitions(commit)))
+        months = self._months_by_commit[commit]
+        return any(span.first_month <= m <= span.last_month for span in spans for m in months)
+
+    def _within(self, span: _Span) -> Column:
+        in_folders = F.col(_MONTH).between(span.first_month, span.last_month)
+        if span.first is None:
+            return in_folders
+        first, last = F.lit(span.first).cast(TIME), F.lit(span.last).cast(TIME)
+        return in_folders & self.time.between(first, last)

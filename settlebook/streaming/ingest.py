@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from settlebook.cluster.concurrency import side_by_side
+from settlebook.cluster.scratch import Scratch
 from settlebook.functions.numbers import MONEY, money_total
 from settlebook.operators.quality import exclusion_reason
-from settlebook.scaling.concurrency import side_by_side
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import TIME, TRANSACTIONS
 from settlebook.sources.commits import AppendTable
 from settlebook.sources.csv_lines import parse_lines
-from settlebook.sources.scratch import Scratch
 from settlebook.streaming.history import History
 from settlebook.streaming.job import StreamJob
 

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from settlebook.cluster.scratch import Scratch
 from settlebook.functions import rules
 from settlebook.functions.times import duration
 from settlebook.operators.records import KEY, settled_pairs, unpaid, unpaid_record_keys
 from settlebook.schema import AMOUNT, PAYMENTS, TIME
 from settlebook.sources.commits import AppendTable, KeyedTable
-from settlebook.sources.scratch import Scratch
 from settlebook.streaming.history import History
 from settlebook.streaming.job import StreamJob
 
@@ -127,22 +127,31 @@ class SettlementTimeouts(_TwoSidedJob):
         unclaimed = _earliest(offered).join(new_charges.union(old_charges), KEY, "left_anti")
         self._waiting.append(unclaimed, batch_id)
 
-        in_time = (F.col("processed_at") <= F.col("deadline")).eqNullSafe(True)
         due = new_charges.where(rules.succeeded()).withColumn(
             "deadline", F.col("created_at") + duration(self.limit_s)
         )
-        raised = due.join(_earliest(offered), KEY, "left").where(~in_time)
-        cleared = None
-        if self.alerts.commits():
-            first = new_payments.agg(F.min("processed_at").cast("string")).first()[0]
-            clearable = self.alerts.read().where(F.col("deadline") >= F.lit(first).cast(TIME))
-            cleared = clearable.join(_earliest(new_payments), KEY).where(in_time)
-        self.alerts.upsert(raised, batch_id, cleared)
+        raised = due.join(_earliest(offered), KEY, "left").where(~_in_time())
+        self.alerts.upsert(raised, batch_id, self._cleared_by(new_payments))
+
+    def _cleared_by(self, payments: DataFrame) -> DataFrame | None:
+        """The alerts of earlier batches that these payments turn out to have met in time."""
+        commits = self.alerts.commits()
+        if not commits:
+            return None
+        # As a literal, the earliest time lets the scan skip all older alerts.
+        first = payments.agg(F.min("processed_at").cast("string")).first()[0]
+        recent = F.col("deadline") >= F.lit(first).cast(TIME)
+        clearable = self.alerts.written_by(*commits).where(recent)
+        return clearable.join(_earliest(payments), KEY).where(_in_time())
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
+def _in_time() -> Column:
+    return (F.col("processed_at") <= F.col("deadline")).eqNullSafe(True)
+
+
 def _earliest(payments: DataFrame) -> DataFrame:
     return payments.groupBy(KEY).agg(F.min("processed_at").alias("processed_at"))
 

@@ -30,7 +30,7 @@ STATUSES = ["SUCCESS"] * 5 + ["FAILED"] * 2 + ["PENDING"] * 2 + [None]
 ODD_STATUSES = ["", " success ", "Failed", "REVERSED", "X" * 21]
 AMOUNTS = ["100"] * 6 + ["149", "149", "0", "-5", "999.99", "1000", "50000", "9999999999.99"]
 ODD_AMOUNTS = [None, "0.004", "0.005", "-0.005", "100.004", "9999999999.995", "99999999999999.9999"]
-NAMES = ["Alpha", "Alpha", "alpha", "Alpha ", "Bé", "Bé", 'a,"b"', "\\", "𝒳" * 20, "", None]
+NAMES = ["Alpha", "Alpha", "alpha", "Alpha ", "Bé", "Bé", 'a,"b"', "\\\r", "𝒳" * 20, "", None]
 
 AMOUNT_TEXTS = ["007", "1.005", "-1.005", "1.", ".5", "+1", "1e3", " 1", "1,250.00", "१२", "9" * 45]
 TIME_TEXTS = [

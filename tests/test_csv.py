@@ -96,6 +96,19 @@ def test_awkward_values_survive_an_export(spark, tmp_path):
     assert bag(read_csv(spark, path, TRANSACTIONS, multiline=True)) == bag(rows)
 
 
+def test_random_punctuation_survives_an_export_of_which_few_columns_are_read(spark, tmp_path):
+    draw = random.Random(0)
+
+    def text():
+        return "".join(draw.choices('a"",\\ #\n\r\0\x85\u2028\ufeff', k=draw.randint(1, 5)))
+
+    charges = [txn(text(), sender_upi=text(), bank=text(), city=text()) for _ in range(3000)]
+    rows = log(spark, charges)
+    exported = read_csv(spark, write_csv(rows, str(tmp_path), "x"), TRANSACTIONS, multiline=True)
+    for columns in (rows.columns, ["transaction_id", "bank"]):
+        assert bag(exported.select(columns)) == bag(rows.select(columns))
+
+
 def test_the_typed_reader_fails_on_an_unreadable_line(spark, tmp_path):
     (tmp_path / "p.csv").write_text(",".join(PAYMENTS.columns) + "\np,t,ten,SUCCESS,\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -103,7 +116,7 @@ def test_the_typed_reader_fails_on_an_unreadable_line(spark, tmp_path):
 
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
-    files = {"large": [f"line {n}" if n % 7 else "" for n in range(2000)], "a+b 100%é": ["only"]}
+    files = {"large": [f"line {n}" if n % 7 else "" for n in range(2000)], "a+b 100%é": ["a\rb"]}
     for name, lines in files.items():
         (tmp_path / f"{name}.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):

@@ -6,7 +6,7 @@ import pytest
 
 from settlebook.cli import jobs, main
 from settlebook.plans import daily, end_to_end, load, reporting
-from settlebook.plans.incremental import IncrementalReconciliation
+from settlebook.plans.incremental import CLOSING, IncrementalReconciliation
 from settlebook.plans.merge import MergedTable
 from settlebook.schema import PAYMENTS, TRANSACTIONS
 from settlebook.sources import inputs
@@ -188,7 +188,7 @@ def test_incremental_runs_touch_only_what_is_new(spark, tmp_path, monkeypatch):
         patch.setattr(KeyedTable, "upsert", stop)
         run(at(200))
     assert run(at(200)) == run(at(200)) == (["late"], {"Valid": 2, "Missing Payment": 1})
-    assert run(datetime.max) == (["early", "untimed"], {"Valid": 4})
+    assert run(CLOSING) == (["early", "untimed"], {"Valid": 4})
 
 
 def test_the_command_line_passes_options_and_saves_the_result(spark, sample_dir, tmp_path):

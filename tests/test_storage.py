@@ -1,18 +1,20 @@
 """Stored tables: their layout, and commits that are all or nothing."""
 
 from datetime import date
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from settlebook.cluster.files import SUPERSEDED, is_file
+from settlebook.cluster.scratch import Scratch, checkpoint_folder, spill
 from settlebook.operators.records import settlement_records
 from settlebook.plans.load import store_tables
 from settlebook.schema import PAYMENTS, TRANSACTIONS
 from settlebook.sources import inputs
 from settlebook.sources.commits import AppendTable, KeyedTable
-from settlebook.sources.files import SUPERSEDED, is_file
 from settlebook.sources.reports import replace_table
-from settlebook.sources.scratch import Scratch, checkpoint_folder, spill
 from settlebook.sources.warehouse import Warehouse
 from tests.support import bag, column, configured, final_plan, mapping
 
@@ -51,6 +53,11 @@ def test_a_month_and_status_are_read_from_their_own_folder(spark, warehouse, awk
     assert all("month_start=2024-03-01/status_group=FAILED" in path for path in part.inputFiles())
 
 
+def test_every_file_is_sorted_by_user(warehouse):
+    rows = warehouse.read(TRANSACTIONS).select(F.input_file_name(), "user_id").collect()
+    assert all(one[1] <= other[1] for one, other in pairwise(rows) if one[0] == other[0])
+
+
 def test_a_table_that_was_never_finished_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path)).read(PAYMENTS)

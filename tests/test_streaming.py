@@ -2,14 +2,17 @@
 
 import os
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from settlebook.queries import streams
+from settlebook.schema import TRANSACTIONS
 from settlebook.sources.commits import KeyedTable
 from settlebook.sources.inputs import stream_table
+from settlebook.streaming.history import History
 from settlebook.streaming.ingest import CsvIngest
 from settlebook.streaming.settlement import ConflictAlerts
 from tests.awkward_data import awkward_tables
@@ -19,6 +22,7 @@ from tests.support import (
     at,
     bag,
     column,
+    log,
     mapping,
     payment,
     statement_of,
@@ -71,6 +75,21 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, tmp_path,
     assert_matches_sql(result, write_tables(tmp_path / "whole", **tables), statement_of(job))
 
 
+def test_history_reads_only_the_batches_and_times_near_the_new_rows(spark, tmp_path):
+    history = History(spark, str(tmp_path), TRANSACTIONS.ddl, "created_at")
+    batches = [
+        [txn("long ago", datetime(2023, 5, 1))],
+        [txn("close", datetime(2023, 12, 31, 23, 59)), txn("too early", datetime(2023, 12, 31))],
+        [txn("untimed", None)],
+        [txn("new", datetime(2024, 1, 1)), txn("new and untimed", None)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        arrived = history.add(log(spark, rows), batch_id)
+    near = history.near(arrived, 60, before_batch=3)
+    assert sorted(column(near, "transaction_id")) == ["close", "untimed"]
+    assert not any("commit=0" in path for path in near.inputFiles())
+
+
 def test_an_unpaid_record_is_withdrawn_even_if_that_batch_fails_once(spark, tmp_path, monkeypatch):
     def classes():
         records = streams.stream_reconciliation(spark, str(tmp_path), str(tmp_path / "output"))
