@@ -28,7 +28,23 @@ def cohort_retention(transactions: DataFrame, wrap_months: bool = True) -> DataF
 
     With ``wrap_months`` whole years drop out of the offset, so month 13 merges with month 1.
     """
+    return _active_users(transactions, wrap_months).orderBy("cohort_month", "months_since_first")
 
+
+def retention_curves(transactions: DataFrame) -> DataFrame:
+    """The share of each cohort that is active in each later month, over any number of years."""
+    # The whole cohort is active in its first month, so that month has the most users.
+    size = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    return _active_users(transactions, wrap_months=False).select(
+        "cohort_month",
+        "months_since_first",
+        size.alias("cohort_size"),
+        "active_users",
+        percent(F.col("active_users"), size).alias("retention_pct"),
+    )
+
+
+def _active_users(transactions: DataFrame, wrap_months: bool) -> DataFrame:
     def offset(month: Column) -> Column:
         months = months_apart(F.col("cohort"), month)
         return months % 12 if wrap_months else months
@@ -42,18 +58,4 @@ def cohort_retention(transactions: DataFrame, wrap_months: bool = True) -> DataF
         )
         .groupBy("cohort_month", "months_since_first")
         .agg(F.count("*").alias("active_users"))
-        .orderBy("cohort_month", "months_since_first")
-    )
-
-
-def retention_curves(transactions: DataFrame) -> DataFrame:
-    """The share of each cohort that is active in each later month, over any number of years."""
-    # The whole cohort is active in its first month, so that month has the most users.
-    size = F.max("active_users").over(Window.partitionBy("cohort_month"))
-    return cohort_retention(transactions, wrap_months=False).select(
-        "cohort_month",
-        "months_since_first",
-        size.alias("cohort_size"),
-        "active_users",
-        percent(F.col("active_users"), size).alias("retention_pct"),
     )

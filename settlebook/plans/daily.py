@@ -12,6 +12,7 @@ from settlebook.functions.times import local_time, month_start
 from settlebook.operators.reconcile import daily_mart
 from settlebook.operators.records import settlement_records
 from settlebook.operators.worklists import anomaly_flags
+from settlebook.scaling.lookup import narrowed_to
 from settlebook.sources.reports import read_report, replace_table
 
 FLAGS_TABLE = "anomaly_flags"
@@ -34,7 +35,7 @@ def rewrite_anomaly_day(
         (created_at >= local_time(start - timedelta(seconds=DUPLICATE_WINDOW_S)))
         & (created_at < local_time(start + timedelta(days=1)))
     )
-    theirs = payments.join(relevant, "transaction_id", "left_semi")
+    theirs = narrowed_to(payments, relevant, ["transaction_id"])
     flags = anomaly_flags(relevant, theirs).where(F.col("txn_date") == day)
     stored = replace_table(flags.drop("txn_date"), f"{folder}/{FLAGS_TABLE}", f"txn_date={day}")
     return stored.withColumn("txn_date", F.lit(day)).select(flags.columns)

@@ -12,6 +12,7 @@ from settlebook.functions.rules import reconciliation_status
 from settlebook.functions.times import local_time
 from settlebook.operators.reconcile import class_totals
 from settlebook.operators.records import KEY, settled_pairs, settlement_records, unpaid_record_keys
+from settlebook.scaling.lookup import narrowed_to
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import AMOUNT, PAYMENTS, TIME
 from settlebook.sources.commits import AppendTable, KeyedTable
@@ -62,7 +63,7 @@ class IncrementalReconciliation:
                 # Most payments settle a transaction of the same run; only the rest look back.
                 waiting = scratch.spill(waiting)
                 earlier = transactions.where(_timed("created_at", None, since))
-                late = scratch.spill(settled_pairs(earlier, waiting))
+                late = scratch.spill(settled_pairs(narrowed_to(earlier, waiting, [KEY]), waiting))
                 withdrawn = unpaid_record_keys(late)
                 changed = changed.unionByName(late.withColumn("has_payment", F.lit(True)))
                 waiting = spread_join(waiting, withdrawn.select(KEY), [KEY], "left_anti")

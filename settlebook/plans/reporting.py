@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,20 @@ from settlebook.sources.reports import replace_table, write_reports
 
 CLEAN_VIEW = "v_clean_transactions"
 
+# What each row of an analysis report adds to the report's control total.
+_CONTROL_TERMS = {
+    "rfm_segments": "user_count",
+    "status_conflicts": "1",
+    "cohort_retention": "active_users",
+    "failure_rate_by_hour": "total_transactions",
+    "failure_rate_by_weekday": "total",
+    "failure_by_amount_band": "total_txns",
+    "failure_rate_by_city": "total",
+    "failure_rate_by_category": "total_txns",
+    "daily_trend": "total_txns",
+    "rolling_failure_rate": "total",
+}
+
 
 def publish_clean_view(raw: DataFrame, view: str = CLEAN_VIEW) -> None:
     """Make the clean rows available to SQL by name, without copying or changing ``raw``."""
@@ -80,31 +93,24 @@ def run_failure_analysis(
     Returns the rows and a control total of each report as stored: the transactions, users or
     conflicts that it accounts for.
     """
+    pairs = settled_pairs(transactions, payments)
     reports = {
-        "rfm_segments": (lambda: users.rfm_segments(transactions, as_of), "user_count"),
-        "status_conflicts": (
-            lambda: reconcile.status_conflicts(settled_pairs(transactions, payments)),
-            F.lit(1),
-        ),
-    }
-    of_the_log = {
-        cohorts.cohort_retention: "active_users",
-        failures.failure_rate_by_hour: "total_transactions",
-        failures.failure_rate_by_weekday: "total",
-        failures.failure_by_amount_band: "total_txns",
-        failures.failure_rate_by_city: "total",
-        failures.failure_rate_by_category: "total_txns",
-        trends.daily_trend: "total_txns",
-        trends.rolling_failure_rate: "total",
+        "rfm_segments": lambda: users.rfm_segments(transactions, as_of),
+        "status_conflicts": lambda: reconcile.status_conflicts(pairs),
+        "cohort_retention": lambda: cohorts.cohort_retention(transactions),
+        "failure_rate_by_hour": lambda: failures.failure_rate_by_hour(transactions),
+        "failure_rate_by_weekday": lambda: failures.failure_rate_by_weekday(transactions),
+        "failure_by_amount_band": lambda: failures.failure_by_amount_band(transactions),
+        "failure_rate_by_city": lambda: failures.failure_rate_by_city(transactions),
+        "failure_rate_by_category": lambda: failures.failure_rate_by_category(transactions),
+        "daily_trend": lambda: trends.daily_trend(transactions),
+        "rolling_failure_rate": lambda: trends.rolling_failure_rate(transactions),
     }
-    for analysis, control in of_the_log.items():
-        reports[analysis.__name__] = (partial(analysis, transactions), control)
-    builders = {name: build for name, (build, _) in reports.items()}
-    written = write_reports(transactions.sparkSession, folder, builders)
     totals = {
-        name: written[name].agg(
-            F.count("*").alias("row_count"), or_zero(F.sum(control)).alias("control_total")
+        name: report.agg(
+            F.count("*").alias("row_count"),
+            or_zero(F.sum(F.expr(_CONTROL_TERMS[name]))).alias("control_total"),
         )
-        for name, (_, control) in reports.items()
+        for name, report in write_reports(transactions.sparkSession, folder, reports).items()
     }
     return stack(**totals).withColumnRenamed("tbl", "report")

@@ -1,4 +1,4 @@
-"""The rows of earlier batches, kept on shared storage and looked up by time.
+"""The rows of earlier batches, kept on shared storage and looked up by key and time.
 
 Jobs that only ever compare rows close in time keep their memory here and not in executor state.
 Nothing expires, so a row may be any amount late, yet a batch reads only the times that it touches.
@@ -6,6 +6,7 @@ Nothing expires, so a row may be any amount late, yet a batch reads only the tim
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.times import duration, month_start
+from settlebook.scaling.lookup import narrowed_to
 from settlebook.schema import TIME
 from settlebook.sources.commits import AppendTable
 
@@ -37,7 +39,8 @@ def _month_of(time: Column) -> Column:
 class History:
     """An append-only table in folders by the month of ``time``, sorted by it within files."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, time: str):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str], time: str):
+        self.keys = keys
         self.time = F.col(time)
         self._table = AppendTable(spark, path, f"{ddl}, {_MONTH} int", partition_by=[_MONTH])
         self._months_by_commit: dict[int, list[int]] = {}
@@ -56,7 +59,7 @@ class History:
         return self._table.read().drop(_MONTH)
 
     def near(self, rows: DataFrame, reach_s: int, before_batch: int) -> DataFrame:
-        """At least those rows of earlier batches that lie within ``reach_s`` of one of ``rows``.
+        """At least those rows of earlier batches that are within ``reach_s`` of a row of their key.
 
         Rows without a time are near each other. The bounds reach the scan as literals, so that it
         skips commits, folders and row groups.
@@ -65,7 +68,8 @@ class History:
         spans = self._spans(rows, reach_s) if commits else []
         touched = [commit for commit in commits if self._overlaps(commit, spans)]
         wanted = reduce(or_, map(self._within, spans), F.lit(False))
-        return self._table.read(touched).where(wanted).drop(_MONTH)
+        close = self._table.read(touched).where(wanted).drop(_MONTH)
+        return narrowed_to(close, rows, self.keys) if touched else close
 
     def _spans(self, rows: DataFrame, reach_s: int) -> list[_Span]:
         """One span around the rows of each calendar month."""

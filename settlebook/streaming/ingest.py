@@ -10,7 +10,6 @@ from settlebook.cluster.concurrency import side_by_side
 from settlebook.cluster.scratch import Scratch
 from settlebook.functions.numbers import MONEY, money_total
 from settlebook.operators.quality import exclusion_reason
-from settlebook.scaling.skew import spread_join
 from settlebook.schema import TIME, TRANSACTIONS
 from settlebook.sources.commits import AppendTable
 from settlebook.sources.csv_lines import parse_lines
@@ -27,7 +26,9 @@ class CleanIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.clean = History(spark, f"{folder}/clean", TRANSACTIONS.feed_ddl, "created_at")
+        self.clean = History(
+            spark, f"{folder}/clean", TRANSACTIONS.feed_ddl, [TRANSACTIONS.key], TRANSACTIONS.time
+        )
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", f"{TRANSACTIONS.feed_ddl}, reason string, copies bigint"
         )
@@ -50,8 +51,7 @@ class CleanIngest(StreamJob):
 
     def _distinct_versions(self, valid: DataFrame, batch_id: int) -> DataFrame:
         """One row per content: whether it ``is_new``, and how many ``copies`` of it are repeats."""
-        ids = valid.select(TRANSACTIONS.key).distinct()
-        known = spread_join(self.clean.near(valid, 0, batch_id), ids, ids.columns, "left_semi")
+        known = self.clean.near(valid, 0, batch_id)
         arrived = F.col("arrived")
         is_new = F.bool_and(arrived)
         return (

@@ -30,7 +30,7 @@ class DuplicateFlags(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, window_s: int = DUPLICATE_WINDOW_S):
         super().__init__(spark, folder)
         self.window_s = window_s
-        self._charges = History(spark, f"{folder}/charges", _CHARGE_DDL, "created_at")
+        self._charges = History(spark, f"{folder}/charges", _CHARGE_DDL, CHARGE, "created_at")
         self.flags = KeyedTable(
             spark,
             f"{folder}/flags",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ class _TwoSidedJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._arrivals = History(spark, f"{folder}/arrivals", _ARRIVAL_DDL, "event_at")
+        self._arrivals = History(spark, f"{folder}/arrivals", _ARRIVAL_DDL, [KEY], "event_at")
 
     def writer(self, transactions: DataFrame, payments: DataFrame) -> DataStreamWriter:
         charges = transactions.select(*_CHARGE_COLUMNS, F.lit(False).alias("is_payment"))
@@ -123,6 +125,7 @@ class SettlementTimeouts(_TwoSidedJob):
             new_payments.select(KEY, "processed_at")
         )
         # A payment may precede its transaction by any margin, so it waits until that has been seen.
+        # Looking back one day retires nearly all the others, and those that stay do no harm.
         old_charges, _ = _sides(self._arrivals.near(arrived, _DAY_S, batch_id))
         unclaimed = _earliest(offered).join(new_charges.union(old_charges), KEY, "left_anti")
         self._waiting.append(unclaimed, batch_id)
@@ -164,10 +167,11 @@ class ConflictAlerts(StreamJob):
     with the log; it is kept on disk in RocksDB, where a batch costs only one lookup per new row.
     """
 
-    settings = {
+    settings: ClassVar[Mapping[str, str]] = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
+        # One store per partition instead of four.
         "spark.sql.streaming.join.stateFormatVersion": "3",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.times import duration
 from settlebook.scaling.components import connected_components
+from settlebook.scaling.lookup import BROADCAST_KEYS_SETTING, narrowed_to
 from settlebook.scaling.neighbours import with_neighbours
 from settlebook.scaling.ordering import (
     exact_percentile,
@@ -82,6 +83,13 @@ def test_a_spread_join_leaves_no_task_with_a_crowded_key(spark, skewed, how):
     assert largest_task_share(spread_join(skewed, others, ["key"], how)) < 1 / 4
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(3, 3), (2, 100)])
+def test_keys_are_broadcast_only_up_to_the_limit(spark, limit, kept):
+    with configured(spark, {BROADCAST_KEYS_SETTING: limit}):
+        narrowed = narrowed_to(spark.range(100), spark.range(3), ["id"])
+    assert column(narrowed, "id") == list(range(kept))
+
+
 def test_a_full_join_cannot_be_spread(skewed):
     with pytest.raises(ValueError, match="cannot spread"):
         spread_join(skewed, skewed, ["key"], "full")

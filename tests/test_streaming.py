@@ -76,11 +76,11 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, tmp_path,
 
 
 def test_history_reads_only_the_batches_and_times_near_the_new_rows(spark, tmp_path):
-    history = History(spark, str(tmp_path), TRANSACTIONS.ddl, "created_at")
+    history = History(spark, str(tmp_path), TRANSACTIONS.ddl, ["user_id"], "created_at")
     batches = [
         [txn("long ago", datetime(2023, 5, 1))],
         [txn("close", datetime(2023, 12, 31, 23, 59)), txn("too early", datetime(2023, 12, 31))],
-        [txn("untimed", None)],
+        [txn("untimed", None), txn("of another user", None, user_id="other")],
         [txn("new", datetime(2024, 1, 1)), txn("new and untimed", None)],
     ]
     for batch_id, rows in enumerate(batches):
