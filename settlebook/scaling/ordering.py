@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -54,33 +55,27 @@ def with_tiles(rows: DataFrame, scores: Mapping[str, str], tiebreak: str, tiles:
     sort finds the last row of each tile for all scores together, and every row is then compared
     with those few. ``rows`` is read more than once, so pass a stored frame.
     """
-    sort_keys = [_sort_key(index, name, tiebreak) for index, name in enumerate(scores.values())]
-    keyed = rows.select(F.inline(F.array(*sort_keys)))
+    keys = {
+        score: F.struct(F.col(measure).isNull().alias("absent"), measure, tiebreak)
+        for score, measure in scores.items()
+    }
+    # One stretch of the sort per score, in which the columns of the other scores are null.
+    stretches = [rows.select(key.alias(score)) for score, key in keys.items()]
+    keyed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stretches)
     blocks = range_blocks(keyed, keyed.columns)
     sizes = sorted(blocks.groupBy(BLOCK).count().collect())
     count = sum(size for _, size in sizes) // len(scores)
     small, larger_tiles = divmod(count, tiles)
     tile_ends = {tile * small + min(tile, larger_tiles) for tile in range(1, tiles)}
-    positions = [index * count + end for index in range(len(scores)) for end in tile_ends]
+    positions = [stretch * count + end for stretch in range(len(scores)) for end in tile_ends]
     borders = _rows_at(blocks, keyed.columns, sizes, positions)
 
-    def literal(border: Row) -> Column:
-        return F.struct(*map(F.lit, border)).cast(keyed.schema.simpleString())
-
-    def tile(index: int) -> Column:
-        passed = [sort_keys[index] > literal(row) for row in borders if row.measure == index]
+    def tile(score: str) -> Column:
+        limits = [F.struct(*map(F.lit, row[score])) for row in borders if row[score] is not None]
+        passed = [keys[score] > limit.cast(keyed.schema[score].dataType) for limit in limits]
         return sum((border.cast("int") for border in passed), F.lit(1))
 
-    return rows.withColumns({score: tile(index) for index, score in enumerate(scores)})
-
-
-def _sort_key(index: int, measure: str, tiebreak: str) -> Column:
-    return F.struct(
-        F.lit(index).alias("measure"),
-        F.col(measure).isNull().alias("absent"),
-        F.col(measure).cast("decimal(38,6)").alias("value"),
-        F.col(tiebreak).alias("tiebreak"),
-    )
+    return rows.withColumns({score: tile(score) for score in scores})
 
 
 def _rows_at(
