@@ -10,37 +10,50 @@ from pyspark.sql import functions as F
 from settlebook.cluster.scratch import spill
 from settlebook.functions.rules import settlement_gap
 from settlebook.functions.times import hour_label, in_seconds, local_time
-from settlebook.models.additive import ROBUST_LOSS, count_cells, fit_additive
+from settlebook.models.additive import ROBUST_LOSS, AdditiveModel, count_cells, fit_additive
 from settlebook.operators.records import settlement_records
 
 DIMENSIONS = ("bank", "upi_app", "hour")
 RIDGE = 0.0005
 
 
-def settlement_delay(
-    transactions: DataFrame, payments: DataFrame, train_before: datetime
-) -> DataFrame:
-    """Learn from the delays that had ended by ``train_before``, and predict those begun since.
-
-    A delay runs to the first payment that does not precede the transaction. Bank, app and hour each
-    multiply it, and the fit aims at the typical delay, as a few settlements take weeks.
-    """
+def first_settlements(transactions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each transaction with the ``actual_seconds`` to its first payment that is not earlier."""
     settled_at = F.min(F.when(F.col("processed_at") >= F.col("created_at"), F.col("processed_at")))
-    delays = spill(
+    return (
         settlement_records(transactions, payments)
         .groupBy("transaction_id", "created_at", "bank", "upi_app")
         .agg(settled_at.alias("processed_at"))
-        .withColumn("hour", hour_label(F.col("created_at")))
-        .withColumn("seconds", in_seconds(settlement_gap()))
+        .withColumn("actual_seconds", in_seconds(settlement_gap()))
     )
 
-    cutoff = local_time(train_before)
+
+def fit_delay(settled: DataFrame) -> AdditiveModel:
+    """Learn from settled rows of ``first_settlements`` how bank, app and hour multiply the delay.
+
+    The fit aims at the typical delay rather than the mean, as a few settlements take weeks.
+    """
     # Steps of a tenth on the log scale keep the number of cells independent of the number of rows.
-    outcome = F.floor(F.log1p("seconds") * 10 + 0.5) / 10
-    cells = count_cells(delays.where(F.col("processed_at") < cutoff), DIMENSIONS, outcome)
-    model = fit_additive(cells, ROBUST_LOSS, RIDGE, tolerance=1e-2)
-    return delays.where(F.col("created_at") >= cutoff).select(
-        "transaction_id",
-        F.col("seconds").alias("actual_seconds"),
-        F.greatest(F.expm1(model.score()), F.lit(0.0)).alias("predicted_seconds"),
-    )
+    outcome = F.floor(F.log1p("actual_seconds") * 10 + 0.5) / 10
+    cells = count_cells(_with_hour(settled.where(outcome.isNotNull())), DIMENSIONS, outcome)
+    return fit_additive(cells, ROBUST_LOSS, RIDGE, tolerance=1e-2)
+
+
+def with_predicted_delay(transactions: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Add each transaction's expected delay. This is a projection, so it works on streams."""
+    seconds = F.greatest(F.expm1(model.score()), F.lit(0.0)).alias("predicted_seconds")
+    return _with_hour(transactions).select(*transactions.columns, seconds)
+
+
+def settlement_delay(
+    transactions: DataFrame, payments: DataFrame, train_before: datetime
+) -> DataFrame:
+    """Learn from the delays that had ended by ``train_before``, and predict those begun since."""
+    delays, cutoff = spill(first_settlements(transactions, payments)), local_time(train_before)
+    model = fit_delay(delays.where(F.col("processed_at") < cutoff))
+    predicted = with_predicted_delay(delays.where(F.col("created_at") >= cutoff), model)
+    return predicted.select("transaction_id", "actual_seconds", "predicted_seconds")
+
+
+def _with_hour(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("hour", hour_label(F.col("created_at")))

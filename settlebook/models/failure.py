@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.rules import failed, first_match
 from settlebook.functions.times import hour_label, local_time
-from settlebook.models.additive import LOG_LOSS, count_cells, fit_additive, sigmoid
+from settlebook.models.additive import LOG_LOSS, AdditiveModel, count_cells, fit_additive, sigmoid
 from settlebook.operators.failures import amount_band
 
 ODDS_DIMENSIONS = ("upi_app", "bank", "device_type", "hour")
@@ -44,17 +44,25 @@ def adjusted_failure_odds(
     )
 
 
-def failure_risk(transactions: DataFrame, train_before: datetime) -> DataFrame:
-    """Learn from the earlier transactions, and give each later one its chance of failing."""
-    featured = _with_features(transactions)
-    training = F.col("created_at") < local_time(train_before)
-    cells = count_cells(featured.where(training), RISK_DIMENSIONS, _is_failed())
+def fit_failure_risk(transactions: DataFrame) -> AdditiveModel:
+    """Learn the odds of failure from app, bank, device, hour and size of payment."""
+    cells = count_cells(_with_features(transactions), RISK_DIMENSIONS, _is_failed())
     rows = cells.agg(F.sum("count")).first()[0] or 1
-    model = fit_additive(cells, LOG_LOSS, max(RISK_PRIOR_ROWS / rows, _LEAST_RIDGE), tolerance=1e-2)
-    return featured.where(~training).select(
-        "transaction_id",
-        _is_failed().alias("is_failed"),
-        sigmoid(model.score()).alias("failure_probability"),
+    return fit_additive(cells, LOG_LOSS, max(RISK_PRIOR_ROWS / rows, _LEAST_RIDGE), tolerance=1e-2)
+
+
+def with_failure_probability(transactions: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Add each transaction's chance of failing. This is a projection, so it works on streams."""
+    chance = sigmoid(model.score()).alias("failure_probability")
+    return _with_features(transactions).select(*transactions.columns, chance)
+
+
+def failure_risk(transactions: DataFrame, train_before: datetime) -> DataFrame:
+    """Learn from the earlier transactions, and set each later one's chance beside its outcome."""
+    earlier = F.col("created_at") < local_time(train_before)
+    model = fit_failure_risk(transactions.where(earlier))
+    return with_failure_probability(transactions.where(~earlier), model).select(
+        "transaction_id", _is_failed().alias("is_failed"), "failure_probability"
     )
 
 

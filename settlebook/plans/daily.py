@@ -7,12 +7,14 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import Scratch
 from settlebook.functions.rules import DUPLICATE_WINDOW_S
 from settlebook.functions.times import local_time, month_start
 from settlebook.operators.reconcile import daily_mart
 from settlebook.operators.records import settlement_records
 from settlebook.operators.worklists import anomaly_flags
 from settlebook.scaling.lookup import narrowed_to
+from settlebook.scaling.skew import shuffle_partitions
 from settlebook.sources.reports import read_report, replace_table
 
 FLAGS_TABLE = "anomaly_flags"
@@ -21,8 +23,11 @@ MART_TABLE = "reconciliation_mart"
 
 def write_anomaly_flags(transactions: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
     """Rebuild the table of flagged transactions, a folder per day, and return it."""
-    flags = anomaly_flags(transactions, payments).hint("rebalance", "txn_date")
-    return replace_table(flags, folder, FLAGS_TABLE, partition_by=["txn_date"])
+    with Scratch(transactions.sparkSession) as scratch:
+        flags = scratch.spill(anomaly_flags(transactions, payments))
+        # Ranges give each writer a few days or a part of a busy one, so files are few and even.
+        by_day = flags.repartitionByRange(shuffle_partitions(flags), "txn_date", "transaction_id")
+        return replace_table(by_day, folder, FLAGS_TABLE, partition_by=["txn_date"])
 
 
 def rewrite_anomaly_day(

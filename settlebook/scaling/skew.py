@@ -42,6 +42,11 @@ def rows_per_key(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks read a shuffle in the frame's session."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_crowding(
     rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
 ) -> Column | None:
@@ -68,8 +73,7 @@ def find_crowding(
     if not heaviest:
         return None
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hits_per_task = max(hits_at_limit, sum(heaviest.values()) / partitions)
+    hits_per_task = max(hits_at_limit, sum(heaviest.values()) / shuffle_partitions(rows))
     # Rounding up to powers of two leaves a row only a few set lookups.
     tiers = defaultdict(list)
     for value, hits in heaviest.items():

@@ -1,6 +1,8 @@
 """What the writing jobs leave behind, also when they are stopped or run twice."""
 
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -197,6 +199,11 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, sample_dir,
     assert set(column(spark.read.parquet(saved), "age_band")) == {"0-7"}
 
 
+def test_the_index_lists_exactly_the_jobs():
+    index = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", index, re.MULTILINE)) == sorted(jobs())
+
+
 def test_the_command_line_prints_the_result(spark, sample_dir, capsys):
     main(["raw_record_count", sample_dir])
     assert str(inputs.transaction_feed(spark, sample_dir).count()) in capsys.readouterr().out

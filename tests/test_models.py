@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook.functions.times import local_time
-from settlebook.models import failure, outliers, traffic
+from settlebook.models import delay, failure, outliers, traffic
 from settlebook.queries import predictions
 from settlebook.queries.period import AS_OF, FORECAST_FROM, TRAIN_BEFORE
 from settlebook.queries.shared_sql import GAP, RECORDS
@@ -125,6 +125,20 @@ def test_predictions_do_not_depend_on_the_outcomes_that_they_predict(spark, samp
     assert bag(loads[0].drop(*actuals)) == bag(loads[1].drop(*actuals))
 
 
+def test_fitted_models_score_a_stream_with_values_they_never_met(spark, sample_dir, tmp_path):
+    books = inputs.books(spark, sample_dir)
+    risk = failure.fit_failure_risk(books[0])
+    wait = delay.fit_delay(delay.first_settlements(*books))
+    landing = write_tables(tmp_path, gateway_txns=[txn("t", bank="A new bank")])
+    arriving = inputs.stream_table(spark, landing, "gateway_txns")
+    scored = delay.with_predicted_delay(failure.with_failure_probability(arriving, risk), wait)
+    writer = scored.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    (row,) = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert 0.01 < row.failure_probability < 0.5
+    assert 1 < row.predicted_seconds < 300
+
+
 def test_the_same_transaction_is_unusual_for_one_user_and_usual_for_another(spark):
     charges, paid = [], []
 
