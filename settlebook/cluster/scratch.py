@@ -53,7 +53,7 @@ class Scratch:
         """Write the rows once and return them as written."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
         return self

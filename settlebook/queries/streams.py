@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from settlebook.cluster.scratch import new_folder
 from settlebook.schema import TRANSACTIONS
 from settlebook.sources.inputs import stream_lines, stream_table
+from settlebook.streaming.conflicts import ConflictAlerts
 from settlebook.streaming.ingest import CleanIngest, CsvIngest
 from settlebook.streaming.monitoring import DuplicateFlags, HourlyFailureRates
-from settlebook.streaming.settlement import ConflictAlerts, LiveReconciliation, SettlementTimeouts
+from settlebook.streaming.settlement import LiveReconciliation, SettlementTimeouts
 
 
 def ingest_csv_files(

@@ -59,6 +59,10 @@ class AppendTable:
         """The rows of the given commits, by default of all finished ones."""
         return self.read_numbered(self.commits() if commits is None else commits).drop(COMMIT)
 
+    def last_before(self, commit: int) -> DataFrame:
+        """The rows of the latest earlier commit, for a table that each commit restates in full."""
+        return self.read(self.commits(commit)[-1:])
+
     def read_numbered(self, commits: Sequence[int]) -> DataFrame:
         """The rows of the given commits, each with its ``commit``."""
         if not commits:

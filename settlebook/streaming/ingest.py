@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from settlebook.cluster.concurrency import side_by_side
 from settlebook.cluster.scratch import Scratch
@@ -33,8 +32,8 @@ class CleanIngest(StreamJob):
             spark, f"{folder}/quarantine", f"{TRANSACTIONS.feed_ddl}, reason string, copies bigint"
         )
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.withColumn("reason", exclusion_reason()).writeStream.foreachBatch(self.process)
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.withColumn("reason", exclusion_reason())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(F.col("reason").isNull()).drop("reason")
@@ -94,8 +93,8 @@ class CsvIngest(StreamJob):
             f" first_created_at {TIME}, last_created_at {TIME}",
         )
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self.process)
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return lines.select("file_name", "line_text")
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         readable = F.col("readable")

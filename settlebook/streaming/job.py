@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 # Keeps one job's settings from a job that another thread starts at the same moment.
 _STARTING = threading.Lock()
@@ -28,8 +28,12 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The query up to its sink."""
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The stream whose new and changed rows are handed to ``process``."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int, /) -> None:
+        """Bring the stored tables up to date with one batch, which may be a replay."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -38,14 +42,20 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '1 minute', or without one until all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = (
+            self.prepare(*streams)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.process)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+        )
         conf = self.spark.conf
         with _STARTING:
             unset = [name for name in self.settings if conf.get(name, None) is None]
             try:
                 for name in unset:
                     conf.set(name, self.settings[name])
-                return writer.trigger(**trigger).start()
+                return writer.start()
             finally:
                 for name in unset:
                     conf.unset(name)

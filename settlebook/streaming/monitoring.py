@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from settlebook.functions.numbers import MONEY, money_total
 from settlebook.functions.rules import DUPLICATE_WINDOW_S, failed
@@ -38,9 +37,8 @@ class DuplicateFlags(StreamJob):
             ["transaction_id"],
         )
 
-    def writer(self, transactions: DataFrame) -> DataStreamWriter:
-        charges = transactions.select("transaction_id", *CHARGE, "created_at")
-        return charges.writeStream.foreachBatch(self.process)
+    def prepare(self, transactions: DataFrame) -> DataFrame:
+        return transactions.select("transaction_id", *CHARGE, "created_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._charges.add(batch, batch_id)
@@ -77,12 +75,11 @@ class HourlyFailureRates(StreamJob):
             ["hour_start", "bank"],
         )
 
-    def writer(self, transactions: DataFrame) -> DataStreamWriter:
+    def prepare(self, transactions: DataFrame) -> DataFrame:
         hour = hour_start(F.col("created_at")).alias("hour_start")
-        rates = failure_breakdown(
+        return failure_breakdown(
             transactions, hour, "bank", failed_volume_inr=money_total("amount", failed())
         )
-        return rates.writeStream.outputMode("update").foreachBatch(self.process)
 
     def process(self, changed_hours: DataFrame, batch_id: int) -> None:
         if self.hours.has(batch_id):

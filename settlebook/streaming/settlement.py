@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Mapping
-from typing import ClassVar
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from settlebook.cluster.scratch import Scratch
 from settlebook.functions import rules
@@ -25,6 +19,7 @@ _ARRIVAL_DDL = (
     f"{PAYMENTS.ddl}, amount {AMOUNT}, status string, upi_app string, bank string,"
     f" created_at {TIME}, is_payment boolean, event_at {TIME}"
 )
+_WAITING_COLUMNS = [KEY, "processed_at"]
 _DAY_S = 86_400
 
 
@@ -35,18 +30,11 @@ class _TwoSidedJob(StreamJob):
         super().__init__(spark, folder)
         self._arrivals = History(spark, f"{folder}/arrivals", _ARRIVAL_DDL, [KEY], "event_at")
 
-    def writer(self, transactions: DataFrame, payments: DataFrame) -> DataStreamWriter:
+    def prepare(self, transactions: DataFrame, payments: DataFrame) -> DataFrame:
         charges = transactions.select(*_CHARGE_COLUMNS, F.lit(False).alias("is_payment"))
         timed = payments.dropna(subset=[KEY, "processed_at"]).withColumn("is_payment", F.lit(True))
-        return (
-            charges.unionByName(timed, allowMissingColumns=True)
-            .withColumn("event_at", F.coalesce("created_at", "processed_at"))
-            .writeStream.foreachBatch(self.process)
-        )
-
-    @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored result up to date with one batch of arrivals."""
+        arrivals = charges.unionByName(timed, allowMissingColumns=True)
+        return arrivals.withColumn("event_at", F.coalesce("created_at", "processed_at"))
 
 
 def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -121,9 +109,7 @@ class SettlementTimeouts(_TwoSidedJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._arrivals.add(batch, batch_id)
         new_charges, new_payments = _sides(arrived)
-        offered = self._waiting.read(self._waiting.commits(batch_id)[-1:]).union(
-            new_payments.select(KEY, "processed_at")
-        )
+        offered = self._waiting.last_before(batch_id).union(new_payments.select(_WAITING_COLUMNS))
         # A payment may precede its transaction by any margin, so it waits until that has been seen.
         # Looking back one day retires nearly all the others, and those that stay do no harm.
         old_charges, _ = _sides(self._arrivals.near(arrived, _DAY_S, batch_id))
@@ -157,38 +143,3 @@ def _in_time() -> Column:
 
 def _earliest(payments: DataFrame) -> DataFrame:
     return payments.groupBy(KEY).agg(F.min("processed_at").alias("processed_at"))
-
-
-class ConflictAlerts(StreamJob):
-    """Appends one alert for each failed payment of a successful transaction.
-
-    The two may lie any time apart, so time cannot narrow the search and this is a stream-stream
-    join without a watermark. Its state, the successful transactions and the failed payments, grows
-    with the log; it is kept on disk in RocksDB, where a batch costs only one lookup per new row.
-    """
-
-    settings: ClassVar[Mapping[str, str]] = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        # One store per partition instead of four.
-        "spark.sql.streaming.join.stateFormatVersion": "3",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    _DDL = (
-        f"payment_id string, transaction_id string, user_id string, amount {AMOUNT},"
-        f" upi_app string, bank string, created_at {TIME}, processed_at {TIME}, alert_level string"
-    )
-
-    def writer(self, transactions: DataFrame, payments: DataFrame) -> DataStreamWriter:
-        alerts = (
-            transactions.join(payments, KEY)
-            .where(rules.statuses_conflict())
-            .withColumn("alert_level", F.lit(rules.CONFLICT_ALERT))
-            .select(StructType.fromDDL(self._DDL).names)
-        )
-        return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._DDL).parquet(f"{self.folder}/alerts")

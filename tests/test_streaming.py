@@ -12,9 +12,9 @@ from settlebook.queries import streams
 from settlebook.schema import TRANSACTIONS
 from settlebook.sources.commits import KeyedTable
 from settlebook.sources.inputs import stream_table
+from settlebook.streaming.conflicts import ConflictAlerts
 from settlebook.streaming.history import History
 from settlebook.streaming.ingest import CsvIngest
-from settlebook.streaming.settlement import ConflictAlerts
 from tests.awkward_data import awkward_tables
 from tests.support import (
     arrow_table,
@@ -116,6 +116,21 @@ def test_only_a_payment_processed_in_time_prevents_or_clears_an_alert(spark, tmp
     assert alerts(gateway_txns=[txn("prepaid")]) == ["b"]
 
 
+def test_each_later_failure_of_an_old_transaction_alerts_once(spark, tmp_path):
+    def alerts(**arrivals):
+        deliver(tmp_path, **arrivals)
+        folders = str(tmp_path), str(tmp_path / "output")
+        return sorted(column(streams.stream_status_conflict_alerts(spark, *folders), "payment_id"))
+
+    def failure(payment_id, transaction_id):
+        return payment(payment_id, transaction_id, None, status="FAILED")
+
+    assert alerts(gateway_txns=[txn("t"), txn("declined", status="FAILED")], payments=[]) == []
+    assert alerts(payments=[failure("1", "t"), failure("expected", "declined")]) == ["1"]
+    assert alerts(payments=[failure("2", "t")]) == ["1", "2"]
+    assert spark.read.parquet(str(tmp_path / "output/waiting_payments")).isEmpty()
+
+
 def test_each_landed_file_is_loaded_once_however_old_its_date(spark, tmp_path):
     landing, output = tmp_path / "transactions", tmp_path / "output"
     landing.mkdir()
