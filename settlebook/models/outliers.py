@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from settlebook.cluster.scratch import checkpoint, spill
@@ -34,10 +34,25 @@ def unusual_transaction_scores(
     ``prior_rows`` transactions of the population, which are all that a newcomer is held to.
     """
     measured = spill(_measure(transactions, payments))
+    profiles, population = _habits(measured)
+    scores = {f"{trait}_z": _standard_score(trait, population, prior_rows) for trait in _TRAITS}
+    scores["setting_surprise"] = F.sqrt(F.log(F.col("in_usual_setting") / F.col("in_setting")))
+    return (
+        spread_join(measured, profiles, ["user_id", "setting"])
+        .withColumns(scores)
+        .select("transaction_id", "user_id", "amount", "created_at", *scores)
+        .withColumn("unusual_score", F.sqrt(sum(or_zero(name) ** 2 for name in scores)))
+        .withColumn("is_unusual", F.col("unusual_score") >= threshold)
+    )
+
+
+def _habits(measured: DataFrame) -> tuple[DataFrame, Row]:
+    """The traits' counts, sums and sums of squares: per user on each setting's row, and overall."""
     moments = {}
     for trait in _TRAITS:
         value = F.col(f"{trait}_x")
-        moments |= {f"{trait}_n": F.count(value), f"{trait}_sum": F.sum(value)}
+        moments[f"{trait}_n"] = F.count(value)
+        moments[f"{trait}_sum"] = F.sum(value)
         moments[f"{trait}_squares"] = F.sum(value * value)
     by_setting = checkpoint(
         measured.groupBy("user_id", "setting").agg(
@@ -45,38 +60,28 @@ def unusual_transaction_scores(
             *[moment.alias(name) for name, moment in moments.items()],
         )
     )
-    population = by_setting.agg(*[F.sum(name).alias(name) for name in moments]).first()
     user = Window.partitionBy("user_id")
-    profiles = by_setting.withColumns(
-        {
-            "in_usual_setting": F.max("in_setting").over(user),
-            **{name: F.sum(name).over(user) for name in moments},
-        }
-    )
+    of_user = {name: F.sum(name).over(user) for name in moments}
+    of_user["in_usual_setting"] = F.max("in_setting").over(user)
+    population = by_setting.agg(*[F.sum(name).alias(name) for name in moments]).first()
+    return by_setting.withColumns(of_user), population
 
-    def standard_score(trait: str) -> Column:
-        value, everyone = F.col(f"{trait}_x"), population[f"{trait}_n"] or 1
 
-        def mean_of_others(moment: str, own: Column) -> Column:
-            prior = prior_rows * (population[moment] or 0.0) / everyone
-            return (F.col(moment) - own + prior) / (F.col(f"{trait}_n") - 1 + prior_rows)
+def _standard_score(trait: str, population: Row, prior_rows: int) -> Column:
+    """The row's distance from its user's other rows, so that an outlier cannot excuse itself."""
+    value, everyone = F.col(f"{trait}_x"), population[f"{trait}_n"] or 1
 
-        mean = mean_of_others(f"{trait}_sum", value)
-        variance = mean_of_others(f"{trait}_squares", value * value) - mean * mean
-        return (value - mean) / F.sqrt(F.greatest(variance, F.lit(_TRAITS[trait] ** 2)))
+    def mean_of_others(moment: str, own: Column) -> Column:
+        prior = prior_rows * (population[moment] or 0.0) / everyone
+        return (F.col(moment) - own + prior) / (F.col(f"{trait}_n") - 1 + prior_rows)
 
-    scores = {f"{trait}_z": standard_score(trait) for trait in _TRAITS}
-    scores["setting_surprise"] = F.sqrt(F.log(F.col("in_usual_setting") / F.col("in_setting")))
-    return (
-        spread_join(measured, profiles, ["user_id", "setting"])
-        .withColumns(scores)
-        .select("transaction_id", "user_id", "amount", "created_at", *scores)
-        .withColumn("unusual_score", F.sqrt(sum(or_zero(name) ** 2 for name in scores)))
-        .withColumn("is_unusual", F.col("unusual_score") >= threshold)
-    )
+    mean = mean_of_others(f"{trait}_sum", value)
+    variance = mean_of_others(f"{trait}_squares", value * value) - mean * mean
+    return (value - mean) / F.sqrt(F.greatest(variance, F.lit(_TRAITS[trait] ** 2)))
 
 
 def _measure(transactions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each transaction with its ``setting`` and the value ``<trait>_x`` of each trait."""
     settled = with_payment_facts(
         transactions,
         payments,

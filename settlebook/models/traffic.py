@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from settlebook.cluster.scratch import checkpoint
 from settlebook.functions.numbers import or_zero
-from settlebook.functions.times import clock_seconds, duration, hour_start, local_time
+from settlebook.functions.times import clock_seconds, hour_start, local_time
 from settlebook.operators.failures import failure_breakdown
 
-_HOUR_S = 3_600
+_HOUR = timedelta(hours=1)
 _DAY_S = 86_400
 
 
@@ -30,19 +30,11 @@ def hourly_load_forecast(
     day of the month. Failures follow from the hour's usual rate. After the first aggregate there is
     one row per hour, however large the log is.
     """
-    first, hour = local_time(start), F.col("hour_start")
-    created_at = F.col("created_at")
-    relevant = transactions.where(
-        (created_at >= first - duration(history_days * _DAY_S)) & (created_at < local_time(end))
-    )
-    observed = checkpoint(failure_breakdown(relevant, hour_start(created_at).alias("hour_start")))
-    step = duration(_HOUR_S)
-    calendar = observed.select(
-        F.sequence(F.least(F.min(hour), first), local_time(end) - step, step).alias("hours")
-    ).select(F.explode("hours").alias("hour_start"))
-    hours = calendar.join(observed, "hour_start", "left").fillna(0, ["total", "failed"])
-
-    day = (clock_seconds(hour) - clock_seconds(first)) / _DAY_S
+    if start != start.replace(minute=0, second=0, microsecond=0) or end - start < _HOUR:
+        raise ValueError("a forecast starts on the hour and covers at least one")
+    hours = _hourly_counts(transactions, start - timedelta(days=history_days), start, end)
+    hour = F.col("hour_start")
+    day = (clock_seconds(hour) - clock_seconds(local_time(start))) / _DAY_S
     past, recent = day < 0, (day < 0) & (day >= -level_days)
     traffic, everything = F.when(past, F.col("total")), Window.partitionBy()
 
@@ -73,3 +65,24 @@ def hourly_load_forecast(
             "forecast_failed",
         )
     )
+
+
+def _hourly_counts(
+    transactions: DataFrame, earliest: datetime, start: datetime, end: datetime
+) -> DataFrame:
+    """``total`` and ``failed`` of every hour up to ``end``, zero where nothing happened.
+
+    They begin with the first transaction from ``earliest`` on, and no later than ``start``.
+    """
+    created_at, step = F.col("created_at"), F.lit(_HOUR)
+    relevant = (created_at >= local_time(earliest)) & (created_at < local_time(end))
+    observed = checkpoint(
+        failure_breakdown(transactions.where(relevant), hour_start(created_at).alias("hour_start"))
+    )
+    first = F.least(F.min("hour_start"), local_time(start))
+    return (
+        observed.select(F.sequence(first, local_time(end) - step, step).alias("hours"))
+        .select(F.explode("hours").alias("hour_start"))
+        .join(observed, "hour_start", "left")
+        .fillna(0, ["total", "failed"])
+    )

@@ -1,5 +1,7 @@
 """The models reach their optimum, beat naive predictions on held-out rows, and never peek."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -125,6 +127,23 @@ def test_predictions_do_not_depend_on_the_outcomes_that_they_predict(spark, samp
     assert bag(loads[0].drop(*actuals)) == bag(loads[1].drop(*actuals))
 
 
+def test_a_steady_daily_pattern_is_forecast_exactly(spark):
+    hours = [(9, "SUCCESS"), (9, "SUCCESS"), (9, "FAILED"), (0, "SUCCESS")]
+    charges = [
+        txn(f"{day}-{n}", datetime(2024, 12, day, hour), status=status)
+        for day in range(1, 32)
+        for n, (hour, status) in enumerate(hours)
+    ]
+    forecast = traffic.hourly_load_forecast(log(spark, charges), FORECAST_FROM, AS_OF)
+    shape = set(bag(forecast.select(F.hour("hour_start"), "forecast_txns", "forecast_failed")))
+    assert {row for row in shape if row[1]} == {(0, 1, 0), (9, 3, 1)}
+
+
+def test_a_forecast_must_start_on_the_hour(spark):
+    with pytest.raises(ValueError, match="on the hour"):
+        traffic.hourly_load_forecast(log(spark, []), datetime(2025, 1, 1, 0, 30), AS_OF)
+
+
 def test_fitted_models_score_a_stream_with_values_they_never_met(spark, sample_dir, tmp_path):
     books = inputs.books(spark, sample_dir)
     risk = failure.fit_failure_risk(books[0])
