@@ -7,7 +7,7 @@ import pytest
 
 from settlebook.cli import jobs
 from settlebook.operators import cohorts, failures, trends, users
-from tests.support import column, log, mapping, txn
+from tests.support import bag, column, log, mapping, txn
 
 DAY = 86_400
 
@@ -77,6 +77,14 @@ def test_larger_quintiles_come_first_and_no_spend_ranks_last(spark):
     assert column(scores, "frequency_score") == [1, 1, 2, 2, 3, 4, 5]
 
 
+def test_a_handle_shared_by_many_users_and_a_chain_beyond_it_form_one_group(spark):
+    crowd = [txn(str(n), user_id=f"u{n}", sender_upi="shared") for n in range(20_000)]
+    handles = [("u7", "x"), ("b", "x"), ("b", "y"), ("a", "y"), ("a", ""), ("alone", "")]
+    chain = [txn(user + handle, user_id=user, sender_upi=handle) for user, handle in handles]
+    groups = users.linked_user_accounts(log(spark, crowd + chain)).drop("user_id")
+    assert bag(groups) == {("a", 20_002, 20_005): 20_002, ("alone", 1, 1): 1}
+
+
 def test_recency_is_measured_now_by_default(spark):
     long_ago = datetime(2020, 1, 1)
     recency = users.user_metrics(log(spark, [txn("t", long_ago)])).first().recency_days

@@ -172,6 +172,19 @@ def test_a_stopped_or_repeated_merge_neither_loses_nor_repeats_rows(spark, tmp_p
         assert column(stored.quarantine.read(), "reason") == ["unknown_status"] * quarantined
 
 
+def test_a_payment_of_an_unknown_transaction_is_held_back_until_that_is_known(spark, tmp_path):
+    feed = frame(spark, "raw_payments", [payment("orphan", "later"), payment("unnamed", None)])
+    stored = MergedTable(spark, str(tmp_path), PAYMENTS)
+    stored.merge(feed, 1, log(spark, []))
+    assert mapping(stored.quarantine.read(), "payment_id", "reason") == {
+        "orphan": "unknown_transaction"
+    }
+    stored.rows.compact()
+    stored.merge(feed, 2, log(spark, [txn("later")]))
+    actions = mapping(stored.actions(2), "payment_id", "action")
+    assert actions == {"orphan": "inserted", "unnamed": "updated"}
+
+
 def test_incremental_runs_touch_only_what_is_new(spark, tmp_path, monkeypatch):
     charges = log(spark, [txn("settled", 0), txn("late", 0), txn("early", 250), txn("untimed", 0)])
     paid = [("settled", 5), ("late", 150), ("early", 50), ("untimed", None)]
