@@ -92,12 +92,14 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     max_rows: int | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``rows.join(others, keys, how)`` with the crowded keys of ``rows`` salted over many tasks.
 
     ``how`` is 'inner', 'left', 'left_semi', 'left_anti' or, on a single key, 'right'. Adaptive
     execution cannot stand in for this: it splits neither the optional side of an outer join, nor
     a join with an aggregate, nor bucketed tables. Without crowded keys this is the plain join.
+    The salt is a hash of the columns ``salt_by``, by default of all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") and (how, len(keys)) != ("right", 1):
         raise ValueError(f"cannot spread a {how} join on {list(keys)}")
@@ -111,7 +113,7 @@ def spread_join(
     salts = F.greatest(tasks * _SALTS_PER_TASK, F.lit(1))
     # Content separates distinct rows, the input partition separates exact copies, and unlike a
     # random number both are the same when a lost task is run again.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    salt = F.pmod(F.hash(*(salt_by or rows.columns), F.spark_partition_id()), salts)
     salted = rows.withColumns({_SALT: salt, "_met": F.lit(True)})
     copies = others.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = salted.join(copies, [*keys, _SALT], how)
