@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 TOKENIZER_DIR = "TOKENIZER_DIR"
+BPE_RANKS = "byte_bpe_50k.tiktoken"
+SUBWORD_PIECES = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,13 +24,9 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(doc_id, grade)`` from the raters' ``toxic`` and ``quality`` flags; null if not rated.
-
-    0 is not toxic, 1 is toxic, and 2 is toxic with nothing of quality to redeem it.
-    """
-    toxic, worthless = F.col("toxic") != 0, F.col("quality") == 0
-    grade = F.when(toxic & worthless, 2).when(toxic, 1).when(~toxic, 0)
-    return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", grade.alias("grade"))
+    """``(doc_id, grade)``: the raters' ``toxic`` mark, on whatever scale they used. 0 is harmless."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return labels.select("doc_id", F.col("toxic").alias("grade"))
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:

@@ -9,7 +9,14 @@ from settlebook.llm import byte_bpe
 from settlebook.llm.decontamination import find_contamination
 from settlebook.llm.exact_dedup import exact_copies
 from settlebook.llm.identity import in_fold
-from settlebook.llm.inputs import benchmark, documents, tokenizer_file
+from settlebook.llm.inputs import (
+    BPE_RANKS,
+    SUBWORD_PIECES,
+    benchmark,
+    documents,
+    severity_grades,
+    tokenizer_file,
+)
 from settlebook.llm.jaccard import similar_groups
 from settlebook.llm.language_id import identify_language, train_language_model
 from settlebook.llm.lattice import PieceModel
@@ -17,9 +24,7 @@ from settlebook.llm.license_templates import FAMILY_NAMES
 from settlebook.llm.licenses import scan_licenses
 from settlebook.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from settlebook.llm.lm_scoring import score_documents
-
-BPE_RANKS = "byte_bpe_50k.tiktoken"
-SUBWORD_PIECES = "piece_bpe_32k.model"
+from settlebook.llm.toxicity import score_severity, train_severity_model
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +111,12 @@ def token_round_trip(
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity and whether it is rejected, learned from ``labels``."""
+    docs = documents(spark, data_dir)
+    model = train_severity_model(docs, severity_grades(spark, data_dir))
+    return score_severity(docs, model).select(
+        "doc_id", "toxic", "toxic_probability", "expected_severity", "grade"
+    )
