@@ -83,7 +83,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
             F.transform("keep_bitmap", lambda run: F.slice(lines, run.start + 1, run.length))
         ),
     )[0]
-    text = F.when(F.col("n_dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
+    is_cut = (F.col("n_dropped") > 0) & F.col("row.text").isNotNull()
+    text = F.when(is_cut, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
     row = F.col("row").withField("text", text)
     row = row.withField("n_lines", F.col("n_lines")).withField("n_dropped", F.col("n_dropped"))
     return rows.join(bitmaps, "document", "left").select(F.inline(F.array(row)))
