@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUPERSEDED = "_superseded"
+_STAGED = "_staged"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -43,6 +47,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows in a Parquet file, from its footer."""
+    parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+    footer = parquet.ParquetFileReader.readFooter(settings, locate(spark, unquote(uri))[1])
+    groups = footer.getBlocks()
+    return sum(groups.get(group).getRowCount() for group in range(groups.size()))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be seen half written."""
     file_system, location = locate(spark, path)
@@ -64,3 +76,16 @@ def vacant_path(spark: SparkSession, folder: str, name: str) -> str:
         if not file_system.rename(location, kept):
             raise OSError(f"cannot set aside the earlier {path}")
     return path
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A new path to write to, which becomes ``folder/name`` only if the block ends without error.
+
+    Until then any earlier version stays in place, so it survives a failure and may be an input.
+    """
+    staged = f"{folder}/{_STAGED}/{uuid.uuid4().hex}"
+    yield staged
+    file_system, written = locate(spark, staged)
+    if not file_system.rename(written, locate(spark, vacant_path(spark, folder, name))[1]):
+        raise OSError(f"cannot move {staged} to {folder}/{name}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.scaling.skew import spread_join
+from settlebook.scaling.skew import grid_join, spread_join
 
 KEY = "transaction_id"
 
@@ -24,6 +24,11 @@ def settlement_records(transactions: DataFrame, payments: DataFrame) -> DataFram
     return _close_flag(spread_join(_flagged(payments), transactions, [KEY], "right"))
 
 
+def unchecked_records(transactions: DataFrame, payments: DataFrame) -> DataFrame:
+    """The ``settlement_records`` of stored tables whose transaction ids may be null or repeat."""
+    return _close_flag(grid_join(transactions, _flagged(payments.dropna(subset=KEY)), KEY))
+
+
 def with_payment_facts(transactions: DataFrame, payments: DataFrame, **facts: Column) -> DataFrame:
     """Each transaction once, with ``has_payment`` and the given aggregates over its payments."""
     naming = payments.where(F.col(KEY).isNotNull())

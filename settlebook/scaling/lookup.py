@@ -1,4 +1,4 @@
-"""Looking up a few keys in a large table without shuffling the table."""
+"""Looking up some keys in a large table without shuffling the table."""
 
 from __future__ import annotations
 
@@ -7,19 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_KEYS_SETTING = "spark.settlebook.maxBroadcastKeys"
-# Keys are sent as 64-bit hashes, so this many take a few hundred megabytes whatever their length.
-DEFAULT_BROADCAST_KEYS = 5_000_000
+FILTER_WORDS_SETTING = "spark.settlebook.keyFilterWords"
+# So many 64-bit words take a few hundred megabytes, and pass 1 row in 15 even for 50 million keys.
+DEFAULT_FILTER_WORDS = 5_000_000
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those ``rows`` whose keys occur in ``wanted``, to thin a table before a join.
 
-    ``wanted`` is counted first. If it is too large to broadcast, all rows are returned and the
-    caller's own join does the work.
+    The wanted keys are broadcast as a Bloom filter in which each sets three bits of one word. Only
+    words in use are sent, and never more than the setting allows, however many keys there are.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
-    if wanted.count() > limit:
-        return rows
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))
+    key = F.xxhash64(*keys)
+    word, one = F.pmod(key, F.lit(words)), F.lit(1).cast("bigint")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(key, place).bitwiseAND(63).cast("int"))
+        for place in (46, 52, 58)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    key_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(key_filter), passes, "left_semi")

@@ -37,15 +37,7 @@ def with_neighbours(
         F.when(elapsed >= width - window_s, 1).otherwise(0),
     )
     sliced = placed.withColumn("_lent", F.explode(reach)).withColumn(_SLICE, F.col(_SLICE) + lent)
-    group, order = [*keys, _SLICE], [time, tiebreak]
-
-    crowding = find_crowding(placed, group)
-    if crowding is None:
-        linked = _link_by_window(sliced, group, order)
-    else:
-        linked = _link_by_window(sliced.where(crowding == 0), group, order).unionByName(
-            _link_by_range(sliced.where(crowding > 0), group, order)
-        )
+    linked = with_adjacent(sliced, [*keys, _SLICE], [time, tiebreak], probe=placed)
 
     window, previous, following = duration(window_s), F.col("previous"), F.col("next")
     return linked.where(lent == 0).select(
@@ -55,6 +47,21 @@ def with_neighbours(
     )
 
 
+def with_adjacent(
+    rows: DataFrame, group: list[str], order: list[str], probe: DataFrame | None = None
+) -> DataFrame:
+    """Add ``previous`` and ``next``: the ``order`` columns of the adjacent rows of the group.
+
+    Crowded groups are cut by range. They are looked for in ``probe`` if that is cheaper to read.
+    """
+    crowding = find_crowding(rows if probe is None else probe, group)
+    if crowding is None:
+        return _link_by_window(rows, group, order)
+    return _link_by_window(rows.where(crowding == 0), group, order).unionByName(
+        _link_by_range(rows.where(crowding > 0), group, order)
+    )
+
+
 def _link_by_window(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     # Spark sorts by a prefix of the first column, which for a hash nearly always decides.
     in_order = Window.partitionBy(F.hash(*group), *group).orderBy(*order)

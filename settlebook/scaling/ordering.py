@@ -13,14 +13,16 @@ from settlebook.cluster.scratch import checkpoint
 BLOCK = "_block"
 
 
-def spread_sort(rows: DataFrame, *order: Column | str) -> DataFrame:
+def spread_sort(rows: DataFrame, *order: Column | str, keep_input: bool = True) -> DataFrame:
     """``orderBy`` for a large result of a join, window or aggregate.
 
-    A plain global sort runs its input twice, first to sample it, and gives all ties to one task.
-    Here a shuffle keeps the input for both passes, and ties stay apart by their task of origin.
+    A plain global sort gives all ties to one task; here they stay apart by their task of origin. It
+    also runs the last stage of its input twice, first to sample it. With ``keep_input`` a shuffle
+    keeps the input for both passes, which pays where that stage reads much more than it returns.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.hint("rebalance", "_origin").orderBy(*order, "_origin").drop("_origin")
+    kept = tagged.hint("rebalance", "_origin") if keep_input else tagged
+    return kept.orderBy(*order, "_origin").drop("_origin")
 
 
 def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -11,7 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from settlebook.cluster.files import parquet_rows
+from settlebook.cluster.scratch import checkpoint
 from settlebook.functions.rules import first_match
 
 ROWS_PER_KEY_SETTING = "spark.settlebook.maxRowsPerKey"
@@ -19,10 +22,8 @@ DEFAULT_ROWS_PER_KEY = 500_000
 
 # A key at the limit is expected this often in the probe's sample.
 _SAMPLE_HITS = 50
-# Any key lighter than this many others holds less than that fraction of the rows.
-_HEAVIEST_KEYS = 2_000
-# No table with a key per row stores a row in less; a smaller input is not worth probing.
-_LEAST_ROW_BYTES = 8
+# Up to this many files, reading their row counts is cheaper than a probe.
+_FOOTERS = 32
 # Salts land on tasks at random, so it takes several to a task for an even load.
 _SALTS_PER_TASK = 8
 _SALT = "_salt"
@@ -37,6 +38,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return min(scanned, int(plan.stats().sizeInBytes()))
 
 
+def _rows_scanned(rows: DataFrame) -> float:
+    """The rows that a frame reads, if its plan or a few Parquet footers tell; else infinity."""
+    leaves, total = rows._jdf.queryExecution().optimizedPlan().collectLeaves(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() in ("LocalRelation", "Range"):
+            total += int(leaf.stats().rowCount().get())
+        elif leaf.nodeName() == "LogicalRelation" and leaf.relation().toString() == "parquet":
+            paths = leaf.relation().inputFiles()
+            if len(paths) > _FOOTERS:
+                return math.inf
+            total += sum(parquet_rows(rows.sparkSession, path) for path in paths)
+        else:
+            return math.inf
+    return total
+
+
 def rows_per_key(rows: DataFrame) -> int:
     """How many rows of one key a single task may be given in the frame's session."""
     return int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
@@ -47,6 +64,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _most_crowded_keys(rows: DataFrame) -> int:
+    """So many keys are salted at most. A lighter one holds less than half of one task's share."""
+    return max(2_000, 2 * shuffle_partitions(rows))
+
+
 def find_crowding(
     rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
 ) -> Column | None:
@@ -54,12 +76,14 @@ def find_crowding(
 
     None means that no key is crowded. The crowded keys share the shuffle partitions by weight, so
     the tasks of all keys together are bounded however large the data is. The probe reads only the
-    key columns and shuffles a small sample of them.
+    key columns and shuffles a small sample of them. It is spared only where the input is known to
+    have too few rows for any key to be crowded.
     """
     max_rows = max_rows or rows_per_key(rows)
-    if estimated_bytes(rows) < max_rows * _LEAST_ROW_BYTES:
+    if _rows_scanned(rows) < max_rows:
         return None
-    key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    is_plain = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, AtomicType)
+    key = F.col(keys[0]) if is_plain else F.xxhash64(*keys)
     hits_at_limit = min(max_rows, _SAMPLE_HITS)
     heaviest = dict(
         rows.select(*keys)
@@ -68,7 +92,7 @@ def find_crowding(
         .count()
         .where(F.col("count") >= hits_at_limit)
         .orderBy(F.desc("count"))
-        .take(_HEAVIEST_KEYS)
+        .take(_most_crowded_keys(rows))
     )
     if not heaviest:
         return None
@@ -121,3 +145,48 @@ def spread_join(
         # A crowded key certainly has partners, so a copy that met none is only a spare.
         joined = joined.where(F.col("_met").isNotNull() | (tasks == 0))
     return joined.drop(_SALT, "_met")
+
+
+def grid_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``rows.join(others, key, "left")`` for stored tables that may both repeat the key.
+
+    A key with m rows and n others yields m × n, which can crowd a task though neither side does.
+    Its output is cut into a grid of about square cells, and each side is copied along one axis.
+    """
+    m, n = F.col("m").cast("double"), F.coalesce("n", F.lit(1))
+    tasks = F.least(F.ceil(m * n / rows_per_key(rows)), F.lit(shuffle_partitions(rows)))
+    cells = tasks * _SALTS_PER_TASK
+    height = F.least(F.ceil(F.sqrt(cells * m / n)), cells)
+    grids = checkpoint(
+        rows.groupBy(key)
+        .agg(F.count("*").alias("m"))
+        .join(others.groupBy(key).agg(F.count("*").alias("n")), key, "left")
+        .where(m * n > rows_per_key(rows))
+        .orderBy(F.desc(m * n))
+        .limit(_most_crowded_keys(rows))
+        .select(
+            F.col(key).alias("_key"),
+            F.col("n").isNotNull().alias("_has_partners"),
+            height.alias("_rows"),
+            F.ceil(cells / height).alias("_columns"),
+        )
+    )
+    if grids.isEmpty():
+        return rows.join(others, key, "left")
+
+    def placed(side: DataFrame, own: str, across: str) -> DataFrame:
+        own_size, across_size = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, across))
+        # A row's place in its file separates even exact copies, and is the same on a retry.
+        return (
+            side.withColumn(own, F.xxhash64(F.monotonically_increasing_id()))
+            .join(F.broadcast(grids), F.col(key).eqNullSafe(F.col("_key")), "left")
+            .withColumn(own, F.pmod(own, own_size))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), across_size - 1)))
+            .select(*side.columns, "_row", "_column", "_has_partners")
+        )
+
+    partners = placed(others, "_column", "_row").withColumnRenamed("_has_partners", "_met")
+    joined = placed(rows, "_row", "_column").join(partners, [key, "_row", "_column"], "left")
+    # A copy that met nothing in its cell is only a spare if its key has partners elsewhere.
+    is_spare = F.col("_has_partners").eqNullSafe(True) & F.col("_met").isNull()
+    return joined.where(~is_spare).drop("_row", "_column", "_has_partners", "_met")

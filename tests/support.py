@@ -30,6 +30,8 @@ _ARROW_TYPES = {
     "decimal(12,2)": pa.decimal128(12, 2),
     "decimal(18,4)": pa.decimal128(18, 4),
 }
+# DuckDB's names for the types that Spark names otherwise.
+_SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def at(when):
@@ -100,12 +102,26 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def run_sql(data_dir, statement):
-    """The column names and rows of a DuckDB statement over a data folder."""
+def deliver(folder, **tables):
+    """Add one file to each of the given tables of a data folder."""
+    for name, rows in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), table / "_arriving")
+        (table / "_arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
+
+
+@contextmanager
+def _sql_result(data_dir, statement):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        result = connection.sql(statement)
+        yield connection.sql(statement)
+
+
+def run_sql(data_dir, statement):
+    """The column names and rows of a DuckDB statement over a data folder."""
+    with _sql_result(data_dir, statement) as result:
         return result.columns, result.fetchall()
 
 
@@ -129,9 +145,11 @@ def statement_of(job):
 
 
 def assert_matches_sql(result, data_dir, statement):
-    names, rows = run_sql(data_dir, statement)
-    assert result.columns == names
-    assert bag(result) == bag(rows)
+    """The result has the statement's column names, column types and rows."""
+    with _sql_result(data_dir, statement) as expected:
+        types = [_SQL_TYPES.get(kind, kind.lower()) for kind in map(str, expected.types)]
+        assert result.dtypes == list(zip(expected.columns, types))
+        assert bag(result) == bag(expected.fetchall())
 
 
 def final_plan(rows):

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from settlebook.cluster.scratch import spill
 from settlebook.functions.times import duration
 from settlebook.scaling.components import connected_components
-from settlebook.scaling.lookup import BROADCAST_KEYS_SETTING, narrowed_to
+from settlebook.scaling.lookup import FILTER_WORDS_SETTING, narrowed_to
 from settlebook.scaling.neighbours import with_neighbours
 from settlebook.scaling.ordering import (
     exact_percentile,
@@ -21,6 +22,7 @@ from settlebook.scaling.skew import (
     ROWS_PER_KEY_SETTING,
     estimated_bytes,
     find_crowding,
+    grid_join,
     spread_join,
 )
 from tests.support import CROWDED, bag, column, configured, log, mapping, txn
@@ -49,6 +51,13 @@ def test_the_probe_finds_the_crowded_keys_and_only_those(skewed):
     assert find_crowding(skewed, ["id"]) is None
 
 
+def test_a_crowded_key_is_found_in_a_tiny_file(spark):
+    rows = spill(spark.range(2_000_000, numPartitions=1).select(F.lit("same").alias("key")))
+    assert estimated_bytes(rows) < 50_000
+    with configured(spark, {ROWS_PER_KEY_SETTING: "500000"}):
+        assert rows.select(find_crowding(rows, ["key"])).first()[0] > 1
+
+
 def test_crowded_keys_share_the_partitions_by_weight(spark):
     rows = spark.range(1_000_000).select(F.greatest(F.col("id") % 20, F.lit(9)).alias("key"))
     tasks = rows.distinct().withColumn("tasks", find_crowding(rows, ["key"]))
@@ -83,11 +92,27 @@ def test_a_spread_join_leaves_no_task_with_a_crowded_key(spark, skewed, how):
     assert largest_task_share(spread_join(skewed, others, ["key"], how)) < 1 / 4
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(3, 3), (2, 100)])
-def test_keys_are_broadcast_only_up_to_the_limit(spark, limit, kept):
-    with configured(spark, {BROADCAST_KEYS_SETTING: limit}):
-        narrowed = narrowed_to(spark.range(100), spark.range(3), ["id"])
-    assert column(narrowed, "id") == list(range(kept))
+def test_a_grid_join_equals_the_plain_join(spark, skewed):
+    keys = [0] * 3 + [1500] * 400 + [1501, 9999, None]
+    others = spill(spark.createDataFrame(list(enumerate(keys)), "other int, key bigint"))
+    rows = spill(skewed.union(spark.range(300).select("id", F.lit(-1))))
+    assert bag(grid_join(rows, others, "key")) == bag(rows.join(others, "key", "left"))
+
+
+def test_an_id_that_both_sides_repeat_is_spread_by_its_output(spark):
+    copies = spill(spark.range(4_000, numPartitions=1).select(F.lit("id").alias("key")))
+    with configured(spark, {ROWS_PER_KEY_SETTING: "500000"}):
+        joined = grid_join(copies, copies, "key")
+        assert joined.count() == 4_000**2
+        assert largest_task_share(joined) < 1 / 4
+
+
+@pytest.mark.parametrize(("words", "most_kept"), [(1_000_000, 5_005), (500, 15_000), (1, 100_000)])
+def test_a_key_filter_of_any_size_keeps_every_wanted_row(spark, words, most_kept):
+    with configured(spark, {FILTER_WORDS_SETTING: words}):
+        kept = column(narrowed_to(spark.range(100_000), spark.range(5_000), ["id"]), "id")
+    assert set(kept) >= set(range(5_000))
+    assert len(kept) <= most_kept
 
 
 def test_a_full_join_cannot_be_spread(skewed):
