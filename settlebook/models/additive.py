@@ -1,16 +1,19 @@
 """Ridge regression with one weight for each segment of a few text dimensions.
 
-Rows are first reduced to counts per combination of segments and outcome. Each Newton step is then a
-single Spark aggregate over those counts, which returns two sums per pair of segments. On these
-collinear indicators that reaches the optimum in a handful of passes, where L-BFGS needs dozens and
-stalls near six digits.
+Rows are first reduced to counts per combination of segments and outcome. Newton steps are then
+solved by conjugate gradients, in which each product with the Hessian is one Spark aggregate over
+those counts. The Hessian itself is never formed, so any number of segments can be fitted. Only its
+block among the largest segments is, as a preconditioner: it holds the collinearity of the
+indicators, on which L-BFGS needs dozens of passes and stalls near six digits.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,10 +21,12 @@ from pyspark.sql import functions as F
 
 from settlebook.cluster.scratch import checkpoint
 
-# Dimensions are apps, banks and the like. More segments than this means that an id was passed.
-MAX_SEGMENTS = 2_000
+# The preconditioner is exact among this many weights and diagonal for the others.
+_COUPLED = 128
 _MAX_STEPS = 100
 
+Operator = Callable[[np.ndarray], np.ndarray]
+
 
 def sigmoid(score: Column) -> Column:
     return 1 / (1 + F.exp(-score))
@@ -60,7 +65,7 @@ class AdditiveModel:
 
     def weight(self, dimension: str, segment: Column) -> Column:
         """The weight of a segment; zero for one that training never met."""
-        return _look_up(segment, self.weights[dimension], 0.0)
+        return _look_up(segment, self.weights[dimension], "double")
 
     def score(self) -> Column:
         """The score of a row that has the dimensions as columns."""
@@ -76,6 +81,7 @@ def fit_additive(cells: DataFrame, loss: Loss, ridge: float, tolerance: float) -
     """Minimise the mean loss plus ``ridge`` times the squared weights; the intercept is free."""
     dimensions = cells.drop("outcome", "count").columns
     outcome, count = F.col("outcome"), F.col("count")
+    # Largest first, both for the preconditioner and because Spark searches a map from its start.
     segments = (
         cells.unpivot(["outcome", "count"], dimensions, "dimension", "segment")
         .groupBy("dimension", "segment")
@@ -85,11 +91,9 @@ def fit_additive(cells: DataFrame, loss: Loss, ridge: float, tolerance: float) -
             F.min(outcome).alias("least"),
             F.max(outcome).alias("most"),
         )
-        .orderBy("dimension", "segment")
-        .take(MAX_SEGMENTS + 1)
+        .orderBy(F.desc("rows"), "dimension", "segment")
+        .collect()
     )
-    if len(segments) > MAX_SEGMENTS:
-        raise ValueError(f"{dimensions} have more than {MAX_SEGMENTS} segments")
     positions = {name: {} for name in dimensions}
     for position, row in enumerate(segments, 1):
         positions[row.dimension][row.segment] = position
@@ -99,9 +103,10 @@ def fit_additive(cells: DataFrame, loss: Loss, ridge: float, tolerance: float) -
         rows = sum(row.rows for row in segments)
         weights[0] = loss.start(sum(row.total for row in segments) / rows)
         if min(row.least for row in segments) < max(row.most for row in segments):
-            active = [F.lit(0), *[_look_up(F.col(name), positions[name], 0) for name in dimensions]]
+            places = [_look_up(F.col(name), positions[name], "int") for name in dimensions]
+            active = F.array(F.lit(0), *places)
             share = count / (rows / len(dimensions))
-            design = cells.select(F.array(*active).alias("active"), outcome, share.alias("share"))
+            design = checkpoint(cells.select(active.alias("active"), outcome, share.alias("share")))
             weights = _minimise(design, weights, loss, ridge, tolerance)
     fitted = weights.tolist()
     return AdditiveModel(
@@ -115,9 +120,14 @@ def _minimise(
 ) -> np.ndarray:
     penalty = np.full(len(weights), 2 * ridge)
     penalty[0] = 0
+    slope, curvature = loss.derivatives(F.col("score"), F.col("outcome"))
     for _ in range(_MAX_STEPS):
-        gradient, hessian = _derivatives(design, weights, loss)
-        step = np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * weights)
+        here = design.withColumn("score", _sum_of_active(weights)).withColumns(
+            {"slope": slope * F.col("share"), "curvature": curvature * F.col("share")}
+        )
+        gradient, preconditioner = _gradient_and_preconditioner(here, penalty)
+        hessian = partial(_hessian_times, here, penalty)
+        step = _conjugate_gradients(hessian, preconditioner, gradient + penalty * weights)
         length = np.abs(step).max()
         # Far from the optimum a full step can overshoot.
         weights = weights - (step if length <= 1 else step * math.log1p(length) / length)
@@ -126,30 +136,65 @@ def _minimise(
     raise RuntimeError(f"the fit did not converge in {_MAX_STEPS} steps")
 
 
-def _derivatives(
-    design: DataFrame, weights: np.ndarray, loss: Loss
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient and Hessian of the mean loss, from one aggregate."""
-    literal = F.lit(weights)
-    score = F.aggregate("active", F.lit(0.0), lambda total, position: total + literal[position])
-    slope, curvature = loss.derivatives(F.col("score"), F.col("outcome"))
+def _conjugate_gradients(
+    matrix: Operator, preconditioner: Operator, goal: np.ndarray
+) -> np.ndarray:
+    solution, residual, direction = np.zeros_like(goal), goal, preconditioner(goal)
+    error = residual @ direction
+    # Far from the optimum a rough step does as well as an exact one.
+    tolerable = error * np.clip(error, 1e-10, 1e-2)
+    while error > tolerable:
+        image = matrix(direction)
+        distance = error / (direction @ image)
+        solution, residual = solution + distance * direction, residual - distance * image
+        corrected, last_error = preconditioner(residual), error
+        error = residual @ corrected
+        direction = corrected + error / last_error * direction
+    return solution
+
+
+def _gradient_and_preconditioner(
+    cells: DataFrame, penalty: np.ndarray
+) -> tuple[np.ndarray, Operator]:
+    """Both from one aggregate, which has a row per weight and at most ``_COUPLED`` squared more."""
     sums = (
-        design.withColumn("score", score)
-        .withColumns({"slope": slope * F.col("share"), "curvature": curvature * F.col("share")})
-        .withColumn("row", F.explode("active"))
+        cells.withColumn("row", F.explode("active"))
         .withColumn("column", F.explode("active"))
+        .where((F.col("row") == F.col("column")) | (F.greatest("row", "column") < _COUPLED))
         .groupBy("row", "column")
         .agg(F.sum("slope"), F.sum("curvature"))
     )
-    gradient, hessian = np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
-    for row, column, slope_sum, curvature_sum in sums.collect():
-        hessian[row, column] = curvature_sum
-        if row == column:
-            gradient[row] = slope_sum
-    return gradient, hessian
-
-
-def _look_up(segment: Column, values: Mapping[str | None, float], default: float) -> Column:
-    entries = [F.lit(item) for pair in values.items() if pair[0] is not None for item in pair]
-    known = F.try_element_at(F.create_map(*entries), segment) if entries else F.lit(None)
-    return F.coalesce(F.when(segment.isNull(), values.get(None)).otherwise(known), F.lit(default))
+    rows, columns, slopes, curvatures = (column.to_numpy() for column in sums.toArrow().columns)
+    gradient = np.bincount(rows, slopes * (rows == columns))
+    diagonal = np.bincount(rows, curvatures * (rows == columns)) + penalty
+    block, coupled = np.diag(penalty[:_COUPLED]), rows < _COUPLED
+    block[rows[coupled], columns[coupled]] += curvatures[coupled]
+
+    def preconditioner(vector: np.ndarray) -> np.ndarray:
+        return np.append(np.linalg.solve(block, vector[:_COUPLED]), (vector / diagonal)[_COUPLED:])
+
+    return gradient, preconditioner
+
+
+def _hessian_times(cells: DataFrame, penalty: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    terms = cells.withColumn("term", F.col("curvature") * _sum_of_active(vector))
+    sums = terms.select(F.explode("active").alias("row"), "term").groupBy("row").sum("term")
+    rows, products = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.bincount(rows, products) + penalty * vector
+
+
+def _sum_of_active(vector: np.ndarray) -> Column:
+    values = _constant(vector.tolist(), "array<double>")
+    return F.aggregate("active", F.lit(0.0), lambda total, position: total + values[position])
+
+
+def _look_up(segment: Column, values: Mapping[str | None, float], kind: str) -> Column:
+    """The segment's value, or zero."""
+    named = {name: value for name, value in values.items() if name is not None}
+    known = F.try_element_at(_constant(named, f"map<string, {kind}>"), segment)
+    return F.zeroifnull(F.when(segment.isNull(), values.get(None)).otherwise(known))
+
+
+def _constant(value: object, kind: str) -> Column:
+    """A list or mapping of any size as one literal, where ``lit`` would make one per entry."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

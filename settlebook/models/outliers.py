@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from settlebook.cluster.scratch import checkpoint, spill
+from settlebook.cluster.scratch import spill
 from settlebook.functions.numbers import or_zero
 from settlebook.functions.rules import payment_succeeded, settlement_gap
 from settlebook.functions.times import in_seconds
@@ -14,8 +14,6 @@ from settlebook.scaling.skew import spread_join
 
 # The measured traits, each with the least deviation that still counts as a spread.
 _TRAITS = {"amount": 0.1, "delay": 0.1, "settled_share": 0.02}
-# Settings are hashed to this many values, which bounds the rows of one user's profile.
-_SETTINGS = 4_096
 _PART_OF_DAY_HOURS = 6
 
 
@@ -26,8 +24,8 @@ def unusual_transaction_scores(
 
     - ``amount_z``, ``delay_z``: standard scores of the log amount and the log wait for settlement.
     - ``settled_share_z``: likewise for the share of the amount that successful payments settled.
-    - ``setting_surprise``: how much rarer this device, city and part of the day are for the user
-      than their usual ones, on the same scale.
+    - ``setting_surprise``: by how many powers of ten this device, city and part of the day are
+      less likely for the user than their usual ones. A 5 is about as rare as a standard score of 5.
 
     A score is null where there is nothing to measure. ``unusual_score`` is the length of the vector
     of all four, and ``is_unusual`` marks those from ``threshold`` up. Every user is credited with
@@ -36,7 +34,7 @@ def unusual_transaction_scores(
     measured = spill(_measure(transactions, payments))
     profiles, population = _habits(measured)
     scores = {f"{trait}_z": _standard_score(trait, population, prior_rows) for trait in _TRAITS}
-    scores["setting_surprise"] = F.sqrt(F.log(F.col("in_usual_setting") / F.col("in_setting")))
+    scores["setting_surprise"] = _setting_surprise(population)
     return (
         spread_join(measured, profiles, ["user_id", "setting"])
         .withColumns(scores)
@@ -54,17 +52,27 @@ def _habits(measured: DataFrame) -> tuple[DataFrame, Row]:
         moments[f"{trait}_n"] = F.count(value)
         moments[f"{trait}_sum"] = F.sum(value)
         moments[f"{trait}_squares"] = F.sum(value * value)
-    by_setting = checkpoint(
+    by_setting = spill(
         measured.groupBy("user_id", "setting").agg(
             F.count("*").alias("in_setting"),
             *[moment.alias(name) for name, moment in moments.items()],
         )
     )
-    user = Window.partitionBy("user_id")
-    of_user = {name: F.sum(name).over(user) for name in moments}
-    of_user["in_usual_setting"] = F.max("in_setting").over(user)
-    population = by_setting.agg(*[F.sum(name).alias(name) for name in moments]).first()
-    return by_setting.withColumns(of_user), population
+    totals = [F.sum(name).alias(name) for name in moments]
+    users = by_setting.groupBy("user_id").agg(
+        *totals, F.max("in_setting").alias("in_usual_setting"), F.count("*").alias("settings")
+    )
+    settings = by_setting.groupBy("setting").agg(F.sum("in_setting").alias("anyone_in_setting"))
+    profiles = spread_join(by_setting.drop(*moments), settings, ["setting"])
+    population = by_setting.agg(*totals, F.sum("in_setting").alias("rows")).first()
+    return spread_join(profiles, users, ["user_id"]), population
+
+
+def _setting_surprise(population: Row) -> Column:
+    """Count the user's other rows in the setting, and some more the more settings the user has."""
+    borrowed = F.col("settings") * F.col("anyone_in_setting") / (population["rows"] or 1)
+    odds = F.col("in_usual_setting") / (F.col("in_setting") - 1 + borrowed)
+    return F.greatest(F.log10(odds), F.lit(0.0))
 
 
 def _standard_score(trait: str, population: Row, prior_rows: int) -> Column:
@@ -89,13 +97,13 @@ def _measure(transactions: DataFrame, payments: DataFrame) -> DataFrame:
         settled=F.sum(F.when(payment_succeeded(), F.col("processed_amount"))),
     )
     amount = F.col("amount").cast("double")
-    setting = F.hash("device_type", "city", F.floor(F.hour("created_at") / _PART_OF_DAY_HOURS))
+    part_of_day = F.floor(F.hour("created_at") / _PART_OF_DAY_HOURS).alias("part_of_day")
     return settled.select(
         "transaction_id",
         "user_id",
         "amount",
         "created_at",
-        F.pmod(setting, F.lit(_SETTINGS)).alias("setting"),
+        F.struct("device_type", "city", part_of_day).alias("setting"),
         _signed_log(amount).alias("amount_x"),
         _signed_log(in_seconds(settlement_gap()).cast("double")).alias("delay_x"),
         _signed_log(F.try_divide("settled", amount)).alias("settled_share_x"),

@@ -21,37 +21,38 @@ def hourly_load_forecast(
     start: datetime,
     end: datetime,
     level_days: int = 28,
-    history_days: int = 730,
+    half_life_days: int = 365,
 ) -> DataFrame:
     """Forecast each clock hour from ``start`` to before ``end``, beside what really happened.
 
-    Only the ``history_days`` before ``start`` are learned from. Traffic is the recent level,
-    carried forward along the long-run trend, times a factor each for the hour, the weekday and the
-    day of the month. Failures follow from the hour's usual rate. After the first aggregate there is
-    one row per hour, however large the log is.
+    Every day before ``start`` is learned from, at half the weight per ``half_life_days`` of age.
+    Traffic is the recent level, carried forward along the long-run trend, times a factor each for
+    the hour, the weekday and the day of the month. Failures follow from the hour's usual rate.
+    After the first aggregate there is one row per hour, however large the log is.
     """
     if start != start.replace(minute=0, second=0, microsecond=0) or end - start < _HOUR:
         raise ValueError("a forecast starts on the hour and covers at least one")
-    hours = _hourly_counts(transactions, start - timedelta(days=history_days), start, end)
-    hour = F.col("hour_start")
-    day = (clock_seconds(hour) - clock_seconds(local_time(start))) / _DAY_S
+    hours, hour = _hourly_counts(transactions, start, end), F.col("hour_start")
+    day = F.floor((clock_seconds(hour) - clock_seconds(local_time(start))) / _DAY_S)
     past, recent = day < 0, (day < 0) & (day >= -level_days)
-    traffic, everything = F.when(past, F.col("total")), Window.partitionBy()
+    traffic, weight = F.col("total"), F.when(past, F.pow(2, day / half_life_days))
+    everything = Window.partitionBy()
 
-    def factor(season: Column) -> Column:
-        in_season = F.avg(traffic).over(Window.partitionBy(season))
-        return F.coalesce(F.try_divide(in_season, F.avg(traffic).over(everything)), F.lit(1.0))
+    def share(part: Column, whole: Column | int, over: WindowSpec = everything) -> Column:
+        return F.try_divide(F.sum(part * weight).over(over), F.sum(whole * weight).over(over))
 
-    def share(part: str, whole: str, where: Column, over: WindowSpec) -> Column:
-        sums = [F.sum(F.when(where, F.col(name))).over(over) for name in (part, whole)]
-        return or_zero(F.try_divide(*sums))
+    def factor(season: Column) -> Column:
+        in_season = share(traffic, 1, Window.partitionBy(season))
+        return F.coalesce(F.try_divide(in_season, share(traffic, 1)), F.lit(1.0))
 
     seasonal = factor(F.hour(hour)) * factor(F.weekday(hour)) * factor(F.day(hour))
-    # A trend read from under three months would mostly be the monthly cycle.
-    has_trend = F.min(day).over(everything) <= -3 * level_days
-    trend = F.when(has_trend, F.regr_slope(traffic, day).over(everything)).otherwise(0.0)
-    level = share("total", "seasonal", recent, everything) + trend * (day + level_days / 2)
-    failure_rate = share("failed", "total", past, Window.partitionBy(F.hour(hour)))
+    covariance = share(day * traffic, 1) - share(day, 1) * share(traffic, 1)
+    variance = share(day * day, 1) - share(day, 1) ** 2
+    # The slope of a few weeks would mostly be the monthly cycle, so it is shrunk the more for less.
+    trend = or_zero(covariance / (variance + level_days**2))
+    recent_level = or_zero(share(F.when(recent, traffic), F.when(recent, F.col("seasonal"))))
+    level = recent_level + trend * (day + (level_days + 1) / 2)
+    failure_rate = or_zero(share(F.col("failed"), traffic, Window.partitionBy(F.hour(hour))))
     return (
         hours.withColumn("seasonal", seasonal)
         .withColumn("forecast_txns", F.greatest(level, F.lit(0.0)) * F.col("seasonal"))
@@ -67,15 +68,13 @@ def hourly_load_forecast(
     )
 
 
-def _hourly_counts(
-    transactions: DataFrame, earliest: datetime, start: datetime, end: datetime
-) -> DataFrame:
+def _hourly_counts(transactions: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """``total`` and ``failed`` of every hour up to ``end``, zero where nothing happened.
 
-    They begin with the first transaction from ``earliest`` on, and no later than ``start``.
+    They begin with the first transaction, and no later than ``start``.
     """
     created_at, step = F.col("created_at"), F.lit(_HOUR)
-    relevant = (created_at >= local_time(earliest)) & (created_at < local_time(end))
+    relevant = created_at < local_time(end)
     observed = checkpoint(
         failure_breakdown(transactions.where(relevant), hour_start(created_at).alias("hour_start"))
     )

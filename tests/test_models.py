@@ -1,5 +1,6 @@
 """The models reach their optimum, beat naive predictions on held-out rows, and never peek."""
 
+import random
 from datetime import datetime
 
 import numpy as np
@@ -13,7 +14,17 @@ from settlebook.queries import predictions
 from settlebook.queries.period import AS_OF, FORECAST_FROM, TRAIN_BEFORE
 from settlebook.queries.shared_sql import GAP, RECORDS
 from settlebook.sources import inputs
-from tests.support import bag, column, log, payment, run_sql, settlements, txn, write_tables
+from tests.support import (
+    bag,
+    column,
+    log,
+    mapping,
+    payment,
+    run_sql,
+    settlements,
+    txn,
+    write_tables,
+)
 
 DAY = 86_400
 
@@ -23,7 +34,19 @@ def table_of(data_dir, statement):
     return pd.DataFrame(rows, columns=names)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.fixture
+def misspelt_dir(tmp_path):
+    """A log in which the banks have 5,000 spellings."""
+    draw, statuses = random.Random(0), ["SUCCESS", "SUCCESS", "FAILED"]
+    banks = [f"bank {n}" for n in range(5_000)] + draw.choices(["bank 1", "bank 2"], k=1_000)
+    charges = [
+        txn(str(n), draw.randrange(DAY), status=draw.choice(statuses), bank=bank, upi_app=bank[-1])
+        for n, bank in enumerate(banks)
+    ]
+    return write_tables(tmp_path, gateway_txns=charges)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "misspelt_dir"])
 def test_the_odds_are_where_the_penalised_loss_is_flat(spark, request, data):
     data_dir = request.getfixturevalue(data)
     rows = table_of(data_dir, "SELECT *, strftime(created_at, '%H') AS hour FROM gateway_txns")
@@ -127,6 +150,25 @@ def test_predictions_do_not_depend_on_the_outcomes_that_they_predict(spark, samp
     assert bag(loads[0].drop(*actuals)) == bag(loads[1].drop(*actuals))
 
 
+def test_predicted_delays_do_not_depend_on_the_scored_rows_payments(spark, sample_dir):
+    charges, payments = inputs.books(spark, sample_dir)
+    scored = charges.where(F.col("created_at") >= local_time(TRAIN_BEFORE))
+    predicted = [
+        bag(delay.settlement_delay(charges, known, TRAIN_BEFORE).drop("actual_seconds"))
+        for known in (payments, payments.join(scored, "transaction_id", "left_anti"))
+    ]
+    assert predicted[0] == predicted[1]
+
+
+def test_three_year_old_rows_still_shape_the_forecast(spark):
+    recent = [txn(str(day), datetime(2024, 12, day, 9)) for day in range(1, 32)]
+    old = [txn(f"old {n}", datetime(2021, 12, 1, 15)) for n in range(40)]
+    for charges, busy_hours in [(recent, {9}), (recent + old, {9, 15})]:
+        forecast = traffic.hourly_load_forecast(log(spark, charges), FORECAST_FROM, AS_OF)
+        busy = column(forecast.where("forecast_txns > 0"), "hour_start")
+        assert {hour.hour for hour in busy} == busy_hours
+
+
 def test_a_steady_daily_pattern_is_forecast_exactly(spark):
     hours = [(9, "SUCCESS"), (9, "SUCCESS"), (9, "FAILED"), (0, "SUCCESS")]
     charges = [
@@ -177,6 +219,18 @@ def test_the_same_transaction_is_unusual_for_one_user_and_usual_for_another(spar
     assert sorted(flagged) == ["halved", "splurge", "stuck"]
 
 
+def test_no_two_settings_are_confused_and_a_strange_one_flags_a_row(spark):
+    charges = [txn(f"home {n}", n * DAY, city="Home") for n in range(5_000)]
+    charges += [txn(f"tour {n}", n * DAY, city=f"Town {n}") for n in range(20_000)]
+    charges += [txn(f"stay {n}", n * DAY, user_id="settled", city="Home") for n in range(100)]
+    charges.append(txn("strange", 0, user_id="settled", city="Home", device_type="Kiosk"))
+    scores = outliers.unusual_transaction_scores(log(spark, charges), settlements(spark, []))
+    surprises = mapping(scores, "transaction_id", "setting_surprise")
+    assert {round(value, 1) for name, value in surprises.items() if "tour" in name} == {3.8}
+    assert {value for name, value in surprises.items() if "home" in name} == {0}
+    assert column(scores.where("is_unusual"), "transaction_id") == ["strange"]
+
+
 OUTPUTS = {
     predictions.adjusted_failure_odds: "odds_ratio",
     predictions.failure_risk_model: "failure_probability",
