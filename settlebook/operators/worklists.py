@@ -12,7 +12,7 @@ from settlebook.functions import rules
 from settlebook.functions.numbers import MONEY, money_total, or_zero, percent
 from settlebook.functions.times import duration, in_whole_days, local_time
 from settlebook.operators.duplicates import is_repeat, with_repeats
-from settlebook.operators.records import settled_pairs, unpaid, with_payment_facts
+from settlebook.operators.records import KEY, settled_pairs, unpaid, with_payment_facts
 
 # Age bands by their last day; older items are '91+'.
 AGE_BANDS = {"0-7": 7, "8-30": 30, "31-90": 90}
@@ -145,56 +145,76 @@ def mismatch_causes(
     rounding_inr: Decimal = Decimal("0.50"),
     max_fee_share: Decimal = Decimal("0.03"),
 ) -> DataFrame:
-    """Every amount mismatch with its likeliest ``cause``, the first of these that fits:
-
-    - ``split_settlement``: the transaction's payments add up to its amount, so nothing is lost.
-    - ``declined``: the processor failed the payment and settled nothing.
-    - ``rounding``: off by at most ``rounding_inr`` either way.
-    - ``fee_deduction``: short by at most ``max_fee_share`` of the amount.
-    - ``refund``: short by more, as when a refund is netted off instead of logged.
-    - ``overpayment``: more was settled than charged, which none of the above explains.
+    """Every amount mismatch with its likeliest ``cause`` and the money that leaked through it.
+
+    A payment that is ``declined`` (failed) or ``unconfirmed`` (pending or without status) moves no
+    money. A successful one is judged by all that its transaction's successful payments settled:
+
+    - ``not_due``: the transaction did not succeed, so nothing should have been settled.
+    - ``split_settlement``: they add up to the amount, so nothing is lost.
+    - ``rounding``: they are off by at most ``rounding_inr`` either way.
+    - ``overpayment``: they exceed the amount, as when one share of a split is sent twice.
+    - ``incomplete_split``: what is lacking is exactly a share that did not go through.
+    - ``fee_deduction``: they are short by at most ``max_fee_share`` of the amount.
+    - ``refund``: they are short by more, as when a refund is netted off instead of logged.
+
+    ``leakage`` is what was due less what was settled. It stands on the transaction's first
+    mismatching successful payment, and is zero on all others.
     """
-    totalled = with_payment_facts(
-        transactions.select("transaction_id", "amount"), payments, paid=F.sum("processed_amount")
+    amount, processed, moved = F.col("amount"), F.col("processed_amount"), rules.payment_succeeded()
+    stopped_share = F.when(~moved.eqNullSafe(True) & rules.amounts_differ(), processed)
+    pairs = settled_pairs(transactions.select(KEY, "amount", "status"), payments)
+    totals = (
+        pairs.groupBy(KEY, "amount", "status")
+        .agg(
+            money_total(processed, moved).alias("settled"),
+            F.array(F.sum(stopped_share), F.max(stopped_share)).alias("stopped"),
+            F.min(F.when(moved & rules.amounts_differ(), F.col("payment_id"))).alias("bearer"),
+            F.bool_or(rules.amounts_differ()).alias("has_mismatch"),
+        )
+        .where("has_mismatch")
     )
-    amount, processed = F.col("amount"), F.col("processed_amount")
+    balance = F.when(rules.succeeded(), amount).otherwise(0) - F.col("settled")
     # A reversal has a negative amount and falls short in the other direction.
-    shortfall = F.when(amount < 0, -rules.variance()).otherwise(rules.variance())
+    shortfall = F.when(amount < 0, -balance).otherwise(balance)
     cause = rules.first_match(
         [
-            (F.col("paid") == amount, "split_settlement"),
-            (rules.payment_failed() & (processed == 0), "declined"),
+            (rules.payment_failed(), "declined"),
+            (~moved.eqNullSafe(True), "unconfirmed"),
+            (~rules.succeeded().eqNullSafe(True), "not_due"),
+            (balance == 0, "split_settlement"),
             (F.abs(shortfall) <= rounding_inr, "rounding"),
             (shortfall < 0, "overpayment"),
+            (F.array_contains("stopped", balance), "incomplete_split"),
             (shortfall <= F.abs(amount) * max_fee_share, "fee_deduction"),
         ],
         "refund",
     )
+    leakage = F.when(F.col("payment_id") == F.col("bearer"), balance).otherwise(0)
     return (
-        settled_pairs(totalled, payments)
+        settled_pairs(totals, payments)
         .where(rules.amounts_differ())
         .select(
-            "transaction_id",
+            KEY,
             "payment_id",
             "amount",
             "processed_amount",
             rules.variance().alias("variance"),
             cause.alias("cause"),
+            leakage.cast(MONEY).alias("leakage"),
         )
     )
 
 
 def mismatch_cause_attribution(causes: DataFrame) -> DataFrame:
     """Per cause of ``mismatch_causes``: cases, absolute variance and the net money that leaked."""
-    moves_no_money = F.col("cause").isin("split_settlement", "declined")
-    leakage = F.when(moves_no_money, 0).otherwise(F.col("variance"))
     all_cases = F.sum("mismatch_count").over(Window.partitionBy())
     return (
         causes.groupBy("cause")
         .agg(
             F.count("*").alias("mismatch_count"),
             money_total(F.abs("variance")).alias("total_variance_inr"),
-            money_total(leakage).alias("leakage_inr"),
+            money_total("leakage").alias("leakage_inr"),
         )
         .withColumn("pct_of_mismatches", percent(F.col("mismatch_count"), all_cases))
         .orderBy(F.desc("leakage_inr"))

@@ -76,20 +76,59 @@ SELECT bank, status AS txn_status,
 FROM items GROUP BY ALL"""
 
 MISMATCH_CAUSE_ATTRIBUTION = f"""
-WITH causes AS (
-    SELECT amount - processed_amount AS variance,
-           CASE WHEN sum(processed_amount) OVER (PARTITION BY transaction_id) = amount
-                    THEN 'split_settlement'
-                WHEN payment_status = 'FAILED' AND processed_amount = 0 THEN 'declined'
-                WHEN abs(variance) <= 0.5 THEN 'rounding'
-                WHEN (variance < 0) = (amount >= 0) THEN 'overpayment'
-                WHEN abs(variance) * 100 <= abs(amount) * 3 THEN 'fee_deduction'
-                ELSE 'refund' END AS cause
-    FROM {PAIRS})
-SELECT cause, count(*) AS mismatch_count, {money("abs(variance)")} AS total_variance_inr,
-       {money("if(cause IN ('split_settlement', 'declined'), 0, variance)")} AS leakage_inr,
-       {percentage("count(*)", "sum(count(*)) OVER ()")} AS pct_of_mismatches
-FROM causes WHERE variance <> 0 GROUP BY cause"""
+WITH netted AS (
+    SELECT transaction_id, amount, status,
+           if({IS_SUCCESS}, amount, 0)
+               - sum(processed_amount) FILTER (payment_status = 'SUCCESS') AS lost,
+           list(processed_amount) FILTER (payment_status IS DISTINCT FROM 'SUCCESS'
+                                          AND processed_amount <> amount) AS stopped
+    FROM {PAIRS} GROUP BY transaction_id, amount, status
+), judged AS (
+    SELECT transaction_id, lost,
+           CASE WHEN status IS DISTINCT FROM 'SUCCESS' THEN 'not_due'
+                WHEN lost = 0 THEN 'split_settlement'
+                WHEN abs(lost) <= 0.5 THEN 'rounding'
+                WHEN (lost < 0) = (amount >= 0) THEN 'overpayment'
+                WHEN lost IN (list_sum(stopped), list_max(stopped)) THEN 'incomplete_split'
+                WHEN abs(lost) * 100 <= abs(amount) * 3 THEN 'fee_deduction'
+                ELSE 'refund' END AS verdict
+    FROM netted
+), cases AS (
+    SELECT CASE payment_status WHEN 'SUCCESS' THEN verdict WHEN 'FAILED' THEN 'declined'
+                               ELSE 'unconfirmed' END AS cause,
+           count(*) AS payments, sum(abs(amount - processed_amount)) AS variance,
+           any_value(if(payment_status = 'SUCCESS', lost, 0)) AS leaked
+    FROM {MISMATCHES} JOIN judged USING (transaction_id) GROUP BY transaction_id, cause)
+SELECT cause, sum(payments)::BIGINT AS mismatch_count, {money("variance")} AS total_variance_inr,
+       {money("leaked")} AS leakage_inr,
+       {percentage("sum(payments)", "sum(sum(payments)) OVER ()")} AS pct_of_mismatches
+FROM cases GROUP BY cause"""
+
+DAILY_SETTLEMENT_LEDGER = f"""
+WITH bookings AS (
+    SELECT bank, transaction_id, created_at::DATE AS booked_on, amount AS due, 0 AS settled
+    FROM gateway_txns WHERE {IS_SUCCESS}
+    UNION ALL
+    SELECT bank, transaction_id, coalesce(processed_at, created_at)::DATE, 0, processed_amount
+    FROM {PAIRS} WHERE payment_status = 'SUCCESS' AND processed_amount IS NOT NULL
+), balances AS (
+    SELECT days.bank, book_date, sum(due - settled) AS balance,
+           sum(if(booked_on < book_date, due - settled, 0)) AS opening,
+           sum(if(booked_on = book_date, due, 0)) AS due,
+           sum(if(booked_on = book_date, settled, 0)) AS settled
+    FROM (SELECT DISTINCT bank, booked_on AS book_date FROM bookings) AS days
+    JOIN bookings ON bookings.bank IS NOT DISTINCT FROM days.bank AND booked_on <= book_date
+    GROUP BY days.bank, book_date, transaction_id)
+SELECT bank, book_date, {money("opening")} AS opening_inr, {money("due")} AS due_inr,
+       {money("settled")} AS settled_inr, {money("balance")} AS closing_inr,
+       {rows_where("balance > 0")} AS open_txns, {money("greatest(balance, 0)")} AS open_inr
+FROM balances GROUP BY bank, book_date"""
+
+USER_DISPUTE_LOOKUP = f"""
+SELECT user_id, transaction_id, created_at, receiver_upi, bank, amount, status AS txn_status,
+       payment_id, processed_amount, payment_status, processed_at
+FROM gateway_txns LEFT JOIN payments USING (transaction_id)
+WHERE user_id IN (SELECT user_id FROM {MISSING} ORDER BY amount DESC, transaction_id LIMIT 20)"""
 
 BANK_SLA_SCORECARD = f"""
 WITH outcomes AS (

@@ -107,6 +107,27 @@ def test_each_mismatch_gets_its_cause_and_only_lost_money_leaks(spark):
     assert mapping(totals, "cause", "leakage_inr") == leakage
 
 
+def test_only_successful_payments_move_money_and_a_transaction_leaks_once(spark):
+    half = (50, "SUCCESS")
+    cases = [
+        ("SUCCESS", [half] * 3, [("overpayment", -50), ("overpayment", 0), ("overpayment", 0)]),
+        ("SUCCESS", [(0, "FAILED"), (100, "SUCCESS")], [("declined", 0)]),
+        ("SUCCESS", [(50, "FAILED"), half], [("declined", 0), ("incomplete_split", 50)]),
+        ("FAILED", [(40, "FAILED")], [("declined", 0)]),
+        ("FAILED", [(40, "SUCCESS")], [("not_due", -40)]),
+        ("SUCCESS", [(98, "PENDING"), (97, None)], [("unconfirmed", 0)] * 2),
+        ("SUCCESS", [(100, "SUCCESS"), half], [("overpayment", -50)]),
+    ]
+    books = books_of(spark, cases)
+    causes = worklists.mismatch_causes(*books)
+    expected = [(str(n), *row) for n, (_, _, rows) in enumerate(cases) for row in rows]
+    assert bag(causes.select("transaction_id", "cause", "leakage")) == bag(expected)
+    totals = worklists.mismatch_cause_attribution(causes).groupBy()
+    assert bag(totals.sum("mismatch_count", "total_variance_inr")) == bag(
+        reconcile.mismatch_totals(settled_pairs(*books))
+    )
+
+
 def test_an_outage_crosses_midnight_and_ends_at_a_quiet_or_half_settled_hour(spark):
     hours = [(1, 23), (2, 0), (2, 2), (2, 3), (2, 3)]
     charges = [txn(str(n), datetime(2024, 5, day, hour, 30)) for n, (day, hour) in enumerate(hours)]
