@@ -6,8 +6,9 @@ busy account's chain can last for months. It is replayed as a parallel scan:
 
 1. A chain is a sequence of *steps* ``(at, until)``: if the step at ``at`` is accepted, the next one
    accepted is the first at or after ``until``.
-2. The chain is cut into blocks of time. A replay can enter a block only at one of its first few
-   steps, so the block collapses into those, each with the ``until`` at which it leaves the block.
+2. The chain is cut into blocks of as many steps as a task can hold. A replay can enter a block only
+   at one of its first few steps, so the block collapses into those, each with the ``until`` at
+   which it leaves the block.
 3. That is a much shorter chain of the same form. Replaying it gives each block's true entry, and
    all blocks are then replayed side by side.
 """
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.cluster.scratch import checkpoint, spill
+from settlebook.cluster.scratch import spill
 from settlebook.functions.numbers import whole_quotient
 from settlebook.functions.rules import DUPLICATE_WINDOW_S
 from settlebook.functions.times import duration, in_seconds
@@ -29,7 +30,8 @@ from settlebook.operators.duplicates import CHARGE, chain_slots, chained_charges
 from settlebook.scaling.skew import rows_per_key, spread_join
 
 _MICROS = 1_000_000
-_BLOCK = [*CHARGE, "chain", "block"]
+_CHAIN = [*CHARGE, "chain"]
+_BLOCK = [*_CHAIN, "block"]
 
 
 def idempotency_key_replay(
@@ -37,12 +39,7 @@ def idempotency_key_replay(
 ) -> DataFrame:
     """The transactions that the keys would have blocked, each with the one that held the key."""
     charges = spill(chained_charges(transactions, window_s, "status"))
-    steps = checkpoint(_steps(charges, window_s))
-    longest, densest = steps.agg(F.max("at"), F.max("slot_rows")).first()
-    # A block is as many windows long as a task can hold of the densest one.
-    fan_in = max(2, rows_per_key(steps) // (densest or 1))
-    window = window_s * _MICROS
-    accepted = _replay(steps, window, window * fan_in, fan_in, longest or 0)
+    accepted = _replay(spill(_steps(charges, window_s)), window_s * _MICROS)
 
     # Accepted charges are a window apart, so each slot is covered by two of them at most.
     slot = F.col("slot")
@@ -69,33 +66,42 @@ def idempotency_key_replay(
 
 
 def _steps(charges: DataFrame, window_s: int) -> DataFrame:
-    """One step per instant of a chain, timed in microseconds from the chain's start."""
+    """One step per instant of a chain, in blocks, timed in microseconds from the chain's start."""
     instants = charges.groupBy(*CHARGE, "slot", "created_at").agg(
         F.min("transaction_id").alias("transaction_id")
     )
-    chains = chain_slots(charges, window_s, slot_rows=F.count("*")).select(
-        *CHARGE, "slot", "slot_rows", F.col("chain.created_at").alias("chain")
+    slots = chain_slots(instants, window_s, count=F.count("*")).select(
+        *CHARGE, "slot", "count", F.col("chain.created_at").alias("chain")
     )
     at = (in_seconds(F.col("created_at") - F.col("chain")) * _MICROS).cast("bigint")
-    return spread_join(instants, chains, [*CHARGE, "slot"]).withColumns(
+    return spread_join(instants, _in_blocks(slots, "slot"), [*CHARGE, "slot"]).withColumns(
         {"at": at, "until": at + window_s * _MICROS}
     )
 
 
-def _replay(steps: DataFrame, window: int, span: int, fan_in: int, longest: int) -> DataFrame:
-    """The accepted steps, found in blocks ``span`` microseconds long."""
-    blocks = steps.withColumn("block", whole_quotient(F.col("at"), span))
-    if longest < span:
+def _in_blocks(parts: DataFrame, order: str) -> DataFrame:
+    """Gather the consecutive parts of each chain into blocks by their ``count`` of steps.
+
+    A part counts for half a block at most, so every level at least halves the number of parts, and
+    a burst takes up a block of its own without shortening any other.
+    """
+    half = max(1, rows_per_key(parts) // 2)
+    earlier = Window.partitionBy(_CHAIN).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    steps_before = F.zeroifnull(F.sum(F.least("count", F.lit(half))).over(earlier))
+    return parts.withColumn("block", whole_quotient(steps_before, 2 * half)).drop("count")
+
+
+def _replay(blocks: DataFrame, window: int) -> DataFrame:
+    """The accepted steps."""
+    first_blocks, later_blocks = blocks.where("block = 0"), blocks.where("block > 0")
+    if later_blocks.isEmpty():
         return _walk(blocks)
-    chain = [*CHARGE, "chain"]
-    long_chains = blocks.where(F.col("block") > 0).select(chain).distinct()
-    first_blocks = blocks.where(F.col("block") == 0)
-    later_blocks = blocks.where(F.col("block") > 0)
-    to_collapse = later_blocks.unionByName(first_blocks.join(long_chains, chain, "left_semi"))
-    collapsed = checkpoint(_collapse(to_collapse.select(*_BLOCK, "at", "until"), window))
-    entries = _replay(collapsed, window, span * fan_in, fan_in, longest).select(
-        *chain, whole_quotient(F.col("at"), span).alias("block"), F.col("at").alias("entry")
-    )
+    long_chains = later_blocks.select(_CHAIN).distinct()
+    to_collapse = later_blocks.unionByName(first_blocks.join(long_chains, _CHAIN, "left_semi"))
+    collapsed = _collapse(to_collapse.select(*_BLOCK, "at", "until"), window)
+    collapsed, part = spill(collapsed.withColumnRenamed("block", "part")), [*_CHAIN, "part"]
+    wider = spread_join(collapsed, _in_blocks(collapsed.groupBy(part).count(), "part"), part)
+    entries = _replay(spill(wider), window).select(*part, "at").toDF(*_BLOCK, "entry")
     entered = later_blocks.join(entries, _BLOCK).where(F.col("at") >= F.col("entry")).drop("entry")
     return _walk(first_blocks.unionByName(entered))
 
@@ -121,19 +127,26 @@ def _collapse(blocks: DataFrame, window: int) -> DataFrame:
 def _walk(blocks: DataFrame) -> DataFrame:
     """The steps accepted when each block is replayed from its first step."""
 
+    def path_from(start: int, following: np.ndarray) -> np.ndarray:
+        """The indexes met until ``following`` leads past the end, by doubling."""
+        end = len(following)
+        path, jump = np.array([start]), np.append(following, end)
+        while path[-1] < end:
+            path, jump = np.append(path, jump[path]), jump[jump]
+        return path[path < end]
+
     def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_until = 0
         for batch in batches:
-            opens, at, until = (
-                batch[name].to_numpy(zero_copy_only=False).tolist()
-                for name in ("opens", "at", "until")
-            )
-            taken = []
-            for index in range(batch.num_rows):
-                if opens[index] or at[index] >= held_until:
-                    held_until = until[index]
-                    taken.append(index)
-            yield batch.take(pa.array(taken, pa.int64()))
+            opens, at, until = (np.array(batch[name]) for name in ("opens", "at", "until"))
+            # The blocks of a batch are laid end to end on one clock, and each leads into the next.
+            clock = np.cumsum(np.where(opens, 1, np.diff(at, prepend=at[0])))
+            next_block = np.append(np.flatnonzero(opens), len(at))[np.cumsum(opens)]
+            following = np.minimum(np.searchsorted(clock, clock + until - at), next_block)
+            start = 0 if opens[0] else np.searchsorted(at[: next_block[0]], held_until)
+            if len(taken := path_from(start, following)):
+                held_until = until[taken[-1]]
+                yield batch.take(taken)
 
     in_order = Window.partitionBy(_BLOCK).orderBy("at")
     ordered = blocks.withColumn("opens", F.row_number().over(in_order) == 1)

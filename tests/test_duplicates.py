@@ -1,12 +1,13 @@
 """Repeated charges, and the idempotency replay against a plain loop."""
 
 import random
+from unittest.mock import Mock
 from decimal import Decimal
 from itertools import combinations
 
 import pytest
 
-from settlebook.operators import duplicates
+from settlebook.operators import duplicates, idempotency
 from settlebook.operators.idempotency import idempotency_key_replay
 from settlebook.scaling.skew import ROWS_PER_KEY_SETTING
 from tests.support import CROWDED, bag, configured, log, mapping, payment, settlements, txn
@@ -91,3 +92,15 @@ def test_long_chains_are_replayed_as_a_loop_would(spark, rows_per_task):
         blocked = idempotency_key_replay(log(spark, rows))
         found = bag(blocked.select("transaction_id", "accepted_txn"))
     assert found == bag(replay_in_order(rows, 300))
+
+
+def test_a_burst_adds_no_levels_to_the_replay_of_a_long_chain(spark, monkeypatch):
+    collapse = Mock(wraps=idempotency._collapse)
+    monkeypatch.setattr(idempotency, "_collapse", collapse)
+    rows = [txn(f"steady {n}", 200 * n) for n in range(3_000)]
+    rows += [txn(f"burst {n}", 1_000 + n / 1_000) for n in range(400)]
+    with configured(spark, {ROWS_PER_KEY_SETTING: 400}):
+        blocked = idempotency_key_replay(log(spark, rows))
+        found = bag(blocked.select("transaction_id", "accepted_txn"))
+    assert found == bag(replay_in_order(rows, 300))
+    assert collapse.call_count == 1
