@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.cluster.concurrency import side_by_side
 from settlebook.cluster.scratch import Scratch
 from settlebook.functions.rules import reconciliation_status
 from settlebook.functions.times import local_time
@@ -15,74 +16,134 @@ from settlebook.operators.records import KEY, settled_pairs, settlement_records,
 from settlebook.scaling.lookup import narrowed_to
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import AMOUNT, PAYMENTS, TIME
-from settlebook.sources.commits import AppendTable, KeyedTable
+from settlebook.sources.commits import COMMIT, AppendTable, KeyedTable
+from settlebook.sources.listing import LISTING_DDL, source_files, source_path
 
 RECORD_DDL = (
     f"transaction_id string, payment_id string, amount {AMOUNT}, processed_amount {AMOUNT},"
     f" created_at {TIME}, reconciliation_status string"
 )
+_CHARGE_DDL = f"{KEY} string, amount {AMOUNT}, status string, created_at {TIME}, bucket int"
 
 # The cutoff that closes the books: it takes all that is left, including payments without a time.
 CLOSING = datetime(9999, 12, 31)
-_COMMIT_FORMAT = "%Y%m%d%H%M%S"
+# A commit's number is its cutoff in seconds times this, plus the earlier runs with that cutoff.
+_RUNS_PER_CUTOFF = 10**7
+# Stored transactions lie in this many folders by a hash of their id.
+_BUCKETS = 32
 
 
 class IncrementalReconciliation:
-    """The classified records of everything before the last cutoff.
+    """The classified records of everything before the last cutoff, however late it was delivered.
 
-    A run is one commit, numbered by its cutoff, so its records and its cutoff are stored in one
-    step. Rows must be in the source tables by the time that a cutoff passes them.
+    A row is new to a run if the cutoff has only now passed it, or its file was added or rewritten
+    since the last run. A run first stores the list of its files, so that a restart repeats it
+    exactly, and stores its records last, in a commit that is numbered by its cutoff.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.records = KeyedTable(spark, f"{folder}/records", RECORD_DDL, [KEY, "payment_id"])
-        self._waiting = AppendTable(spark, f"{folder}/waiting_payments", PAYMENTS.ddl)
+        self.waiting = KeyedTable(spark, f"{folder}/waiting_payments", PAYMENTS.ddl, [PAYMENTS.key])
+        self._charges = AppendTable(spark, f"{folder}/transactions", _CHARGE_DDL, ["bucket"])
+        self._listings = AppendTable(spark, f"{folder}/source_files", LISTING_DDL)
 
     def last_cutoff(self) -> datetime | None:
         """The cutoff of the last finished run, if there was one."""
         commits = self.records.commits()
-        return datetime.strptime(f"{commits[-1]:014}", _COMMIT_FORMAT) if commits else None
+        return _cutoff_of(commits[-1]) if commits else None
 
     def run(self, transactions: DataFrame, payments: DataFrame, cutoff: datetime) -> None:
-        """Take in the rows timed from the last cutoff to just before this one.
+        """Take in the new rows that are timed before the cutoff, which counts in whole seconds.
 
-        Cutoffs count in whole seconds, and one that has been passed already does nothing.
+        A cutoff that has been passed already stays where it is, and only new files are taken.
         """
-        since, cutoff = self.last_cutoff(), cutoff.replace(microsecond=0)
-        if since is not None and cutoff <= since:
-            return
-        transactions = transactions.select(KEY, "amount", "status", "created_at")
-        new = transactions.where(_timed("created_at", since, cutoff))
-        offered = payments.where(_timed("processed_at", since, cutoff) & F.col(KEY).isNotNull())
-        offered = offered.unionByName(self._waiting.read(self.records.commits()[-1:]))
-        changed, withdrawn = settlement_records(new, offered), None
-        waiting = spread_join(offered, new.select(KEY), [KEY], "left_anti")
-
-        with Scratch(transactions.sparkSession) as scratch:
-            if since is not None:
-                # Most payments settle a transaction of the same run; only the rest look back.
-                waiting = scratch.spill(waiting)
-                earlier = transactions.where(_timed("created_at", None, since))
-                late = scratch.spill(settled_pairs(narrowed_to(earlier, waiting, [KEY]), waiting))
-                withdrawn = unpaid_record_keys(late)
-                changed = changed.unionByName(late.withColumn("has_payment", F.lit(True)))
-                waiting = spread_join(waiting, withdrawn.select(KEY), [KEY], "left_anti")
-            commit = _commit_of(cutoff)
-            self._waiting.append(waiting, commit)
+        listing = source_files(transactions).union(source_files(payments))
+        commit = _commit_of(cutoff)
+        for begun in self._listings.commits()[-1:]:
+            changed = self._unlisted(listing, begun)
+            if not self.records.has(begun):
+                listed = self._listings.read([begun])
+                added = self._unlisted(listing.join(listed, "path", "left_anti"), begun)
+                self._finish(_without(transactions, added), _without(payments, added), begun)
+            if commit <= begun and not changed:
+                return
+            commit = max(commit, begun + 1)
+        self._listings.append(listing, commit)
+        self._finish(transactions, payments, commit)
+
+    def totals(self, cutoff: datetime = CLOSING) -> DataFrame:
+        """The class totals after the last run with that cutoff, by default after the latest."""
+        return class_totals(self.records.read(_commit_of(cutoff) + _RUNS_PER_CUTOFF - 1))
+
+    def _finish(self, transactions: DataFrame, payments: DataFrame, commit: int) -> None:
+        cutoff, since, unseen = _cutoff_of(commit), None, []
+        for last in self._listings.commits(commit)[-1:]:
+            since, unseen = _cutoff_of(last), self._unlisted(self._listings.read([commit]), last)
+        new = _new_rows(transactions, "created_at", since, cutoff, unseen)
+        new = new.select(KEY, "amount", "status", "created_at", _bucket())
+        arrived = _new_rows(payments, "processed_at", since, cutoff, unseen).dropna(subset=KEY)
+        waiting = self.waiting.read(commit - 1)
+
+        with Scratch(self.spark) as scratch:
+            if unseen:
+                # A rewritten file repeats rows that were taken before.
+                new = scratch.spill(new.join(self._stored(new, commit), KEY, "left_anti"))
+                arrived = scratch.spill(arrived.join(waiting, PAYMENTS.key, "left_anti"))
+            claimed = scratch.spill(spread_join(waiting, new.select(KEY), [KEY], "left_semi"))
+            # Most payments settle a transaction of the same run; only the rest look back.
+            strays = scratch.spill(spread_join(arrived, new.select(KEY), [KEY], "left_anti"))
+            late = scratch.spill(settled_pairs(self._stored(strays, commit), strays))
+            withdrawn = unpaid_record_keys(late)
+            orphans = spread_join(strays, withdrawn.select(KEY), [KEY], "left_anti")
+            side_by_side(
+                self.spark,
+                lambda: self._charges.append(new.hint("rebalance", "bucket"), commit),
+                lambda: self.waiting.upsert(orphans, commit, claimed),
+            )
+            changed = settlement_records(new, arrived.unionByName(claimed)).unionByName(
+                late.withColumn("has_payment", F.lit(True))
+            )
             self.records.upsert(changed.select("*", reconciliation_status()), commit, withdrawn)
 
-    def totals(self, cutoff: datetime = datetime.max) -> DataFrame:
-        """The class totals as they stood after the run with that cutoff, by default the latest."""
-        return class_totals(self.records.read(_commit_of(cutoff)))
+    def _stored(self, wanted: DataFrame, commit: int) -> DataFrame:
+        """At least the transactions of earlier runs with the wanted ids, from their buckets."""
+        earlier = self._charges.pieces(commit)
+        buckets = wanted.agg(F.collect_set(_bucket())).first()[0] if earlier else []
+        charges = self._charges.read_pieces(earlier).where(F.col("bucket").isin(buckets))
+        return narrowed_to(charges.drop(COMMIT), wanted, [KEY])
+
+    def _unlisted(self, listing: DataFrame, commit: int) -> list[str]:
+        """The paths of a listing that the run of this commit did not see as they are."""
+        return [file.path for file in listing.subtract(self._listings.read([commit])).collect()]
 
 
 def _commit_of(cutoff: datetime) -> int:
-    return int(cutoff.strftime(_COMMIT_FORMAT))
+    return (min(cutoff, CLOSING) - datetime.min) // timedelta(seconds=1) * _RUNS_PER_CUTOFF
+
+
+def _cutoff_of(commit: int) -> datetime:
+    return datetime.min + timedelta(seconds=commit // _RUNS_PER_CUTOFF)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(KEY), F.lit(_BUCKETS)).cast("int").alias("bucket")
+
+
+def _without(rows: DataFrame, paths: list[str]) -> DataFrame:
+    return rows.where(~source_path().isin(paths)) if paths else rows
+
+
+def _new_rows(
+    rows: DataFrame, column: str, since: datetime | None, cutoff: datetime, unseen: list[str]
+) -> DataFrame:
+    """The rows from one cutoff to the next, and those of the ``unseen`` files from before."""
 
+    def before(moment: datetime) -> Column:
+        time = F.col(column)
+        return F.lit(True) if moment >= CLOSING else time.isNotNull() & (time < local_time(moment))
 
-def _timed(column: str, since: datetime | None, cutoff: datetime) -> Column:
-    time = F.col(column)
-    begun = F.lit(True) if since is None else time >= local_time(since)
-    if cutoff >= CLOSING:
-        return begun | time.isNull()
-    return begun & (time < local_time(cutoff))
+    if since is None:
+        return rows.where(before(cutoff))
+    due = rows.where(before(cutoff) & ~before(since))
+    return due.union(rows.where(source_path().isin(unseen) & before(since))) if unseen else due

@@ -3,11 +3,16 @@
 A commit is a folder ``commit=<number>`` that counts once its marker file exists. Writing a number
 again does nothing if it was finished and starts it afresh if not, so a job that derives the number
 from its input (a batch id, a cutoff) writes exactly once. A table has one writer at a time.
+
+Whenever the last eight pieces of a table span equally many commits, they are also written as one.
+So after n commits a reader opens O(log n) folders, and a row has been rewritten log n times to the
+base of eight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,79 +21,136 @@ from pyspark.sql.types import StructType
 from settlebook.cluster import files
 
 COMMIT = "commit"
+MERGED_AT_ONCE = 8
 _MARKER = "_COMMITTED"
+_MERGED = "_merged"
 _REMOVED = "is_removed"
 
+# Consecutive commits that lie in one folder.
+Piece = Sequence[int]
 
-class AppendTable:
-    """A table to which each commit adds rows."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, partition_by: Sequence[str] = ()):
+class AppendTable:
+    """A table to which each commit adds rows. ``arrange`` prepares the rows of a merged piece."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        partition_by: Sequence[str] = (),
+        arrange: Callable[[DataFrame, Piece], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(f"{ddl}, {COMMIT} bigint")
         self.partition_by = partition_by
-        self._finished: set[int] = set()
+        self._arrange = arrange or (lambda rows, _: rows.hint("rebalance", *partition_by))
+        # The first and last commit of each finished folder.
+        self._finished: set[tuple[int, int]] = set()
+        self._is_writer = False
 
     def commits(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished commits, ascending."""
-        names = files.names_in(self.spark, self.path)
-        begun = {int(name.split("=")[1]) for name in names if name.startswith(f"{COMMIT}=")}
-        self._finished.update(filter(self.has, begun))
-        return sorted(number for number in self._finished if before is None or number < before)
+        """The numbers of the finished commits, ascending. Their writer lists them only once."""
+        if not self._is_writer:
+            for folder in (self.path, f"{self.path}/{_MERGED}"):
+                names = [name for name in files.names_in(self.spark, folder) if "=" in name]
+                for name in names:
+                    self._is_finished([int(end) for end in name.split("=")[1].split("_to_")])
+        numbers = sorted(first for first, last in self._finished if first == last)
+        return [number for number in numbers if before is None or number < before]
 
     def has(self, commit: int) -> bool:
         """Whether the commit is finished."""
-        return commit in self._finished or files.is_file(self.spark, self._marker(commit))
-
-    def partitions(self, commit: int) -> list[str]:
-        """The values that a commit has in the first partition column."""
-        names = files.names_in(self.spark, self._folder(commit))
+        return self._is_finished([commit])
+
+    def pieces(self, before: int | None = None) -> list[Piece]:
+        """The fewest folders that hold all commits, oldest first."""
+        commits, reach, pieces, start = self.commits(before), {}, [], 0
+        for first, last in sorted(self._finished):
+            if before is None or last < before:
+                reach[first] = last
+        while start < len(commits):
+            pieces.append(commits[start : bisect_right(commits, reach[commits[start]])])
+            start += len(pieces[-1])
+        return pieces
+
+    def partitions(self, piece: Piece) -> list[str]:
+        """The values that a piece has in the first partition column."""
+        names = files.names_in(self.spark, self._folder(piece))
         return [name.partition("=")[2] for name in names if "=" in name]
 
     def append(self, rows: DataFrame, commit: int) -> DataFrame:
         """Add the rows unless the commit is finished already, and return that commit as stored."""
         if not self.has(commit):
+            if any(later > commit for later in self.commits()):
+                raise ValueError(f"commit {commit} is older than the table's latest")
+            self._is_writer = True
             typed = [F.col(field.name).cast(field.dataType) for field in self.schema[:-1]]
-            path = files.vacant_path(self.spark, self.path, f"{COMMIT}={commit}")
-            rows.select(typed).write.partitionBy(*self.partition_by).parquet(path)
-            files.touch(self.spark, self._marker(commit))
+            self._write(rows.select(typed), [commit])
+            while due := self._due():
+                self._merge(due)
         return self.read([commit])
 
+    def compact(self) -> None:
+        """Merge all commits now, so that readers open a single folder."""
+        if len(pieces := self.pieces()) > 1:
+            self._merge(pieces)
+
     def read(self, commits: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all finished ones."""
-        return self.read_numbered(self.commits() if commits is None else commits).drop(COMMIT)
-
-    def last_before(self, commit: int) -> DataFrame:
-        """The rows of the latest earlier commit, for a table that each commit restates in full."""
-        return self.read(self.commits(commit)[-1:])
-
-    def read_numbered(self, commits: Sequence[int]) -> DataFrame:
-        """The rows of the given commits, each with its ``commit``."""
-        if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits)).select(self.schema.names)
-
-    def _folder(self, commit: int) -> str:
-        return f"{self.path}/{COMMIT}={commit}"
-
-    def _marker(self, commit: int) -> str:
-        return f"{self._folder(commit)}/{_MARKER}"
+        pieces = self.pieces() if commits is None else [[commit] for commit in commits]
+        return self.read_pieces(pieces).drop(COMMIT)
+
+    def read_pieces(self, pieces: Sequence[Piece]) -> DataFrame:
+        """The rows of the given pieces, each with its ``commit``."""
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        rows = self.spark.range(0).select(nulls).limit(0)
+        folders = [self._folder(piece) for piece in pieces]
+        for parent in sorted({folder.rpartition("/")[0] for folder in folders}):
+            own = [folder for folder in folders if folder.rpartition("/")[0] == parent]
+            stored = self.spark.read.schema(self.schema).option("basePath", parent).parquet(*own)
+            rows = rows.union(stored.select(self.schema.names))
+        return rows
+
+    def _due(self) -> list[Piece]:
+        latest = self.pieces()[-MERGED_AT_ONCE:]
+        return latest if [*map(len, latest)] == [len(latest[0])] * MERGED_AT_ONCE else []
+
+    def _merge(self, pieces: Sequence[Piece]) -> None:
+        merged = [commit for piece in pieces for commit in piece]
+        self._write(self._arrange(self.read_pieces(pieces), merged), merged)
+
+    def _write(self, rows: DataFrame, piece: Piece) -> None:
+        path = files.vacant_path(self.spark, *self._folder(piece).rsplit("/", 1))
+        rows.write.partitionBy(*self.partition_by).parquet(path)
+        files.touch(self.spark, f"{path}/{_MARKER}")
+        self._finished.add((piece[0], piece[-1]))
+
+    def _is_finished(self, piece: Piece) -> bool:
+        ends, marker = (piece[0], piece[-1]), f"{self._folder(piece)}/{_MARKER}"
+        if ends not in self._finished and files.is_file(self.spark, marker):
+            self._finished.add(ends)
+        return ends in self._finished
+
+    def _folder(self, piece: Piece) -> str:
+        if len(piece) == 1:
+            return f"{self.path}/{COMMIT}={piece[0]}"
+        return f"{self.path}/{_MERGED}/commits={piece[0]}_to_{piece[-1]}"
 
 
 class KeyedTable:
     """A table with one row per key, in which each commit replaces, adds or removes rows.
 
-    A commit stores only what it changes, so its cost does not grow with the table. Reading lays the
-    changes over the first commit or the latest snapshot; call ``compact`` when they grow large.
+    A commit stores only what it changes, and a merged piece only the last change of each key.
+    Reading lays the later pieces over the first.
     """
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self._changes = AppendTable(spark, f"{path}/changes", f"{ddl}, {_REMOVED} boolean")
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", ddl)
+        self._changes = AppendTable(
+            spark, f"{path}/changes", f"{ddl}, {_REMOVED} boolean", arrange=self._net_changes
+        )
 
     def commits(self) -> list[int]:
         """The numbers of the finished commits, ascending."""
@@ -100,10 +162,6 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, commit: int, removed: DataFrame | None = None) -> None:
         """Store ``rows`` by key and drop the keys in ``removed``. No key may occur twice."""
-        if self.has(commit):
-            return
-        if any(later > commit for later in self.commits()):
-            raise ValueError(f"commit {commit} is older than the table's latest")
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             tombstones = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
@@ -112,34 +170,37 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it stood after commit ``as_of``, by default as it stands."""
-        before = None if as_of is None else as_of + 1
-        commits, snapshot = self._changes.commits(before), self._snapshots.commits(before)[-1:]
-        if snapshot:
-            base = self._snapshots.read(snapshot)
-            later = [commit for commit in commits if commit > snapshot[0]]
-        else:
-            base, later = _present(self._changes.read(commits[:1])), commits[1:]
-        if not later:
+        pieces = self._changes.pieces(None if as_of is None else as_of + 1)
+        base = _present(self._changes.read_pieces(pieces[:1]))
+        if len(pieces) < 2:
             return base
-
-        changes = self._changes.read_numbered(later)
+        changes = self._changes.read_pieces(pieces[1:])
         changed = changes.select([F.col(key).alias(f"_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        if len(later) > 1:
-            newest = F.max(COMMIT).over(Window.partitionBy(*self.keys))
-            changes = changes.withColumn("_newest", newest).where(F.col(COMMIT) == F.col("_newest"))
-        untouched = base.join(changed, same_key, "left_anti")
-        return untouched.union(_present(changes).select(base.columns))
+        newest = changes if len(pieces) == 2 else self._newest(changes)
+        return base.join(changed, same_key, "left_anti").union(_present(newest))
 
-    def written_by(self, *commits: int) -> DataFrame:
-        """The rows that the commits stored, whether or not they were replaced or removed later."""
-        return _present(self._changes.read(commits))
+    def written_by(self, commit: int) -> DataFrame:
+        """The rows that a commit stored, whether or not they were replaced or removed later."""
+        return _present(self._changes.read_pieces([[commit]]))
+
+    def versions(self) -> DataFrame:
+        """All current rows and some outdated ones. Unlike ``read`` this is a plain scan."""
+        return _present(self._changes.read())
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, so that readers skip all changes made so far."""
-        for latest in self.commits()[-1:]:
-            self._snapshots.append(self.read(latest), latest)
+        """Merge all commits now, so that readers scan a single folder."""
+        self._changes.compact()
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        marked = changes.withColumn("_newest", F.max(COMMIT).over(Window.partitionBy(*self.keys)))
+        return marked.where(F.col(COMMIT) == F.col("_newest")).drop("_newest")
+
+    def _net_changes(self, changes: DataFrame, piece: Piece) -> DataFrame:
+        newest = self._newest(changes)
+        # Nothing lies under the first piece, so it need not remember removals.
+        return newest.where(~F.col(_REMOVED)) if piece[0] == self.commits()[0] else newest
 
 
 def _present(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(_REMOVED)).drop(_REMOVED)
+    return changes.where(~F.col(_REMOVED)).drop(_REMOVED, COMMIT)

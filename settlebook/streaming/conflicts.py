@@ -13,7 +13,7 @@ from settlebook.functions import rules
 from settlebook.operators.records import KEY, settled_pairs
 from settlebook.scaling.skew import spread_join
 from settlebook.schema import AMOUNT, TIME
-from settlebook.sources.commits import AppendTable
+from settlebook.sources.commits import AppendTable, KeyedTable
 from settlebook.streaming.job import StreamJob
 
 _FAILURE_DDL = f"payment_id string, transaction_id string, processed_at {TIME}"
@@ -27,9 +27,10 @@ class ConflictAlerts(StreamJob):
     """Appends one alert for each failed payment of a successful transaction.
 
     Time cannot narrow the search for a payment's transaction, so the query's state serves as an
-    index by id. It grows with the log and is kept on disk in RocksDB, where a batch costs one
-    lookup per id. A stream-stream join would keep as much state, but would send all payments of one
-    transaction to one task; here they are combined first and matched by a salted join.
+    index with one entry per id. It lies on disk in RocksDB, where a batch costs one lookup per id.
+    Payments pass the state by. Only those of an unknown transaction wait, in a table to which each
+    batch writes just its changes. A stream-stream join would keep every payment, and would send all
+    of one transaction to one task; here they are matched by a salted join.
     """
 
     settings: ClassVar[Mapping[str, str]] = {
@@ -42,7 +43,7 @@ class ConflictAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._waiting = AppendTable(spark, f"{folder}/waiting_payments", _FAILURE_DDL)
+        self.waiting = KeyedTable(spark, f"{folder}/waiting_payments", _FAILURE_DDL, ["payment_id"])
         self.alerts = AppendTable(spark, f"{folder}/alerts", _ALERT_DDL)
 
     def prepare(self, transactions: DataFrame, payments: DataFrame) -> DataFrame:
@@ -50,33 +51,30 @@ class ConflictAlerts(StreamJob):
         charges = transactions.select(
             KEY, F.lit(True).alias("is_known"), F.when(rules.succeeded(), details).alias("success")
         )
-        # Under its own id a payment passes through. Under a null id it touches its transaction's
-        # entry, which brings that into the batch too.
-        failures = payments.where(rules.payment_failed() & F.col(KEY).isNotNull()).select(
-            KEY,
-            F.explode(F.array("payment_id", F.lit(None))).alias("payment_id"),
-            F.lit(True).alias("has_failure"),
-            "processed_at",
-        )
-        facts = ("is_known", "success", "has_failure", "processed_at")
-        return (
-            charges.unionByName(failures, allowMissingColumns=True)
-            .groupBy(KEY, "payment_id")
-            .agg(*[F.max(name).alias(name) for name in facts])
-            .where("has_failure")
+        failures = payments.where(rules.payment_failed() & F.col(KEY).isNotNull())
+        # A failure touches its transaction's entry, which brings that into the batch.
+        touches = failures.select(KEY, F.lit(True).alias("has_failure"))
+        entries = (
+            charges.unionByName(touches, allowMissingColumns=True)
+            .groupBy(KEY)
+            .agg(*[F.max(name).alias(name) for name in ("is_known", "success", "has_failure")])
+            .where("is_known AND has_failure")
         )
+        passing = failures.select(KEY, "payment_id", "processed_at")
+        return entries.unionByName(passing, allowMissingColumns=True)
 
     def process(self, touched: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            touched = scratch.spill(touched)
-            waiting = self._waiting.last_before(batch_id)
-            arrived = touched.where(F.col("payment_id").isNotNull()).select(waiting.columns)
-            offered, known = waiting.union(arrived), touched.where("is_known")
-            unclaimed = spread_join(offered, known.select(KEY), [KEY], "left_anti")
+            touched, waiting = scratch.spill(touched), self.waiting.read(batch_id - 1)
+            known = touched.where("is_known")
+            arrived = touched.where(F.col("is_known").isNull()).select(waiting.columns)
+            claimed = scratch.spill(spread_join(waiting, known.select(KEY), [KEY], "left_semi"))
+            orphans = spread_join(arrived, known.select(KEY), [KEY], "left_anti")
+            self.waiting.upsert(orphans, batch_id, claimed)
+
             successes = known.where(F.col("success").isNotNull()).select(KEY, "success.*")
-            conflicts = settled_pairs(successes, offered)
+            conflicts = settled_pairs(successes, arrived.unionByName(claimed))
             alerts = conflicts.withColumn("alert_level", F.lit(rules.CONFLICT_ALERT))
-            self._waiting.append(unclaimed, batch_id)
             self.alerts.append(alerts, batch_id)
 
     def result(self) -> DataFrame:

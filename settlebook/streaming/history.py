@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.times import duration, month_start
 from settlebook.scaling.lookup import narrowed_to
 from settlebook.schema import TIME
-from settlebook.sources.commits import AppendTable
+from settlebook.sources.commits import COMMIT, AppendTable, Piece
 
 _MONTH = "month"
 _NO_MONTH = 0
@@ -42,16 +42,13 @@ class History:
     def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str], time: str):
         self.keys = keys
         self.time = F.col(time)
-        self._table = AppendTable(spark, path, f"{ddl}, {_MONTH} int", partition_by=[_MONTH])
-        self._months_by_commit: dict[int, list[int]] = {}
+        self._table = AppendTable(
+            spark, path, f"{ddl}, {_MONTH} int", [_MONTH], lambda rows, _: self._laid_out(rows)
+        )
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows exactly once, and return them as stored."""
-        laid_out = (
-            rows.withColumn(_MONTH, _month_of(self.time))
-            .hint("rebalance", _MONTH)
-            .sortWithinPartitions(_MONTH, self.time)
-        )
+        laid_out = self._laid_out(rows.withColumn(_MONTH, _month_of(self.time)))
         return self._table.append(laid_out, batch_id).drop(_MONTH)
 
     def read(self) -> DataFrame:
@@ -64,13 +61,16 @@ class History:
         Rows without a time are near each other. The bounds reach the scan as literals, so that it
         skips commits, folders and row groups.
         """
-        commits = self._table.commits(before_batch)
-        spans = self._spans(rows, reach_s) if commits else []
-        touched = [commit for commit in commits if self._overlaps(commit, spans)]
+        pieces = self._table.pieces(before_batch)
+        spans = self._spans(rows, reach_s) if pieces else []
+        touched = [piece for piece in pieces if self._overlaps(piece, spans)]
         wanted = reduce(or_, map(self._within, spans), F.lit(False))
-        close = self._table.read(touched).where(wanted).drop(_MONTH)
+        close = self._table.read_pieces(touched).where(wanted).drop(_MONTH, COMMIT)
         return narrowed_to(close, rows, self.keys) if touched else close
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, self.time)
+
     def _spans(self, rows: DataFrame, reach_s: int) -> list[_Span]:
         """One span around the rows of each calendar month."""
         ends = [F.min(self.time) - duration(reach_s), F.max(self.time) + duration(reach_s)]
@@ -79,10 +79,8 @@ class History:
         )
         return [_Span(*row) for row in spans.drop(_MONTH).collect()]
 
-    def _overlaps(self, commit: int, spans: list[_Span]) -> bool:
-        if commit not in self._months_by_commit:
-            self._months_by_commit[commit] = list(map(int, self._table.partitions(commit)))
-        months = self._months_by_commit[commit]
+    def _overlaps(self, piece: Piece, spans: list[_Span]) -> bool:
+        months = list(map(int, self._table.partitions(piece)))
         return any(span.first_month <= m <= span.last_month for span in spans for m in months)
 
     def _within(self, span: _Span) -> Column:

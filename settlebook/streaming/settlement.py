@@ -9,8 +9,9 @@ from settlebook.cluster.scratch import Scratch
 from settlebook.functions import rules
 from settlebook.functions.times import duration
 from settlebook.operators.records import KEY, settled_pairs, unpaid, unpaid_record_keys
+from settlebook.scaling.lookup import narrowed_to
 from settlebook.schema import AMOUNT, PAYMENTS, TIME
-from settlebook.sources.commits import AppendTable, KeyedTable
+from settlebook.sources.commits import COMMIT, AppendTable, KeyedTable
 from settlebook.streaming.history import History
 from settlebook.streaming.job import StreamJob
 
@@ -19,17 +20,13 @@ _ARRIVAL_DDL = (
     f"{PAYMENTS.ddl}, amount {AMOUNT}, status string, upi_app string, bank string,"
     f" created_at {TIME}, is_payment boolean, event_at {TIME}"
 )
-_WAITING_COLUMNS = [KEY, "processed_at"]
-_DAY_S = 86_400
+# Every batch looks for the transactions of waiting payments in at least this many earlier ones.
+_LOOK_BACK = 8
 
 
 class _TwoSidedJob(StreamJob):
     """A job that takes both streams as one, so that a batch holds the news of both sides."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._arrivals = History(spark, f"{folder}/arrivals", _ARRIVAL_DDL, [KEY], "event_at")
-
     def prepare(self, transactions: DataFrame, payments: DataFrame) -> DataFrame:
         charges = transactions.select(*_CHARGE_COLUMNS, F.lit(False).alias("is_payment"))
         timed = payments.dropna(subset=[KEY, "processed_at"]).withColumn("is_payment", F.lit(True))
@@ -54,6 +51,7 @@ class LiveReconciliation(_TwoSidedJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance_s: int = 3_600):
         super().__init__(spark, folder)
         self.tolerance_s = tolerance_s
+        self._arrivals = History(spark, f"{folder}/arrivals", _ARRIVAL_DDL, [KEY], "event_at")
         self.records = KeyedTable(
             spark,
             f"{folder}/records",
@@ -90,13 +88,22 @@ class SettlementTimeouts(_TwoSidedJob):
 
     The recorded times decide: a payment processed in time clears the alert even if it is delivered
     late, and one processed after the deadline never does.
+
+    A payment may precede its transaction by any margin, so it waits until that id is seen. One
+    that merely came late does no harm there, and is retired by a look back that is twice as long
+    every second batch, four times every fourth, and so on. So it leaves after about as many batches
+    as it was late, and a batch reads the ids of O(log n) others on average.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit_s: int = rules.HIGH_DELAY_S):
         super().__init__(spark, folder)
         self.limit_s = limit_s
-        self._waiting = AppendTable(
-            spark, f"{folder}/waiting_payments", f"transaction_id string, processed_at {TIME}"
+        self._seen = AppendTable(spark, f"{folder}/transaction_ids", "transaction_id string")
+        self.waiting = KeyedTable(
+            spark,
+            f"{folder}/waiting_payments",
+            f"transaction_id string, processed_at {TIME}",
+            [KEY, "processed_at"],
         )
         self.alerts = KeyedTable(
             spark,
@@ -107,31 +114,38 @@ class SettlementTimeouts(_TwoSidedJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._arrivals.add(batch, batch_id)
-        new_charges, new_payments = _sides(arrived)
-        offered = self._waiting.last_before(batch_id).union(new_payments.select(_WAITING_COLUMNS))
-        # A payment may precede its transaction by any margin, so it waits until that has been seen.
-        # Looking back one day retires nearly all the others, and those that stay do no harm.
-        old_charges, _ = _sides(self._arrivals.near(arrived, _DAY_S, batch_id))
-        unclaimed = _earliest(offered).join(new_charges.union(old_charges), KEY, "left_anti")
-        self._waiting.append(unclaimed, batch_id)
-
-        due = new_charges.where(rules.succeeded()).withColumn(
-            "deadline", F.col("created_at") + duration(self.limit_s)
-        )
-        raised = due.join(_earliest(offered), KEY, "left").where(~_in_time())
-        self.alerts.upsert(raised, batch_id, self._cleared_by(new_payments))
+        with Scratch(self.spark) as scratch:
+            charges, payments = _sides(scratch.spill(batch))
+            self._seen.append(charges, batch_id)
+            earlier = self.waiting.read(batch_id - 1).withColumn("is_new", F.lit(False))
+            offered = scratch.spill(
+                earlier.unionByName(_earliest(payments).withColumn("is_new", F.lit(True)))
+            )
+            known = narrowed_to(self._recent_ids(batch_id), offered, [KEY])
+            orphans = offered.where("is_new").join(known, KEY, "left_anti")
+            retired = offered.where("NOT is_new").join(known, KEY, "left_semi")
+            self.waiting.upsert(orphans, batch_id, retired)
+
+            due = charges.where(rules.succeeded()).withColumn(
+                "deadline", F.col("created_at") + duration(self.limit_s)
+            )
+            raised = due.join(_earliest(offered), KEY, "left").where(~_in_time())
+            self.alerts.upsert(raised, batch_id, self._cleared_by(offered.where("is_new")))
+
+    def _recent_ids(self, batch_id: int) -> DataFrame:
+        largest_power_of_two = batch_id & -batch_id
+        first = batch_id - _LOOK_BACK * largest_power_of_two
+        pieces = [piece for piece in self._seen.pieces(batch_id + 1) if piece[-1] >= first]
+        return self._seen.read_pieces(pieces).where(F.col(COMMIT) >= first).select(KEY)
 
-    def _cleared_by(self, payments: DataFrame) -> DataFrame | None:
+    def _cleared_by(self, earliest: DataFrame) -> DataFrame | None:
         """The alerts of earlier batches that these payments turn out to have met in time."""
-        commits = self.alerts.commits()
-        if not commits:
+        if not self.alerts.commits():
             return None
         # As a literal, the earliest time lets the scan skip all older alerts.
-        first = payments.agg(F.min("processed_at").cast("string")).first()[0]
-        recent = F.col("deadline") >= F.lit(first).cast(TIME)
-        clearable = self.alerts.written_by(*commits).where(recent)
-        return clearable.join(_earliest(payments), KEY).where(_in_time())
+        first = earliest.agg(F.min("processed_at").cast("string")).first()[0]
+        clearable = self.alerts.versions().where(F.col("deadline") >= F.lit(first).cast(TIME))
+        return narrowed_to(clearable, earliest, [KEY]).join(earliest, KEY).where(_in_time())
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -4,27 +4,29 @@ import os
 import random
 from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from settlebook.queries import streams
 from settlebook.schema import TRANSACTIONS
+from settlebook.sources import commits
 from settlebook.sources.commits import KeyedTable
 from settlebook.sources.inputs import stream_table
 from settlebook.streaming.conflicts import ConflictAlerts
 from settlebook.streaming.history import History
 from settlebook.streaming.ingest import CsvIngest
+from settlebook.streaming.settlement import SettlementTimeouts
 from tests.awkward_data import awkward_tables
 from tests.support import (
-    arrow_table,
     assert_matches_sql,
     at,
     bag,
     column,
+    deliver,
     log,
     mapping,
     payment,
+    settlements,
     statement_of,
     stop,
     txn,
@@ -34,21 +36,12 @@ from tests.support import (
 YEAR = 365 * 86_400
 
 
-def deliver(folder, **tables):
-    """Add one file to each of the given tables of a data folder."""
-    for name, rows in tables.items():
-        table = folder / f"{name}.parquet"
-        table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), table / "_arriving")
-        (table / "_arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
-
-
 def forget_last_batch(output):
     """Leave the checkpoint as a stop just after the last batch's writes would have left it."""
-    commits = output / "checkpoint" / "commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+    finished = output / "checkpoint" / "commits"
+    last = max(int(path.name) for path in finished.glob("[0-9]*"))
+    (finished / str(last)).unlink()
+    (finished / f".{last}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize(
@@ -62,7 +55,8 @@ def forget_last_batch(output):
         streams.stream_status_conflict_alerts,
     ],
 )
-def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, tmp_path, job):
+def test_shuffled_arrivals_merges_and_a_replay_change_nothing(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(commits, "MERGED_AT_ONCE", 2)
     tables, batches = awkward_tables(seed=2), 3
     for rows in tables.values():
         random.Random(0).shuffle(rows)
@@ -128,7 +122,35 @@ def test_each_later_failure_of_an_old_transaction_alerts_once(spark, tmp_path):
     assert alerts(gateway_txns=[txn("t"), txn("declined", status="FAILED")], payments=[]) == []
     assert alerts(payments=[failure("1", "t"), failure("expected", "declined")]) == ["1"]
     assert alerts(payments=[failure("2", "t")]) == ["1", "2"]
-    assert spark.read.parquet(str(tmp_path / "output/waiting_payments")).isEmpty()
+    assert ConflictAlerts(spark, str(tmp_path / "output")).waiting.versions().isEmpty()
+    state = spark.read.format("statestore").load(str(tmp_path / "output/checkpoint"))
+    assert state.count() == 2
+
+
+def test_late_payments_are_retired_and_waiting_ones_written_once(spark, tmp_path):
+    job = SettlementTimeouts(spark, str(tmp_path))
+    prepaid = [payment(f"p{n}", f"future{n}") for n in range(50)]
+    arrivals = [([txn("old")], prepaid), ([], [payment("late", "old", 3 * 86_400)])]
+    arrivals += [([txn(f"future{n}", YEAR)], []) for n in range(3)]
+    for batch_id, (charges, payments) in enumerate(arrivals):
+        job.process(job.prepare(log(spark, charges), settlements(spark, payments)), batch_id)
+    assert column(job.result(), "transaction_id") == ["old"]
+    assert set(column(job.waiting.read(), "transaction_id")) == {f"future{n}" for n in range(3, 50)}
+    assert job.waiting.versions().count() == 50
+
+
+def test_a_payment_that_is_many_batches_late_is_retired_by_a_longer_look_back(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("settlebook.streaming.settlement._LOOK_BACK", 1)
+    monkeypatch.setattr(commits, "MERGED_AT_ONCE", 2)
+    job, waiting = SettlementTimeouts(spark, str(tmp_path)), []
+    for batch_id in range(5):
+        payments = settlements(spark, [payment("p", "t0")] * (batch_id == 3))
+        job.process(job.prepare(log(spark, [txn(f"t{batch_id}")]), payments), batch_id)
+        waiting.append(job.waiting.read().count())
+    assert waiting == [0, 0, 0, 1, 0]
+    assert sorted(column(job.result(), "transaction_id")) == ["t1", "t2", "t3", "t4"]
 
 
 def test_each_landed_file_is_loaded_once_however_old_its_date(spark, tmp_path):
