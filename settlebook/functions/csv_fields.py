@@ -17,6 +17,10 @@ _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # A field of a sound line with its comma, capturing what lies inside any quotes.
 _CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,"]*+)"?+,'
 
+# In an export a line is one record, so line breaks in a value are written as these Unicode
+# noncharacters, which are reserved for such use and stand for nothing in any text.
+_LINE_BREAK_MARKS = {"\n": "\ufdd0", "\r": "\ufdd1"}
+
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _TIME = r"\A(?!0000)[0-9]{4}(?:-[0-9]{2}){2} [0-9]{2}(?::[0-9]{2}){2}(?:\.[0-9]{1,6})?\z"
@@ -29,8 +33,22 @@ def split_fields(line: Column) -> Column:
 
 
 def field_value(field: Column) -> Column:
-    """A field with its doubled quotes made single; null if it is empty."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    """A field with its doubled quotes made single and its line breaks back; null if it is empty."""
+    return F.when(field != "", restore_line_breaks(F.replace(field, F.lit('""'), F.lit('"'))))
+
+
+def mark_line_breaks(text: Column) -> Column:
+    """The text on one line, and of the same length."""
+    for line_break, mark in _LINE_BREAK_MARKS.items():
+        text = F.replace(text, F.lit(line_break), F.lit(mark))
+    return text
+
+
+def restore_line_breaks(text: Column) -> Column:
+    """The inverse of ``mark_line_breaks``."""
+    for line_break, mark in _LINE_BREAK_MARKS.items():
+        text = F.replace(text, F.lit(mark), F.lit(line_break))
+    return text
 
 
 def is_integer(text: Column) -> Column:

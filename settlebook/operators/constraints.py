@@ -21,9 +21,25 @@ def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns in declared order and type. A value that does not fit becomes null."""
-    typed = [F.col(field.name).try_cast(field.type).alias(field.name) for field in table.fields]
-    return apply_defaults(rows, table).select(typed)
+    """The table's columns in declared order and type. A value that does not fit fails the job."""
+
+    def typed(field: Field) -> Column:
+        refusal = F.raise_error(F.concat(F.lit("cannot convert "), _described(field)))
+        return F.when(_unconvertible(field), refusal).otherwise(_converted(field)).alias(field.name)
+
+    return apply_defaults(rows, table).select(*map(typed, table.fields))
+
+
+def conform_and_mark(rows: DataFrame, table: Table) -> DataFrame:
+    """Like ``conform``, but a value that does not fit becomes null and is kept in ``unconverted``.
+
+    That column is null for a sound row, and otherwise reads like ``amount: ten; created_at: soon``.
+    """
+    faults = F.concat_ws("; ", *[F.when(_unconvertible(f), _described(f)) for f in table.fields])
+    return apply_defaults(rows, table).select(
+        *[_converted(field).alias(field.name) for field in table.fields],
+        F.nullif(faults, F.lit("")).alias("unconverted"),
+    )
 
 
 def row_counts(**tables: DataFrame) -> DataFrame:
@@ -122,10 +138,19 @@ def _bounded_fields(table: Table) -> list[Field]:
 
 
 def _out_of_bounds(field: Field) -> Column:
-    value = F.col(field.name)
-    if field.length:
-        return F.length(value) > field.length
-    return value.isNotNull() & value.try_cast(field.type).isNull()
+    return F.length(field.name) > field.length if field.length else _unconvertible(field)
+
+
+def _converted(field: Field) -> Column:
+    return F.col(field.name).try_cast(field.type)
+
+
+def _unconvertible(field: Field) -> Column:
+    return F.col(field.name).isNotNull() & _converted(field).isNull()
+
+
+def _described(field: Field) -> Column:
+    return F.concat(F.lit(f"{field.name}: "), F.col(field.name).cast("string"))
 
 
 def _per_finding(rows: DataFrame, findings: list[tuple[Column, Column]]) -> DataFrame:

@@ -27,7 +27,7 @@ def load_tables(transaction_lines: DataFrame, payment_lines: DataFrame, folder:
     the rows stored, the lines rejected and the stored amount per table.
     """
     spark, reason = transaction_lines.sparkSession, F.col("reason")
-    warehouse, buckets = Warehouse(spark, folder), buckets_for(transaction_lines)
+    warehouse = Warehouse(spark, folder)
 
     def store(table: Table, checked: DataFrame) -> DataFrame:
         checked = _reject_repeats(checked, scratch.spill(_first_of_repeats(checked, table)), table)
@@ -49,6 +49,7 @@ def load_tables(transaction_lines: DataFrame, payment_lines: DataFrame, folder:
             lambda: scratch.spill(_check_lines(transaction_lines, TRANSACTIONS)),
             lambda: scratch.spill(_check_lines(payment_lines, PAYMENTS)),
         )
+        buckets = buckets_for(transactions.select(TRANSACTIONS.columns))
         transaction_counts = store(TRANSACTIONS, transactions)
         payments = scratch.spill(reject_orphans(payments, warehouse.read(TRANSACTIONS)))
         return stack(transactions=transaction_counts, payments=store(PAYMENTS, payments))
@@ -82,8 +83,9 @@ def load_unchecked(
     """The quick start: store every well-formed line under inferred types, with no constraints."""
 
     def store(table: Table, lines: DataFrame) -> DataFrame:
-        inferred = with_inferred_types(well_formed_fields(lines, table), table)
-        return replace_table(conform(inferred, table), folder, table.name)
+        with Scratch(lines.sparkSession) as scratch:
+            inferred = with_inferred_types(scratch.spill(well_formed_fields(lines, table)), table)
+            return replace_table(conform(inferred, table), folder, table.name)
 
     return side_by_side(
         transaction_lines.sparkSession,
@@ -134,4 +136,4 @@ def export_cleaned_transactions(feed: DataFrame, folder: str) -> DataFrame:
     precedence = ["received_at", "status", "amount", "created_at", "user_id"]
     winners = conform(latest_versions(loadable, TRANSACTIONS.key, precedence), TRANSACTIONS)
     path = write_csv(winners, folder, "cleaned_transactions")
-    return read_csv(feed.sparkSession, path, TRANSACTIONS, multiline=True)
+    return read_csv(feed.sparkSession, path, TRANSACTIONS)

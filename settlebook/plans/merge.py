@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.cluster import files
 from settlebook.cluster.scratch import Scratch
 from settlebook.operators.constraints import conform, reject_orphans, rejection_reason
 from settlebook.operators.quality import latest_versions
@@ -17,12 +18,15 @@ INITIAL_LOAD = 0
 class MergedTable:
     """A stored table that takes numbered deliveries of its feed, each exactly once.
 
-    Number deliveries upward from 1. A merge that was stopped is finished by running it again, and
-    one that was finished does nothing. A merge never reads or rewrites the rows already stored.
+    A fingerprint of the feed's rows is recorded under each number before anything is merged. So a
+    new feed gets the next number, a merge that was stopped is finished by running it again, and one
+    that was finished does nothing. A merge does not read the rows already stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: Table):
+        self.spark = spark
         self.table = table
+        self._receipts = f"{folder}/deliveries/{table.name}"
         self.rows = KeyedTable(spark, f"{folder}/{table.name}", table.ddl, [table.key])
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine/{table.name}", f"{table.feed_ddl}, reason string"
@@ -32,13 +36,18 @@ class MergedTable:
         """Start from a copy of the loaded table, unless that was done before."""
         self.rows.upsert(loaded, INITIAL_LOAD)
 
-    def merge(self, feed: DataFrame, delivery: int, transactions: DataFrame | None = None) -> None:
+    def merge(
+        self, feed: DataFrame, delivery: int | None = None, transactions: DataFrame | None = None
+    ) -> int:
         """Store the latest sound version of each key, and quarantine unsound rows with a reason.
 
-        For payments, ``transactions`` holds the ids that they may name.
+        Returns the number of the delivery. Give a new one to apply a known feed once more; one that
+        was used for other rows is refused. For payments, ``transactions`` holds the ids that they
+        may name.
         """
+        delivery = self._receive(feed, delivery)
         if self.rows.has(delivery):
-            return
+            return delivery
         table, reason = self.table, F.col("reason")
         checked = feed.withColumn("reason", rejection_reason(table))
         with Scratch(feed.sparkSession) as scratch:
@@ -47,6 +56,7 @@ class MergedTable:
                 checked = scratch.spill(reject_orphans(checked, known_ids))
             self.quarantine.append(checked.where(reason.isNotNull()), delivery)
             self.rows.upsert(self._winners(checked.where(reason.isNull()).drop("reason")), delivery)
+        return delivery
 
     def actions(self, delivery: int) -> DataFrame:
         """The table after a delivery, with what that did to each row: inserted, updated or kept."""
@@ -61,8 +71,31 @@ class MergedTable:
         action = F.when(kept, "kept").when(old_key.isNull(), "inserted").otherwise("updated")
         return old.join(new, old_key == new_key, "full").select(*values, action.alias("action"))
 
+    def _receive(self, feed: DataFrame, delivery: int | None) -> int:
+        fingerprint = _fingerprint(feed)
+        receipts = (name.split("_", 1) for name in files.names_in(self.spark, self._receipts))
+        received = {int(number): content for number, content in receipts}
+        if delivery is None:
+            same = [number for number, content in received.items() if content == fingerprint]
+            latest = max(received, default=INITIAL_LOAD)
+            # A stopped merge that a later one has overtaken starts over under a new number.
+            resumable = [number for number in same if number == latest or self.rows.has(number)]
+            delivery = max(resumable, default=latest + 1)
+        if delivery <= INITIAL_LOAD or received.get(delivery, fingerprint) != fingerprint:
+            raise ValueError(f"delivery {delivery} was used for other rows")
+        files.touch(self.spark, f"{self._receipts}/{delivery}_{fingerprint}")
+        return delivery
+
     def _winners(self, sound: DataFrame) -> DataFrame:
         table = self.table
         precedence = ["received_at", table.status, table.amount, table.time]
         rounded = sound.withColumn(table.amount, F.round(table.amount, 2))
         return conform(latest_versions(rounded, table.key, precedence), table)
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    """The number of rows and a sum of their hashes, whatever their order and files."""
+    # The hash skips nulls, so it is told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38,0)")
+    count, total = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_hash))).first()
+    return f"{count}_{int(total) % 2**64:016x}"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.cluster.scratch import new_folder
-from settlebook.operators.constraints import conform, row_counts, stack
+from settlebook.operators.constraints import conform_and_mark, row_counts, stack
 from settlebook.operators.reconcile import reconciliation_compact
-from settlebook.operators.records import settlement_records
+from settlebook.operators.records import unchecked_records
 from settlebook.plans import load
 from settlebook.plans.merge import MergedTable
 from settlebook.schema import PAYMENTS, TRANSACTIONS
@@ -18,13 +18,13 @@ from settlebook.sources.reports import replace_table
 
 
 def transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction feed in the 13 declared columns and types."""
-    return conform(inputs.transaction_feed(spark, data_dir), TRANSACTIONS)
+    """The transaction feed in the 13 declared columns and types, with values that do not fit."""
+    return conform_and_mark(inputs.transaction_feed(spark, data_dir), TRANSACTIONS)
 
 
 def payments_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settlement feed in the 5 declared columns and types."""
-    return conform(inputs.payment_feed(spark, data_dir), PAYMENTS)
+    """The settlement feed in the 5 declared columns and types, with values that do not fit."""
+    return conform_and_mark(inputs.payment_feed(spark, data_dir), PAYMENTS)
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def inferred_load_and_reconcile(
     """Load both exports without constraints and give the compact reconciliation of them."""
     folder = output_dir or new_folder(spark, "quick-start")
     tables = load.load_unchecked(*inputs.export_lines(spark, data_dir), folder)
-    return reconciliation_compact(settlement_records(*tables))
+    return reconciliation_compact(unchecked_records(*tables))
 
 
 def table_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,22 +90,22 @@ def export_cleaned_transactions(
 
 
 def merge_transaction_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int | None = None
 ) -> DataFrame:
     """Upsert the transaction feed into a stored copy of the log, with the action per row."""
     stored = MergedTable(spark, output_dir or new_folder(spark, "merge"), TRANSACTIONS)
     stored.seed(inputs.transactions(spark, data_dir))
-    stored.merge(inputs.transaction_feed(spark, data_dir), delivery)
+    delivery = stored.merge(inputs.transaction_feed(spark, data_dir), delivery)
     shown = ["transaction_id", "status", "amount", "created_at", "action"]
     return stored.actions(delivery).select(shown)
 
 
 def merge_payment_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int | None = None
 ) -> DataFrame:
     """Upsert the settlement feed into a stored copy of the payments, holding back orphans."""
     stored = MergedTable(spark, output_dir or new_folder(spark, "merge"), PAYMENTS)
     stored.seed(inputs.payments(spark, data_dir))
     known = inputs.known_transaction_ids(spark, data_dir)
-    stored.merge(inputs.payment_feed(spark, data_dir), delivery, known)
+    delivery = stored.merge(inputs.payment_feed(spark, data_dir), delivery, known)
     return stored.actions(delivery)

@@ -83,14 +83,14 @@ LOADED_PAYMENTS = f"""(
         OR transaction_id IN (SELECT transaction_id FROM {LOADED_TRANSACTIONS}))
     QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY file_name, line_no) = 1)"""
 
-TRANSACTIONS_TABLE = """
-SELECT * EXCLUDE (received_at) REPLACE (try_cast(round(amount, 2) AS DECIMAL(12,2)) AS amount)
-FROM raw_txns"""
-
-PAYMENTS_TABLE = """
-SELECT * EXCLUDE (received_at)
-    REPLACE (try_cast(round(processed_amount, 2) AS DECIMAL(12,2)) AS processed_amount)
-FROM raw_payments"""
+_CONFORMED = """
+SELECT * EXCLUDE (received_at, fitted) REPLACE (fitted AS {amount}),
+       if(fitted IS NULL, '{amount}: ' || {amount}, NULL) AS unconverted
+FROM (SELECT *, try_cast(round({amount}, 2) AS DECIMAL(12,2)) AS fitted FROM {feed})"""
+
+TRANSACTIONS_TABLE = _CONFORMED.format(feed="raw_txns", amount="amount")
+
+PAYMENTS_TABLE = _CONFORMED.format(feed="raw_payments", amount="processed_amount")
 
 LOAD_ROW_COUNTS = """
 SELECT unnest(['transactions', 'payments']) AS tbl,

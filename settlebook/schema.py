@@ -41,6 +41,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def text_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.type == TEXT]
+
     @property
     def ddl(self) -> str:
         """The schema of the loaded table."""

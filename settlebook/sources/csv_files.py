@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
-from settlebook.cluster.files import vacant_path
-from settlebook.schema import Table
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from settlebook.cluster.files import replacing
+from settlebook.functions.csv_fields import mark_line_breaks, restore_line_breaks
+from settlebook.schema import TEXT, Table
 
 # RFC 4180 with a header, and with text kept exactly as it is.
 _DIALECT = {
@@ -15,25 +18,37 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # When the parser skips a column, it misreads some sequences of quotes in it.
+    "columnPruning": False,
 }
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
-    """Replace the folder's export ``name`` with files that each have a header; return its path."""
-    path = vacant_path(rows.sparkSession, folder, name)
-    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
-    return path
+    """Replace the folder's export ``name`` and return its path.
+
+    Each file has a header, and each record is one line, so readers can split the files anywhere.
+    """
+    writer = _with_texts(rows, mark_line_breaks).write.options(**_DIALECT)
+    with replacing(rows.sparkSession, folder, name) as path:
+        writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    return f"{folder}/{name}"
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, multiline: bool = False) -> DataFrame:
     """Read files by position into the declared columns; an unreadable line fails the job.
 
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    ``multiline`` allows foreign files with line breaks inside quotes, at one task per file.
     """
     reader = spark.read.schema(table.ddl).options(**_DIALECT)
-    return reader.csv(path, mode="FAILFAST", multiLine=multiline)
+    return _with_texts(reader.csv(path, mode="FAILFAST", multiLine=multiline), restore_line_breaks)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read files into the columns that their common header names, all as text."""
-    return spark.read.options(**_DIALECT).csv(path, mode="FAILFAST", enforceSchema=False)
+    texts = spark.read.options(**_DIALECT).csv(path, mode="FAILFAST", enforceSchema=False)
+    return _with_texts(texts, restore_line_breaks)
+
+
+def _with_texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    columns = enumerate(rows.dtypes)
+    return rows.withColumns({name: change(rows[n]) for n, (name, kind) in columns if kind == TEXT})

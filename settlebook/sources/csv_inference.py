@@ -14,6 +14,7 @@ from settlebook.sources.csv_lines import with_fields
 
 # One bit per type, narrowest first. A column has the first type that all its values fit.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
+_PADDED_OR_HUGE = r"\A(-0\z|-?0[0-9]|-?[0-9]{21})"
 
 
 def inferred_type(text: Column) -> Column:
@@ -61,15 +62,26 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_inferred_types(texts: DataFrame, table: Table) -> DataFrame:
-    """Turn a table's columns from text into the types that their values suggest.
+def with_inferred_types(texts: DataFrame, table: Table | None = None) -> DataFrame:
+    """Turn every column from text into the type that all its values suggest.
 
-    Inference must lose nothing: fractions become exact decimals rather than doubles, and a column
-    declared as text stays text, or the ids '007' and '7' would become one.
+    Inference must lose nothing. Fractions become exact decimals rather than doubles, and a column
+    stays text if a number is too large or padded, or the ids '007' and '7' would become one. Given
+    the ``table`` that the rows are for, its text columns take only a type that spells them back.
     """
-    candidates = [field.name for field in table.fields if field.type != TEXT]
-    types = texts.agg(*[inferred_type(F.col(name)).alias(name) for name in candidates]).first()
-    return texts.withColumns({name: _convert(F.col(name), types[name]) for name in candidates})
+
+    def safe_type(name: str, text: Column) -> Column:
+        inferred = inferred_type(text)
+        is_lossy = F.bool_or(is_number(text) & text.rlike(_PADDED_OR_HUGE))
+        if table is not None and name in table.text_columns:
+            is_lossy |= inferred != "bigint"
+        return F.when(is_lossy, TEXT).otherwise(inferred)
+
+    columns = {name: texts[position] for position, name in enumerate(texts.columns)}
+    types = texts.agg(*[safe_type(name, text) for name, text in columns.items()]).first()
+    return texts.withColumns(
+        {name: _convert(text, kind) for (name, text), kind in zip(columns.items(), types)}
+    )
 
 
 def _convert(text: Column, inferred: str) -> Column:

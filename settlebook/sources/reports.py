@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.cluster.concurrency import side_by_side
-from settlebook.cluster.files import vacant_path
+from settlebook.cluster.files import replacing
 
 
 def replace_table(
@@ -16,9 +16,9 @@ def replace_table(
 ) -> DataFrame:
     """Store the rows as the table ``name`` of the folder, and return them as stored."""
     spark = rows.sparkSession
-    path = vacant_path(spark, folder, name)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    with replacing(spark, folder, name) as path:
+        rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/{name}").select(rows.columns)
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -5,15 +5,17 @@
 | time           | a folder per month                                               |
 | status         | a folder per status within the month                             |
 | transaction id | equal buckets in both tables, so that they join without shuffles |
-| user           | files sorted by user, so that Parquet statistics skip the others |
+| user           | a Bloom filter per row group, and pages sorted by user within it |
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.cluster import files
@@ -21,9 +23,8 @@ from settlebook.functions.times import month_start
 from settlebook.scaling.skew import estimated_bytes
 from settlebook.schema import PAYMENTS, STATUSES, TRANSACTIONS, Table
 
-SMALL_BUCKET_BYTES = 8 << 20
-LARGE_BUCKET_BYTES = 256 << 20
-MAX_BUCKETS = 32_768
+SMALL_FILE_BYTES = 8 << 20
+LARGE_FILE_BYTES = 512 << 20
 
 _OTHER_STATUS = "OTHER"
 _BUCKETS_MARKER = "_buckets_"
@@ -31,11 +32,22 @@ _SORT_COLUMN = {TRANSACTIONS.name: "user_id", PAYMENTS.name: "transaction_id"}
 
 
 def buckets_for(transactions: DataFrame) -> int:
-    """A bucket count that keeps the cores busy in joins without making the files tiny."""
-    size = estimated_bytes(transactions)
-    cores = transactions.sparkSession.sparkContext.defaultParallelism
-    wanted = max(size // LARGE_BUCKET_BYTES, min(cores, size // SMALL_BUCKET_BYTES))
-    return min(max(1, wanted), MAX_BUCKETS)
+    """A bucket count that gives the fullest folder large files, yet keeps the cores busy."""
+    folders = transactions.groupBy(*_folders(TRANSACTIONS).values()).count()
+    share = folders.agg(F.max("count") / F.sum("count")).first()[0] or 0
+    size, spark = int(estimated_bytes(transactions) * share), transactions.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(1, size // LARGE_FILE_BYTES, min(cores, size // SMALL_FILE_BYTES))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def _folders(table: Table) -> dict[str, Column]:
+    # Folder names cannot tell empty text from null, so the status stays in the files as well.
+    status = F.col(table.status)
+    return {
+        "month_start": month_start(F.col(table.time)),
+        "status_group": F.when(status.isin(*STATUSES), status).otherwise(_OTHER_STATUS),
+    }
 
 
 class Warehouse:
@@ -49,34 +61,45 @@ class Warehouse:
         """The table's name in SQL. It is derived from the folder and so clashes with no other."""
         return f"settlebook_{table.name}_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has been stored."""
+        return files.exists(self.spark, self._path(table))
+
     def replace(self, table: Table, rows: DataFrame, buckets: int) -> DataFrame:
-        """Drop and recreate a table. Give both tables the same number of buckets."""
-        # Folder names cannot tell empty text from null, so the status stays in the files as well.
-        status = F.col(table.status)
-        folders = {
-            "month_start": month_start(F.col(table.time)),
-            "status_group": F.when(status.isin(*STATUSES), status).otherwise(_OTHER_STATUS),
-        }
+        """Write a table anew and then switch to it. Give both tables the same number of buckets."""
+        folders, lookup_column = _folders(table), _SORT_COLUMN[table.name]
         bucket = F.pmod(F.hash("transaction_id"), F.lit(buckets))
-        path = files.vacant_path(self.spark, self.folder, table.name)
-        # The table is external, so this drops only its entry in the catalog.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
-        (
-            rows.select(table.columns)
-            .withColumns({**folders, "bucket": bucket})
-            # One writer per file, and several where a single id or the null ids fill a bucket.
-            .hint("rebalance", *folders, "bucket")
-            .drop("bucket")
-            .write.partitionBy(*folders)
-            .bucketBy(buckets, "transaction_id")
-            .sortBy(_SORT_COLUMN[table.name])
-            .saveAsTable(self.catalog_name(table), format="parquet", path=path)
-        )
-        files.touch(self.spark, f"{path}/{_BUCKETS_MARKER}{buckets}")
+        staged_name = f"{self.catalog_name(table)}_{uuid.uuid4().hex}"
+        with files.replacing(self.spark, self.folder, table.name) as path:
+            (
+                rows.select(table.columns)
+                .withColumns({**folders, "bucket": bucket})
+                # One writer per file, and several where a single id or the null ids fill a bucket.
+                .hint("rebalance", *folders, "bucket")
+                .drop("bucket")
+                .write.partitionBy(*folders)
+                .bucketBy(buckets, "transaction_id")
+                .sortBy(lookup_column)
+                .option(f"parquet.bloom.filter.enabled#{lookup_column}", True)
+                .option(f"parquet.bloom.filter.fpp#{lookup_column}", 0.001)
+                .option("parquet.bloom.filter.adaptive.enabled", True)
+                .option("parquet.bloom.filter.max.bytes", 8 << 20)
+                .saveAsTable(staged_name, format="parquet", path=path)
+            )
+            files.touch(self.spark, f"{path}/{_BUCKETS_MARKER}{buckets}")
+        # The tables are external, so this drops only their entries in the catalog.
+        for name in (staged_name, self.catalog_name(table)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         return self.read(table)
 
-    def read(self, table: Table, month: date | None = None, status: str | None = None) -> DataFrame:
-        """A stored table, or only the folders of one month or status."""
+    def read(
+        self,
+        table: Table,
+        month: date | None = None,
+        status: str | None = None,
+        users: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """A stored table, or only its rows of one month or status, or the transactions of users."""
         if not self.spark.catalog.tableExists(self.catalog_name(table)):
             self._register(table)
         rows = self.spark.table(self.catalog_name(table))
@@ -85,6 +108,8 @@ class Warehouse:
         if status is not None:
             group = status if status in STATUSES else _OTHER_STATUS
             rows = rows.where((F.col("status_group") == group) & (F.col(table.status) == status))
+        if users is not None:
+            rows = rows.where(F.col("user_id").isin(list(users)))
         return rows.select(table.columns)
 
     def _register(self, table: Table) -> None:

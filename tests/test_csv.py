@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook.functions.csv_fields import field_value, split_fields
-from settlebook.operators.constraints import conform
+from settlebook.operators.constraints import conform, conform_and_mark
 from settlebook.schema import PAYMENTS, TRANSACTIONS
 from settlebook.sources.csv_files import read_csv, read_csv_text, write_csv
 from settlebook.sources.csv_inference import infer_file_schemas, with_inferred_types
@@ -25,7 +25,7 @@ def export(spark, *lines):
 def test_fields_are_read_back_as_the_standard_library_wrote_them(spark):
     draw = random.Random(0)
     records = [
-        ["".join(draw.choices('a,"\\ é𝒳 ', k=draw.randrange(5))) for _ in range(4)]
+        ["".join(draw.choices('a,"\\ é𝒳\u2028', k=draw.randrange(5))) for _ in range(4)]
         for _ in range(500)
     ]
     records.append(['",' * 100_000, *["x"] * 20_000])
@@ -87,13 +87,47 @@ def test_inference_changes_neither_ids_nor_amounts(spark, tmp_path):
     assert tuple(row) == ("007", "1.50", 0, None, datetime(2024, 3, 10, 2, 30))
 
 
+def test_every_column_gets_the_type_of_its_values(spark, tmp_path):
+    columns = {
+        "whole": ("7", "-12", "bigint"),
+        "padded": ("7", "007", "string"),
+        "fraction": ("7", "0.25", "decimal(38,18)"),
+        "huge": ("7", "9" * 21, "string"),
+        "time": ("", "2024-01-07 12:00:00", "timestamp_ntz"),
+        "mixed": ("7", "seven", "string"),
+        "empty": ("", "", "string"),
+    }
+    *values, types = zip(*columns.values())
+    (tmp_path / "any.csv").write_text("\n".join(map(",".join, [columns, *values])))
+    inferred = with_inferred_types(read_csv_text(spark, str(tmp_path)))
+    assert inferred.dtypes == list(zip(columns, types))
+
+
+def test_a_value_that_cannot_be_converted_is_reported_or_refused(spark, tmp_path):
+    lines = [",".join(PAYMENTS.columns), "1,5,ten,,2024-02-30 10:00:00", "2,6,1,,"]
+    (tmp_path / "p.csv").write_text("\n".join(lines))
+    inferred = with_inferred_types(read_csv_text(spark, str(tmp_path)), PAYMENTS)
+    assert inferred.dtypes[:2] == [("payment_id", "bigint"), ("transaction_id", "bigint")]
+    assert mapping(conform_and_mark(inferred, PAYMENTS), "payment_id", "unconverted") == {
+        "1": "processed_amount: ten; processed_at: 2024-02-30 10:00:00",
+        "2": None,
+    }
+    with pytest.raises(Exception, match="cannot convert processed_amount: ten"):
+        conform(inferred, PAYMENTS).collect()
+
+
+def test_a_foreign_file_may_have_line_breaks_inside_quotes(spark, tmp_path):
+    (tmp_path / "p.csv").write_text(",".join(PAYMENTS.columns) + '\n"a\nb",t,1,,\n')
+    assert read_csv(spark, str(tmp_path), PAYMENTS, multiline=True).first().payment_id == "a\nb"
+
+
 def test_awkward_values_survive_an_export(spark, tmp_path):
     texts = [" a ", "a,b", '"', '""', 'a\\"', "\\", "#a", "é𝒳", "null"]
     texts += ["a\nb", "a\r\nb", "a\rb", "\t"]
     times = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime(1582, 10, 10)]
     rows = log(spark, [txn(text, time, city=text) for text in texts for time in times])
     path = write_csv(rows, str(tmp_path), "export")
-    assert bag(read_csv(spark, path, TRANSACTIONS, multiline=True)) == bag(rows)
+    assert bag(read_csv(spark, path, TRANSACTIONS)) == bag(rows)
 
 
 def test_random_punctuation_survives_an_export_of_which_few_columns_are_read(spark, tmp_path):
@@ -104,7 +138,7 @@ def test_random_punctuation_survives_an_export_of_which_few_columns_are_read(spa
 
     charges = [txn(text(), sender_upi=text(), bank=text(), city=text()) for _ in range(3000)]
     rows = log(spark, charges)
-    exported = read_csv(spark, write_csv(rows, str(tmp_path), "x"), TRANSACTIONS, multiline=True)
+    exported = read_csv(spark, write_csv(rows, str(tmp_path), "x"), TRANSACTIONS)
     for columns in (rows.columns, ["transaction_id", "bank"]):
         assert bag(exported.select(columns)) == bag(rows.select(columns))
 

@@ -1,5 +1,6 @@
 """What the writing jobs leave behind, also when they are stopped or run twice."""
 
+import random
 import re
 from datetime import date, datetime
 from pathlib import Path
@@ -16,12 +17,14 @@ from settlebook.sources.commits import KeyedTable
 from settlebook.sources.csv_lines import read_lines
 from settlebook.sources.reports import read_report
 from settlebook.sources.warehouse import Warehouse
+from tests.awkward_data import awkward_tables
 from tests.support import (
     Stopped,
     assert_matches_sql,
     at,
     bag,
     column,
+    deliver,
     frame,
     lines_of,
     log,
@@ -31,6 +34,7 @@ from tests.support import (
     statement_of,
     stop,
     txn,
+    write_tables,
 )
 
 TIME = "2024-01-07 12:00:00"
@@ -63,8 +67,10 @@ def test_rejected_lines_are_quarantined_with_place_and_reason(spark, tmp_path):
 
 
 def test_the_load_accepts_every_line_of_the_cleaned_export(spark, awkward_dir, tmp_path):
-    feed = inputs.transaction_feed(spark, awkward_dir)
+    broken = frame(spark, "raw_txns", [txn("two\nlines", city="a\r\nb\n")])
+    feed = inputs.transaction_feed(spark, awkward_dir).union(broken)
     exported = load.export_cleaned_transactions(feed, str(tmp_path))
+    assert mapping(exported, "transaction_id", "city")["two\nlines"] == "a\r\nb\n"
     lines = read_lines(spark, str(tmp_path / "cleaned_transactions"))
     counts = load.load_tables(lines, frame(spark, "payment_csv_lines", []), str(tmp_path))
     assert column(counts, "rejected_count") == [0, 0]
@@ -172,6 +178,19 @@ def test_a_stopped_or_repeated_merge_neither_loses_nor_repeats_rows(spark, tmp_p
         assert column(stored.quarantine.read(), "reason") == ["unknown_status"] * quarantined
 
 
+def test_each_new_feed_is_merged_and_a_used_number_is_refused(spark, tmp_path):
+    def merge(fed, delivery=None):
+        data_dir = write_tables(tmp_path / "in", gateway_txns=[txn("loaded")], raw_txns=[txn(fed)])
+        actions = jobs()["merge_transaction_feed"](spark, data_dir, str(tmp_path / "out"), delivery)
+        return mapping(actions, "transaction_id", "action")
+
+    assert merge("first") == {"loaded": "kept", "first": "inserted"}
+    both = {"loaded": "kept", "first": "kept", "second": "inserted"}
+    assert merge("second") == merge("second") == both
+    with pytest.raises(ValueError, match="used for other rows"):
+        merge("third", delivery=2)
+
+
 def test_a_payment_of_an_unknown_transaction_is_held_back_until_that_is_known(spark, tmp_path):
     feed = frame(spark, "raw_payments", [payment("orphan", "later"), payment("unnamed", None)])
     stored = MergedTable(spark, str(tmp_path), PAYMENTS)
@@ -206,6 +225,40 @@ def test_incremental_runs_touch_only_what_is_new(spark, tmp_path, monkeypatch):
     assert run(CLOSING) == (["early", "untimed"], {"Valid": 4})
 
 
+def test_back_dated_files_count_even_after_a_stop_or_the_closing(spark, tmp_path, monkeypatch):
+    tables, landing = awkward_tables(seed=3), tmp_path / "landing [1] 100%"
+    for rows in tables.values():
+        random.Random(0).shuffle(rows)
+    escaped = str(landing).replace("[", r"\[").replace("]", r"\]")
+
+    def run(share, cutoff):
+        deliver(landing, **{name: tables[name][share::4] for name in ("gateway_txns", "payments")})
+        stored = IncrementalReconciliation(spark, str(tmp_path / "out"))
+        stored.run(*inputs.books(spark, escaped), cutoff)
+        return stored
+
+    run(0, datetime(2024, 12, 1))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(KeyedTable, "upsert", stop)
+        run(1, datetime(2025, 1, 1))
+    run(2, CLOSING)
+    full = jobs()["reconciliation_summary"](spark, write_tables(tmp_path / "whole", **tables))
+    assert bag(run(3, CLOSING).totals()) == bag(full.drop("pct_of_total"))
+
+
+def test_a_rewritten_file_adds_only_its_new_rows(spark, tmp_path):
+    def run(charges, paid, cutoff):
+        data_dir = write_tables(tmp_path / "data", gateway_txns=charges, payments=paid)
+        stored = IncrementalReconciliation(spark, str(tmp_path / "out"))
+        stored.run(*inputs.books(spark, data_dir), cutoff)
+        return bag(stored.records.read().select("transaction_id", "payment_id"))
+
+    charges, paid = [txn("a"), txn("b")], [payment("1", "a"), payment("2", "c")]
+    assert run(charges, paid, at(100)) == bag([("a", "1"), ("b", None)])
+    charges, paid = [*charges, txn("c")], [*paid, payment("3", "b")]
+    assert run(charges, paid, CLOSING) == bag([("a", "1"), ("b", "3"), ("c", "2")])
+
+
 def test_the_command_line_passes_options_and_saves_the_result(spark, sample_dir, tmp_path):
     saved = str(tmp_path / "ageing")
     main(["open_item_ageing", sample_dir, "--as-of", "2023-10-05", "--save", saved])
