@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.cluster.scratch import checkpoint
+from settlebook.cluster.scratch import spill
 from settlebook.functions import rules
 from settlebook.functions.numbers import MONEY, percent, ratio
 from settlebook.functions.rules import DUPLICATE_WINDOW_S
@@ -95,17 +95,22 @@ def suspected_duplicate_count(
     return with_repeats(transactions, window_s).agg(repeats)
 
 
-def duplicate_pairs(transactions: DataFrame, window_s: int = DUPLICATE_WINDOW_S) -> DataFrame:
+def duplicate_pairs(
+    transactions: DataFrame, window_s: int = DUPLICATE_WINDOW_S, unique_ids: bool = False
+) -> DataFrame:
     """Every two close charges. The smaller id is the original, so minutes can be negative.
 
-    A burst of n charges has n² / 2 pairs; ``duplicate_charge_clusters`` reports it in one row.
+    A burst of n charges has n² / 2 pairs; ``duplicate_charge_clusters`` reports it in one row. An
+    unchecked feed can hold any number of copies of a row, which are paired as one. ``unique_ids``
+    promises that there are none, and spares that step.
     """
-    identified = transactions.dropna(subset=["transaction_id", *CHARGE])
-    charges = chained_charges(identified, window_s)
-    # An unchecked feed can hold any number of copies of a row. They are paired as one.
-    pairs = _close_pairs(checkpoint(charges.groupBy(charges.columns).count()), window_s)
-    for side in ("one", "other"):
-        pairs = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(f"{side}.count"))))
+    charges = chained_charges(transactions.dropna(subset=["transaction_id", *CHARGE]), window_s)
+    if unique_ids:
+        pairs = _close_pairs(spill(charges.withColumn("count", F.lit(1))), window_s)
+    else:
+        pairs = _close_pairs(spill(charges.groupBy(charges.columns).count()), window_s)
+        for copies in (F.col("one.count"), F.col("other.count")):
+            pairs = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
     original, duplicate = F.least("one", "other"), F.greatest("one", "other")
     gap = in_seconds(duplicate["created_at"] - original["created_at"])
     minute_digits = max(3, len(str(window_s // 60 + 1)))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions import rules
-from settlebook.functions.numbers import MONEY, exact_mean, money_total, or_zero, percent
+from settlebook.functions.numbers import MONEY, exact_mean, money_total, or_zero, percent, ratio
 from settlebook.functions.times import in_seconds
-from settlebook.operators.duplicates import suspected_duplicate_count
+from settlebook.operators.duplicates import is_repeat, suspected_duplicate_count, with_repeats
 from settlebook.operators.records import settlement_records
 from settlebook.schema import STATUSES
 
@@ -58,25 +58,48 @@ def missing_payment_exposure(unpaid: DataFrame) -> DataFrame:
 
 def processing_time_overall(pairs: DataFrame) -> DataFrame:
     """The mean and the longest settlement time."""
-    return pairs.agg(*_processing_time())
+    seconds = in_seconds(rules.settlement_gap())
+    return pairs.agg(
+        exact_mean(seconds, 18, 2).alias("avg_processing_sec"),
+        F.max(seconds).cast("decimal(18,2)").alias("max_processing_sec"),
+    )
 
 
 def anomaly_share(records: DataFrame) -> DataFrame:
     """The share of valid records and its complement."""
-    return records.agg(*_valid_share())
+    valid = F.count_if(rules.reconciliation_status() == rules.VALID)
+    return records.agg(*_valid_share(valid, F.count("*")))
 
 
 def findings_report(transactions: DataFrame, payments: DataFrame) -> DataFrame:
-    """All headline figures in one row, from a single join."""
-    figures = settlement_records(transactions, payments).agg(
-        F.struct(*_money_at_stake()).alias("at_stake"), *_processing_time(), *_valid_share()
+    """All headline figures in one row, from one scan of each table and a single join."""
+    charges = with_repeats(transactions, rules.DUPLICATE_WINDOW_S, "status")
+    charges = charges.withColumn("is_repeat", is_repeat()).drop("previous", "next")
+    seconds, differ = in_seconds(rules.settlement_gap()), rules.amounts_differ()
+    # Records leave the join grouped by transaction, so this step needs no shuffle of its own.
+    per_transaction = (
+        settlement_records(charges, payments)
+        .groupBy("transaction_id", "status", "amount", "is_repeat", "has_payment")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(rules.reconciliation_status() == rules.VALID).alias("valid"),
+            F.count_if(differ).alias("mismatches"),
+            F.sum(F.when(differ, F.abs(rules.variance()))).alias("variance"),
+            F.count(seconds).alias("timed"),
+            F.sum(seconds).alias("seconds"),
+            F.max(seconds).alias("longest"),
+        )
     )
-    failures = failed_volume(transactions).select(F.struct("*")).scalar()
-    return figures.withColumn("failures", failures).select(
-        "failures.*",
-        "at_stake.*",
-        _duplicates(transactions).alias("suspected_duplicates"),
-        *figures.drop("at_stake").columns,
+    return per_transaction.agg(
+        F.count_if(rules.failed()).alias("failed_count"),
+        money_total("amount", rules.failed()).alias("failed_volume_inr"),
+        *_missing_money(),
+        or_zero(F.sum("mismatches")).alias("mismatch_count"),
+        money_total("variance").alias("total_variance_inr"),
+        F.count_if("is_repeat").alias("suspected_duplicates"),
+        ratio(F.sum("seconds"), F.sum("timed"), 18, 2).alias("avg_processing_sec"),
+        F.max("longest").cast("decimal(18,2)").alias("max_processing_sec"),
+        *_valid_share(F.sum("valid"), F.sum("records")),
     )
 
 
@@ -87,10 +110,15 @@ def exposure_summary(transactions: DataFrame, payments: DataFrame) -> DataFrame:
     """
     figures = (
         settlement_records(transactions, payments)
-        .agg(*_money_at_stake(), F.count_if(rules.statuses_conflict()).alias("conflicts"))
-        .withColumn("duplicates", _duplicates(transactions))
+        .agg(
+            *_missing_money(),
+            F.count_if(rules.amounts_differ()).alias("mismatch_count"),
+            money_total(F.abs(rules.variance()), rules.amounts_differ()).alias("variance"),
+            F.count_if(rules.statuses_conflict()).alias("conflicts"),
+        )
+        .withColumn("duplicates", suspected_duplicate_count(transactions).scalar())
     )
-    at_risk, variance = or_zero("amount_at_risk_inr"), or_zero("total_variance_inr")
+    at_risk, variance = or_zero("amount_at_risk_inr"), or_zero("variance")
     lines = [
         ("Missing Payments", F.col("missing_count"), at_risk),
         ("Amount Mismatches", F.col("mismatch_count"), variance),
@@ -109,27 +137,13 @@ def exposure_summary(transactions: DataFrame, payments: DataFrame) -> DataFrame:
     return figures.select(F.inline(F.array(*rows)))
 
 
-def _duplicates(transactions: DataFrame) -> Column:
-    return suspected_duplicate_count(transactions).scalar()
-
-
-def _money_at_stake() -> list[Column]:
+def _missing_money() -> list[Column]:
     return [
         F.count_if(rules.payment_missing()).alias("missing_count"),
         money_total("amount", rules.payment_missing()).alias("amount_at_risk_inr"),
-        F.count_if(rules.amounts_differ()).alias("mismatch_count"),
-        money_total(F.abs(rules.variance()), rules.amounts_differ()).alias("total_variance_inr"),
-    ]
-
-
-def _processing_time() -> list[Column]:
-    seconds = in_seconds(rules.settlement_gap())
-    return [
-        exact_mean(seconds, 18, 2).alias("avg_processing_sec"),
-        F.max(seconds).cast("decimal(18,2)").alias("max_processing_sec"),
     ]
 
 
-def _valid_share() -> list[Column]:
-    valid = percent(F.count_if(rules.reconciliation_status() == rules.VALID), F.count("*"))
+def _valid_share(valid_records: Column, all_records: Column) -> list[Column]:
+    valid = percent(valid_records, all_records)
     return [valid.alias("valid_pct"), (100 - valid).cast("decimal(5,2)").alias("anomaly_pct")]

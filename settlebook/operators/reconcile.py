@@ -31,7 +31,9 @@ def reconciliation_report(records: DataFrame) -> DataFrame:
         "created_at",
         "processed_at",
         rules.reconciliation_status(rules.REPORT_WORDING),
-    ).transform(spread_sort, "reconciliation_status", F.asc_nulls_last("created_at"))
+    ).transform(
+        spread_sort, "reconciliation_status", F.asc_nulls_last("created_at"), keep_input=False
+    )
 
 
 def reconciliation_compact(records: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def rfm_user_scores(transactions: DataFrame, as_of: datetime | None = None) -> D
     Quintiles ascend with the measure and split ties by user id. Null spend sorts last, so a user
     who never succeeded lands in the top monetary quintile.
     """
-    users = checkpoint(user_metrics(transactions, as_of))
+    users = spill(user_metrics(transactions, as_of))
     total = _freshness() + F.col("frequency_score") + F.col("monetary_score")
     return with_tiles(users, SCORES, "user_id", TILES).withColumns(
         {"rfm_total": total, "user_segment": _segment()}

@@ -20,7 +20,7 @@ def suspected_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two transactions of one user and amount under five minutes apart."""
-    return duplicates.duplicate_pairs(transactions(spark, data_dir))
+    return duplicates.duplicate_pairs(transactions(spark, data_dir), unique_ids=True)
 
 
 def duplicate_charge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

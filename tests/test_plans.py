@@ -75,3 +75,7 @@ def test_a_line_is_split_once_and_parsed_without_a_shuffle(plan_of):
 )
 def test_row_level_reports_stay_distributed_and_in_the_jvm(plan_of, name):
     assert not re.search("SinglePartition|Cartesian|Broadcast|Python|Arrow", plan_of(name))
+
+
+def test_the_findings_scan_each_table_once(plan_of):
+    assert len(columns_read(plan_of("findings_report"))) == 2
