@@ -1,4 +1,4 @@
-"""Ragged data inside a task: flat NumPy values, of which row ``i`` has ``bounds[i]:bounds[i + 1]``."""
+"""Ragged data inside a task: flat values, of which row ``i`` has ``bounds[i]:bounds[i + 1]``."""
 
 from __future__ import annotations
 

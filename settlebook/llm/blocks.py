@@ -36,7 +36,7 @@ def arrow_schema(ddl: str) -> pa.Schema:
 def map_blocks(
     rows: DataFrame, work: BlockFunction, ddl: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows that ``work`` makes of each block, as many as it likes, in the columns of ``ddl``."""
+    """The rows that ``work`` makes of each block, however many, in the columns of ``ddl``."""
     schema = arrow_schema(ddl)
 
     def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

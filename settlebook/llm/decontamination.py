@@ -72,7 +72,7 @@ def find_contamination(
 
 
 def cut_spans(found: DataFrame) -> DataFrame:
-    """The result of ``find_contamination`` with the spans removed from ``text``; null stays null."""
+    """The result of ``find_contamination`` with the spans cut from ``text``; null stays null."""
     content = F.col("text").cast("binary")
     starts = F.concat(F.array(F.lit(0)), F.col("spans.end_byte"))
     ends = F.concat(F.col("spans.first_byte"), F.array(F.length(content)))

@@ -41,7 +41,7 @@ def exact_copies(
     Of identical texts the row with the smallest id stays, or with ``keep_largest`` the largest.
     Runs are ordered by the 64-bit ``digest``. Entries that agree in it are verified by their
     SHA-256 in every merge, so a collision of digests joins nothing. A merge takes ``fan_in`` runs
-    with about ``merge_rows`` entries in all; a ``fan_in`` of 4 makes two binomial steps per shuffle.
+    with about ``merge_rows`` entries in all; 4 runs make two binomial steps in one shuffle.
 
     Texts of any length count whole, and null counts as empty. Exactly one row of a group is kept,
     even among repeated rows or equal ids, and a null id stays only if its group has no other. Other

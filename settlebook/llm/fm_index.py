@@ -78,7 +78,8 @@ class FMIndex:
             live = live[(lengths[live] > matched) & (low[live] < high[live])]
             wanted = symbols[starts[live] + lengths[live] - 1 - matched]
             low[live] = self._preceding.descend(low[live], wanted)
-            high[live] = np.where(wanted < 0, low[live], self._preceding.descend(high[live], wanted))
+            high[live] = self._preceding.descend(high[live], wanted)
+            high[live[wanted < 0]] = low[live[wanted < 0]]
         return low, high - low
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

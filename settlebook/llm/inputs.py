@@ -24,7 +24,7 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(doc_id, grade)``: the raters' ``toxic`` mark, on whatever scale they used. 0 is harmless."""
+    """``(doc_id, grade)``: the raters' ``toxic`` mark, on any scale that starts at 0."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return labels.select("doc_id", F.col("toxic").alias("grade"))
 

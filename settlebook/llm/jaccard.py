@@ -69,7 +69,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, fragments: in
 def drop_near_copies(
     docs: DataFrame, n: int = 5, percent: int = 75, fragments: int = 4
 ) -> DataFrame:
-    """One row, that with the smallest id, of each of the ``similar_groups``, with all its columns."""
+    """The row with the smallest id of each of the ``similar_groups``, with all its columns."""
     rows = numbered(docs)
     groups = _components(rows, n, percent, fragments)
     return originals(rows, groups.where(F.col("row") == F.col("first_row")))
@@ -107,7 +107,7 @@ def _components(rows: DataFrame, n: int, percent: int, fragments: int) -> DataFr
 
 
 class _VerticalJoin:
-    """The stored tables of one join. Equal sets are a class, whose smallest row is its ``member``."""
+    """The stored tables of one join. Equal sets are a class, with its first row as ``member``."""
 
     def __init__(self, rows: DataFrame, n: int, percent: int, fragments: int, scratch: Scratch):
         if not 0 < percent <= 100:
@@ -129,7 +129,7 @@ class _VerticalJoin:
         self._segments = scratch.spill(_segments(ordered, fragments))
 
     def _in_global_order(self, bundles: DataFrame) -> DataFrame:
-        """The bundles of sets that share enough to link, with the ``rest`` of the set from each on."""
+        """The bundles of sets that share enough to link, each with the ``rest`` of its set."""
         whole_set, weight, size = Window.partitionBy("member"), F.col("weight"), F.col("size")
         measures = {
             "shared": F.sum(weight).over(whole_set),
@@ -147,7 +147,7 @@ class _VerticalJoin:
         return 100 * overlap >= self._percent * (sizes - overlap)
 
     def _within_reach(self, met: DataFrame) -> DataFrame:
-        """Keep a set and its ``other`` if they could link with this bundle as their first in common."""
+        """Keep a set and its ``other`` if they could link with no earlier bundle in common."""
         most = F.least("rest", "other.rest")
         return met.withColumns(
             {"partner": F.col("other.member"), "sizes": F.col("size") + F.col("other.size")}

@@ -142,13 +142,9 @@ def _sample_windows(labelled: DataFrame, max_windows: int, seed: int) -> pa.Tabl
     n_windows = F.ceil(F.length("text") / _STRIDE).cast("int")
     sizes = texts.groupBy("lang").agg(F.sum(n_windows).alias("size"))
     sizes = dict(sizes.orderBy(F.desc("size"), "lang").take(_RATED_LANGUAGES))
-    size = F.coalesce(
-        F.try_element_at(
-            F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values()))),
-            F.col("lang"),
-        ),
-        F.lit(min(sizes.values(), default=1)),
-    )
+    rated_languages = F.lit(list(sizes)).cast("array<string>")
+    own_size = F.map_from_arrays(rated_languages, F.lit(list(sizes.values())))[F.col("lang")]
+    size = F.coalesce(own_size, F.lit(min(sizes.values(), default=1)))
     rated = texts.withColumns(
         {"rate": max_windows / max(len(sizes), 1) / size, "seed": F.xxhash64("text", F.lit(seed))}
     )

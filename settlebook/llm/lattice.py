@@ -83,7 +83,7 @@ class PieceModel:
         return np.bincount(lattice.pieces, posterior * counts[lattice.words], len(self.scores))
 
     def updated(self, counts: np.ndarray, prior_weight: float) -> PieceModel:
-        """The same pieces after seeing ``counts``, with their scores worth ``prior_weight`` draws."""
+        """The same pieces after ``counts``, with their scores worth ``prior_weight`` draws."""
         is_piece = np.isfinite(self.scores)
         seen = np.log(counts, where=is_piece & (counts > 0), out=np.full(len(counts), -np.inf))
         weights = np.logaddexp(seen, self.scores + np.log(prior_weight))
@@ -91,7 +91,7 @@ class PieceModel:
 
 
 class _Lattice:
-    """An arc for every piece at every byte of some words. A word has a state per gap of its bytes."""
+    """An arc for every piece at every byte of some words, which have a state per gap of bytes."""
 
     def __init__(self, model: PieceModel, words: pa.Array):
         data, bounds = flat_bytes(words)

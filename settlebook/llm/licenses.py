@@ -123,7 +123,7 @@ def _bands(votes: DataFrame) -> DataFrame:
     pairing, diagonal = ["row", "template", "length", "edits", "quorum"], F.col("diagonal")
     in_order = Window.partitionBy("row", "template").orderBy(diagonal)
     is_apart = diagonal - F.lag(diagonal).over(in_order) > F.col("edits")
-    # The span begins on the diagonal of the template's earliest k-gram and ends on that of its last.
+    # The span begins on the diagonal of the earliest k-gram found, and ends on that of the last.
     opening = F.min(F.struct("first_place", -F.col("votes"), diagonal))["diagonal"]
     closing = F.max(F.struct("last_place", "votes", diagonal))["diagonal"]
     return (

@@ -69,7 +69,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every row with only its kept lines as ``text``, and with ``n_lines`` and ``n_dropped``.
 
     A row that has no bitmap, or whose text has changed since, keeps its text and has null counts.
-    A null text stays null, repeated rows stay repeated, and columns named like a count are replaced.
+    Null text stays null, repeated rows stay repeated, and columns named like a count are replaced.
     """
     rows = docs.select(
         F.struct("doc_id", _fingerprint().alias("fingerprint")).alias("document"),
@@ -122,7 +122,7 @@ def _runs_between(dropped: Column, n_lines: Column) -> Column:
 def _keepers_at_borders(ranges: DataFrame, min_docs: int) -> dict[bytes, int]:
     """The first document of each repeated line that a range begins or ends with.
 
-    Only such a line can span ranges. Each range reports two lines and ``min_docs`` documents of each.
+    Only such a line can span ranges. A range reports two lines and ``min_docs`` documents of each.
     """
     ends = (
         ranges.select("hash", "fingerprint")

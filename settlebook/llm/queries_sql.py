@@ -25,7 +25,8 @@ items AS (
     FROM (SELECT *, unnest((SELECT list(DISTINCT n) FROM windows)) AS n FROM docs)
 ), hits AS (
     SELECT doc_id, list(DISTINCT word) AS hit, list(DISTINCT word + 1) AS after_hit,
-           count(DISTINCT item_id) AS n_items, string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS ids
+           count(DISTINCT item_id) AS n_items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS ids
     FROM (SELECT doc_id, item_id, unnest(range(place, place + n)) AS word
           FROM phrases JOIN windows USING (phrase))
     GROUP BY doc_id)

@@ -1,8 +1,8 @@
 """Metadata and plain-text records derived from the responses of a web archive.
 
-Every response gets a ``metadata`` record, whose JSON holds its WARC and HTTP headers, digests, title
-and links, and a ``conversion`` record with its text. Both name the response in ``WARC-Refers-To``.
-The records are built as column expressions where the response lies, without a shuffle.
+Every response gets a ``metadata`` record, whose JSON holds its WARC and HTTP headers, digests,
+title and links, and a ``conversion`` record with its text. Both name the response in
+``WARC-Refers-To``. They are built as column expressions where the response lies, without a shuffle.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ def build_derivatives(archives: DataFrame) -> DataFrame:
     """A row per derived record of the ``(path, content)`` that ``parse_responses`` accepts.
 
     ``record`` is the whole WARC record. Beside it stand the source's ``path``, ``offset`` and
-    ``problem``, and ``record_type``, ``record_id``, ``refers_to``, ``target_uri``, ``block_digest``,
-    ``source_block_digest`` and ``source_payload_digest``. A digest that the source states is kept
-    as written, and one that it omits is computed. Ids and dates follow from the source alone, so a
-    rerun or a repeated row gives the same records.
+    ``problem``, and ``record_type``, ``record_id``, ``refers_to``, ``target_uri``,
+    ``block_digest``, ``source_block_digest`` and ``source_payload_digest``. A digest that the
+    source states is kept as written, and one that it omits is computed. Ids and dates follow from
+    the source alone, so a rerun or a repeated row gives the same records.
 
     A response that is not text has only its metadata record, and an empty page has an empty
     conversion record. Pages of any length count whole. A response without an id is referred to by
@@ -88,7 +88,7 @@ def build_derivatives(archives: DataFrame) -> DataFrame:
 
 
 def write_derivatives(derived: DataFrame, folder: str) -> None:
-    """Write gzipped WARC files into a new folder, under ``record_type=metadata`` and ``=conversion``."""
+    """Write the records as gzipped WARC files into a new folder, with a subfolder per type."""
     records = derived.where(F.col("record").isNotNull())
     # The writer ends every value with its separator, so that stands in for the record's own end.
     unended = F.left("record", F.length("record") - len(_RECORD_END))

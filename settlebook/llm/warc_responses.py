@@ -170,7 +170,7 @@ def _page(http_headers: Headers, payload: bytes) -> Page:
         text.encode()
     except (LookupError, UnicodeError):
         text = payload.decode(errors="replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     return read_page(text) if media_type in _MARKUP_TYPES else Page(None, text, [])
 
 

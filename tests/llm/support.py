@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "?!",
     "x",
     "ÉCOLE École école İ ß ﬁ",
-    "a\0b a\x1cb a\x85b a\xa0b a b",
+    "a\0b a\x1cb a\x85b a\xa0b a\u2028b",
     "𝒳😀 日本語のテキスト",
     "ab " * 300,
     "trailing\n",

@@ -19,7 +19,7 @@ from tests.support import bag
 
 # The split pattern that goes with the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = [" ", "  ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", " ", "᠎", "'", "'s", "a", "é", "1"]
+TRICKY = [*" \n\r\t\x1c\x85\xa0\N{LINE SEPARATOR}\N{MONGOLIAN VOWEL SEPARATOR}'aé1", "  ", "'s"]
 
 
 @pytest.fixture(scope="module")
@@ -65,18 +65,19 @@ def test_a_split_character_is_whole_only_with_all_its_tokens(spark, vocabulary,
     ids = expected_ids("a𝒳")
     rows = [(ids,), (ids[:-1],), ([ids[0], None, -5, 10**9],), ([],), (None,)]
     found = decode(spark.createDataFrame(rows, "ids array<int>"), vocabulary).collect()
-    assert [row.text for row in found] == ["a𝒳", "a�", "a���", "", ""]
+    assert [row.text for row in found] == ["a𝒳", "a\ufffd", "a\ufffd\ufffd\ufffd", "", ""]
     assert found[1].decoded == "a𝒳".encode()[:-1]
 
 
 def test_bytes_that_are_not_utf8_are_encoded_as_the_replacement(spark, vocabulary, expected_ids):
     # The broken text is made up for the test.
     docs = spark.range(1).select(F.lit(b"a\xff").cast("string").alias("text"))
-    assert encode(docs, vocabulary).select("ids").first().ids == expected_ids("a�")
+    assert encode(docs, vocabulary).select("ids").first().ids == expected_ids("a\ufffd")
 
 
 def test_null_ids_repeated_rows_clashing_columns_and_an_empty_table(spark, vocabulary):
-    docs = with_clashes(corpus(spark, [(None, "a"), (1, "a b"), (1, "a b")]), "ids n_tokens decoded")
+    rows = [(None, "a"), (1, "a b"), (1, "a b")]
+    docs = with_clashes(corpus(spark, rows), "ids n_tokens decoded")
     found = decode(encode(docs, vocabulary).drop("text"), vocabulary)
     assert bag(found.select("doc_id", "text")) == bag(docs.select("doc_id", "text"))
     assert encode(corpus(spark, []), vocabulary).isEmpty()

@@ -36,7 +36,8 @@ def search_plainly(text, benchmark, window):
 @settings(database=None, deadline=None)
 def test_suffixes_are_sorted(symbols):
     closed = [*symbols, 0]
-    assert list(suffix_array(np.array(closed))) == sorted(range(len(closed)), key=lambda n: closed[n:])
+    expected = sorted(range(len(closed)), key=lambda start: closed[start:])
+    assert list(suffix_array(np.array(closed))) == expected
 
 
 @given(SYMBOLS, st.data(), st.sampled_from([1, 3, 16]))
@@ -54,7 +55,8 @@ def test_hits_equal_a_plain_search_however_shards_and_passes_are_cut(spark, limi
     draw = random.Random(1)
     texts = [prose(n, draw.randrange(60), vocabulary=6) for n in range(80)] + ODD_TEXTS
     benchmark = [(n, prose(-n, draw.randrange(2, 9), vocabulary=6)) for n in range(1, 14)]
-    benchmark += [(None, "X"), (20, None), (21, "?"), (22, "ab AB ab ab ab"), (22, "École"), (9, "b")]
+    benchmark += [(None, "X"), (20, None), (21, "?"), (9, "b")]
+    benchmark += [(22, "ab AB ab ab ab"), (22, "École")]
     docs = corpus(spark, enumerate(texts))
     found = find_contamination(docs, items(spark, benchmark * 2), window=4, **limits).collect()
     assert len(found) == len(texts)
@@ -62,7 +64,7 @@ def test_hits_equal_a_plain_search_however_shards_and_passes_are_cut(spark, limi
         n_words, hit, item_ids = search_plainly(row.text, benchmark, 4)
         assert (row.n_words, row.n_hit, row.item_ids) == (n_words, len(hit), item_ids)
         assert [span.first_word for span in row.spans] == sorted(n for n in hit if n - 1 not in hit)
-        assert [span.end_word - 1 for span in row.spans] == sorted(n for n in hit if n + 1 not in hit)
+        assert [span.end_word for span in row.spans] == sorted({n + 1 for n in hit} - hit)
 
 
 def test_a_twentieth_of_the_words_contaminates_and_the_end_of_a_long_text_counts(spark):

@@ -39,7 +39,7 @@ def families(seed):
         words = list(draw.choice(texts))
         for _ in range(draw.randrange(3)):
             place = draw.randrange(len(words) + 1)
-            words[place : place + draw.randrange(3)] = draw.choices(["A", "a", "b"], k=draw.randrange(3))
+            words[place : place + draw.randrange(3)] = draw.choices("Aab", k=draw.randrange(3))
         texts.append(words)
     texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2
     draw.shuffle(texts)

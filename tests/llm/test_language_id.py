@@ -23,7 +23,8 @@ def speech(language, words, seed=0):
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(speech(name, 40, seed), name) for name in SYLLABLES for seed in range(30)]
-    return spark.createDataFrame([*rows, (None, "xx"), ("123", "yy"), ("abc", None)], ["text", "lang"])
+    rows += [(None, "xx"), ("123", "yy"), ("abc", None)]
+    return spark.createDataFrame(rows, ["text", "lang"])
 
 
 @pytest.fixture(scope="module")
@@ -84,4 +85,4 @@ def test_empty_tables_and_a_single_language(spark, labelled, network):
     assert identify_language(corpus(spark, []), network).isEmpty()
     for known in ("und", "ba"):
         narrow = train_language_model(labelled.where(F.col("lang") == known))
-        assert column(identify_language(corpus(spark, [(1, "abc")]), narrow), "lang_pred") == [known]
+        assert identify_language(corpus(spark, [(1, "abc")]), narrow).first().lang_pred == known

@@ -27,7 +27,8 @@ def test_family_names_are_found_where_a_plain_search_finds_them(spark, sample_di
     draw = random.Random(0)
     parts = ["GNU general", "public", "public license", "License", "cc", "BY", "mit", "apache", "é"]
     texts = [draw.choice(" -_\n").join(draw.choices(parts, k=30)) for _ in range(100)]
-    texts += [*ODD_TEXTS, "cc by " * 3_000, f"{prose(0, 200_000)} MIT license", "gnu general public"]
+    texts += [*ODD_TEXTS, "cc by " * 3_000, "gnu general public"]
+    texts += [f"{prose(0, 200_000)} MIT license"]
     texts += [text for (text,) in rows_of(sample_dir, "documents", "text")]
     corpus(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.document_licenses(spark, str(tmp_path))
@@ -52,7 +53,7 @@ def test_neighbouring_diagonals_are_one_span_until_the_edits_are_too_many(spark)
     }
     docs = corpus(spark, enumerate(" ".join(["a", "b", *text, "c"]) for text in texts.values()))
     found = mapping(scan_licenses(docs, [Template("t", " ".join(words), 20)]), "doc_id", "matches")
-    spans = [[(m.first_word, m.end_word, m.similarity) for m in found[n]] for n in range(len(texts))]
+    spans = [[(m.first_word, m.end_word, m.similarity) for m in found[n]] for n in sorted(found)]
     assert dict(zip(texts, spans)) == {
         "exact": [(2, 42, 1)],
         "inserted": [(2, 45, pytest.approx(37 / 40))],
@@ -80,4 +81,5 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 
 def test_an_empty_table_and_a_template_without_words(spark):
     assert scan_licenses(corpus(spark, [])).isEmpty()
-    assert column(scan_licenses(corpus(spark, [(1, "a")]), [Template("none", "?")]), "matches") == [[]]
+    wordless = [Template("none", "?")]
+    assert column(scan_licenses(corpus(spark, [(1, "a")]), wordless), "matches") == [[]]

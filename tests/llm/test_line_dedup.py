@@ -1,4 +1,4 @@
-"""Streaming sorted ranges drops the lines that a plain count drops, wherever ranges and batches end."""
+"""Streamed ranges drop the lines that a plain count drops, wherever ranges and batches end."""
 
 import random
 from collections import defaultdict
@@ -20,7 +20,11 @@ def drop_plainly(texts, min_chars, min_docs, choose):
     for doc_id, text in texts.items():
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    repeated = {k: choose(v) for k, v in holders.items() if len(k) >= min_chars and len(v) >= min_docs}
+    repeated = {
+        line: choose(ids)
+        for line, ids in holders.items()
+        if len(line) >= min_chars and len(ids) >= min_docs
+    }
     for doc_id, text in texts.items():
         lines = (text or "").split("\n")
         kept = [line for line in lines if repeated.get(key(line), doc_id) == doc_id]
@@ -39,7 +43,8 @@ def test_kept_text_equals_that_of_a_plain_count(spark, min_chars, min_docs, choo
     draw = random.Random(0)
 
     def line():
-        return draw.choice(["hot line", " HOT line\r", "ab", "𝒳𝒳", "", f"line {draw.randrange(50)}"])
+        rarer = f"line {draw.randrange(50)}"
+        return draw.choice(["hot line", " HOT line\r", "ab", "𝒳𝒳", "", rarer])
 
     texts = ["\n".join(line() for _ in range(draw.randrange(1, 25))) for _ in range(60)]
     texts += ["only twice\n" * 20] * 2 + ["just thrice\n" * 20] * 3 + ODD_TEXTS * 3

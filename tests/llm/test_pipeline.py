@@ -30,8 +30,9 @@ DROPPED = {
 
 
 def as_documents(docs):
-    described = {"lang": F.lit(None).cast("string"), "source": F.lit("s"), "n_chars": F.length("text")}
-    return docs.withColumns(described)
+    return docs.withColumns(
+        {"lang": F.lit(None).cast("string"), "source": F.lit("s"), "n_chars": F.length("text")}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +40,13 @@ def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = {n: prose(n, 40) + " dolt knave" * (n in TOXIC) for n in range(60)}
     labels = [(n, int(n in TOXIC)) for n in texts]
-    as_documents(corpus(spark, (texts | PLANTED).items())).write.parquet(f"{folder}/documents.parquet")
-    corpus(spark, [(1, TEST_ITEM)], key="item_id").write.parquet(f"{folder}/benchmark.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    tables = {
+        "documents": as_documents(corpus(spark, (texts | PLANTED).items())),
+        "benchmark": corpus(spark, [(1, TEST_ITEM)], key="item_id"),
+        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

@@ -12,7 +12,7 @@ from settlebook.llm.identity import in_fold
 from settlebook.llm.ordinal import SparseRows, fit_cumulative_link
 from settlebook.llm.toxicity import score_severity, train_severity_model
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
-from tests.support import bag, column, mapping
+from tests.support import bag, column
 
 RUDENESS = {0: "", 1: "dolt", 2: "dolt knave", 5: "dolt knave blackguard"}
 
@@ -57,7 +57,7 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
     model = train_severity_model(docs, given.where(~in_fold(0, 4)))
     unseen = docs.join(given.where(in_fold(0, 4)).withColumnRenamed("grade", "given"), "doc_id")
     rejected = F.avg(F.col("toxic").cast("int")).alias("rejected")
-    shares = mapping(score_severity(unseen, model).groupBy("given").agg(rejected), "given", "rejected")
+    shares = dict(score_severity(unseen, model).groupBy("given").agg(rejected).collect())
     assert shares[0] <= 0.005
     assert shares[1] >= 0.9
 

@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import json
 import uuid
+from itertools import product
 
 import pytest
 
@@ -24,7 +25,8 @@ def sha1(content):
 
 
 def record(block, *headers, kind="response"):
-    head = "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", *headers, f"Content-Length: {len(block)}"])
+    fields = [f"WARC-Type: {kind}", *headers, f"Content-Length: {len(block)}"]
+    head = "\r\n".join(["WARC/1.0", *fields])
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -50,7 +52,8 @@ def parse(content):
 
 
 def archives(spark, *contents):
-    return spark.createDataFrame([("a", content) for content in contents], "path string, content binary")
+    rows = [("a", content) for content in contents]
+    return spark.createDataFrame(rows, "path string, content binary")
 
 
 def texts_of(derived):
@@ -126,7 +129,7 @@ def test_payloads_are_decoded_as_their_headers_say(spark):
         "zipped": "z",
         "latin": "é",
         "meta": "€",
-        "unknown charset": "a�",
+        "unknown charset": "a\ufffd",
         "plain": "<p>\r\n\r\nWARC/1.0\r\n",
         "empty": "",
         "long": long.strip(),
@@ -147,7 +150,7 @@ def test_damage_is_reported_and_costs_no_earlier_record(spark):
             record(message(b"a"), f"WARC-Block-Digest: {sha1(b'other')}"),
         )
     )
-    both = [(problem, kind) for problem in (None, "digest_mismatch") for kind in ("metadata", "conversion")]
+    both = list(product([None, "digest_mismatch"], ["metadata", "conversion"]))
     metadata_only = [(problem, "metadata") for problem in ("not_http", "not_text", "bad_encoding")]
     unframed = [("truncated", None), ("truncated", None), ("bad_record", None)]
     assert bag(derived.select("problem", "record_type")) == bag(both + metadata_only + unframed)
@@ -167,7 +170,8 @@ def test_gzipped_files_become_gzipped_derivative_files(spark, tmp_path):
 
 def test_nulls_repeated_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(None, response("r", b"a"))] * 2 + [("null", None), ("empty", b"")]
-    odd = with_clashes(spark.createDataFrame(rows, "path string, content binary"), "text record offset")
+    odd = spark.createDataFrame(rows, "path string, content binary")
+    odd = with_clashes(odd, "text record offset")
     derived = build_derivatives(odd)
     assert sorted(bag(derived).values()) == [2, 2]
     assert texts_of(derived) == {"r": "a"}
