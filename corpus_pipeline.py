@@ -32,7 +32,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Null and empty texts score lowest, and repeated rows stay or go together.
     """
-    model = train_severity_model(docs, severity_grades(spark, sf_dir))
+    model = train_severity_model(documents(spark, sf_dir), severity_grades(spark, sf_dir))
     return score_severity(docs, model).where(~F.col("toxic")).select(DOCUMENT_COLUMNS)
 
 
