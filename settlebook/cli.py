@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -45,24 +46,26 @@ _OPTIONS = {
     "end": {**_TIME, "help": "the end of the last hour to forecast"},
     "cutoffs": {**_TIME, "nargs": "+", "help": "the cutoff of each run"},
     "day": {"type": date.fromisoformat, "help": "the only day to replace"},
-    "delivery": {"type": int, "help": "the feed's number; a number is merged only once"},
+    "delivery": {"type": int, "help": "the feed's number; by default the next for a new feed"},
+    "users": {"nargs": "*", "help": "the users to look up"},
+    "known_at": {**_TIME, "help": "give the classes as the stored history knew them then"},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(areas: Sequence[ModuleType] = _AREAS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for area in _AREAS
+        for area in areas
         for name, function in inspect.getmembers(area, inspect.isfunction)
         if function.__module__ == area.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="settlebook", description="Payment reconciliation jobs.")
+def build_parser(areas: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="settlebook", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(areas).items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
@@ -71,12 +74,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="N", help="else print N rows")
         for option in list(inspect.signature(job).parameters)[2:]:
             flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[option])
+            command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS.get(option, {}))
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS) -> None:
+    options = vars(build_parser(areas).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     result = job(build_session(), **options)
     if save:

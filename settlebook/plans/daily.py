@@ -7,9 +7,11 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.cluster.files import exists
 from settlebook.cluster.scratch import Scratch
 from settlebook.functions.rules import DUPLICATE_WINDOW_S
 from settlebook.functions.times import local_time, month_start
+from settlebook.operators.audit_trail import reconciliation_history
 from settlebook.operators.reconcile import daily_mart
 from settlebook.operators.records import settlement_records
 from settlebook.operators.worklists import anomaly_flags
@@ -19,6 +21,7 @@ from settlebook.sources.reports import read_report, replace_table
 
 FLAGS_TABLE = "anomaly_flags"
 MART_TABLE = "reconciliation_mart"
+HISTORY_TABLE = "reconciliation_history"
 
 
 def write_anomaly_flags(transactions: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
@@ -65,3 +68,16 @@ def read_mart(spark: SparkSession, folder: str, first: date, last: date) -> Data
         .where(F.col("txn_date").between(first, last))
         .drop("month_start")
     )
+
+
+def write_history(transaction_feed: DataFrame, payment_feed: DataFrame, folder: str) -> DataFrame:
+    """Rebuild the table of each transaction's classes over time, and return it."""
+    history = reconciliation_history(transaction_feed, payment_feed)
+    # In order of time within each file, so that a look at the past skips the later row groups.
+    return replace_table(history.sortWithinPartitions("valid_from"), folder, HISTORY_TABLE)
+
+
+def read_history(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table that ``write_history`` left in the folder, if any."""
+    is_stored = exists(spark, f"{folder}/{HISTORY_TABLE}")
+    return read_report(spark, folder, HISTORY_TABLE) if is_stored else None

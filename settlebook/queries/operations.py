@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.cluster.scratch import new_folder
-from settlebook.operators import matching, service_levels, worklists
+from settlebook.operators import ledger, matching, service_levels, worklists
 from settlebook.operators.records import settled_pairs
 from settlebook.plans.daily import rewrite_anomaly_day, write_anomaly_flags
+from settlebook.plans.disputes import likeliest_disputants, user_trails
+from settlebook.plans.load import store_tables
 from settlebook.queries.period import AS_OF
+from settlebook.schema import PAYMENTS, TRANSACTIONS
 from settlebook.sources.inputs import books
+from settlebook.sources.warehouse import Warehouse
 
 
 def daily_anomaly_flags(
@@ -34,6 +39,28 @@ def net_settlement_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklists.net_settlement_balance(*books(spark, data_dir))
 
 
+def daily_settlement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank's unsettled balance day by day, from opening through bookings to closing."""
+    return ledger.daily_settlement_ledger(*books(spark, data_dir))
+
+
+def user_dispute_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    users: Sequence[str] | None = None,
+) -> DataFrame:
+    """All transactions and settlements of some users, by default of the largest missing payments.
+
+    Both tables are stored in ``output_dir`` unless they are there already, so that further lookups
+    only read. ``write_table_layout`` refreshes them.
+    """
+    warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
+    if not (warehouse.has(TRANSACTIONS) and warehouse.has(PAYMENTS)):
+        store_tables(*books(spark, data_dir), warehouse.folder)
+    return user_trails(warehouse, likeliest_disputants(warehouse) if users is None else users)
+
+
 def open_item_ageing(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Unsettled liabilities by bank and age."""
     return worklists.open_item_ageing(*books(spark, data_dir), as_of)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.cluster.scratch import new_folder
-from settlebook.operators import feeds, reconcile
+from settlebook.operators import audit_trail, feeds, reconcile
 from settlebook.operators.records import settled_pairs, settlement_records, unpaid
-from settlebook.plans.daily import write_mart
+from settlebook.plans.daily import read_history, write_history, write_mart
 from settlebook.plans.end_to_end import run_all
 from settlebook.plans.incremental import IncrementalReconciliation
 from settlebook.plans.reporting import run_reconciliation
@@ -81,6 +81,24 @@ def two_way_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return feeds.two_way_feed_reconciliation(*both)
 
 
+def reconciliation_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    known_at: datetime | None = None,
+) -> DataFrame:
+    """Write each transaction's classes over time, as the feeds' records and corrections came in.
+
+    With ``known_at``, give only the classes of that moment, from any history already stored.
+    """
+    folder = output_dir or new_folder(spark, "history")
+    history = None if known_at is None else read_history(spark, folder)
+    if history is None:
+        both = transaction_feed(spark, data_dir), payment_feed(spark, data_dir)
+        history = write_history(*both, folder)
+    return history if known_at is None else audit_trail.known_at(history, known_at)
+
+
 def daily_reconciliation_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

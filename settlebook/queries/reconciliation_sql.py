@@ -121,3 +121,46 @@ INCREMENTAL_RECONCILIATION = f"""
 SELECT 1 AS run_no, * FROM ({class_totals(_seen_before("2024-12-01"))})
 UNION ALL SELECT 2, * FROM ({class_totals(_seen_before("2025-01-01"))})
 UNION ALL SELECT 3, * FROM ({class_totals(RECORDS)})"""
+
+RECONCILIATION_HISTORY = """
+WITH charges AS (
+    SELECT transaction_id, received_at, status, round(amount, 2) AS charged FROM raw_txns
+    WHERE transaction_id IS NOT NULL AND received_at IS NOT NULL AND amount > 0
+      AND status IN ('SUCCESS', 'FAILED', 'PENDING')
+), settlements AS (
+    SELECT transaction_id, payment_id, payment_status, round(processed_amount, 2) AS paid,
+           received_at AS since,
+           lead(received_at, 1, TIMESTAMP 'infinity') OVER (
+               PARTITION BY payment_id
+               ORDER BY received_at, payment_status NULLS FIRST, paid NULLS FIRST,
+                        transaction_id NULLS FIRST) AS until
+    FROM raw_payments WHERE payment_id IS NOT NULL AND received_at IS NOT NULL
+), moments AS (
+    SELECT transaction_id, received_at AS moment FROM charges
+    UNION SELECT transaction_id, since FROM settlements
+    UNION SELECT transaction_id, until FROM settlements WHERE isfinite(until)
+), standing AS (
+    SELECT transaction_id, moment, status, charged FROM moments JOIN charges USING (transaction_id)
+    WHERE received_at <= moment
+    QUALIFY row_number() OVER (PARTITION BY transaction_id, moment
+                               ORDER BY received_at DESC, status DESC, charged DESC) = 1
+), classes AS (
+    SELECT standing.transaction_id, moment,
+           CASE WHEN status = 'SUCCESS' AND count(payment_id) = 0 THEN 'Missing Payment'
+                WHEN bool_or(paid <> charged) THEN 'Amount Mismatch'
+                WHEN status = 'FAILED' THEN 'Failed Transaction'
+                WHEN status = 'PENDING' AND bool_or(payment_status IS NULL)
+                    THEN 'Pending — No Record'
+                WHEN status = 'SUCCESS' AND bool_or(payment_status = 'FAILED')
+                    THEN 'Status Conflict'
+                ELSE 'Valid' END AS class
+    FROM standing LEFT JOIN settlements
+      ON settlements.transaction_id = standing.transaction_id AND since <= moment AND moment < until
+    GROUP BY standing.transaction_id, moment, status
+), turns AS (
+    FROM classes
+    QUALIFY class IS DISTINCT FROM lag(class) OVER (PARTITION BY transaction_id ORDER BY moment))
+SELECT transaction_id, moment AS valid_from,
+       lead(moment) OVER (PARTITION BY transaction_id ORDER BY moment) AS valid_to,
+       class AS reconciliation_status
+FROM turns"""

@@ -11,12 +11,24 @@ from settlebook.cluster.files import SUPERSEDED, is_file
 from settlebook.cluster.scratch import Scratch, checkpoint_folder, spill
 from settlebook.operators.records import settlement_records
 from settlebook.plans.load import store_tables
+from settlebook.queries.operations import user_dispute_lookup
 from settlebook.schema import PAYMENTS, TRANSACTIONS
-from settlebook.sources import inputs
+from settlebook.sources import commits, inputs
 from settlebook.sources.commits import AppendTable, KeyedTable
-from settlebook.sources.reports import replace_table
+from settlebook.sources.csv_files import read_csv, write_csv
+from settlebook.sources.reports import read_report, replace_table
 from settlebook.sources.warehouse import Warehouse
-from tests.support import bag, column, configured, final_plan, mapping
+from tests.support import (
+    bag,
+    column,
+    configured,
+    final_plan,
+    mapping,
+    payment,
+    settlements,
+    txn,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +70,61 @@ def test_every_file_is_sorted_by_user(warehouse):
     assert all(one[1] <= other[1] for one, other in pairwise(rows) if one[0] == other[0])
 
 
+def rows_scanned(rows):
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("count", [1, 20])
+def test_a_lookup_of_users_skips_most_stored_rows(spark, large_sample_dir, tmp_path, count):
+    everyone = inputs.transactions(spark, large_sample_dir)
+    stored = Warehouse(spark, str(tmp_path))
+    stored.replace(TRANSACTIONS, everyone, buckets=1 if count == 1 else 8)
+    sizes = everyone.groupBy("user_id").count()
+    users = column(sizes.where("count = 2").orderBy(F.hash("user_id")).limit(count), "user_id")
+    theirs = stored.read(TRANSACTIONS, users=users)
+    assert 2 * count <= rows_scanned(theirs) < everyone.count() / 3
+    assert bag(theirs) == bag(everyone.where(F.col("user_id").isin(users)))
+
+
+def test_further_disputes_are_answered_from_the_stored_tables(spark, tmp_path):
+    charges = [txn("a", user_id="x"), txn("b", user_id="x"), txn("c", user_id="X"), txn("d")]
+    paid = [payment("1", "a"), payment("2", "a"), payment("3", "c"), payment("4", "d")]
+    data_dir = write_tables(tmp_path / "data", gateway_txns=charges, payments=paid)
+
+    def trails(source, users):
+        found = user_dispute_lookup(spark, source, str(tmp_path / "stored"), users)
+        return bag(found.select("transaction_id", "payment_id"))
+
+    assert trails(data_dir, None) == bag([("a", "1"), ("a", "2"), ("b", None)])
+    assert trails("no longer there", ["X", "X", "unknown"]) == bag([("c", "3")])
+    assert not trails("no longer there", [])
+
+
+def test_a_failed_rerun_leaves_the_earlier_table_readable(spark, tmp_path):
+    folder, rows = str(tmp_path), settlements(spark, [payment("p", "t")])
+    failing = spill(rows).withColumn("payment_id", F.raise_error("disk full").cast("string"))
+    stored = Warehouse(spark, folder)
+    writers = [
+        lambda given: replace_table(given, folder, "report"),
+        lambda given: write_csv(given, folder, "export"),
+        lambda given: stored.replace(PAYMENTS, given, buckets=2),
+    ]
+    for write in writers:
+        write(rows)
+        with pytest.raises(Exception, match="disk full"):
+            write(failing)
+    assert bag(read_report(spark, folder, "report")) == bag(rows)
+    assert bag(read_csv(spark, f"{folder}/export", PAYMENTS)) == bag(rows)
+    assert bag(stored.read(PAYMENTS)) == bag(rows)
+
+
+def test_a_table_can_be_replaced_by_a_result_of_itself(spark, tmp_path):
+    earlier = replace_table(spark.range(3), str(tmp_path), "report")
+    assert column(replace_table(earlier.where("id = 2"), str(tmp_path), "report"), "id") == [2]
+
+
 def test_a_table_that_was_never_finished_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path)).read(PAYMENTS)
@@ -112,6 +179,27 @@ def test_upserts_replace_add_and_remove_before_and_after_compaction(spark, tmp_p
         table.upsert(rows, -1)
 
 
+def test_many_commits_leave_few_folders_to_read_and_rewrite_few_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MERGED_AT_ONCE", 3)
+
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"])
+
+    table, expected = reopened(), {}
+    for commit in range(29):
+        rows = spark.range(10 * commit, 10 * commit + 15, numPartitions=1)
+        removed = spark.range(commit - 1, commit)
+        table.upsert(rows.withColumn("version", F.lit(commit)), commit, removed)
+        expected |= dict.fromkeys(range(10 * commit, 10 * commit + 15), commit)
+        expected.pop(commit - 1, None)
+        # Up to two pieces each of 1, 3 and 9 commits.
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 6
+    assert mapping(reopened().read(), "id", "version") == expected
+    assert reopened().read(as_of=13).count() == 145 - 13
+    rewritten = spark.read.parquet(*map(str, tmp_path.glob("changes/_merged/*"))).count()
+    assert rewritten <= 3 * 29 * 16
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
