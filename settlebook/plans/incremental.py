@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.cluster.concurrency import side_by_side
 from settlebook.cluster.scratch import Scratch
 from settlebook.functions.rules import reconciliation_status
 from settlebook.functions.times import local_time
@@ -38,7 +37,8 @@ class IncrementalReconciliation:
 
     A row is new to a run if the cutoff has only now passed it, or its file was added or rewritten
     since the last run. A run first stores the list of its files, so that a restart repeats it
-    exactly, and stores its records last, in a commit that is numbered by its cutoff.
+    exactly, and stores its records last, in a commit that is numbered by its cutoff. The source
+    tables only grow: a transaction that was taken in is not looked at again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -96,11 +96,8 @@ class IncrementalReconciliation:
             late = scratch.spill(settled_pairs(self._stored(strays, commit), strays))
             withdrawn = unpaid_record_keys(late)
             orphans = spread_join(strays, withdrawn.select(KEY), [KEY], "left_anti")
-            side_by_side(
-                self.spark,
-                lambda: self._charges.append(new.hint("rebalance", "bucket"), commit),
-                lambda: self.waiting.upsert(orphans, commit, claimed),
-            )
+            self.waiting.upsert(orphans, commit, claimed)
+            self._charges.append(new.hint("rebalance", "bucket"), commit)
             changed = settlement_records(new, arrived.unionByName(claimed)).unionByName(
                 late.withColumn("has_payment", F.lit(True))
             )

@@ -11,6 +11,7 @@ base of eight.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 
@@ -48,16 +49,18 @@ class AppendTable:
         self._arrange = arrange or (lambda rows, _: rows.hint("rebalance", *partition_by))
         # The first and last commit of each finished folder.
         self._finished: set[tuple[int, int]] = set()
-        self._is_writer = False
+        # Commits only ascend, so none below this number can appear any more.
+        self._settled_below = -math.inf
 
     def commits(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished commits, ascending. Their writer lists them only once."""
-        if not self._is_writer:
+        """The numbers of the finished commits, ascending. A settled past is not listed again."""
+        if before is None or before > self._settled_below:
             for folder in (self.path, f"{self.path}/{_MERGED}"):
                 names = [name for name in files.names_in(self.spark, folder) if "=" in name]
                 for name in names:
                     self._is_finished([int(end) for end in name.split("=")[1].split("_to_")])
         numbers = sorted(first for first, last in self._finished if first == last)
+        self._settled_below = max([self._settled_below, *(last + 1 for last in numbers[-1:])])
         return [number for number in numbers if before is None or number < before]
 
     def has(self, commit: int) -> bool:
@@ -83,11 +86,11 @@ class AppendTable:
     def append(self, rows: DataFrame, commit: int) -> DataFrame:
         """Add the rows unless the commit is finished already, and return that commit as stored."""
         if not self.has(commit):
-            if any(later > commit for later in self.commits()):
+            if commit != self._settled_below and any(later > commit for later in self.commits()):
                 raise ValueError(f"commit {commit} is older than the table's latest")
-            self._is_writer = True
             typed = [F.col(field.name).cast(field.dataType) for field in self.schema[:-1]]
             self._write(rows.select(typed), [commit])
+            self._settled_below = commit + 1
             while due := self._due():
                 self._merge(due)
         return self.read([commit])
@@ -114,7 +117,7 @@ class AppendTable:
         return rows
 
     def _due(self) -> list[Piece]:
-        latest = self.pieces()[-MERGED_AT_ONCE:]
+        latest = self.pieces(self._settled_below)[-MERGED_AT_ONCE:]
         return latest if [*map(len, latest)] == [len(latest[0])] * MERGED_AT_ONCE else []
 
     def _merge(self, pieces: Sequence[Piece]) -> None:
@@ -170,7 +173,7 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it stood after commit ``as_of``, by default as it stands."""
-        pieces = self._changes.pieces(None if as_of is None else as_of + 1)
+        pieces = self._pieces(as_of)
         base = _present(self._changes.read_pieces(pieces[:1]))
         if len(pieces) < 2:
             return base
@@ -184,14 +187,17 @@ class KeyedTable:
         """The rows that a commit stored, whether or not they were replaced or removed later."""
         return _present(self._changes.read_pieces([[commit]]))
 
-    def versions(self) -> DataFrame:
-        """All current rows and some outdated ones. Unlike ``read`` this is a plain scan."""
-        return _present(self._changes.read())
+    def versions(self, as_of: int | None = None) -> DataFrame:
+        """All rows of ``read`` and some outdated ones, by a plain scan that any filter reaches."""
+        return _present(self._changes.read_pieces(self._pieces(as_of)))
 
     def compact(self) -> None:
         """Merge all commits now, so that readers scan a single folder."""
         self._changes.compact()
 
+    def _pieces(self, as_of: int | None) -> list[Piece]:
+        return self._changes.pieces(None if as_of is None else as_of + 1)
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         marked = changes.withColumn("_newest", F.max(COMMIT).over(Window.partitionBy(*self.keys)))
         return marked.where(F.col(COMMIT) == F.col("_newest")).drop("_newest")
@@ -199,7 +205,7 @@ class KeyedTable:
     def _net_changes(self, changes: DataFrame, piece: Piece) -> DataFrame:
         newest = self._newest(changes)
         # Nothing lies under the first piece, so it need not remember removals.
-        return newest.where(~F.col(_REMOVED)) if piece[0] == self.commits()[0] else newest
+        return newest if self._changes.commits(piece[0]) else newest.where(~F.col(_REMOVED))
 
 
 def _present(changes: DataFrame) -> DataFrame:

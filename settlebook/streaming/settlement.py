@@ -130,7 +130,8 @@ class SettlementTimeouts(_TwoSidedJob):
                 "deadline", F.col("created_at") + duration(self.limit_s)
             )
             raised = due.join(_earliest(offered), KEY, "left").where(~_in_time())
-            self.alerts.upsert(raised, batch_id, self._cleared_by(offered.where("is_new")))
+            cleared = self._cleared_by(offered.where("is_new"), batch_id) if batch_id else None
+            self.alerts.upsert(raised, batch_id, cleared)
 
     def _recent_ids(self, batch_id: int) -> DataFrame:
         largest_power_of_two = batch_id & -batch_id
@@ -138,13 +139,12 @@ class SettlementTimeouts(_TwoSidedJob):
         pieces = [piece for piece in self._seen.pieces(batch_id + 1) if piece[-1] >= first]
         return self._seen.read_pieces(pieces).where(F.col(COMMIT) >= first).select(KEY)
 
-    def _cleared_by(self, earliest: DataFrame) -> DataFrame | None:
+    def _cleared_by(self, earliest: DataFrame, batch_id: int) -> DataFrame:
         """The alerts of earlier batches that these payments turn out to have met in time."""
-        if not self.alerts.commits():
-            return None
         # As a literal, the earliest time lets the scan skip all older alerts.
         first = earliest.agg(F.min("processed_at").cast("string")).first()[0]
-        clearable = self.alerts.versions().where(F.col("deadline") >= F.lit(first).cast(TIME))
+        recent = F.col("deadline") >= F.lit(first).cast(TIME)
+        clearable = self.alerts.versions(batch_id - 1).where(recent)
         return narrowed_to(clearable, earliest, [KEY]).join(earliest, KEY).where(_in_time())
 
     def result(self) -> DataFrame:

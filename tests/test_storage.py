@@ -26,6 +26,7 @@ from tests.support import (
     mapping,
     payment,
     settlements,
+    stop,
     txn,
     write_tables,
 )
@@ -204,3 +205,14 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_steady_writer_lists_its_folder_once_yet_sees_a_successor(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(commits.files, "names_in", stop)
+        table.append(spark.range(1), 1)
+        assert table.pieces(before=2) == [[0], [1]]
+    AppendTable(spark, str(tmp_path), "id bigint").append(spark.range(1), 7)
+    assert table.read().count() == 3
