@@ -7,7 +7,7 @@ word, so the lattice of a text is the chain of the lattices of its words.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import count, pairwise
 
@@ -21,6 +21,8 @@ from settlebook.llm.arrays import flat_bytes, rows_of, run_bounds
 END = b""
 # How far below the least likely piece a byte or the end scores if the vocabulary does not score it.
 _FALLBACK_PENALTY = 2.0
+# A lattice takes a few hundred bytes of work arrays per byte, so it spans only about this many.
+_LATTICE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -71,16 +73,20 @@ class PieceModel:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """Each word's natural log probability, summed over all its segmentations."""
-        lattice = _Lattice(self, words)
-        return lattice.forward()[lattice.finals]
+        totals = np.zeros(len(words))
+        for owners, lattice in self._lattices(words):
+            np.add.at(totals, owners, lattice.forward()[lattice.finals])
+        return totals
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each node's piece is expected in the segmentations of so many of each word."""
-        lattice = _Lattice(self, words)
-        forward, backward = lattice.forward(), lattice.backward()
-        through = forward[lattice.sources] + lattice.scores + backward[lattice.targets]
-        posterior = np.exp(through - forward[lattice.finals][lattice.words])
-        return np.bincount(lattice.pieces, posterior * counts[lattice.words], len(self.scores))
+        expected = np.zeros(len(self.scores))
+        for owners, lattice in self._lattices(words):
+            forward, backward = lattice.forward(), lattice.backward()
+            through = forward[lattice.sources] + lattice.scores + backward[lattice.targets]
+            posterior = np.exp(through - forward[lattice.finals][lattice.stretches])
+            np.add.at(expected, lattice.pieces, posterior * counts[owners][lattice.stretches])
+        return expected
 
     def updated(self, counts: np.ndarray, prior_weight: float) -> PieceModel:
         """The same pieces after ``counts``, with their scores worth ``prior_weight`` draws."""
@@ -89,33 +95,49 @@ class PieceModel:
         weights = np.logaddexp(seen, self.scores + np.log(prior_weight))
         return replace(self, scores=weights - np.logaddexp.reduce(weights))
 
+    def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, _Lattice]]:
+        """Lattices over independent stretches of the words, with the word of each stretch.
 
-class _Lattice:
-    """An arc for every piece at every byte of some words, which have a state per gap of bytes."""
+        Every segmentation passes between two bytes that are adjacent in no piece. Cutting there
+        changes no sum, and turns a word of megabytes into many short stretches.
+        """
+        parents, last_bytes = np.divmod(self.edges, 256)
+        adjacent = np.zeros((256, 256), bool)
+        adjacent[last_bytes[parents[parents > 0] - 1], last_bytes[parents > 0]] = True
 
-    def __init__(self, model: PieceModel, words: pa.Array):
         data, bounds = flat_bytes(words)
         data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
-        owners = rows_of(bounds)
-        starts, lengths, self.pieces = _matches(model, data, bounds[owners + 1])
+        is_cut = np.pad(~adjacent[data[:-1], data[1:]], 1)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        for first, end in pairwise(run_bounds(cuts[:-1] // _LATTICE_BYTES)):
+            own = cuts[first : end + 1]
+            owners = np.searchsorted(bounds, own[:-1], side="right") - 1
+            yield owners, _Lattice(self, data[own[0] : own[-1]], own - own[0])
+
 
-        self.words, self.scores = owners[starts], model.scores[self.pieces]
-        self.sources = starts + self.words
+class _Lattice:
+    """An arc for every piece at every byte of some stretches, which have a state per gap."""
+
+    def __init__(self, model: PieceModel, data: np.ndarray, bounds: np.ndarray):
+        owners, numbers = rows_of(bounds), np.arange(len(bounds) - 1)
+        starts, lengths, self.pieces = _matches(model, data, bounds[owners + 1])
+        self.stretches, self.scores = owners[starts], model.scores[self.pieces]
+        self.sources = starts + self.stretches
         self.targets = self.sources + lengths
-        self.initials = bounds[:-1] + np.arange(len(words))
-        self.finals = bounds[1:] + np.arange(len(words))
+        self.initials, self.finals = bounds[:-1] + numbers, bounds[1:] + numbers
 
     def forward(self) -> np.ndarray:
-        """For each state, the log probability of all paths from the start of its word."""
+        """For each state, the log probability of all paths from the start of its stretch."""
         return self._sweep(self.initials, self.sources, self.targets)
 
     def backward(self) -> np.ndarray:
-        """For each state, the log probability of all paths to the end of its word."""
+        """For each state, the log probability of all paths to the end of its stretch."""
         return self._sweep(self.finals, self.targets, self.sources)
 
     def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
-        """Advance all words together, a byte at a time. Arcs of one step never share a head."""
-        depths = np.abs(tails - origins[self.words])
+        """Advance all stretches a byte at a time. The arcs of one step never share a head."""
+        depths = np.abs(tails - origins[self.stretches])
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
         tails, heads, scores = tails[order], heads[order], self.scores[order]
         paths = np.full(self.finals[-1] + 1, -np.inf)

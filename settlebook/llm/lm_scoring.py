@@ -22,8 +22,6 @@ from settlebook.llm.identity import numbered
 from settlebook.llm.lattice import END, PieceModel
 from settlebook.llm.words import WHITE_SPACE, split_words
 
-# A lattice takes a few hundred bytes of work arrays per byte.
-_LATTICE_BYTES = 512 << 10
 # Longer words are never sent to the tasks, which bounds that table in bytes as well as in rows.
 _COMMON_WORD_BYTES = 64
 _TERMS = ["n_known", "base_score", "score"]
@@ -113,7 +111,7 @@ def _expected_pieces(known: DataFrame, model: PieceModel) -> np.ndarray:
         return np.flatnonzero(expected), expected[expected != 0]
 
     words = known.select("word", "trained", (F.col("word") == END).alias("is_end"))
-    partial_sums = map_blocks(words, of_block, "node long, expected double", _LATTICE_BYTES)
+    partial_sums = map_blocks(words, of_block, "node long, expected double")
     nodes, expected = partial_sums.groupBy("node").agg(F.sum("expected")).toArrow().columns
     return np.bincount(nodes.to_numpy(), expected.to_numpy(), len(model.scores))
 
@@ -124,7 +122,7 @@ def _with_terms(counts: DataFrame, model: PieceModel, smoothed_total: int) -> Da
     def of_block(block: pa.RecordBatch) -> Columns:
         return [model.log_likelihoods(block["word"])]
 
-    solved = annotate(counts, of_block, "score double", ["word"], _LATTICE_BYTES)
+    solved = annotate(counts, of_block, "score double", ["word"])
     score = F.when(F.col("word") == END, model.end_score).otherwise(F.col("score"))
     return solved.withColumns(
         {

@@ -54,9 +54,15 @@ def test_the_forward_recursion_sums_every_segmentation():
     assert MODEL.log_likelihoods(pa.array(words)) == pytest.approx(expected)
 
 
-def test_a_very_long_word_does_not_underflow():
-    expected = math.log(CHANCES[b" "]) + 50_000 * math.log(CHANCES[b"z"])
-    assert MODEL.log_likelihoods(pa.array(["z" * 50_000])) == pytest.approx([expected])
+def test_a_word_of_megabytes_is_scored_whole():
+    repeated = sum(map(chance, segmentations(b"zababa")))
+    expected = math.log(CHANCES[b" "]) + 400_000 * math.log(repeated)
+    assert MODEL.log_likelihoods(pa.array(["zababa" * 400_000])) == pytest.approx([expected])
+
+
+def test_a_long_word_that_cannot_be_cut_does_not_underflow():
+    (found,) = MODEL.log_likelihoods(pa.array(["ab" * 10_000]))
+    assert 10_000 * math.log(CHANCES[b"ab"]) < found < -10_000
 
 
 def test_expected_counts_weigh_each_segmentation_by_its_posterior():
