@@ -83,7 +83,7 @@ WITH netted AS (
            list(processed_amount) FILTER (payment_status IS DISTINCT FROM 'SUCCESS'
                                           AND processed_amount <> amount) AS stopped
     FROM {PAIRS} GROUP BY transaction_id, amount, status
-), judged AS (
+), explained AS (
     SELECT transaction_id, lost,
            CASE WHEN status IS DISTINCT FROM 'SUCCESS' THEN 'not_due'
                 WHEN lost = 0 THEN 'split_settlement'
@@ -91,14 +91,14 @@ WITH netted AS (
                 WHEN (lost < 0) = (amount >= 0) THEN 'overpayment'
                 WHEN lost IN (list_sum(stopped), list_max(stopped)) THEN 'incomplete_split'
                 WHEN abs(lost) * 100 <= abs(amount) * 3 THEN 'fee_deduction'
-                ELSE 'refund' END AS verdict
+                ELSE 'refund' END AS finding
     FROM netted
 ), cases AS (
-    SELECT CASE payment_status WHEN 'SUCCESS' THEN verdict WHEN 'FAILED' THEN 'declined'
+    SELECT CASE payment_status WHEN 'SUCCESS' THEN finding WHEN 'FAILED' THEN 'declined'
                                ELSE 'unconfirmed' END AS cause,
            count(*) AS payments, sum(abs(amount - processed_amount)) AS variance,
            any_value(if(payment_status = 'SUCCESS', lost, 0)) AS leaked
-    FROM {MISMATCHES} JOIN judged USING (transaction_id) GROUP BY transaction_id, cause)
+    FROM {MISMATCHES} JOIN explained USING (transaction_id) GROUP BY transaction_id, cause)
 SELECT cause, sum(payments)::BIGINT AS mismatch_count, {money("variance")} AS total_variance_inr,
        {money("leaked")} AS leakage_inr,
        {percentage("sum(payments)", "sum(sum(payments)) OVER ()")} AS pct_of_mismatches
