@@ -16,6 +16,9 @@ gives empty results.
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +44,8 @@ def similar_pairs(
     """
     with Scratch(docs.sparkSession) as scratch:
         join = _VerticalJoin(numbered(docs), n, percent, fragments, scratch)
-        links = join.links_between_stars(join.prefixes.withColumn("star", F.col("member"))).select(
+        alone = join.tiled(join.prefixes.withColumn("star", F.col("member")))
+        links = join.links_between_stars(alone).select(
             F.least("member", "partner").alias("first_set"),
             F.greatest("member", "partner").alias("second_set"),
             "overlap",
@@ -60,8 +64,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, fragments: in
     if no row of the component has an id.
 
     Each set is first tried against the most typical set that it could link with, which gathers a
-    family of near copies in a star at one comparison each. Then all pairs from different stars are
-    tried. The components are exact, yet the pairs within a star are never formed.
+    family of near copies in a star at one comparison each. Sets that are left over in crowds try
+    further hubs. Then all pairs from different stars are tried. The components are exact, yet the
+    pairs within a star are never formed.
     """
     return _components(numbered(docs), n, percent, fragments).drop("row", "first_row")
 
@@ -78,15 +83,11 @@ def drop_near_copies(
 def _components(rows: DataFrame, n: int, percent: int, fragments: int) -> DataFrame:
     with Scratch(rows.sparkSession) as scratch:
         join = _VerticalJoin(rows, n, percent, fragments, scratch)
-        hubs = scratch.spill(join.links_to_hubs().select("member", F.col("partner").alias("star")))
-
-        def with_star(members: DataFrame) -> DataFrame:
-            starred = members.join(hubs, "member", "left")
-            return scratch.spill(starred.withColumn("star", F.coalesce("star", "member")))
-
-        bridges = join.links_between_stars(with_star(join.prefixes))
+        stars, tiled = _gather_stars(join, scratch)
+        bridges = join.links_between_stars(tiled)
         roots = connected_components(bridges.select("star", "partner_star")).toDF("star", "root")
-        classes = spread_join(with_star(join.classes), roots, ["star"], "left")
+        classes = scratch.spill(_with_star(join.classes, stars))
+        classes = spread_join(classes, roots, ["star"], "left")
         classes = scratch.spill(classes.withColumn("root", F.coalesce("root", "star")))
         components = classes.groupBy("root").agg(
             F.min("member").alias("first_row"),
@@ -106,6 +107,28 @@ def _components(rows: DataFrame, n: int, percent: int, fragments: int) -> DataFr
         )
 
 
+def _gather_stars(join: _VerticalJoin, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """``(member, star)`` for sets that are known to be connected, and the prefixes tiled by them.
+
+    While the sets still have several cells each to meet, and that number keeps falling, those
+    outside their bundles' main stars try hubs that are drawn from among themselves.
+    """
+    stars, meetings_before = scratch.spill(join.links_to_hubs(join.prefixes)), math.inf
+    for attempt in count():
+        tiled = join.tiled(scratch.spill(_with_star(join.prefixes, stars)))
+        surplus = F.when(F.col("can_be_smaller"), F.col("last_cell") - F.col("first_cell"))
+        entries, meetings = tiled.agg(F.count("*"), F.zeroifnull(F.sum(surplus))).first()
+        if not entries < meetings < 0.9 * meetings_before:
+            return stars, tiled
+        drawn = tiled.where("cell >= 0").withColumn("typical", F.xxhash64("member", F.lit(attempt)))
+        links = stars.union(join.links_to_hubs(drawn))
+        stars, meetings_before = connected_components(links).toDF("member", "star"), meetings
+
+
+def _with_star(members: DataFrame, stars: DataFrame) -> DataFrame:
+    return members.join(stars, "member", "left").withColumn("star", F.coalesce("star", "member"))
+
+
 class _VerticalJoin:
     """The stored tables of one join. Equal sets are a class, with its first row as ``member``."""
 
@@ -153,24 +176,23 @@ class _VerticalJoin:
             {"partner": F.col("other.member"), "sizes": F.col("size") + F.col("other.size")}
         ).where(self._suffices(most, F.col("sizes")))
 
-    def links_to_hubs(self) -> DataFrame:
-        """At most one link per set, to the most typical of the sets that lead its bundles."""
+    def links_to_hubs(self, prefixes: DataFrame) -> DataFrame:
+        """``(member, star)`` where a set links with the most typical leader of its bundles."""
         leader = F.max(F.struct("typical", "member", "size", "rest")).alias("other")
-        leaders = self._scratch.spill(self.prefixes.groupBy("bundle").agg(leader))
+        leaders = self._scratch.spill(prefixes.groupBy("bundle").agg(leader))
         chosen = (
-            self._within_reach(spread_join(self.prefixes, leaders, ["bundle"]))
+            self._within_reach(spread_join(prefixes, leaders, ["bundle"]))
             .groupBy("member")
             .agg(F.max(F.struct("other.typical", "partner", "sizes")).alias("hub"))
             .select("member", "hub.partner", "hub.sizes")
         )
-        return self._links(chosen.where(F.col("member") != F.col("partner")))
+        links = self._links(chosen.where(F.col("member") != F.col("partner")))
+        return links.select("member", F.col("partner").alias("star"))
 
-    def links_between_stars(self, prefixes: DataFrame) -> DataFrame:
-        """Every link between sets whose ``star`` differs."""
-        tiled = self._tiled(prefixes)
+    def links_between_stars(self, tiled: DataFrame) -> DataFrame:
+        """Every link between ``tiled`` sets whose ``star`` differs."""
         across = F.explode(F.sequence("first_cell", "last_cell"))
-        # The smaller set of a pair must have enough left for a partner of its own size.
-        smaller = tiled.where(self._suffices(F.col("rest"), 2 * F.col("size"))).select(
+        smaller = tiled.where("can_be_smaller").select(
             "bundle", "cell", across.alias("other_cell"), "member", "size", "rest", "star"
         )
         larger = tiled.select(
@@ -188,7 +210,7 @@ class _VerticalJoin:
         )
         return self._links(pairs.distinct())
 
-    def _tiled(self, prefixes: DataFrame) -> DataFrame:
+    def tiled(self, prefixes: DataFrame) -> DataFrame:
         """Deal the sets of each bundle into cells, and name the cells that each has to meet.
 
         The bundle's largest star takes the negative cells, which never meet each other. A bundle
@@ -207,13 +229,15 @@ class _VerticalJoin:
         )
         in_main, salt = F.col("star") == F.col("main_star"), F.xxhash64("member")
         main_cell, other_cell = -1 - F.pmod(salt, "main_cells"), F.pmod(salt, "other_cells")
-        return spread_join(prefixes, census, ["bundle"]).withColumns(
-            {
-                "cell": F.when(in_main, main_cell).otherwise(other_cell),
-                "first_cell": F.when(in_main, 0).otherwise(-F.col("main_cells")),
-                "last_cell": F.col("other_cells") - 1,
-            }
-        )
+        cells = {
+            "cell": F.when(in_main, main_cell).otherwise(other_cell),
+            "first_cell": F.when(in_main, 0).otherwise(-F.col("main_cells")),
+            "last_cell": F.col("other_cells") - 1,
+            # The smaller set of a pair must have enough left for a partner of its own size.
+            "can_be_smaller": self._suffices(F.col("rest"), 2 * F.col("size")),
+        }
+        dealt = spread_join(prefixes, census, ["bundle"]).withColumns(cells)
+        return self._scratch.spill(dealt.select(*prefixes.columns, *cells))
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, and keep those whose sum suffices."""

@@ -1,7 +1,7 @@
 """Shingle sets, and the global order of their shingles by the number of documents that hold them.
 
 A shingle is a 64-bit hash of its words. Two given documents of a thousand words each confuse two
-shingles with a chance of about 1 in 10^13, however large the corpus.
+shingles or bundles with a chance below 1 in 10^9, however large the corpus.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +32,25 @@ _SLICE_POSTINGS = 1 << 20
 _SAMPLE_HITS = 50
 # Tasks get this many crowded shingles at most. Any other holds under a millionth of all postings.
 _MOST_CROWDED = 1 << 20
-# A bundle's number starts with the bit length of its document count, so rare bundles sort first.
-_FREQUENCY_SHIFT = 57
+# A bundle's number starts with the logarithm of its document count, so rare bundles sort first.
+_STEPS_PER_DOUBLING = 16
+_FREQUENCY_SHIFT = 53
+
+
+class _Crowded(NamedTuple):
+    """The shingles that are too common for one task, ascending, and about how common they are."""
+
+    shingles: np.ndarray
+    counts: np.ndarray
+
+    def includes(self, shingles: np.ndarray) -> np.ndarray:
+        return self.shingles.searchsorted(shingles, "right") > self.shingles.searchsorted(shingles)
 
 
 def describe_sets(rows: DataFrame, n: int) -> DataFrame:
     """Add each text's ``n_shingles``, the ``set_digest`` of its set and a thin ``sample`` of it."""
-    rate = min(1, _SAMPLE_HITS / rows_per_key(rows))
     columns = "n_shingles long, set_digest binary, sample array<long>"
-    return annotate(rows, partial(_describe, n, rate), columns)
+    return annotate(rows, partial(_describe, n, _sample_rate(rows)), columns)
 
 
 def shared_bundles(rows: DataFrame, sets: DataFrame, n: int) -> DataFrame:
@@ -61,7 +72,7 @@ def shared_bundles(rows: DataFrame, sets: DataFrame, n: int) -> DataFrame:
         map_blocks(rows.select("text", "row"), partial(_postings, n, slices, crowded), _POSTINGS)
         .repartitionById(tasks, "slice")
         .groupBy("slice")
-        .applyInArrow(_bundler(crowded, rows_per_key(rows)), _BUNDLES)
+        .applyInArrow(_bundler(crowded), _BUNDLES)
         .repartition("member")
         .groupBy("member", "bundle")
         .agg(F.sum("weight").alias("weight"))
@@ -69,15 +80,20 @@ def shared_bundles(rows: DataFrame, sets: DataFrame, n: int) -> DataFrame:
 
 
 def log_frequency(bundle: Column) -> Column:
-    """About the binary logarithm of the number of documents that hold a bundle."""
+    """A logarithm of the number of documents that hold a bundle."""
     return F.shiftright(bundle, _FREQUENCY_SHIFT)
 
 
-def _crowded_shingles(sets: DataFrame) -> np.ndarray:
+def _sample_rate(rows: DataFrame) -> float:
+    return min(1, _SAMPLE_HITS / rows_per_key(rows))
+
+
+def _crowded_shingles(sets: DataFrame) -> _Crowded:
     hits = sets.select(F.explode("sample").alias("shingle")).groupBy("shingle").count()
     crowded = hits.where(F.col("count") >= min(_SAMPLE_HITS, rows_per_key(sets)))
     heaviest = crowded.orderBy(F.desc("count")).limit(_MOST_CROWDED).toArrow()
-    return np.sort(heaviest["shingle"].to_numpy().view(np.uint64))
+    shingles, places = np.unique(heaviest["shingle"].to_numpy().view(np.uint64), return_index=True)
+    return _Crowded(shingles, heaviest["count"].to_numpy()[places] / _sample_rate(sets))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -88,10 +104,6 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
-    return np.searchsorted(ascending, values, side="right") > np.searchsorted(ascending, values)
-
-
 def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in ascending order, and their bounds."""
     words = split_words(texts, WHITE_SPACE)
@@ -126,7 +138,7 @@ def _describe(n: int, rate: float, block: pa.RecordBatch) -> Columns:
     return np.diff(bounds), _digests(shingles, bounds), sample
 
 
-def _postings(n: int, slices: int, crowded: np.ndarray, block: pa.RecordBatch) -> Columns:
+def _postings(n: int, slices: int, crowded: _Crowded, block: pa.RecordBatch) -> Columns:
     """A block's postings, one row per slice. Of its equal sets only the smallest row is posted."""
     shingles, bounds = _shingle_sets(block["text"], n)
     rows, digests = block["row"].to_numpy(), _digests(shingles, bounds)
@@ -134,7 +146,7 @@ def _postings(n: int, slices: int, crowded: np.ndarray, block: pa.RecordBatch) -
     sizes = np.diff(bounds)[posted]
     shingles, members = shingles[ranges(bounds[posted], sizes)], np.repeat(rows[posted], sizes)
 
-    dealt, salted = shingles.copy(), _is_among(shingles, crowded)
+    dealt, salted = shingles.copy(), crowded.includes(shingles)
     dealt[salted] += _mixed(members[salted].view(np.uint64))
     homes = ((dealt >> 32) * slices >> 32).astype(np.min_scalar_type(slices))
     order = np.argsort(homes, kind="stable")
@@ -146,7 +158,7 @@ def _postings(n: int, slices: int, crowded: np.ndarray, block: pa.RecordBatch) -
     )
 
 
-def _bundler(crowded: np.ndarray, crowded_count: int) -> Callable[[pa.Table], pa.Table]:
+def _bundler(crowded: _Crowded) -> Callable[[pa.Table], pa.Table]:
     schema = arrow_schema(_BUNDLES)
 
     def bundle_slice(postings: pa.Table) -> pa.Table:
@@ -156,15 +168,18 @@ def _bundler(crowded: np.ndarray, crowded_count: int) -> Callable[[pa.Table], pa
         runs = run_bounds(shingles[order])
         shingles, counts = shingles[order[runs[:-1]]], np.diff(runs)
 
-        salted = _is_among(shingles, crowded)
+        salted = crowded.includes(shingles)
         shared = salted | (counts > 1)
         shingles, counts, salted = shingles[shared], counts[shared], salted[shared]
         members, bounds = members[order[ranges(runs[:-1][shared], counts)]], bounds_of(counts)
 
         holders = np.add.reduceat(_mixed(members.view(np.uint64)), bounds[:-1])
         names = (np.where(salted, shingles, holders) >> 64 - _FREQUENCY_SHIFT).view(np.int64)
-        _, bit_lengths = np.frexp(np.where(salted, crowded_count, counts))
-        bundles = bit_lengths.astype(np.int64) << _FREQUENCY_SHIFT | names
+        counts[salted] = crowded.counts[crowded.shingles.searchsorted(shingles[salted])]
+        # Unlike a true logarithm, this one is rounded alike on every machine.
+        fraction, exponent = np.frexp(counts)
+        steps = (_STEPS_PER_DOUBLING * (exponent + 2 * fraction - 2)).astype(np.int64)
+        bundles = steps << _FREQUENCY_SHIFT | names
         held = pa.table({"member": members, "bundle": bundles[rows_of(bounds)]})
         weighed = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
         return weighed.rename_columns({"count_all": "weight"}).select(schema.names).cast(schema)

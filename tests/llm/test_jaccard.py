@@ -77,20 +77,36 @@ def test_the_limit_is_inclusive_and_long_texts_count_to_their_end(spark):
     assert mapping(found, "doc_id", "component_id") == dict(enumerate([0, 0, 2, 3, 4, 4, 6]))
 
 
-def test_a_family_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
-    compared, count_overlaps = [], jaccard._VerticalJoin._links
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each count of overlaps."""
+    numbers, count_overlaps = [], jaccard._VerticalJoin._links
 
     def counting(join, pairs):
-        compared.append(pairs.count())
+        numbers.append(pairs.count())
         return count_overlaps(join, pairs)
 
     monkeypatch.setattr(jaccard._VerticalJoin, "_links", counting)
+    return numbers
+
+
+def test_a_family_of_near_copies_costs_about_one_comparison_each(spark, compared):
     words, size = prose(0, 120).split(), 2_000
     texts = [" ".join([*words[: n % 120], f"own{n}", *words[n % 120 :]]) for n in range(size)]
     assert set(column(similar_groups(corpus(spark, enumerate(texts))), "component_id")) == {0}
     assert sum(compared) < 2 * size
 
 
+def test_a_family_whose_first_hub_is_no_relative_finds_another(spark, compared):
+    core, ending, common, size = prose(0, 60), prose(1, 20), prose(2, 20), 1_500
+    texts = [f"{core} {ending} own{n} and more" for n in range(size)] + [f"{core} {common}"]
+    texts += [f"{prose(n, 30)} {common} {ending * (n < 300)}" for n in range(10, 4_000)]
+    found = similar_groups(corpus(spark, enumerate(texts)))
+    assert bag(found.select("component_size")) == {(size,): size, (1,): len(texts) - size}
+    assert len(compared) == 3
+    assert sum(compared) < 3 * size
+
+
 def test_one_row_stays_among_repeated_rows_and_null_ids_with_clashing_columns(spark):
     rows = [(2, "a b"), (2, "a b"), (None, "A b"), (2, "c"), (None, "d"), (3, None), (3, None)]
     docs = with_clashes(corpus(spark, rows), "row member n_shingles sample size")
