@@ -11,6 +11,8 @@ from typing import NamedTuple
 import numpy as np
 
 _LEAST_GAP = 1e-3
+# Most weights soon rest at zero, and are looked at again only every so many steps.
+_REVIEW_STEPS = 20
 
 
 class SparseRows(NamedTuple):
@@ -27,6 +29,10 @@ class SparseRows(NamedTuple):
     def transposed_times(self, errors: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * errors[self.rows], self.shape[1])
 
+    def only(self, wanted_columns: np.ndarray) -> SparseRows:
+        kept = wanted_columns[self.columns]
+        return SparseRows(self.rows[kept], self.columns[kept], self.values[kept], self.shape)
+
 
 def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """For each score and threshold, the probability of a grade above the threshold."""
@@ -49,12 +55,15 @@ def fit_cumulative_link(
 
     spacing = _LEAST_GAP * np.arange(len(thresholds))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, steps + 1):
-        by_score, by_threshold = _slopes(features.times(weights), thresholds, levels)
-        slope = np.append(features.transposed_times(by_score) + penalty, by_threshold)
+    moving = features
+    for step in range(steps):
+        by_score, by_threshold = _slopes(moving.times(weights), thresholds, levels)
+        if step % _REVIEW_STEPS == 0:
+            moving = features.only((weights > 0) | (features.transposed_times(by_score) < -penalty))
+        slope = np.append(moving.transposed_times(by_score) + penalty, by_threshold)
         mean += 0.1 * (slope - mean)
         square += 0.1 * (slope**2 - square)
-        parameters -= 0.2 * (1 - (step - 1) / steps) * mean / (np.sqrt(square) + 1e-8)
+        parameters -= 0.2 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-8)
         weights[:] = np.maximum(weights, 0)
         thresholds[:] = np.maximum.accumulate(thresholds - spacing) + spacing
     return weights, thresholds

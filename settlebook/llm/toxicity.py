@@ -26,8 +26,10 @@ from settlebook.llm.words import NON_ALPHANUMERIC, split_words, whole_text
 _STEM_BYTES = (4, 5, 6, 7)
 # A term's count is scaled by the root of its text's length. Once in a text of this many words is 1.
 _SHORT_TEXT_WORDS = 50
-# The standard score from which a term is taken to go with the higher grades.
+# A term goes with the higher grades if its documents' mean grade exceeds that of all by so many
+# standard errors and by so many standard deviations. Very common words pass only the first test.
 _LEAST_ASSOCIATION = 3.0
+_LEAST_EFFECT = 0.3
 
 
 @dataclass(frozen=True)
@@ -108,11 +110,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     if not deviation:
         return pa.array([], pa.large_binary())
     holders = F.sum("holders")
-    association = (F.sum("grades") - mean * holders) / (deviation * F.sqrt(holders))
+    effect = (F.sum("grades") / holders - mean) / deviation
+    association = F.when((holders > 1) & (effect >= _LEAST_EFFECT), effect * F.sqrt(holders))
     telling = (
         map_blocks(examples, _term_grades, "term binary, holders long, grades double")
         .groupBy("term")
-        .agg(F.when(holders > 1, association).alias("association"))
+        .agg(association.alias("association"))
         .where(F.col("association") >= _LEAST_ASSOCIATION)
         .orderBy(F.desc("association"), "term")
         .limit(max_terms)
