@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from settlebook.llm.blocks import Columns, annotate, arrow_schema, map_blocks
 from settlebook.llm.words import WHITE_SPACE, split_words
 from settlebook.scaling.skew import rows_per_key, shuffle_partitions
 
-_POSTINGS = "slice int, shingles array<long>, members array<long>"
+# Shingles by document. Each document is given by its step from the one before, which packs well.
+_POSTINGS = "slice int, shingles array<long>, steps array<long>, sizes array<int>"
 _BUNDLES = "member long, bundle long, weight long"
 
 # The postings that a task sorts at once.
@@ -73,7 +75,6 @@ def shared_bundles(rows: DataFrame, sets: DataFrame, n: int) -> DataFrame:
         .repartitionById(tasks, "slice")
         .groupBy("slice")
         .applyInArrow(_bundler(crowded), _BUNDLES)
-        .repartition("member")
         .groupBy("member", "bundle")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -150,20 +151,32 @@ def _postings(n: int, slices: int, crowded: _Crowded, block: pa.RecordBatch) ->
     dealt[salted] += _mixed(members[salted].view(np.uint64))
     homes = ((dealt >> 32) * slices >> 32).astype(np.min_scalar_type(slices))
     order = np.argsort(homes, kind="stable")
-    pieces = run_bounds(homes[order])
+    homes, members = homes[order], members[order]
+    pieces, firsts = run_bounds(homes), np.flatnonzero(changes(homes) | changes(members))
+    steps = np.where(changes(homes[firsts]), members[firsts], np.diff(members[firsts], prepend=0))
     return (
-        homes[order[pieces[:-1]]].astype(np.int32),
+        homes[pieces[:-1]].astype(np.int32),
         lists(shingles[order].view(np.int64), pieces),
-        lists(members[order], pieces),
+        lists(steps, firsts.searchsorted(pieces)),
+        lists(np.diff(firsts, append=len(homes)), firsts.searchsorted(pieces)),
     )
 
 
+def _unpacked(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle and the member of each posting."""
+    shingles, steps, sizes = (
+        pc.list_flatten(postings[name]).to_numpy() for name in ("shingles", "steps", "sizes")
+    )
+    walked, documents = bounds_of(steps), pc.list_value_length(postings["steps"]).to_numpy()
+    members = walked[1:] - np.repeat(walked[bounds_of(documents)[:-1]], documents)
+    return shingles.view(np.uint64), np.repeat(members, sizes)
+
+
 def _bundler(crowded: _Crowded) -> Callable[[pa.Table], pa.Table]:
     schema = arrow_schema(_BUNDLES)
 
     def bundle_slice(postings: pa.Table) -> pa.Table:
-        shingles = postings["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        members = postings["members"].combine_chunks().flatten().to_numpy()
+        shingles, members = _unpacked(postings)
         order = np.argsort(shingles)
         runs = run_bounds(shingles[order])
         shingles, counts = shingles[order[runs[:-1]]], np.diff(runs)
