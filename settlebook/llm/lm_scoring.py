@@ -22,8 +22,8 @@ from settlebook.llm.identity import numbered
 from settlebook.llm.lattice import END, PieceModel
 from settlebook.llm.words import WHITE_SPACE, split_words
 
-# Longer words are never sent to the tasks, which bounds that table in bytes as well as in rows.
-_COMMON_WORD_BYTES = 64
+# A word takes a slot of that table per so many bytes, which bounds it in bytes as well as in rows.
+_SLOT_BYTES = 64
 _TERMS = ["n_known", "base_score", "score"]
 _PARTS = (
     "row long, doc_id long, training boolean, word binary, n_tokens long, "
@@ -134,17 +134,20 @@ def _with_terms(counts: DataFrame, model: PieceModel, smoothed_total: int) -> Da
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The end token, and then at most ``limit`` words, cut off by a histogram instead of a sort."""
+    """The end token, and then the words that occur most often per slot, in ``limit`` slots at most.
+
+    They are cut off by a histogram instead of a sort.
+    """
     is_end = F.col("word") == END
-    is_short = F.length("word") <= _COMMON_WORD_BYTES
-    level = F.floor(4 * F.log2("seen"))
-    levels = vocabulary.where(is_short & ~is_end).groupBy(level).count().collect()
+    slots = F.floor(F.length("word") / _SLOT_BYTES) + 1
+    level = F.floor(4 * F.log2(F.col("seen") / slots))
+    levels = vocabulary.where(~is_end).groupBy(level).agg(F.sum(slots)).collect()
     lowest, taken = math.inf, 0
-    for candidate, words in sorted(levels, reverse=True):
-        taken += words
+    for candidate, needed in sorted(levels, reverse=True):
+        taken += needed
         if taken <= limit:
             lowest = candidate
-    common = vocabulary.where(is_end | is_short & (level >= lowest)).select("word", *_TERMS)
+    common = vocabulary.where(is_end | (level >= lowest)).select("word", *_TERMS)
     return common.toArrow().sort_by("word").combine_chunks()
 
 

@@ -1,6 +1,7 @@
 """The lattice sums over all segmentations, and documents are scored from whole-corpus counts."""
 
 import math
+import struct
 import zlib
 from collections import Counter
 
@@ -9,12 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from settlebook.llm import inputs, queries
+from settlebook.llm import inputs, lm_scoring, queries
 from settlebook.llm.identity import in_fold
 from settlebook.llm.lattice import END, PieceModel
 from settlebook.llm.lm_scoring import score_documents
 from tests.llm.support import ODD_TEXTS, corpus, prose, rows_of, spaced_words, with_clashes
-from tests.support import bag, column
+from tests.support import bag, column, mapping
 
 WEIGHTS = {bytes([byte]): 1 for byte in range(256)}
 WEIGHTS |= {END: 9, b" ": 30, b"a": 40, b" a": 20, b"ab": 25, b"aba": 7, b" w1": 5, "é".encode(): 3}
@@ -54,6 +55,26 @@ def test_the_forward_recursion_sums_every_segmentation():
     assert MODEL.log_likelihoods(pa.array(words)) == pytest.approx(expected)
 
 
+def unigram_file(path, chances):
+    """A made-up SentencePiece file: protocol buffers of each piece's text, score and kind."""
+    unknown, normal = 2, 1
+    pieces = [(b"<unk>", 0, unknown)]
+    pieces += [(text.encode(), math.log(p), normal) for text, p in chances.items()]
+    entries = [
+        b"\x0a%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind)
+        for text, score, kind in pieces
+    ]
+    path.write_bytes(b"".join(b"\x0a%c%b" % (len(entry), entry) for entry in entries))
+    return str(path)
+
+
+def test_the_scores_of_a_unigram_file_weigh_the_segmentations(tmp_path):
+    chances = {"▁": 0.3, "▁a": 0.1, "a": 0.25, "b": 0.15, "ab": 0.2, "z": 1e-12}
+    model = PieceModel.from_sentencepiece(unigram_file(tmp_path / "unigram.model", chances))
+    expected = 0.3 * 0.25 * 0.15 + 0.3 * 0.2 + 0.1 * 0.15
+    assert model.log_likelihoods(pa.array(["ab"])) == pytest.approx([math.log(expected)])
+
+
 def test_a_word_of_megabytes_is_scored_whole():
     repeated = sum(map(chance, segmentations(b"zababa")))
     expected = math.log(CHANCES[b" "]) + 400_000 * math.log(repeated)
@@ -89,6 +110,21 @@ def test_scores_do_not_depend_on_which_words_are_sent_to_the_tasks(spark, common
         assert row.score == pytest.approx(sum(terms) + math.log10(CHANCES[END]))
 
 
+def test_a_common_long_word_is_settled_in_the_tasks_within_the_bound(spark, monkeypatch):
+    sent, choose = [], lm_scoring._commonest
+
+    def recording(vocabulary, limit):
+        sent.append(choose(vocabulary, limit))
+        return sent[-1]
+
+    monkeypatch.setattr(lm_scoring, "_commonest", recording)
+    rule, blob = "-" * 200, "z" * 50_000
+    docs = corpus(spark, [(n, f"{rule} a own{n} {blob * (n < 20)}") for n in range(60)])
+    few, none = (score_documents(docs, MODEL, F.lit(True), 0, common_words=n) for n in (8, 0))
+    assert sent[0]["word"].to_pylist() == [END, rule.encode(), b"a"]
+    assert mapping(few, "doc_id", "score") == pytest.approx(mapping(none, "doc_id", "score"))
+
+
 def test_the_job_counts_the_whole_corpus_and_learning_helps_held_out_texts(spark, sample_dir):
     adapted = queries.document_likelihoods(spark, sample_dir)
     rows = sorted(rows_of(sample_dir, "documents", "doc_id", "text"))
