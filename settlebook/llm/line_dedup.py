@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from settlebook.cluster.scratch import Scratch, checkpoint
 from settlebook.llm.arrays import changes, flat_bytes, run_bounds
 from settlebook.llm.words import WHITE_SPACE, lower_ascii, whole_text
+from settlebook.scaling.skew import spread_join
 
 _HASH_BYTES = 16
 
@@ -87,7 +88,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     text = F.when(is_cut, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
     row = F.col("row").withField("text", text)
     row = row.withField("n_lines", F.col("n_lines")).withField("n_dropped", F.col("n_dropped"))
-    return rows.join(bitmaps, "document", "left").select(F.inline(F.array(row)))
+    joined = spread_join(rows, bitmaps, ["document"], "left", salt_by=["document"])
+    return joined.select(F.inline(F.array(row)))
 
 
 def _fingerprint() -> Column:

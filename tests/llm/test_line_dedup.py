@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from settlebook.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tests.llm.support import ODD_TEXTS, TINY_BATCHES, corpus, lowered, with_clashes
@@ -81,3 +82,14 @@ def test_a_bitmap_is_not_applied_to_a_changed_text(spark):
 
 def test_an_empty_table_has_no_bitmaps(spark):
     assert keep_bitmaps(corpus(spark, [])).isEmpty()
+
+
+def test_a_row_that_is_repeated_many_times_gets_its_bitmap_in_several_tasks(spark):
+    footer = "the same footer under every text"
+    rows = [(n, f"own {n}\n{footer}") for n in [0, 1, *[2] * 400]]
+    with configured(spark, CROWDED):
+        docs = corpus(spark, rows, partitions=16)
+        trimmed = apply_bitmaps(docs, keep_bitmaps(docs))
+        found = trimmed.select("doc_id", "text", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in found) == bag([rows[0], (1, "own 1"), *[(2, "own 2")] * 400])
+    assert max(bag(row[2:] for row in found).values()) < 200
