@@ -55,8 +55,9 @@ def train_severity_model(
     ``grades`` has ``doc_id`` and a whole ``grade`` on any scale that rises from a harmless 0. No
     weight is negative, so no choice of words can offset an insult.
 
-    Null ids and grades teach nothing, and an id with several grades has the highest. Copies of a
-    text count once. With a single grade the model always predicts it, and with none it predicts 0.
+    Null ids and grades teach nothing, nor does an id that different texts share, since it is not
+    known which was graded. An id with several grades has the highest, and copies of a text count
+    once. With a single grade the model always predicts it, and with none it predicts 0.
     """
     sample = (
         grades.select("doc_id", F.col("grade").cast("int"))
@@ -67,10 +68,14 @@ def train_severity_model(
     # Thinned first, so that the tasks together send little more than the sample to the final sort.
     draw, rated = F.xxhash64("doc_id"), max(sample.count(), 1)
     sample = sample.where(F.pmod(draw, rated) < 2 * max_examples).orderBy(draw).limit(max_examples)
+    has_one_text = F.min(F.xxhash64("text")) == F.max(F.xxhash64("text"))
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.spill(
             docs.select("doc_id", whole_text().alias("text"))
             .join(F.broadcast(sample), "doc_id")
+            .groupBy("doc_id", "grade")
+            .agg(F.min("text").alias("text"), has_one_text.alias("has_one_text"))
+            .where("has_one_text")
             .select("text", "grade")
             .distinct()
         )

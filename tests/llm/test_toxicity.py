@@ -80,6 +80,12 @@ def test_the_sample_is_bounded(spark):
     assert len(model.grades) == 9
 
 
+def test_an_id_that_different_texts_share_teaches_nothing_and_cannot_swell_the_sample(spark):
+    rows = [(0, f"text{n}") for n in range(200)] + [(1, "mild"), (2, "dolt"), (2, "dolt")]
+    model = train_severity_model(corpus(spark, rows), grades(spark, [(0, 7), (1, 0), (2, 1)]))
+    assert model.grades.tolist() == [0, 1]
+
+
 def test_empty_tables_and_a_single_grade(spark, model):
     assert score_severity(corpus(spark, []), model).isEmpty()
     docs = corpus(spark, [(1, "dolt"), (2, None)])
