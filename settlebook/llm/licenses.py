@@ -3,9 +3,10 @@
 Every rolling word k-gram of a text is hashed and joined to the k-grams of the templates. A match
 votes for its diagonal: the position in the text minus that in the template. An inserted or deleted
 word moves the later votes to a nearby diagonal, so neighbouring diagonals are merged into a band.
-A band with enough votes names a span, which is verified by its edit distance in words.
+A band with enough votes names a region of the text, and aligning the template with it word by word
+gives the verified spans.
 
-Only the votes are shuffled, and then the texts that have a span to verify.
+Only the votes are shuffled, and then the texts that have a region to verify.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ from settlebook.scaling.lookup import narrowed_to
 
 # Templates with more words than this in all are joined by a shuffle instead of being broadcast.
 _BROADCAST_WORDS = 2_000_000
-# To measure edit distance in words, each word becomes one character from this code point on.
-_FIRST_SYMBOL = 0x10000
+# An alignment costs this much per edit and 1 per word of text, so the shortest of the closest wins.
+_EDIT = 1 << 32
+_MATCHES = (
+    "array<struct<first_word: int, end_word: int, template: int, label: string, "
+    "similarity: double>>"
+)
 
 
 def scan_licenses(
@@ -35,8 +40,10 @@ def scan_licenses(
 
     A match is ``(first_word, end_word, template, label, similarity)``: a half-open range of words
     from 0, the template's index in ``templates``, and 1 less the word edits per template word.
-    Matches are in that order and may overlap. Case of A-Z and punctuation are ignored. A template
-    of fewer than ``k`` words is its own only k-gram, and one without words matches nothing.
+    Matches are in that order. Any span within a template's allowance of edits is found, except that
+    it gives way to a closer one that overlaps it. Exact names may overlap, as may different
+    templates. Case of A-Z and punctuation are ignored. A template takes k-grams shorter than ``k``
+    if its edits could spoil all longer ones, and one without words matches nothing.
 
     Every row is scanned alone and whole, whatever its id or length, so repeated rows get equal
     results. A null or empty text has no words and no matches. Other columns are ignored, and an
@@ -49,15 +56,15 @@ def scan_licenses(
     rows = numbered(docs).select("row", "doc_id", whole_text().alias("text"))
     votes = _text_grams(rows, sorted(widths) or [k]).join(_template_grams(known).hint(hint), "gram")
     candidates = spill(_bands(votes))
-    spans = (
+    regions = (
         candidates.join(known.hint(hint), "template")
         .groupBy("row")
-        .agg(F.collect_list(F.struct("first_word", "end_word", *known.columns)).alias("spans"))
+        .agg(F.collect_list(F.struct("first_word", "end_word", *known.columns)).alias("regions"))
     )
     matches = (
         narrowed_to(rows, candidates, ["row"])
-        .join(spans, "row")
-        .select("row", _verified(F.col("spans"), F.col("text")).alias("matches"))
+        .join(regions, "row")
+        .select("row", _verified(F.col("regions"), F.col("text")).alias("matches"))
     )
     return (
         rows.select("row", "doc_id", alphanumeric_word_count(F.col("text")).alias("n_words"))
@@ -72,6 +79,7 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], k: int)
         "array<struct<label: string, text: string, edit_percent: int>>",
     )
     length = F.size("words")
+    edits = F.least(F.floor(length * F.col("given.edit_percent") / 100), length - 1).cast("int")
     return (
         spark.range(1, numPartitions=1)
         .select(F.posexplode(listed).alias("template", "given"))
@@ -82,8 +90,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], k: int)
             "given.label",
             "words",
             length.alias("length"),
-            F.least(length, F.lit(k)).alias("width"),
-            F.floor(length * F.col("given.edit_percent") / 100).cast("int").alias("edits"),
+            F.least(F.floor(length / (edits + 1)), F.lit(k)).cast("int").alias("width"),
+            edits.alias("edits"),
         )
     )
 
@@ -119,61 +127,88 @@ def _text_grams(rows: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _bands(votes: DataFrame) -> DataFrame:
-    """``(row, template, first_word, end_word)`` of each band of diagonals that has its quorum."""
-    pairing, diagonal = ["row", "template", "length", "edits", "quorum"], F.col("diagonal")
+    """``(row, template, first_word, end_word)``: the region of each band that has its quorum.
+
+    A match strays from its votes by at most its edits, and a region reaches that far. Bands are
+    more than twice as far apart, so no match lies in the regions of two.
+    """
+    pairing = ["row", "template", "length", "edits", "quorum"]
+    diagonal, edits = F.col("diagonal"), F.col("edits")
     in_order = Window.partitionBy("row", "template").orderBy(diagonal)
-    is_apart = diagonal - F.lag(diagonal).over(in_order) > F.col("edits")
-    # The span begins on the diagonal of the earliest k-gram found, and ends on that of the last.
-    opening = F.min(F.struct("first_place", -F.col("votes"), diagonal))["diagonal"]
-    closing = F.max(F.struct("last_place", "votes", diagonal))["diagonal"]
     return (
         votes.groupBy(*pairing, (F.col("position") - F.col("place")).alias("diagonal"))
-        .agg(
-            F.count("*").alias("votes"),
-            F.min("place").alias("first_place"),
-            F.max("place").alias("last_place"),
-        )
-        .withColumn("is_apart", is_apart)
+        .agg(F.count("*").alias("votes"))
+        .withColumn("is_apart", diagonal - F.lag(diagonal).over(in_order) > 2 * edits)
         .withColumn("band", F.count_if("is_apart").over(in_order))
         .groupBy(*pairing, "band")
         .agg(
             F.sum("votes").alias("band_votes"),
-            F.greatest(opening, F.lit(0)).alias("first_word"),
-            (closing + F.col("length")).alias("end_word"),
+            F.greatest(F.min(diagonal) - edits, F.lit(0)).alias("first_word"),
+            (F.max(diagonal) + F.col("length") + edits).alias("end_word"),
         )
-        .where((F.col("band_votes") >= F.col("quorum")) & (F.col("end_word") > F.col("first_word")))
+        .where(F.col("band_votes") >= F.col("quorum"))
         .select("row", "template", "first_word", "end_word")
     )
 
 
-def _verified(spans: Column, text: Column) -> Column:
-    """The spans whose words are within their template's allowance of edits, as sorted matches."""
-
-    def measured(words: Column, span: Column) -> Column:
-        found = F.slice(words, span.first_word + 1, span.end_word - span.first_word)
-        edits = F.levenshtein(_symbols(found, span.words), _symbols(span.words, span.words))
-        match = F.struct(
-            span.first_word.alias("first_word"),
-            F.least(span.end_word, F.size(words)).alias("end_word"),
-            span.template.alias("template"),
-            span.label.alias("label"),
-            (1 - edits / span.length).alias("similarity"),
-        )
-        return F.when(edits <= span.edits, match)
-
-    # The outer lambda's argument holds the words, so that a text is split once for all its spans.
+def _verified(regions: Column, text: Column) -> Column:
+    """The sorted matches in all regions of a text."""
+    # The outer lambda's argument holds the words, so that a text is split once for all its regions.
     matches = F.transform(
         F.array(alphanumeric_words(text)),
-        lambda words: F.transform(spans, lambda span: measured(words, span)),
+        lambda words: F.transform(regions, lambda region: _aligned(words, region)),
     )[0]
-    return F.sort_array(F.array_compact(matches))
+    return F.sort_array(F.flatten(matches))
 
 
-def _symbols(words: Column, alphabet: Column) -> Column:
-    """One character per word: the same for equal words of ``alphabet``, and one for all others."""
+def _aligned(words: Column, region: Column) -> Column:
+    """The matches in one region, from the table of edit distances with a free start in the text.
 
-    def symbol(word: Column) -> Column:
-        code_point = F.array_position(alphabet, word) + _FIRST_SYMBOL
-        return F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
+    The table is filled in waves that have a cell per template word, each one word of text behind
+    the cell before. A cell then needs only the last two waves, and a wave is one ``transform``.
+    """
+
+    def advance(state: Column, front: Column) -> Column:
+        def cell(word: Column, place: Column) -> Column:
+            position = front - place
+            agrees = (position >= region.first_word) & (word == F.get(words, position))
+            paired, skipped = (
+                F.coalesce(F.get(wave, place - 1), F.lit(0)) for wave in (state.before, state.wave)
+            )
+            return F.least(
+                paired + F.when(agrees, 1).otherwise(_EDIT + 1),
+                skipped + _EDIT,
+                F.get(state.wave, place) + (_EDIT + 1),
+            )
+
+        cost, end_word = F.get(state.wave, region.length - 1), front - region.length + 1
+        return F.struct(
+            state.wave.alias("before"),
+            F.transform(region.words, cell).alias("wave"),
+            _with_span(state.matches, region, cost, end_word).alias("matches"),
+        )
 
-    return F.array_join(F.transform(words, symbol), "")
+    all_skipped = F.transform(region.words, lambda _, place: (place + 1) * _EDIT)
+    start = F.struct(
+        all_skipped.alias("before"),
+        all_skipped.alias("wave"),
+        F.array().cast(_MATCHES).alias("matches"),
+    )
+    fronts = F.sequence(region.first_word, region.end_word + region.length - 1)
+    return F.aggregate(fronts, start, advance, lambda state: state.matches)
+
+
+def _with_span(matches: Column, region: Column, cost: Column, end_word: Column) -> Column:
+    """Add the span that ends here if it is close enough, in place of a worse one it overlaps."""
+    first_word = end_word - (cost % _EDIT).cast("int")
+    edits = F.floor(cost / _EDIT)
+    similarity = 1 - edits / region.length
+    span = F.array(F.struct(first_word, end_word, region.template, region.label, similarity))
+    span, last = span.cast(_MATCHES), F.get(matches, F.size(matches) - 1)
+    all_but_last = F.slice(matches, 1, F.size(matches) - 1)
+    return (
+        F.when(edits > region.edits, matches)
+        .when(last.isNull() | (last.end_word <= first_word), F.concat(matches, span))
+        .when(similarity > last.similarity, F.concat(all_but_last, span))
+        .otherwise(matches)
+    )

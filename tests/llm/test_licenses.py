@@ -71,6 +71,51 @@ def test_each_standard_notice_is_found_when_reworded(spark):
     assert {n: [match.template for match in found[n]] for n in found} == {n: [n] for n in found}
 
 
+def fewest_edits(template, words, anywhere):
+    """The edit distance to all of the words, or to the closest run of them."""
+    row = [0 if anywhere else n for n in range(len(words) + 1)]
+    for done, wanted in enumerate(template, 1):
+        above, row = row, [done]
+        for n, word in enumerate(words):
+            row.append(min(above[n] + (word != wanted), above[n + 1] + 1, row[n] + 1))
+    return min(row) if anywhere else row[-1]
+
+
+def edited(draw, words, edits):
+    """The words with random edits, between scraps of themselves that cast stray votes."""
+    result = list(words)
+    for _ in range(edits):
+        place, (taken, put) = draw.randrange(len(result)), draw.choice([(0, 1), (1, 1), (1, 0)])
+        result[place : place + taken] = ["x"] * put
+    return [*words[: draw.choice([0, 0, 3, 5])], *result, *words[draw.choice([99, 99, -3, -5]) :]]
+
+
+def test_every_span_within_the_allowance_is_found_at_its_least_distance(spark):
+    draw, templates = random.Random(0), [*NOTICES, Template("loose", "p q r s t u v w", 50)]
+    wanted = [alphanumeric_words(template.text) for template in templates]
+    allowed = [len(words) * given.edit_percent // 100 for words, given in zip(wanted, templates)]
+    sources = [*range(len(templates))] * 100
+    texts = [edited(draw, wanted[n], draw.randrange(allowed[n] + 3)) for n in sources]
+    found = scan_licenses(corpus(spark, enumerate(map(" ".join, texts))), templates)
+    for doc_id, matches in mapping(found, "doc_id", "matches").items():
+        n, words = sources[doc_id], texts[doc_id]
+        own = [match for match in matches if match.template == n]
+        stated = [round((1 - match.similarity) * len(wanted[n])) for match in own]
+        spans = [words[match.first_word : match.end_word] for match in own]
+        assert stated == [fewest_edits(wanted[n], span, anywhere=False) for span in spans]
+        least = fewest_edits(wanted[n], words, anywhere=True)
+        assert min(stated, default=None) == (least if least <= allowed[n] else None)
+        assert len(set(own)) == len(own)
+
+
+def test_a_notice_that_fills_a_long_text_is_found_each_time(spark):
+    found = scan_licenses(corpus(spark, enumerate(f"{n.text} " * 500 for n in NOTICES)), NOTICES)
+    for doc_id, n_words, matches in found.collect():
+        assert [(match.first_word, match.template, match.similarity) for match in matches] == [
+            (first_word, doc_id, 1) for first_word in range(0, n_words, n_words // 500)
+        ]
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "cc by"), (1, "cc by"), (1, "cc by"), (1, "by cc")]
     found = scan_licenses(with_clashes(corpus(spark, rows), "words matches row template gram"))
