@@ -37,8 +37,13 @@ def build_derivatives(archives: DataFrame) -> DataFrame:
     problem and no record. A null or empty content gives no rows, a null path stays null, and other
     columns are ignored.
     """
+    return derive_records(parse_responses(archives))
+
+
+def derive_records(responses: DataFrame) -> DataFrame:
+    """The rows of ``build_derivatives`` for parsed responses, as ``read_responses`` gives them."""
     computed_digest = _base32_sha1(F.hex("block_sha1"))
-    responses = parse_responses(archives).withColumns(
+    responses = responses.withColumns(
         {
             "refers_to": F.coalesce(
                 _source_header("WARC-Record-ID"),

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import BinaryIO
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.llm.blocks import BLOCK_BYTES, arrow_schema
 from settlebook.llm.html_text import Page, read_page
+from settlebook.llm.warc_framing import Headers, field, read_headers, read_records, unzipped
 
 _HEADERS = "array<struct<name: string, value: string>>"
 _RESPONSES = (
@@ -28,12 +29,17 @@ _RESPONSES = (
 
 # A compressed payload that grows beyond this is reported instead of exhausting a task's memory.
 _MAX_INFLATED_BYTES = 256 << 20
+# A row counts for at least this much of a batch, so that a batch of empty pages is bounded too.
+_ROW_BYTES = 512
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _DIGESTS = {"md5": hashlib.md5, "sha1": hashlib.sha1, "sha256": hashlib.sha256}
 _MARKUP_TYPES = ("", "text/html", "application/xhtml+xml")
+# Every record holds this twice, so no piece between two is longer than a record.
+_SEPARATOR = b"\r\n\r\n"
 
-Headers = list[tuple[str, str]]
+# The path of each archive, and its bytes in chunks.
+_Archives = Iterator[tuple[str | None, Iterable[bytes | None]]]
 
 
 class _Damaged(Exception):
@@ -47,89 +53,80 @@ def parse_responses(archives: DataFrame) -> DataFrame:
     ``offset`` counts its uncompressed bytes. Records of other types are skipped.
 
     ``problem`` is null, or tells why a row deserves no trust or has no text: ``digest_mismatch``,
-    ``not_http``, ``bad_encoding`` or ``not_text``. Where the framing breaks, one last row with
-    ``bad_record`` or ``truncated`` marks the offset.
+    ``not_http``, ``bad_encoding`` or ``not_text``. Where the framing or a gzip member is broken, a
+    row with ``bad_record`` or ``truncated`` marks the offset, and reading goes on from the next
+    record, even one that a false length had covered.
     """
     contents = archives.select(F.col("path").cast("string"), F.col("content").cast("binary"))
-    return contents.mapInArrow(partial(_parse_batches, arrow_schema(_RESPONSES)), _RESPONSES)
+    return contents.mapInArrow(partial(_parse_contents, arrow_schema(_RESPONSES)), _RESPONSES)
 
 
-def _parse_batches(
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``parse_responses`` for the WARC files in a folder or glob.
+
+    A ``.gz`` file of any size is streamed through its task in pieces, which Spark's text source
+    keeps in order because it never splits such a file. Broken gzip fails the read, as it does for
+    any Spark source; ``parse_responses`` can salvage that file. Other files are read whole.
+    """
+    name = F.col("_metadata.file_path").alias("path")
+    is_zipped = F.col("_metadata.file_name").endswith(".gz")
+    pieces = spark.read.text(path, lineSep=_SEPARATOR.decode()).where(is_zipped)
+    streamed = pieces.select(name, F.col("value").cast("binary").alias("content")).mapInArrow(
+        partial(_parse_pieces, arrow_schema(_RESPONSES)), _RESPONSES
+    )
+    others = spark.read.format("binaryFile").load(path).where(~is_zipped)
+    return streamed.union(parse_responses(others.select(name, "content")))
+
+
+def _parse_contents(
     schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows, held_bytes = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for size, response in _responses(content.as_py() or b""):
-                rows.append({"path": path, **response})
-                held_bytes += size
-                if held_bytes > BLOCK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
+    return _responses(schema, ((path, unzipped(content)) for path, content in _rows(batches)))
 
 
-def _responses(content: bytes) -> Iterator[tuple[int, dict]]:
-    """The size and the columns of each response."""
-    stream, offset = io.BytesIO(content), 0
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        while version := stream.readline():
-            if version.strip():
-                headers, block = _read_record(version, stream)
-                if _field(headers, "warc-type").lower() == "response":
-                    yield stream.tell() - offset, {"offset": offset, **_response(headers, block)}
-            offset = stream.tell()
-    except _Damaged as damage:
-        yield 0, {"offset": offset, "problem": damage.args[0]}
-    except (EOFError, OSError, zlib.error):
-        yield 0, {"offset": offset, "problem": "truncated"}
+def _parse_pieces(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rejoined(pieces: Iterator[tuple[str, bytes]]) -> Iterator[bytes]:
+        return (_SEPARATOR + piece if n else piece for n, (_, piece) in enumerate(pieces))
 
+    files = groupby(_rows(batches), itemgetter(0))
+    return _responses(schema, ((path, rejoined(pieces)) for path, pieces in files))
 
-def _read_record(version: bytes, stream: BinaryIO) -> tuple[Headers, bytes]:
-    headers = _read_headers(stream) if version.startswith(b"WARC/") else []
-    if not re.fullmatch(r"[0-9]{1,18}", _field(headers, "content-length")):
-        raise _Damaged("bad_record")
-    # Read in pieces, so that a false length allocates nothing.
-    missing, pieces = int(_field(headers, "content-length")), []
-    while missing and (piece := stream.read(min(missing, BLOCK_BYTES))):
-        pieces.append(piece)
-        missing -= len(piece)
-    if missing:
-        raise _Damaged("truncated")
-    return headers, b"".join(pieces)
 
-
-def _read_headers(stream: BinaryIO) -> Headers:
-    """The fields up to the next empty line, in order and with their repeats."""
-    headers = []
-    while line := stream.readline().decode(errors="replace").rstrip("\r\n").replace("\r", " "):
-        if line[0] in " \t" and headers:
-            headers[-1] = headers[-1][0], f"{headers[-1][1]} {line.strip()}"
-        else:
-            name, _, value = line.partition(":")
-            headers.append((name.strip(), value.strip()))
-    return headers
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, bytes]]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            yield path, content.as_py() or b""
 
 
-def _field(headers: Headers, wanted: str) -> str:
-    return next((value for name, value in headers if name.lower() == wanted), "")
+def _responses(schema: pa.Schema, archives: _Archives) -> Iterator[pa.RecordBatch]:
+    """The responses and the damage of all archives, in batches of about ``BLOCK_BYTES``."""
+    rows, held_bytes = [], 0
+    for path, chunks in archives:
+        for offset, headers, block, problem in read_records(chunks):
+            if not problem and field(headers, "warc-type").lower() != "response":
+                continue
+            columns = {"problem": problem} if problem else _response(headers, block)
+            rows.append({"path": path, "offset": offset, **columns})
+            held_bytes += max(len(block), len(columns.get("text", "")), _ROW_BYTES)
+            if held_bytes > BLOCK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _response(headers: Headers, block: bytes) -> dict:
     columns = {"warc_headers": headers, "block_sha1": hashlib.sha1(block).digest()}
-    intact, message = _agrees(_field(headers, "warc-block-digest"), block), io.BytesIO(block)
+    intact, message = _agrees(field(headers, "warc-block-digest"), block), io.BytesIO(block)
     try:
         if not (status := _STATUS_LINE.match(message.readline())):
             raise _Damaged("not_http")
-        http_headers, body = _read_headers(message), message.read()
+        http_headers, body = read_headers(message), message.read()
         columns |= {"status": int(status[1]), "http_headers": http_headers}
-        is_chunked = "chunked" in _field(http_headers, "transfer-encoding").lower()
+        is_chunked = "chunked" in field(http_headers, "transfer-encoding").lower()
         payload = _unchunked(body) if is_chunked else body
         columns["payload_sha1"] = hashlib.sha1(payload).digest()
         # Crawlers differ on whether this digest covers the chunk framing.
-        stated = _field(headers, "warc-payload-digest")
+        stated = field(headers, "warc-payload-digest")
         intact &= _agrees(stated, payload) or _agrees(stated, body)
         columns |= _page(http_headers, payload)._asdict()
     except _Damaged as damage:
@@ -158,11 +155,11 @@ def _unchunked(body: bytes) -> bytes:
 
 
 def _page(http_headers: Headers, payload: bytes) -> Page:
-    content_type = _field(http_headers, "content-type")
+    content_type = field(http_headers, "content-type")
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*_MARKUP_TYPES, "text/plain"):
         raise _Damaged("not_text")
-    if _field(http_headers, "content-encoding").lower() not in ("", "identity"):
+    if field(http_headers, "content-encoding").lower() not in ("", "identity"):
         payload = _inflated(payload)
     named = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 1024)
     try:

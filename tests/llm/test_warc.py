@@ -7,15 +7,18 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import uuid
-from itertools import product
+from itertools import islice, product, repeat
 
 import pytest
 
 from settlebook.llm.html_text import read_page
-from settlebook.llm.warc_derivatives import build_derivatives, write_derivatives
-from tests.llm.support import with_clashes
-from tests.support import bag, column
+from settlebook.llm.warc_derivatives import build_derivatives, derive_records, write_derivatives
+from settlebook.llm.warc_framing import field, read_records, unzipped
+from settlebook.llm.warc_responses import read_responses
+from tests.llm.support import TINY_BATCHES, with_clashes
+from tests.support import bag, column, configured
 
 HTML = "Content-Type: text/html"
 
@@ -157,6 +160,67 @@ def test_damage_is_reported_and_costs_no_earlier_record(spark):
     assert all((row.record is None) == (row.record_type is None) for row in derived.collect())
 
 
+def framed(chunks):
+    return [
+        (found.offset, found.problem or field(found.headers, "warc-record-id"))
+        for found in read_records(chunks)
+    ]
+
+
+LOST = response("lost", b"x" * 81)
+
+
+@pytest.mark.parametrize(
+    ("damaged", "problem"),
+    [
+        (b"noise\r\n" * 9, "bad_record"),
+        (LOST[:40], "bad_record"),
+        (LOST[:-30], "bad_record"),
+        (LOST.replace(b"Length: 100", b"Length: ten"), "bad_record"),
+        (LOST.replace(b"Length: 100", b"Length: 50"), "bad_record"),
+        (LOST.replace(b"Length: 100", b"Length: 150"), "bad_record"),
+        (LOST.replace(b"Length: 100", b"Length: 99999999999"), "truncated"),
+    ],
+    ids=["noise", "cut head", "cut block", "no length", "too short", "too long", "past the end"],
+)
+def test_damage_costs_no_later_record_however_the_bytes_arrive(damaged, problem):
+    one, two, three = (response(name, b"a") for name in ("one", "two", "three"))
+    content, resumed = one + damaged + two + three, len(one + damaged)
+    expected = [(0, "one"), (len(one), problem), (resumed, "two"), (resumed + len(two), "three")]
+    for size in (1, 7, len(content)):
+        assert framed(content[n : n + size] for n in range(0, len(content), size)) == expected
+
+
+def test_a_broken_gzip_member_costs_only_its_own_record():
+    noise = random.Random(0).randbytes(50_000)
+    one, lost, two = (gzip.compress(response(name, noise)) for name in ("one", "lost", "two"))
+    for broken in (lost[:15], lost[:40_000], lost[:-8] + bytes(8), lost[:999] + b"?" + lost[1000:]):
+        found = framed(unzipped(one + broken + two + bytes(9)))
+        assert [name for _, name in found if name not in ("truncated", "bad_record")] == [
+            "one",
+            "two",
+        ]
+        assert len(found) > 2
+
+
+def test_an_endless_archive_yields_records_as_they_come():
+    assert len(list(islice(read_records(repeat(LOST)), 1_000))) == 1_000
+
+
+def test_streamed_files_give_the_records_of_files_read_whole(spark, tmp_path):
+    bodies = [b"", b"a\r\n", b"\r\n\r\r\n\r\n", LOST, random.Random(0).randbytes(200_000)]
+    for last in range(len(bodies)):
+        records = [response(f"r{last}.{n}", body) for n, body in enumerate(bodies[: last + 1])]
+        (tmp_path / f"{last}.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "damaged.warc.gz").write_bytes(gzip.compress(LOST[:-30] + LOST + LOST[:-6]))
+    (tmp_path / "plain.warc").write_bytes(LOST)
+    whole = build_derivatives(spark.read.format("binaryFile").load(str(tmp_path)))
+    with configured(spark, {**TINY_BATCHES, "spark.sql.files.maxPartitionNum": "2"}):
+        streamed = bag(derive_records(read_responses(spark, str(tmp_path))))
+    assert streamed == bag(whole)
+    assert streamed.total() == 2 * 17 + 2
+
+
 def test_gzipped_files_become_gzipped_derivative_files(spark, tmp_path):
     members = [gzip.compress(response(f"r{n}", f"<p>page {n}".encode())) for n in range(3)]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
