@@ -72,7 +72,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     A row that has no bitmap, or whose text has changed since, keeps its text and has null counts.
     Null text stays null, repeated rows stay repeated, and columns named like a count are replaced.
     """
-    rows = docs.select(
+    rows = docs.drop("n_lines", "n_dropped").select(
         F.struct("doc_id", _fingerprint().alias("fingerprint")).alias("document"),
         F.struct("*").alias("row"),
     )

@@ -75,6 +75,14 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     assert set(bag(kept.select("n_lines", "row", "`a.b`"))) == {(1, "extra", "extra")}
 
 
+def test_a_column_that_differs_from_a_count_only_by_case_is_replaced(spark, tmp_path):
+    docs = with_clashes(corpus(spark, [(1, LINE)]), "N_Lines N_DROPPED")
+    apply_bitmaps(docs, keep_bitmaps(docs)).write.parquet(f"{tmp_path}/kept")
+    kept = spark.read.parquet(f"{tmp_path}/kept")
+    assert kept.columns == ["doc_id", "text", "a.b", "n_lines", "n_dropped"]
+    assert kept.collect() == [(1, LINE, "extra", 1, 0)]
+
+
 def test_a_bitmap_is_not_applied_to_a_changed_text(spark):
     bitmaps = keep_bitmaps(corpus(spark, enumerate([LINE] * 3)))
     assert apply_bitmaps(corpus(spark, [(2, "new")]), bitmaps).collect() == [(2, "new", None, None)]
