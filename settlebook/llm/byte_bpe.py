@@ -2,7 +2,8 @@
 
 The library works on characters, so every byte is shown to it as one printable character, and
 decoding reverses that table. Text is cut into chunks where the split pattern always splits, and a
-block's distinct chunks are encoded once each. Nothing is shuffled.
+task remembers the ids of a bounded number of chunks, so that few are encoded twice. Nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -32,6 +34,8 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _BLOCK_BYTES = 2 << 20
 # The library takes a few hundred bytes per token, so it is given this much text at a time.
 _CALL_BYTES = 32 << 10
+# When remembered chunks and ids outgrow this, only those that the last block used again are kept.
+_MEMORY_BYTES = 24 << 20
 
 _ENCODED = "n_tokens long, ids array<int>, starts array<int>, ends array<int>"
 
@@ -62,6 +66,7 @@ class ByteBPE:
             spelled[rank] = token.translate(_CHARACTER_TO_BYTE).encode("latin-1")
         self._spelled = pa.array(spelled, pa.large_binary())
         self._lengths = np.array([len(token) for token in spelled], np.int32)
+        self._remembered = self._encode_chunks(pa.array([], pa.large_binary()))
 
     @classmethod
     def from_rank_file(cls, path: str) -> ByteBPE:
@@ -72,28 +77,32 @@ class ByteBPE:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         data, text_bounds = flat_bytes(texts)
-        # No match of the pattern runs from a visible ASCII character on into white space.
-        visible, blank = (data > 0x20) & (data < 0x7F), (data == 0x20) | (data == 0x0A)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = visible[:-1] & blank[1:]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _chunk_bounds(data, text_bounds)
         chunks = binaries(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_chunks(chunks.dictionary)
-        codes = chunks.indices.to_numpy()
-        counts = np.diff(bounds)[codes]
+        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
         first_chunks = np.searchsorted(cuts, text_bounds)
-        return ids[ranges(bounds[codes], counts)], bounds_of(counts)[first_chunks]
-
-    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())[first_chunks]
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. Only those that are not remembered go to the library."""
+        wanted = pc.index_in(self._remembered["chunk"], value_set=chunks).fill_null(-1).to_numpy()
+        places, reused = np.full(len(chunks), -1), np.flatnonzero(wanted >= 0)
+        places[wanted[reused]] = reused
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._remembered) + np.arange(len(new))
+        known = pa.concat_batches([self._remembered, self._encode_chunks(chunks.take(new))])
+        self._remembered = known if known.nbytes <= _MEMORY_BYTES else known.take(reused)
+        return known["ids"].take(places)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.RecordBatch:
         _, chunk_bounds = flat_bytes(chunks)
-        chunks, ids = chunks.cast(pa.large_string()), []
+        texts, ids = chunks.cast(pa.large_string()), []
         for first, end in pairwise(run_bounds(chunk_bounds[:-1] // _CALL_BYTES)):
-            some = [chunks[first:end].to_pylist()]
+            some = [texts[first:end].to_pylist()]
             ids += self._tokenizer.encode_batch_fast(some, is_pretokenized=True)[0].ids
         ids = np.array(ids, np.int32)
-        return ids, np.searchsorted(bounds_of(self._lengths[ids]), chunk_bounds)
+        bounds = np.searchsorted(bounds_of(self._lengths[ids]), chunk_bounds)
+        return pa.record_batch({"chunk": chunks, "ids": lists(ids, bounds)})
 
     def offsets(
         self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray
@@ -143,6 +152,20 @@ def decode(rows: DataFrame, vocabulary: ByteBPE) -> DataFrame:
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
+def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and gaps between two ASCII characters that no match spans.
+
+    No match of the split pattern runs from a visible character on into white space, or from a
+    letter on into anything else.
+    """
+    visible, blank = (data > 0x20) & (data < 0x7F), (data == 0x20) | (data == 0x0A)
+    letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (visible[:-1] & blank[1:]) | (letter[:-1] & (visible & ~letter)[1:])
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 def _encode_block(vocabulary: ByteBPE, decode_again: bool, block: pa.RecordBatch) -> Columns:
     ids, bounds = vocabulary.encode(block["text"])
     starts, ends = vocabulary.offsets(block["text"], ids, bounds)

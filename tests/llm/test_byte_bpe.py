@@ -2,6 +2,7 @@
 
 import base64
 import random
+from itertools import pairwise, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from settlebook.llm import byte_bpe
 from settlebook.llm.byte_bpe import ByteBPE, decode, encode
 from settlebook.llm.inputs import BPE_RANKS, tokenizer_file
 from tests.llm.support import ODD_TEXTS, corpus, prose, rows_of, with_clashes
@@ -42,6 +44,28 @@ def test_cutting_into_chunks_changes_no_token(vocabulary, expected_ids, text):
     assert ids.tolist() == expected_ids(text)
 
 
+def ids_by_text(vocabulary, texts):
+    ids, bounds = vocabulary.encode(pa.array(texts))
+    return [ids[first:end].tolist() for first, end in pairwise(bounds)]
+
+
+def test_no_gap_between_two_ascii_characters_is_cut_wrongly(vocabulary, expected_ids):
+    pairs = map("".join, product(map(chr, range(128)), repeat=2))
+    texts = [frame % pair for pair in pairs for frame in ("%s", "we'%se'll", " %s  1", "é%ss")]
+    assert ids_by_text(vocabulary, texts) == list(map(expected_ids, texts))
+
+
+def test_remembered_chunks_stay_within_their_bound_and_change_no_token(monkeypatch, expected_ids):
+    monkeypatch.setattr(byte_bpe, "_MEMORY_BYTES", 6_000)
+    vocabulary, sizes = ByteBPE.from_rank_file(tokenizer_file(BPE_RANKS)), []
+    for seed in range(30):
+        texts = [prose(seed, 60, vocabulary=400), "", "z" * 7_000 * (seed == 20)]
+        assert ids_by_text(vocabulary, texts) == list(map(expected_ids, texts))
+        sizes.append(vocabulary._remembered.nbytes)
+    assert 4_000 < max(sizes) <= 6_000
+    assert sizes != sorted(sizes)
+
+
 def test_documents_encode_as_tiktoken_does_and_decode_to_their_bytes(
     spark, sample_dir, vocabulary, expected_ids
 ):
