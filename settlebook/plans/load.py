@@ -49,7 +49,7 @@ def load_tables(transaction_lines: DataFrame, payment_lines: DataFrame, folder:
             lambda: scratch.spill(_check_lines(transaction_lines, TRANSACTIONS)),
             lambda: scratch.spill(_check_lines(payment_lines, PAYMENTS)),
         )
-        buckets = buckets_for(transactions.select(TRANSACTIONS.columns))
+        buckets = buckets_for(transactions.select(TRANSACTIONS.columns), payments)
         transaction_counts = store(TRANSACTIONS, transactions)
         payments = scratch.spill(reject_orphans(payments, warehouse.read(TRANSACTIONS)))
         return stack(transactions=transaction_counts, payments=store(PAYMENTS, payments))
@@ -99,7 +99,7 @@ def store_tables(
 ) -> DataFrame:
     """Replace both tables of the warehouse, and return their control totals by month and status."""
     spark = transactions.sparkSession
-    warehouse, buckets = Warehouse(spark, folder), buckets or buckets_for(transactions)
+    warehouse, buckets = Warehouse(spark, folder), buckets or buckets_for(transactions, payments)
 
     def store(table: Table, rows: DataFrame) -> DataFrame:
         month = month_start(F.col(table.time)).alias("month_start")

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from collections.abc import Sequence
 from datetime import date
@@ -26,18 +27,30 @@ from settlebook.schema import PAYMENTS, STATUSES, TRANSACTIONS, Table
 SMALL_FILE_BYTES = 8 << 20
 LARGE_FILE_BYTES = 512 << 20
 
+ROWS_PER_BUCKET_SETTING = "spark.settlebook.rowsPerBucket"
+# A task that joins or counts so many rows takes about half a gigabyte.
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
+
 _OTHER_STATUS = "OTHER"
 _BUCKETS_MARKER = "_buckets_"
 _SORT_COLUMN = {TRANSACTIONS.name: "user_id", PAYMENTS.name: "transaction_id"}
 
 
-def buckets_for(transactions: DataFrame) -> int:
-    """A bucket count that gives the fullest folder large files, yet keeps the cores busy."""
+def buckets_for(transactions: DataFrame, payments: DataFrame) -> int:
+    """A bucket count at which one task can hold a bucket of both tables.
+
+    A join or count by transaction id gives a task its bucket from every folder, so the count
+    follows the rows of the whole tables. It is higher where the fullest folder would get too large
+    files, or has enough to keep more cores busy.
+    """
+    spark = transactions.sparkSession
     folders = transactions.groupBy(*_folders(TRANSACTIONS).values()).count()
-    share = folders.agg(F.max("count") / F.sum("count")).first()[0] or 0
-    size, spark = int(estimated_bytes(transactions) * share), transactions.sparkSession
+    rows, share = folders.agg(F.sum("count"), F.max("count") / F.sum("count")).first()
+    rows_per_bucket = int(spark.conf.get(ROWS_PER_BUCKET_SETTING, str(DEFAULT_ROWS_PER_BUCKET)))
+    tasks = math.ceil(((rows or 0) + payments.count()) / rows_per_bucket)
+    size = int(estimated_bytes(transactions) * (share or 0))
     cores = spark.sparkContext.defaultParallelism
-    wanted = max(1, size // LARGE_FILE_BYTES, min(cores, size // SMALL_FILE_BYTES))
+    wanted = max(1, tasks, size // LARGE_FILE_BYTES, min(cores, size // SMALL_FILE_BYTES))
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
@@ -84,6 +97,8 @@ class Warehouse:
                 .option(f"parquet.bloom.filter.fpp#{lookup_column}", 0.001)
                 .option("parquet.bloom.filter.adaptive.enabled", True)
                 .option("parquet.bloom.filter.max.bytes", 8 << 20)
+                # Each candidate is half the last, so a small file's filter can be as small as 1 KB.
+                .option(f"parquet.bloom.filter.candidates.number#{lookup_column}", 14)
                 .saveAsTable(staged_name, format="parquet", path=path)
             )
             files.touch(self.spark, f"{path}/{_BUCKETS_MARKER}{buckets}")

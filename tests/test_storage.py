@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook.cluster.files import SUPERSEDED, is_file
 from settlebook.cluster.scratch import Scratch, checkpoint_folder, spill
-from settlebook.operators.records import settlement_records
+from settlebook.operators.records import settlement_records, unpaid
 from settlebook.plans.load import store_tables
 from settlebook.queries.operations import user_dispute_lookup
 from settlebook.schema import PAYMENTS, TRANSACTIONS
@@ -17,7 +17,7 @@ from settlebook.sources import commits, inputs
 from settlebook.sources.commits import AppendTable, KeyedTable
 from settlebook.sources.csv_files import read_csv, write_csv
 from settlebook.sources.reports import read_report, replace_table
-from settlebook.sources.warehouse import Warehouse
+from settlebook.sources.warehouse import ROWS_PER_BUCKET_SETTING, Warehouse
 from tests.support import (
     bag,
     column,
@@ -103,6 +103,29 @@ def test_further_disputes_are_answered_from_the_stored_tables(spark, tmp_path):
     assert not trails("no longer there", [])
 
 
+def most_rows_in_a_task(rows):
+    return max(bag(rows.select(F.spark_partition_id())).values())
+
+
+@pytest.mark.parametrize("count", [200, 800])
+def test_a_longer_log_gives_a_task_no_more_disputes_to_search(spark, tmp_path, count):
+    charges = [txn(f"t{n}", n % 3 * 31 * 86_400, n, user_id=f"u{n}") for n in range(count)]
+    paid = [payment("p", f"t{count - 1}")]
+    data_dir = write_tables(tmp_path / "data", gateway_txns=charges, payments=paid)
+    stored = Warehouse(spark, str(tmp_path / "stored"))
+    settings = {ROWS_PER_BUCKET_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, settings):
+        users = column(user_dispute_lookup(spark, data_dir, stored.folder), "user_id")
+        assert most_rows_in_a_task(unpaid(stored.read(TRANSACTIONS), stored.read(PAYMENTS))) < 130
+    assert sorted(users) == [f"u{n}" for n in range(count - 21, count - 1)]
+
+
+def test_a_small_file_gets_a_small_bloom_filter(spark, tmp_path):
+    rows = settlements(spark, [payment(f"p{n}", f"t{n}") for n in range(100)])
+    Warehouse(spark, str(tmp_path)).replace(PAYMENTS, rows, buckets=1)
+    assert max(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 16 << 10
+
+
 def test_a_failed_rerun_leaves_the_earlier_table_readable(spark, tmp_path):
     folder, rows = str(tmp_path), settlements(spark, [payment("p", "t")])
     failing = spill(rows).withColumn("payment_id", F.raise_error("disk full").cast("string"))
