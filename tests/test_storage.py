@@ -23,6 +23,7 @@ from tests.support import (
     column,
     configured,
     final_plan,
+    log,
     mapping,
     payment,
     settlements,
@@ -120,6 +121,23 @@ def test_a_longer_log_gives_a_task_no_more_disputes_to_search(spark, tmp_path, c
     assert sorted(users) == [f"u{n}" for n in range(count - 21, count - 1)]
 
 
+@pytest.mark.parametrize(("charged", "settled"), [(600, 10), (10, 600)])
+def test_control_totals_are_spread_whichever_table_is_larger(spark, tmp_path, charged, settled):
+    charges = log(spark, [txn(f"t{n}") for n in range(charged)])
+    paid = settlements(spark, [payment(f"p{n}", f"t{n // 2}") for n in range(settled)])
+    stored, month = Warehouse(spark, str(tmp_path)), date(2024, 1, 1)
+    with configured(spark, {ROWS_PER_BUCKET_SETTING: "100"}):
+        totals = store_tables(charges, paid, stored.folder)
+    assert bag(totals) == bag(
+        [
+            ("transactions", month, "SUCCESS", charged, charged, 100 * charged),
+            ("payments", month, "SUCCESS", settled, settled // 2, 100 * settled),
+        ]
+    )
+    for table in (TRANSACTIONS, PAYMENTS):
+        assert most_rows_in_a_task(stored.read(table).select("transaction_id").distinct()) < 130
+
+
 def test_a_small_file_gets_a_small_bloom_filter(spark, tmp_path):
     rows = settlements(spark, [payment(f"p{n}", f"t{n}") for n in range(100)])
     Warehouse(spark, str(tmp_path)).replace(PAYMENTS, rows, buckets=1)
