@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.cluster.concurrency import side_by_side
 from settlebook.cluster.scratch import Scratch
-from settlebook.functions.numbers import money_total
+from settlebook.functions.numbers import money_total, or_zero
 from settlebook.functions.times import month_start
 from settlebook.operators.constraints import conform, reject_orphans, rejection_reason, stack
 from settlebook.operators.quality import is_clean, latest_versions
-from settlebook.scaling.skew import find_crowding, spread_join
+from settlebook.scaling.skew import find_crowding, rows_per_key, spread_join
 from settlebook.schema import PAYMENTS, TRANSACTIONS, Table
 from settlebook.sources.csv_files import read_csv, write_csv
 from settlebook.sources.csv_inference import with_inferred_types
@@ -102,20 +104,10 @@ def store_tables(
     warehouse, buckets = Warehouse(spark, folder), buckets or buckets_for(transactions, payments)
 
     def store(table: Table, rows: DataFrame) -> DataFrame:
-        month = month_start(F.col(table.time)).alias("month_start")
-        ids = F.col("transaction_id")
-        if find_crowding(rows, ["transaction_id"]) is not None:
-            # Spark would count bucket by bucket, and one task would get all of a crowded id.
-            ids = ids.cast("binary")
-        return (
-            warehouse.replace(table, rows, buckets)
-            .groupBy(month, F.col(table.status).alias("status"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct(ids).alias("distinct_transactions"),
-                money_total(table.amount).alias("total_amount"),
-            )
-        )
+        crowding = find_crowding(rows, ["transaction_id"])
+        cores = spark.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(rows.count() / rows_per_key(rows)))
+        return _control_totals(warehouse.replace(table, rows, buckets), table, tasks, crowding)
 
     of_transactions, of_payments = side_by_side(
         spark, lambda: store(TRANSACTIONS, transactions), lambda: store(PAYMENTS, payments)
@@ -123,6 +115,38 @@ def store_tables(
     return stack(transactions=of_transactions, payments=of_payments)
 
 
+def _control_totals(
+    stored: DataFrame, table: Table, tasks: int, crowding: Column | None
+) -> DataFrame:
+    """Rows, distinct transactions and amount by month and status, counted in ``tasks`` even parts.
+
+    A task holds every id that it counts. Left to itself, Spark would give it a whole bucket or a
+    fixed share of the table, however large that is.
+    """
+    ids, salt = F.col("transaction_id"), F.col("salt")
+    is_spread = ids.isNull() if crowding is None else ids.isNull() | (crowding > 0)
+    scattered = F.hash(table.key, F.spark_partition_id())
+    by_id = (
+        stored.select(
+            month_start(F.col(table.time)).alias("month_start"),
+            F.col(table.status).alias("status"),
+            ids,
+            table.amount,
+            F.when(is_spread, scattered).alias("salt"),
+        )
+        .repartition(tasks, ids, salt)
+        .groupBy("month_start", "status", ids, salt)
+        .agg(F.count("*").alias("rows"), F.sum(table.amount).alias("amount"))
+    )
+    # Only the few salted ids can still stand more than once in a month and status.
+    distinct = F.count(F.when(salt.isNull(), ids)) + F.count_distinct(F.when(salt.isNotNull(), ids))
+    return by_id.groupBy("month_start", "status").agg(
+        or_zero(F.sum("rows")).alias("row_count"),
+        distinct.alias("distinct_transactions"),
+        money_total("amount").alias("total_amount"),
+    )
+
+
 def export_cleaned_transactions(feed: DataFrame, folder: str) -> DataFrame:
     """Export the latest clean, loadable version of each transaction to ``cleaned_transactions``.
 

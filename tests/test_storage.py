@@ -12,6 +12,7 @@ from settlebook.cluster.scratch import Scratch, checkpoint_folder, spill
 from settlebook.operators.records import settlement_records, unpaid
 from settlebook.plans.load import store_tables
 from settlebook.queries.operations import user_dispute_lookup
+from settlebook.scaling.skew import ROWS_PER_KEY_SETTING
 from settlebook.schema import PAYMENTS, TRANSACTIONS
 from settlebook.sources import commits, inputs
 from settlebook.sources.commits import AppendTable, KeyedTable
@@ -138,6 +139,30 @@ def test_control_totals_are_spread_whichever_table_is_larger(spark, tmp_path, ch
         assert most_rows_in_a_task(stored.read(table).select("transaction_id").distinct()) < 130
 
 
+def most_rows_aggregated_in_a_task(plan):
+    children = [plan.children().apply(n) for n in range(plan.children().size())]
+    sizes = [most_rows_aggregated_in_a_task(child) for child in children]
+    if plan.nodeName().endswith("Aggregate"):
+        sizes += map(len, plan.child().execute().toJavaRDD().glom().collect())
+    return max(sizes, default=0)
+
+
+@pytest.mark.parametrize(
+    ("count", "repeated"), [(600, []), (1200, []), (1200, [None]), (1200, [None, "t0", ""])]
+)
+def test_a_longer_table_gives_a_task_no_more_ids_to_count(spark, tmp_path, count, repeated):
+    ids = [f"t{n}" for n in range(count)] + 300 * repeated
+    statuses = ["SUCCESS", None]
+    paid = [payment(f"{s}{n}", t, status=s) for n, t in enumerate(ids) for s in statuses]
+    with configured(spark, {ROWS_PER_KEY_SETTING: "200", "spark.sql.shuffle.partitions": "2"}):
+        totals = store_tables(log(spark, []), settlements(spark, paid), str(tmp_path), buckets=1)
+        # An adaptive plan hides its steps.
+        with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+            assert most_rows_aggregated_in_a_task(totals._jdf.queryExecution().executedPlan()) < 300
+    figures = len(ids), len(set(ids) - {None}), 100 * len(ids)
+    assert bag(totals) == bag([("payments", date(2024, 1, 1), s, *figures) for s in statuses])
+
+
 def test_a_small_file_gets_a_small_bloom_filter(spark, tmp_path):
     rows = settlements(spark, [payment(f"p{n}", f"t{n}") for n in range(100)])
     Warehouse(spark, str(tmp_path)).replace(PAYMENTS, rows, buckets=1)
